@@ -36,14 +36,14 @@ def forecast_demand(orders: DataFrame, last_known: date, horizon_days: int = 28)
 
 
 def _tame_outliers(days: DataFrame) -> DataFrame:
-    """Pull one-off peaks and outages back to what is usual for that weekday at the time."""
+    """Replace one-off peaks and outages with what is usual for that weekday at the time."""
     same_weekday = Window.partitionBy("product", F.weekday("order_day")).orderBy("ahead")
     nearby = same_weekday.rowsBetween(-_NEIGHBOURING_WEEKS, _NEIGHBOURING_WEEKS)
     usual, known = F.col("usual"), F.col("known")
     leeway = 3 * F.sqrt(usual + 1) + 0.15 * usual
-    tamed = F.least(F.greatest(known, usual - leeway), usual + leeway)
+    tamed = F.when(F.abs(known - usual) > leeway, usual).otherwise(known)
     with_usual = days.withColumn("usual", F.percentile(known, 0.5).over(nearby))
-    return with_usual.withColumn("known", F.when(known.isNotNull(), tamed))
+    return with_usual.withColumn("known", tamed)
 
 
 def _with_weekday_factor(days: DataFrame) -> DataFrame:

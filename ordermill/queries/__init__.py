@@ -5,3 +5,23 @@ in a new folder under ``spark.checkpoint.dir`` and never change ``data_dir``. Wh
 state a result, a ``*_SQL`` constant in DuckDB's dialect follows the function, and the tests compare
 the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every public function of this package's modules, by name."""
+    found = pkgutil.iter_modules(__path__, prefix=f"{__name__}.")
+    return {
+        name: member
+        for module in (importlib.import_module(info.name) for info in found)
+        for name, member in inspect.getmembers(module, inspect.isfunction)
+        if member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -10,6 +10,9 @@ from ordermill.sources.versioned import VersionedTable
 # Quotes inside a field are doubled, and spaces around a field belong to it.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# The parser fails the job on a line with more fields than this, even if none of them is read.
+_MOST_FIELDS = 1_000_000
+
 
 def write_lines(lines: DataFrame, path: str) -> str:
     """Lay a ``line`` column out as text files in a new folder, and return that folder."""
@@ -23,7 +26,7 @@ def csv_scan(spark: SparkSession, path: str, columns: Mapping[int, str]) -> Data
     Lines may differ in width. A field that is empty, or that a short line lacks, is null.
     """
     schema = ", ".join(f"field_{position} string" for position in range(max(columns) + 1))
-    fields = spark.read.csv(path, schema, mode="PERMISSIVE", **_DIALECT)
+    fields = spark.read.csv(path, schema, mode="PERMISSIVE", maxColumns=_MOST_FIELDS, **_DIALECT)
     return fields.select(*(F.col(f"field_{at}").alias(name) for at, name in columns.items()))
 
 

@@ -172,7 +172,7 @@ class VersionedTable:
         self, rows: DataFrame, kept: Mapping[str, str | None], notes: Notes | None
     ) -> Version:
         if self._schema is not None:
-            rows = rows.select(*self._schema.names).to(self._schema)
+            rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
         writer = rows.write
         if self._partition is not None:
             # Rebalancing spreads a large partition over many tasks and packs small ones together.
