@@ -7,11 +7,10 @@ a row's key instead, so they come out the same on any cluster and in any retried
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FRACTION_BITS = 52
-_SHUFFLE_STEPS = 12
 
 
 class Draws:
@@ -42,23 +41,28 @@ class Draws:
         radius = F.sqrt(-2 * F.ln(self.fraction(f"{purpose} radius")))
         return mean + deviation * radius * F.cos(math.tau * self.fraction(f"{purpose} angle"))
 
-    def permute(self, rows: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
-        """Send each column's values, 0 to ``size - 1``, through its own random permutation.
+    def permuted(self, purpose: str, position: Column, size: int) -> Column:
+        """Where a random permutation of 0 to ``size - 1`` sends ``position``.
 
-        There is one permutation per key, so rows of one key that differ before still differ after.
-        That samples without replacement with no row looking at another. It is the swap-or-not
-        shuffle of Hoang, Morris and Rogaway, and a last rotation makes each result uniform.
+        There is one permutation per key, so the distinct positions of a key give distinct values.
+        That samples without replacement with no row looking at another.
+
+        It is a Feistel network. The values are laid out as a square grid, whose last row may be
+        short, and its columns and rows are in turn rotated, each by a random amount of its own.
+        Rotating the whole range at the end makes every value exactly as likely as any other.
         """
+        width = math.isqrt(size)
+        full_rows, in_last_row = divmod(size, width)
 
-        def swap_or_not(column: str, step: int) -> Column:
-            value, salt = F.col(column), self.bits(f"{column} {step}")
-            partner = F.pmod(F.pmod(salt, F.lit(size)) - value, F.lit(size))
-            coin = F.xxhash64(salt, F.greatest(value, partner))
-            return F.when(coin < 0, partner).otherwise(value)
+        def rotated(value: Column, line: Column, length: Column, step: int) -> Column:
+            amount = F.shiftrightunsigned(F.xxhash64(self.bits(f"{purpose} {step}"), line), 2)
+            return (value + amount) % length
 
-        def rotate(column: str) -> Column:
-            return F.pmod(F.col(column) - self.integer(column, 0, size - 1), F.lit(size))
+        def down(row: Column, column: Column, step: int) -> Column:
+            return rotated(row, column, (column < in_last_row).cast("long") + full_rows, step)
 
-        for step in range(_SHUFFLE_STEPS):
-            rows = rows.withColumns({column: swap_or_not(column, step) for column in columns})
-        return rows.withColumns({column: rotate(column) for column in columns})
+        row, column = F.call_function("div", position, F.lit(width)), position % width
+        row = down(row, column, step=1)
+        column = rotated(column, row, F.when(row < full_rows, width).otherwise(in_last_row), step=2)
+        row = down(row, column, step=3)
+        return F.pmod(row * width + column - self.integer(purpose, 0, size - 1), F.lit(size))

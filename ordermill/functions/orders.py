@@ -52,8 +52,9 @@ def order_id() -> Column:
 
 
 def order_number(counter: Column) -> Column:
-    """A counter padded with zeros to eight digits. Unlike ``lpad``, it never cuts a longer one."""
-    return F.format_string("%08d", counter)
+    """A counter padded with zeros to eight digits. A longer one is kept whole."""
+    digits = counter.cast("string")
+    return F.lpad(digits, F.greatest(F.length(digits), F.lit(8)), "0")
 
 
 def product_label() -> Column:

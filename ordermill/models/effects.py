@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from ordermill.sources.workspace import staged
 
-_PREDICTION = "_prediction"
-
 
 @dataclass(frozen=True)
 class EffectsModel:
@@ -29,7 +27,9 @@ class EffectsModel:
     """
 
     features: Mapping[str, Column]
-    fitted: PipelineModel | None
+    family: str
+    intercept: float
+    effects: Mapping[str, np.ndarray]
 
     @classmethod
     def fit(
@@ -44,37 +44,34 @@ class EffectsModel:
 
         ``shrinkage`` pulls each effect towards zero about as hard as that many ordinary rows would.
         """
-        levels = _levels(features)
+        levels = [_level(code).alias(name) for name, code in features.items()]
         # Exact sums and a fixed order of the cells make the fit the same from run to run.
-        mean = F.sum(label.cast("decimal(28, 0)")).cast("double") / F.count("*")
-        grouped = rows.withColumns(levels).groupBy(*levels)
-        summary = grouped.agg(mean.alias("label"), F.count("*").alias("weight"))
-        with staged(rows.sparkSession, summary.repartition(1).sortWithinPartitions(*levels)) as cells:
+        mean = F.sum(label.cast("long")) / F.count("*")
+        summary = rows.groupBy(*levels).agg(mean.alias("label"), F.count("*").alias("weight"))
+        in_order = summary.repartition(1).sortWithinPartitions(*features)
+        with staged(rows.sparkSession, in_order) as cells:
             (size,) = cells.agg(F.sum("weight")).first()
             if not size:
-                return cls(features, None)
-            encoded = [f"{name}_encoded" for name in levels]
-            stages = [
-                OneHotEncoder(inputCols=list(levels), outputCols=encoded, handleInvalid="keep"),
-                VectorAssembler(inputCols=encoded, outputCol="features"),
-                GeneralizedLinearRegression(
-                    family=family,
-                    weightCol="weight",
-                    predictionCol=_PREDICTION,
-                    regParam=shrinkage / size,
-                    tol=1e-3,
-                ),
-            ]
-            return cls(features, Pipeline(stages=stages).fit(cells))
+                return cls(features, family, 0.0, {})
+            encoded = [f"{name}_encoded" for name in features]
+            encoder = OneHotEncoder(inputCols=[*features], outputCols=encoded, dropLast=False)
+            encoding = encoder.fit(cells)
+            assembler = VectorAssembler(inputCols=encoded, outputCol="features")
+            regression = GeneralizedLinearRegression(
+                family=family, weightCol="weight", regParam=shrinkage / size, tol=1e-3
+            )
+            fitted = regression.fit(assembler.transform(encoding.transform(cells)))
+        effects = np.split(fitted.coefficients.toArray(), np.cumsum(encoding.categorySizes)[:-1])
+        return cls(features, family, fitted.intercept, dict(zip(features, effects)))
 
-    def predict(self, rows: DataFrame, name: str, untrained: float) -> DataFrame:
-        """Add the prediction as ``name``. It is ``untrained`` if there were no rows to learn from."""
-        if self.fitted is None:
-            return rows.withColumn(name, F.lit(untrained))
-        scored = self.fitted.transform(rows.withColumns(_levels(self.features)))
-        return scored.select(*rows.columns, F.col(_PREDICTION).alias(name))
+    def prediction(self) -> Column:
+        """The model as a plain expression, so that scoring needs no join, shuffle or UDF."""
+        score = F.lit(self.intercept)
+        for name, effects in self.effects.items():
+            score += F.zeroifnull(F.get(F.lit(effects), _level(self.features[name])))
+        return 1 / (1 + F.exp(-score)) if self.family == "binomial" else score
 
 
-def _levels(features: Mapping[str, Column]) -> dict[str, Column]:
+def _level(code: Column) -> Column:
     # Null is level 1 and level 0 stays unused, as the encoder insists on at least two levels.
-    return {f"_{name}": F.coalesce(code.cast("int") + 2, F.lit(1)) for name, code in features.items()}
+    return F.coalesce(code.cast("int") + 2, F.lit(1))

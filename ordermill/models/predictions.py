@@ -13,7 +13,6 @@ from ordermill.functions.orders import (
     is_finished,
     is_model_4000,
 )
-from ordermill.functions.postcodes import UNKNOWN
 from ordermill.functions.times import elapsed_seconds, midnight
 from ordermill.models.effects import EffectsModel
 from ordermill.operators.geography import with_area
@@ -59,7 +58,7 @@ def predict_product_choice(orders: DataFrame, cutoff: date) -> DataFrame:
 def predict_delivery_time(orders: DataFrame, postcodes: DataFrame, cutoff: date) -> DataFrame:
     """The hours from dispatch to delivery, from the postcode area and the weekday of dispatch."""
     delivered = orders.where(is_delivered() & (F.col("delivery_date") >= F.col("dispatch_date")))
-    training, later = _split(with_area(delivered, postcodes), cutoff)
+    training, later = (with_area(rows, postcodes) for rows in _split(delivered, cutoff))
     features = {
         "area": _area_code(F.col("area")),
         "weekday": F.weekday("dispatch_date"),
@@ -68,11 +67,11 @@ def predict_delivery_time(orders: DataFrame, postcodes: DataFrame, cutoff: date)
     seconds = elapsed_seconds("dispatch_date", "delivery_date")
     model = EffectsModel.fit(training, features, seconds, "gaussian", shrinkage=1)
     exact_seconds = (F.col("delivery_date") - F.col("dispatch_date")).cast("decimal(24, 6)")
-    return model.predict(later, "predicted_s", untrained=0.0).select(
+    return later.select(
         "order_number",
         "dispatch_date",
         (exact_seconds.cast("double") / 3600).alias("actual_h"),
-        F.greatest(F.col("predicted_s") / 3600, F.lit(0.0)).alias("predicted_h"),
+        F.greatest(model.prediction() / 3600, F.lit(0.0)).alias("predicted_h"),
     )
 
 
@@ -85,9 +84,8 @@ def _chances(
     shrinkage: float,
 ) -> DataFrame:
     training, later = _split(rows, cutoff)
-    model = EffectsModel.fit(training, features, F.col(label).cast("int"), "binomial", shrinkage)
-    scored = model.predict(later, name, untrained=0.5)
-    return scored.withColumn(name, _clipped(F.col(name), _LEAST_CHANCE, 1 - _LEAST_CHANCE))
+    model = EffectsModel.fit(training, features, F.col(label), "binomial", shrinkage)
+    return later.withColumn(name, _clipped(model.prediction(), _LEAST_CHANCE, 1 - _LEAST_CHANCE))
 
 
 def _split(rows: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -104,4 +102,4 @@ def _area_code(area: Column) -> Column:
     """A number of its own for each area of one or two letters; null for the rest."""
     first, second = (F.ascii(F.substring(area, at, 1)) - (ord("A") - 1) for at in (1, 2))
     code = first + _LETTERS * F.greatest(second, F.lit(0))
-    return F.when((area != UNKNOWN) & (F.length(area) <= 2), code)
+    return F.when(F.length(area) <= 2, code)

@@ -179,7 +179,7 @@ def reorder_after_failure(orders: DataFrame, within: timedelta = timedelta(days=
     next_differs = holds(F.col("next.order_number") != F.col("order_number"))
     # At equal times orders sort before failures, so a failure sees only strictly later orders.
     scanned = (
-        ordered_groups(timeline, ["delivery_postcode"], ["at", "is_failure", "order_number"])
+        ordered_groups(timeline, "delivery_postcode", ["at", "is_failure", "order_number"])
         .scan(after={"next": nearest(F.when(is_order, F.struct("order_number", "at")))})
         .scan(after={"next_change": nearest(F.when(is_order & next_differs, F.col("next")))})
     )

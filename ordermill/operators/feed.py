@@ -17,7 +17,7 @@ def status_history(feed: DataFrame) -> DataFrame:
     state = F.struct(*statuses)
     messages = keyed(feed).select(KEY, "feed_id", "arrived_at", *statuses).distinct()
     versions = (
-        ordered_groups(messages, [KEY], ["feed_id"], sized_by=keyed(feed))
+        ordered_groups(messages, KEY, ["feed_id"], sized_by=keyed(feed))
         .scan(before={"previous_state": nearest(state)}, after={"messages_left": counted()})
         .where(~state.eqNullSafe(F.col("previous_state")))
         .scan(
@@ -50,7 +50,7 @@ def arrival_audit(feed: DataFrame, late_after_days: int = 3) -> DataFrame:
         (F.datediff(arrival_day, day_of("order_date")) > late_after_days).alias("is_late"),
         F.coalesce("delivery_date", "dispatch_date").alias("status_time"),
     ).agg(F.count("*").alias("copies"))
-    by_order = ordered_groups(keyed(messages), [KEY], ["feed_id"], sized_by=keyed(feed))
+    by_order = ordered_groups(keyed(messages), KEY, ["feed_id"], sized_by=keyed(feed))
     compared = by_order.scan(before={"latest_so_far": highest(F.col("status_time"))}).rows
     return (
         compared.unionByName(keyless(messages), allowMissingColumns=True)

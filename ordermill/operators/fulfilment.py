@@ -13,11 +13,12 @@ from ordermill import domain
 from ordermill.functions.orders import holds, is_aged, is_dispatched, is_early_dispatch, is_pending
 from ordermill.functions.times import midnight, plus_hours
 from ordermill.operators.selection import update_where
+from ordermill.operators.skew import lookup
 
 
 def with_timings(orders: DataFrame, timings: DataFrame) -> DataFrame:
     """Attach each order's durations and ``u``; they are null where it has none."""
-    return orders.join(timings, "order_number", "left")
+    return lookup(orders, timings, "order_number", "left")
 
 
 def dispatch_aged(orders: DataFrame, as_of: date, days: int = domain.AGE_LIMIT_DAYS) -> DataFrame:

@@ -9,14 +9,19 @@ from ordermill.functions.times import month_label, month_of
 from ordermill.operators.metrics import TOP_POSTCODES, busiest, orders_by_postcode
 from ordermill.operators.ordered import counted, ordered_groups, summed
 from ordermill.operators.selection import join_postcodes
+from ordermill.sources.workspace import materialise
 
 
 def with_area(
-    rows: DataFrame, postcodes: DataFrame, on: str = "delivery_postcode", name: str = "area"
+    rows: DataFrame,
+    postcodes: DataFrame,
+    on: str = "delivery_postcode",
+    name: str = "area",
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add the postcode area of the id in ``on``, or ``unknown``. No row is lost."""
     areas = postcodes.select("id", area_of(F.col("postcode")).alias(name))
-    return join_postcodes(rows, areas, on, "left").fillna({name: UNKNOWN})
+    return join_postcodes(rows, areas, on, "left", sized_by).fillna({name: UNKNOWN})
 
 
 def top_postcodes_by_month(
@@ -27,7 +32,8 @@ def top_postcodes_by_month(
     That place may lie far down the list. It is found by counting the ids that did at least as well,
     so no month is ever sorted in full.
     """
-    counts = orders_by_postcode(orders, postcodes, month_of("order_date").alias("month"))
+    month = month_of("order_date").alias("month")
+    counts = materialise(orders_by_postcode(orders, postcodes, month))
     month_before = counts.select(
         F.add_months("month", 1).alias("month"),
         F.struct((-F.col("total")).alias("shortfall"), "id").alias("standing"),
@@ -80,8 +86,8 @@ def billing_delivery_flows(orders: DataFrame, postcodes: DataFrame) -> DataFrame
     routes = (
         orders.groupBy("billing_postcode", "delivery_postcode")
         .agg(total(), units(), F.count_if(bills_delivery_address()).alias("same_postcode"))
-        .transform(with_area, postcodes, "billing_postcode", "billing_area")
-        .transform(with_area, postcodes, "delivery_postcode", "delivery_area")
+        .transform(with_area, postcodes, "billing_postcode", "billing_area", sized_by=orders)
+        .transform(with_area, postcodes, "delivery_postcode", "delivery_area", sized_by=orders)
     )
     flows = routes.groupBy("billing_area", "delivery_area").agg(
         *(F.sum(name).alias(name) for name in ("total", "units", "same_postcode"))
@@ -116,7 +122,7 @@ def sales_concentration(orders: DataFrame, postcodes: DataFrame) -> DataFrame:
     counts = orders_by_postcode(orders, postcodes).select(
         "id", "total", (-F.col("total")).alias("shortfall")
     )
-    ranked = ordered_groups(counts, [], ["shortfall", "id"]).scan(
+    ranked = ordered_groups(counts, None, ["shortfall", "id"]).scan(
         before={"ids_above": counted(), "orders_above": summed(F.col("total"))},
         after={"orders_below": summed(F.col("total"))},
     )

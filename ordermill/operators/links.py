@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.skew import lookup
 from ordermill.sources.workspace import materialise
 
 _LINKS_IN_MEMORY = 2_000_000
@@ -23,8 +24,7 @@ def linked_postcode_groups(orders: DataFrame) -> DataFrame:
     groups = members.groupBy("root").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    # One group usually holds most ids, so the groups are written out for Spark to split that key.
-    return members.join(materialise(groups), "root").select(
+    return lookup(members, groups, "root", "inner").select(
         F.col("node").alias("postcode_id"), "group_id", "group_size"
     )
 
@@ -47,7 +47,7 @@ def connected_components(links: DataFrame, links_in_memory: int = _LINKS_IN_MEMO
     members = passes.pop()
     for roots in reversed(passes):
         later = members.select(F.col("node").alias("root"), F.col("root").alias("final"))
-        resolved = roots.join(later, "root", "left")
+        resolved = lookup(roots, later, "root", "left")
         members = materialise(resolved.select("node", F.coalesce("final", "root").alias("root")))
     return members
 
@@ -65,10 +65,11 @@ def _merge_neighbours(links: DataFrame, seed: int, links_in_memory: int) -> Data
 
 
 def _between_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = links
     for end in ("node", "other"):
-        links = links.join(roots.toDF(end, f"{end}_root"), end)
+        rooted = lookup(rooted, roots.toDF(end, f"{end}_root"), end, "inner", sized_by=links)
     ends = ("node_root", "other_root")
-    renamed = links.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
+    renamed = rooted.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
     return renamed.where(F.col("node") != F.col("other")).distinct()
 
 

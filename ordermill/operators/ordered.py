@@ -14,14 +14,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ordermill.functions.orders import total
+from ordermill.operators.skew import large_groups, lookup
 from ordermill.sources.workspace import materialise
 
-# The session setting for the number of rows from which a group is sliced.
-LARGE_GROUP_SETTING = "spark.ordermill.largeGroupRows"
-
-_LARGE_GROUP_ROWS = 100_000
-_SAMPLED_ROWS_OF_LARGE_GROUP = 100
 _SLICE = "_slice"
 _UNSLICED = -1
 
@@ -125,38 +120,31 @@ class OrderedGroups:
 
 
 def ordered_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
+    rows: DataFrame, key: str | None, order: Sequence[str], sized_by: DataFrame | None = None
 ) -> OrderedGroups:
-    """Group rows by ``keys``, or take them as one group, in ascending ``order``.
+    """Group rows by ``key``, or take them all as one group, in ascending ``order``.
 
-    Large groups are spotted in a thin sample, and without any this is a plain window. If ``rows``
-    is costly to compute, ``sized_by`` can name a cheaper table with the same keys and at least as
-    many rows per key.
+    Without a large group this is a plain window. If ``rows`` is costly to compute, ``sized_by`` can
+    name a cheaper table with at least as many rows per key.
     """
-    if not keys:
-        return OrderedGroups(_sliced(rows, order), keys, order)
-    large = _large_groups(rows if sized_by is None else sized_by, keys)
+    if key is None:
+        return OrderedGroups(_sliced(rows, order), [], order)
+    sized_by = rows if sized_by is None else sized_by
+    large = large_groups(sized_by, key).select(key)
     if large.isEmpty():
-        return OrderedGroups(rows, keys, order)
+        return OrderedGroups(rows, [key], order)
     large = materialise(large)
-    small_rows = rows.join(large, list(keys), "left_anti").withColumn(_SLICE, F.lit(_UNSLICED))
-    large_rows = _sliced(rows.join(large, list(keys), "left_semi"), [*keys, *order])
-    return OrderedGroups(small_rows.unionByName(large_rows), keys, order)
+    small_rows = lookup(rows, large, key, "left_anti", sized_by).withColumn(_SLICE, F.lit(_UNSLICED))
+    large_rows = _sliced(lookup(rows, large, key, "left_semi", sized_by), [key, *order])
+    return OrderedGroups(small_rows.unionByName(large_rows), [key], order)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
     """Number all rows without gaps, in ascending ``order``."""
-    scanned = ordered_groups(rows, [], order).scan(before={name: counted()})
+    scanned = ordered_groups(rows, None, order).scan(before={name: counted()})
     return scanned.rows.withColumn(name, F.col(name) + first)
 
 
-def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    limit = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(_LARGE_GROUP_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_OF_LARGE_GROUP / limit)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(total())
-    return sizes.where(F.col("total") >= limit * fraction).select(*keys)
-
-
 def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     # The source partition breaks ties, so even a mass of equal rows is spread over several slices.
     ranges = rows.repartitionByRange(*order, F.spark_partition_id())

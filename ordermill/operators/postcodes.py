@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.ordered import numbered
 from ordermill.operators.resume import max_postcode_id
+from ordermill.operators.skew import lookup
 from ordermill.sources.workspace import materialise
 
 
@@ -25,12 +26,11 @@ def refresh_dimension(dimension: DataFrame, live: DataFrame) -> DataFrame:
     Orders point at ids, so none is ever removed or reused; new postcodes follow the highest one.
     """
     edition = materialise(live.where(F.col("postcode") != "").select("postcode").distinct())
-    stored = (
-        dimension.select("id", "postcode")
-        .join(edition.withColumn("change_type", F.lit("kept")), "postcode", "left")
-        .fillna({"change_type": "retired"})
-    )
+    kept = edition.withColumn("change_type", F.lit("kept"))
+    stored = lookup(dimension.select("id", "postcode"), kept, "postcode", "left")
     (highest_id,) = max_postcode_id(dimension).first()
     unseen = edition.join(dimension.select("postcode").distinct(), "postcode", "left_anti")
     added = postcode_dimension(unseen, first_id=(highest_id or 0) + 1)
-    return added.withColumn("change_type", F.lit("added")).unionByName(stored)
+    return stored.fillna({"change_type": "retired"}).unionByName(
+        added.withColumn("change_type", F.lit("added"))
+    )

@@ -16,7 +16,7 @@ def validate_messages(feed: DataFrame, postcodes: DataFrame) -> DataFrame:
     messages = feed.distinct()
     for use in ("delivery", "billing"):
         known = postcodes.select("id", F.lit(True).alias(f"{use}_known"))
-        messages = join_postcodes(messages, known, f"{use}_postcode", "left")
+        messages = join_postcodes(messages, known, f"{use}_postcode", "left", sized_by=feed)
     failed = [F.when(~holds(check), name) for name, check in _message_checks().items()]
     checked = messages.select(*feed.columns, F.concat_ws(",", *failed).alias("problems"))
     return checked.withColumn("accepted", F.col("problems") == "")
@@ -65,7 +65,7 @@ def order_number_gaps(orders: DataFrame) -> DataFrame:
     runs = words.select("base", F.inline(run_ends)).select(
         *((F.col("base") + F.col(end)).alias(end) for end in ("low", "high"))
     )
-    following = ordered_groups(runs, [], ["low"]).scan(before={"below": nearest(F.col("high"))})
+    following = ordered_groups(runs, None, ["low"]).scan(before={"below": nearest(F.col("high"))})
     return following.rows.select(
         (F.col("below") + 1).alias("gap_start"),
         (F.col("low") - 1).alias("gap_end"),

@@ -101,26 +101,30 @@ def answer(orders: DataFrame, postcodes: DataFrame, question: Question) -> DataF
         raise ValueError("top must be at least 1")
     measures = [_measure(text) for text in dict.fromkeys(question.measures)]
     groups = {name: _field(name).alias(name) for name in question.group_by}
+    used = {*groups, *(text.partition(":")[2] for text in question.measures)}
+    filters = [(text.partition(":")[0], _condition(text)) for text in question.where]
 
-    rows = _with_dimension(filter_by_product(orders, question.product), postcodes, question)
-    for text in question.where:
-        rows = rows.where(_condition(text))
+    rows = _select(filter_by_product(orders, question.product), postcodes, filters, used)
     result = rows.groupBy(*groups.values()).agg(*measures)
     if question.top is None:
         return result
     return result.orderBy(F.desc(result.columns[len(groups)]), *groups).limit(question.top)
 
 
-def _with_dimension(orders: DataFrame, postcodes: DataFrame, question: Question) -> DataFrame:
-    """Join the dimension only for a question that uses it."""
-    used = {
-        *question.group_by,
-        *(text.partition(":")[0] for text in question.where),
-        *(text.partition(":")[2] for text in question.measures),
+def _select(
+    orders: DataFrame, postcodes: DataFrame, filters: list[tuple[str, Column]], used: set[str]
+) -> DataFrame:
+    """Filter the orders. The dimension is joined as late as possible, and only if it is needed."""
+    joins = {
+        "postcode": lambda rows: join_postcodes(rows, postcodes, how="left"),
+        "area": lambda rows: with_area(rows, postcodes),
     }
-    if "postcode" in used:
-        orders = join_postcodes(orders, postcodes.select("id", "postcode"), how="left")
-    return with_area(orders, postcodes) if "area" in used else orders
+    needed = [(name, F.lit(True)) for name in joins if name in used]
+    for name, condition in sorted(filters + needed, key=lambda pair: pair[0] in joins):
+        if name in joins and name not in orders.columns:
+            orders = joins[name](orders)
+        orders = orders.where(condition)
+    return orders
 
 
 def _field(name: str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.orders import holds, wanted_product
 from ordermill.functions.times import PERIOD_PATTERNS, period_label
 from ordermill.operators.metrics import orders_by_date, orders_by_product
+from ordermill.operators.skew import lookup
 from ordermill.sources.workspace import materialise
 
 
@@ -21,25 +22,18 @@ def answer_totals(requests: DataFrame, orders: DataFrame) -> DataFrame:
     An ungrouped request gets one row with the entry ``total``. A grouped one gets a row per stored
     spelling that it selects, and so none if it selects nothing.
     """
-    grouped, valid = F.col("grouped"), F.col("grouped").isNotNull()
     group_arg = F.coalesce("group_arg", F.lit("false"))
-    asked = requests.where(F.col("route") == "total").select(
-        "request_id",
-        wanted_product(F.col("type_arg")).alias("product"),
-        F.when(group_arg.isin("true", "false"), group_arg == "true").alias("grouped"),
-    )
-    # A few arguments make up most requests. Written out, the answers have a known size, so Spark
-    # broadcasts them rather than shuffling the requests by those arguments.
-    answers = materialise(_possible_totals(orders))
-    matches = F.col("product").eqNullSafe(F.col("for_product")) & (grouped == F.col("for_grouped"))
+    valid, grouped = group_arg.isin("true", "false"), group_arg == "true"
+    arguments = F.when(valid, _arguments(wanted_product(F.col("type_arg")), grouped))
+    asked = requests.where(F.col("route") == "total").withColumn("arguments", arguments)
     return (
-        asked.join(answers, matches, "left")
-        .where(~holds(grouped) | F.col("total").isNotNull())
+        lookup(asked, materialise(_possible_totals(orders)), "arguments", "left")
+        .where(~grouped | F.col("total").isNotNull())
         .select(
             "request_id",
             _status(valid),
             F.when(grouped, F.col("spelling")).when(valid, "total").alias("entry"),
-            F.when(valid, F.coalesce("total", F.lit(0))).alias("total"),
+            F.when(valid, F.zeroifnull("total")).alias("total"),
         )
     )
 
@@ -68,18 +62,24 @@ def answer_periods(requests: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _possible_totals(orders: DataFrame) -> DataFrame:
-    """The answer to every request that selects an order. A null ``for_product`` means all."""
+    """The answer to every pair of arguments that selects an order."""
     selected_by = F.array_distinct(F.array(F.lower("product_type"), F.lit(None)))
-    spelling = F.when(F.col("for_grouped"), F.col("product_type"))
+    arguments = _arguments(F.col("product"), F.col("grouped"))
+    spelling = F.when(F.col("grouped"), F.col("product_type"))
     return (
         orders_by_product(orders)
-        .withColumn("for_product", F.explode(selected_by))
-        .withColumn("for_grouped", F.explode(F.lit([True, False])))
-        .groupBy("for_product", "for_grouped", spelling.alias("spelling"))
+        .withColumn("product", F.explode(selected_by))
+        .withColumn("grouped", F.explode(F.lit([True, False])))
+        .groupBy(arguments.alias("arguments"), spelling.alias("spelling"))
         .agg(F.sum("total").alias("total"))
     )
 
 
+def _arguments(product: Column, grouped: Column) -> Column:
+    """A join key in which a null product, meaning all of them, equals another null."""
+    return F.struct(product.alias("product"), grouped.alias("grouped"))
+
+
 def _status(valid: Column) -> Column:
     status = F.when(valid, HTTPStatus.OK.value).otherwise(HTTPStatus.UNPROCESSABLE_ENTITY.value)
     return status.alias("status")

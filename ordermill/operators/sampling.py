@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.draws import Draws
 from ordermill.operators.repeat import repeat_rows
+from ordermill.operators.skew import lookup
 from ordermill.sources.workspace import materialise
 
 _BUCKET_BITS = 14
@@ -21,7 +22,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     stratum = F.struct(*strata).alias("_stratum")
     bucket = F.shiftright("_ticket", 64 - _BUCKET_BITS).alias("_bucket")
     tickets = materialise(_with_tickets(rows, seed)).select("*", stratum, bucket)
-    placed = tickets.join(materialise(_last_buckets(tickets, one_in)), "_stratum")
+    placed = lookup(tickets, materialise(_last_buckets(tickets, one_in)), "_stratum", "inner")
 
     by_ticket = Window.partitionBy("_stratum").orderBy("_ticket", *rows.columns)
     from_last_bucket = (

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.orders import is_pending, wanted_product
+from ordermill.operators.skew import lookup
 
 
 def filter_by_product(orders: DataFrame, product: str | None = None) -> DataFrame:
@@ -40,11 +41,11 @@ def union_backlog(new_orders: DataFrame, backlog: DataFrame | None = None) -> Da
 
 
 def join_postcodes(
-    orders: DataFrame, postcodes: DataFrame, on: str = "delivery_postcode", how: str = "inner"
+    orders: DataFrame,
+    postcodes: DataFrame,
+    on: str = "delivery_postcode",
+    how: str = "inner",
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the dimension's columns for the id in ``on``. An inner join drops unknown ids.
-
-    Spark broadcasts the dimension while its size allows, and splits busy ids beyond that.
-    """
-    dimension = postcodes.withColumnRenamed("id", "_postcode_id")
-    return orders.join(dimension, F.col(on) == F.col("_postcode_id"), how).drop("_postcode_id")
+    """Add the dimension's columns for the id in ``on``. An inner join drops unknown ids."""
+    return lookup(orders, postcodes.withColumnRenamed("id", on), on, how, sized_by)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.functions.orders import holds
+from ordermill.functions.steps import own_step
 from ordermill.operators.ordered import nearest, ordered_groups
 from ordermill.operators.report import report_entries
 from ordermill.schemas import COUNTS, REPORT, REPORT_MAPS, REPORT_SCALARS
@@ -16,14 +17,11 @@ def parse_snapshots(snapshots: DataFrame, schema: StructType = REPORT) -> DataFr
     A body is readable if it is exactly one JSON object. A field is null if it is absent or has the
     wrong type, which leaves the other fields intact. All fields of an unreadable body are null.
     """
-    checked = snapshots.withColumn("readable", _is_one_object(F.col("body")))
+    checked = snapshots.select("*", own_step({"readable": _is_one_object(F.col("body"))}))
     document = F.when(F.col("readable"), F.from_json("body", schema))
-    # Parsing inside a generator keeps Spark from repeating it for each field and filter downstream.
-    parsed = checked.select(
-        *(name for name in snapshots.columns if name != "body"),
-        F.inline(F.array(F.struct("readable", document.alias("document")))),
-    )
-    return parsed.withColumns({name: _typed_field(name) for name in schema.names}).drop("document")
+    parsed = checked.select("*", own_step({"document": document}))
+    typed = parsed.withColumns({name: _typed_field(name) for name in schema.names})
+    return typed.drop("body", "document")
 
 
 def fetch_reports(snapshots: DataFrame) -> DataFrame:
@@ -47,7 +45,7 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
         .where(F.col("full_total").isNotNull())
         .withColumn("top_postcodes", leaders)
     )
-    versions = ordered_groups(usable, ["object_key"], ["saved_at", "snapshot_id"], snapshots)
+    versions = ordered_groups(usable, "object_key", ["saved_at", "snapshot_id"], snapshots)
     paired = versions.scan(before={"previous": nearest(F.struct("snapshot_id", *fields.names))})
     newcomers = F.array_except("top_postcodes", "previous.top_postcodes")
     return paired.rows.select(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ordermill import domain
 from ordermill.functions.draws import Draws
 from ordermill.functions.orders import order_number
+from ordermill.functions.steps import own_step
 from ordermill.functions.times import calendar
 from ordermill.operators import fulfilment
 from ordermill.operators.ordered import ordered_groups, summed
@@ -48,7 +49,7 @@ def planned_orders(plan: DataFrame) -> DataFrame:
 
 def order_spine(plan: DataFrame, next_id: int) -> DataFrame:
     """The planned orders, numbered without gaps from ``next_id`` by day, batch and position."""
-    in_order = ordered_groups(batches(plan), [], ["order_day", "plan_id"])
+    in_order = ordered_groups(batches(plan), None, ["order_day", "plan_id"])
     offsets = in_order.scan(before={"earlier": summed(F.col("order_count"))}).rows
     counter = F.col("earlier") + F.col("seq") + (next_id - 1)
     return planned_orders(offsets).withColumn("order_number", order_number(counter)).drop("earlier")
@@ -80,22 +81,19 @@ def sample_postcodes(spine: DataFrame, max_id: int, seed: int) -> DataFrame:
     """
     if max_id < 1:
         raise ValueError("there are no postcode ids to sample from")
-    position = (F.col("seq") - 1).cast("long")
     most_overrides = F.floor(F.col("order_count") / 2) - 1
     overrides = Draws(seed, "plan_id").integer("overrides", 1, F.greatest(most_overrides, F.lit(1)))
-    positions = spine.withColumns(
-        {
-            "overrides": F.when(most_overrides >= 1, overrides).otherwise(0).cast("int"),
-            "_sample": F.xxhash64("plan_id", F.floor(position / max_id)),
-            "delivery_postcode": F.pmod(position, F.lit(max_id)),
-            "billing_postcode": F.pmod(position, F.lit(max_id)),
-        }
+    overrides = F.when(most_overrides >= 1, overrides).otherwise(0).cast("int")
+
+    earlier = F.col("seq") - 1
+    draws = Draws(seed, "plan_id", F.floor(earlier / max_id))
+    first, second = (
+        draws.permuted(use, earlier % max_id, max_id) + 1 for use in ("delivery", "billing")
     )
-    ids = ["delivery_postcode", "billing_postcode"]
-    sampled = Draws(seed, "_sample").permute(positions, ids, max_id).drop("_sample")
-    delivery, second_sample = (F.col(name) + 1 for name in ids)
-    billing = F.when(F.col("seq") <= F.col("overrides"), second_sample).otherwise(delivery)
-    return sampled.withColumns({"delivery_postcode": delivery, "billing_postcode": billing})
+    overridden = F.col("seq") <= F.col("overrides")
+    billing = F.when(overridden, second).otherwise(F.col("delivery_postcode"))
+    addressed = spine.select("*", own_step({"overrides": overrides, "delivery_postcode": first}))
+    return addressed.select("*", own_step({"billing_postcode": billing}))
 
 
 def draw_timings(orders: DataFrame, seed: int) -> DataFrame:
@@ -105,7 +103,7 @@ def draw_timings(orders: DataFrame, seed: int) -> DataFrame:
         stage: F.greatest(draws.normal(stage, *spread), F.lit(0.0))
         for stage, spread in domain.STAGE_HOURS.items()
     }
-    return orders.withColumns({**hours, "u": draws.fraction("outcome")})
+    return orders.select("*", own_step({**hours, "u": draws.fraction("outcome")}))
 
 
 def synthetic_orders(
@@ -118,7 +116,7 @@ def synthetic_orders(
         .transform(order_attributes, seed)
         .transform(sample_postcodes, max_id, seed)
         .transform(draw_timings, seed)
-        .withColumn("dispatch_status", status)
+        .select("*", own_step({"dispatch_status": status}))
         .transform(fulfilment.dispatch_aged, as_of)
         .transform(fulfilment.dispatch_timestamp)
         .transform(fulfilment.delivery_outcome, as_of)

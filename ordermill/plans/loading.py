@@ -4,6 +4,8 @@ Each job changes the table in a single commit and rewrites only the months that
 backlog and the resume day are read from the table itself, so no other state can fall out of step.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,6 +19,9 @@ from ordermill.operators import merging
 from ordermill.operators.fulfilment import advance_due, is_due
 from ordermill.operators.reconciliation import monthly_changes
 from ordermill.operators.resume import resume_date
+from ordermill.operators.selection import pending_orders, union_backlog
+from ordermill.operators.skew import fits_broadcast
+from ordermill.sources.order_table import latest_month
 from ordermill.sources.versioned import Notes, Version, VersionedTable
 from ordermill.sources.workspace import materialise, staged
 
@@ -42,19 +47,18 @@ def stage_merge(
     The batch is read several times, so it should come straight from storage.
     """
     stored = table.read()
-    affected = batch.select("order_date").union(
-        merging.replaced_by(stored, batch).select("order_date")
-    )
-    if advance:
-        # A pending order without timings stays as it is, and is no reason to rewrite its month.
-        due = stored.where(is_due(advance.as_of)).join(advance.timings, merging.KEY, "left_semi")
-        affected = affected.union(due.select("order_date"))
-
-    def merged(rows: DataFrame) -> DataFrame:
-        rows = merging.upsert(rows, batch)
-        return advance_due(rows, advance.timings, advance.as_of) if advance else rows
+    affected = union_backlog(batch, merging.matching(stored, batch))
+    if advance is None:
+        return table.stage_rewrite(affected, lambda rows: merging.upsert(rows, batch), notes)
 
-    return table.stage_rewrite(affected, merged, notes)
+    due = union_backlog(batch, stored).where(is_due(advance.as_of))
+    with _timings_of(due, advance.timings) as timings:
+        # A pending order without timings stays as it is, and is no reason to rewrite its month.
+        return table.stage_rewrite(
+            affected.unionByName(merging.matching(due, timings)),
+            lambda rows: advance_due(merging.upsert(rows, batch), timings, advance.as_of),
+            notes,
+        )
 
 
 def stage_load(table: VersionedTable, batch: DataFrame, timings: DataFrame, as_of: date) -> Version:
@@ -75,7 +79,7 @@ def stage_catch_up(
     start: date = FIRST_TRADING_DAY,
 ) -> Version | None:
     """Write what ``incremental_load`` would commit. Returns None if the table is current."""
-    (first_day,) = resume_date(table.read(), start).first()
+    (first_day,) = resume_date(latest_month(table), start).first()
     if is_current(table, first_day, as_of):
         return None
     missing_days = (F.col("order_date") >= midnight(first_day)) & through("order_date", as_of)
@@ -100,6 +104,11 @@ def incremental_load(
     return table.commit(version) if version else table
 
 
+def backlog(table: VersionedTable) -> DataFrame:
+    """The orders that the loads so far have left pending."""
+    return pending_orders(table.read())
+
+
 def merge_feed(
     table: VersionedTable, feed: DataFrame, staging_path: str, rejects_path: str
 ) -> VersionedTable:
@@ -118,8 +127,20 @@ def merge_staged(table: VersionedTable, batch: DataFrame) -> VersionedTable:
 def backfill_late_orders(table: VersionedTable, feed: DataFrame) -> DataFrame:
     """Merge the messages dated within the days already loaded, and account for them by month."""
     before = table.read()
-    (last_day,) = before.agg(day_of(F.max("order_date"))).first()
+    (last_day,) = latest_month(table).agg(day_of(F.max("order_date"))).first()
     late = feed.where(through("order_date", last_day) if last_day else F.lit(False))
     batch = materialise(merging.latest_messages(late))
     table.commit(stage_merge(table, batch))
-    return monthly_changes(before, merging.replaced_by(before, batch), batch, table.read())
+    return monthly_changes(before, merging.matching(before, batch), batch, table.read())
+
+
+@contextmanager
+def _timings_of(orders: DataFrame, timings: DataFrame) -> Iterator[DataFrame]:
+    """Cut a large timings table down to some orders once, instead of shuffling it for each use."""
+    if fits_broadcast(timings):
+        yield timings
+        return
+    spark = timings.sparkSession
+    with staged(spark, orders.select(merging.KEY).distinct()) as numbers:
+        with staged(spark, merging.matching(timings, numbers)) as needed:
+            yield needed

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import month_label
 from ordermill.operators import merging
-from ordermill.operators.report import add_entries, additive_entries, sales_report
+from ordermill.operators.report import add_entries, additive_entries, sales_report, signed, tallies
 from ordermill.operators.report_history import report_history
 from ordermill.plans.loading import incremental_load, stage_merge
-from ordermill.schemas import ORDER_COLUMNS
 from ordermill.sources.documents import snapshot_read, snapshot_write
 from ordermill.sources.order_table import order_table
-from ordermill.sources.versioned import VersionedTable
+from ordermill.sources.versioned import Version, VersionedTable
 from ordermill.sources.workspace import staged
 
 _COUNTED_VERSION = "orders_version"
@@ -57,11 +56,8 @@ def merge_and_count(orders: VersionedTable, counts: VersionedTable, feed: DataFr
     """
     before = current_counts(orders, counts)
     with staged(orders.spark, merging.latest_messages(feed)) as batch:
-        incoming, replaced = (
-            rows.select(*ORDER_COLUMNS, F.lit(weight).alias("weight"))
-            for rows, weight in ((batch, 1), (merging.replaced_by(orders.read(), batch), -1))
-        )
-        changes = additive_entries(incoming.unionByName(replaced), F.col("weight"))
+        changed_rows = signed(added=batch, removed=merging.matching(orders.read(), batch))
+        changes = additive_entries(changed_rows, F.col("weight"))
         orders.commit(stage_merge(orders, batch))
         counts.replace(add_entries(before, changes), {_COUNTED_VERSION: orders.version.number})
     return (
@@ -71,6 +67,22 @@ def merge_and_count(orders: VersionedTable, counts: VersionedTable, feed: DataFr
     )
 
 
+def current_tallies(orders: VersionedTable, stored: VersionedTable, earlier: Version) -> DataFrame:
+    """Bring stored report tallies in line with the order table.
+
+    If they describe the ``earlier`` version, only the months rewritten since then are read.
+    """
+    counted = stored.notes.get(_COUNTED_VERSION)
+    if counted == orders.version.number:
+        return stored.read()
+    if counted == earlier.number:
+        changes = tallies(signed(*orders.changes_since(earlier)), F.col("weight"))
+        updated = add_entries(stored.read(), changes)
+    else:
+        updated = tallies(orders.read())
+    return stored.replace(updated, {_COUNTED_VERSION: orders.version.number}).read()
+
+
 def backfill_history(
     orders: DataFrame, postcodes: DataFrame, first: date, last: date, path: str
 ) -> VersionedTable:

@@ -15,7 +15,7 @@ class ScreenedFeed:
 
     def __init__(self, spark: SparkSession, path: str):
         side = F.when(F.col("accepted"), _ACCEPTED).otherwise(_QUARANTINE)
-        self._table = VersionedTable(spark, path, partition=side)
+        self._table = VersionedTable(spark, path, partition=side, rebalance=False)
 
     def screen(self, feed: DataFrame, postcodes: DataFrame) -> DataFrame:
         """Replace both outputs with this feed's distinct messages, and return all that is stored."""

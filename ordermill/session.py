@@ -5,15 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Joins on an order number or a postcode id count on adaptive execution to split a hot key,
-    # even where that costs a further shuffle.
+    # Adaptive execution sizes the output files, and splits any skew that is left in a join.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Room to broadcast the postcodes of a whole country.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # A table has one folder per month, too few to be worth a listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # The JVM's own Unicode case mapping spares each executor seconds of loading ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Recording a Python call site for every column doubles the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

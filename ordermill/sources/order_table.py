@@ -1,11 +1,11 @@
 """The stored order table."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermill import schemas
 from ordermill.functions.times import month_label
-from ordermill.sources.versioned import VersionedTable
+from ordermill.sources.versioned import NULL_PARTITION, VersionedTable
 
 
 def order_table(
@@ -13,3 +13,9 @@ def order_table(
 ) -> VersionedTable:
     """Open an order table. It is kept by order month, so a load rewrites only what it touches."""
     return VersionedTable(spark, path, schema, partition=month_label("order_date"))
+
+
+def latest_month(table: VersionedTable) -> DataFrame:
+    """Rows that include the latest order: the last month's, or all if they aren't kept by month."""
+    months = set(table.version.folders.values()) - {NULL_PARTITION}
+    return table.read() if None in months else table.read(sorted(months)[-1:])

@@ -27,6 +27,9 @@ from ordermill.sources.files import Location
 
 Notes = Mapping[str, Any]
 
+# The partition of the rows for which the partition expression is null.
+NULL_PARTITION = "none"
+
 _PART = "part"
 
 
@@ -59,6 +62,9 @@ class VersionedTable:
 
     ``schema`` fixes the columns, and lets a missing table read as an empty one; without it they
     come from the data. ``partition`` computes each row's partition as short, plain text.
+
+    ``rebalance`` shuffles rows by partition before a write, splitting large partitions and packing
+    small ones. Without it, each task writes a file to every partition that it holds rows of.
     """
 
     def __init__(
@@ -67,13 +73,15 @@ class VersionedTable:
         path: str,
         schema: StructType | None = None,
         partition: Column | None = None,
+        rebalance: bool = True,
         file_format: str = "parquet",
         options: Mapping[str, Any] | None = None,
     ):
         self.spark = spark
         self._root = Location(spark, path)
         self._schema = schema
-        self._partition = None if partition is None else F.coalesce(partition, F.lit("none"))
+        self._partition = None if partition is None else F.nvl(partition, F.lit(NULL_PARTITION))
+        self._rebalance = rebalance
         self._format = file_format
         self._options = dict(options or {})
         self.version = self._newest_version()
@@ -95,6 +103,11 @@ class VersionedTable:
             return self.read().where(self._partition.isin(list(partitions)))
         return self._scan([folder for folder, part in folders.items() if part in partitions])
 
+    def changes_since(self, earlier: Version) -> tuple[DataFrame, DataFrame]:
+        """The rows of the folders that were added, and of those dropped, after a version."""
+        now, then = self.version.folders.keys(), earlier.folders.keys()
+        return self._scan(sorted(now - then)), self._scan(sorted(then - now))
+
     def adopt(self, path: str) -> VersionedTable:
         """Start a missing table from existing files, which are neither copied nor ever changed."""
         if not self.exists:
@@ -175,8 +188,9 @@ class VersionedTable:
             rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
         writer = rows.write
         if self._partition is not None:
-            # Rebalancing spreads a large partition over many tasks and packs small ones together.
-            labelled = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
+            labelled = rows.withColumn(_PART, self._partition)
+            if self._rebalance:
+                labelled = labelled.hint("rebalance", _PART)
             writer = labelled.write.partitionBy(_PART)
         target = self._root / f"data/{uuid4().hex}"
         writer.options(**self._options).save(str(target), self._format)

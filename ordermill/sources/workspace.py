@@ -1,7 +1,7 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 Writing a result there cuts its lineage in a way that outlives any executor. It also gives Spark the
-result's true size, so a later join broadcasts it if it is small and splits hot keys if it is not.
+result's true size, so a later join can tell whether it is small enough to broadcast.
 """
 
 import tempfile

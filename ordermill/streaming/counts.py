@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.orders import holds
 from ordermill.functions.times import day_of, hour_start, month_label
-from ordermill.operators.merging import KEY, keyed, latest_messages, newer_than, replaced_by
+from ordermill.operators.merging import KEY, keyed, latest_messages, matching, newer_than
 from ordermill.operators.metrics import busiest
 from ordermill.sources.versioned import VersionedTable
 from ordermill.sources.workspace import staged
-from ordermill.streaming.job import FeedJob, MicroBatch, first_sightings
+from ordermill.streaming.job import (
+    FeedJob,
+    MicroBatch,
+    first_seen_now,
+    first_sightings,
+    with_batch_time,
+)
 
 
 class HourlyOrders(FeedJob):
@@ -53,14 +59,27 @@ class WeeklyTopPostcodes(FeedJob):
         self._postcodes = postcodes
 
     def track(self, feed: DataFrame) -> DataFrame:
-        day = day_of("order_date")
-        window_start = F.explode(F.sequence(F.date_sub(day, self.window_days - 1), day))
-        usable = feed.dropna(subset=[KEY, "order_date", "delivery_postcode"])
-        postcode_id = F.col("delivery_postcode").alias("id")
-        return first_sightings(usable.select(window_start.alias("window_start"), postcode_id, KEY))
+        """The first sighting of each order in each window, per postcode.
+
+        An order falls in seven windows. One state row covers a block of seven window starts, so the
+        order needs at most two rows.
+        """
+        length, day = self.window_days, F.unix_date(day_of("order_date"))
+        starts = (day - (length - 1), day)
+        blocks = F.array_distinct(F.array(*(start - F.pmod(start, length) for start in starts)))
+        is_new = [first_seen_now((F.col("block") + at).between(*starts)) for at in range(length)]
+        return (
+            with_batch_time(feed.dropna(subset=[KEY, "order_date", "delivery_postcode"]))
+            .withColumn("block", F.explode(blocks))
+            .groupBy(F.col("delivery_postcode").alias("id"), KEY, "block")
+            .agg(F.array(*is_new).alias("is_new"))
+            .select("id", "block", F.posexplode("is_new").alias("at", "is_new"))
+            .where("is_new")
+            .select(F.date_from_unix_date(F.col("block") + F.col("at")).alias("window_start"), "id")
+        )
 
     def apply(self, batch: MicroBatch) -> None:
-        batch.add_to(self._counts(), batch.rows.drop(KEY).withColumn("total", F.lit(1)), ["total"])
+        batch.add_to(self._counts(), batch.rows.withColumn("total", F.lit(1)), ["total"])
 
     def result(self) -> DataFrame:
         """All ids are counted, so one that the dimension learns of late still gets its place."""
@@ -89,7 +108,7 @@ class StatusCounts(FeedJob):
             return
         winners = newer_than(latest_messages(batch.rows, self._STATE), log.read())
         with staged(self.spark, winners) as entered:
-            left = latest_messages(replaced_by(log.read(), entered), self._STATE)
+            left = latest_messages(matching(log.read(), entered), self._STATE)
             changes = self._weighted(entered, 1).unionByName(self._weighted(left, -1))
             # The counts commit first, as a replay needs the old log to work the changes out.
             batch.add_to(self._counts(), changes, ["total", "units"])

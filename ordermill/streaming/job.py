@@ -25,6 +25,8 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_BATCH_TIME = "_batch_time"
+
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
     """The feed's Parquet files as a stream. ``path`` is a folder that files land in, or one file."""
@@ -37,15 +39,27 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int = 10_000) ->
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Mark rows with their batch's timestamp, which Spark logs and repeats on a replay."""
+    return stream.withColumn(_BATCH_TIME, F.current_timestamp())
+
+
+def first_seen_now(condition: Column) -> Column:
+    """An aggregate over marked rows: whether only this batch has had one that meets a condition.
+
+    The timestamps are only tested for equality, so a clock that jumps back does no harm.
+    """
+    met_at, now = F.when(condition, F.col(_BATCH_TIME)), F.current_timestamp()
+    return (F.min(met_at) == now) & (F.max(met_at) == now)
+
+
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, emitted in the batch that first holds it.
 
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation reduces them
-    first, and a row is new if all of its copies carry the same batch's timestamp.
+    ``dropDuplicates`` would shuffle every copy of a row to one task. This reduces them first.
     """
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch") == F.max("_batch")).alias("_new"))
-    return seen.where("_new").drop("_new")
+    groups = with_batch_time(stream).groupBy(*stream.columns)
+    return groups.agg(first_seen_now(F.lit(True)).alias("_new")).where("_new").drop("_new")
 
 
 @dataclass(frozen=True)
@@ -78,6 +92,10 @@ class FeedJob(ABC):
     Starting it again on the same folder resumes where it stopped.
     """
 
+    # A stateful step must run exactly once per batch, and runs without adaptive execution. Staging
+    # its rows first frees ``apply`` from both limits.
+    stages_batches = True
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
@@ -133,12 +151,11 @@ class FeedJob(ABC):
 
     def _main_writer(self, feed: DataFrame) -> DataStreamWriter:
         tracked = self.track(feed)
+        staging = self.stages_batches and tracked is not feed
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            # A stateful step must run exactly once per batch, replay or not, and it runs without
-            # adaptive execution. Staging its rows settles both for whatever ``apply`` does.
-            with nullcontext(rows) if tracked is feed else staged(self.spark, rows) as ready:
+            with staged(self.spark, rows) if staging else nullcontext(rows) as ready:
                 self.apply(MicroBatch(ready, {f"batch of stream {query_id}": batch_id}))
 
         return tracked.writeStream.outputMode("update").foreachBatch(on_batch)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill import domain
 from ordermill.functions.orders import holds, is_dispatched, is_finished, total
 from ordermill.functions.times import elapsed_seconds, moment, month_label, month_of, time_slot
-from ordermill.operators.merging import KEY, keyed, replaced_by, upsert
+from ordermill.operators.merging import KEY, keyed, matching, upsert
 from ordermill.sources.versioned import VersionedTable
 from ordermill.sources.workspace import staged
 from ordermill.streaming.job import FeedJob, MicroBatch, first_sightings
@@ -50,7 +50,7 @@ class OverdueDispatches(FeedJob):
 
         stored = watched.read()
         newly_overdue = stored.where(~F.col("overdue") & past_deadline)
-        affected = updates.unionByName(replaced_by(stored, updates)).unionByName(newly_overdue)
+        affected = updates.unionByName(matching(stored, updates)).unionByName(newly_overdue)
         watched.rewrite(affected, updated, {**batch.stamp, _LATEST_ARRIVAL: str(now)})
 
     def result(self) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ordermill import schemas
 from ordermill.functions.times import day_of
 from ordermill.operators.merging import KEY, keyed, latest_messages, newer_than
+from ordermill.operators.report import report_from_tallies
 from ordermill.plans.loading import Advance, stage_merge
-from ordermill.plans.reporting import publish_report
-from ordermill.sources.documents import report_document
+from ordermill.plans.reporting import current_tallies
+from ordermill.sources.documents import report_document, snapshot_write
 from ordermill.sources.order_table import order_table
 from ordermill.sources.versioned import Notes, VersionedTable
 from ordermill.sources.workspace import staged
@@ -22,6 +23,8 @@ _LATEST_ARRIVAL_DAY = "latest_arrival_day"
 class DistinctStates(FeedJob):
     """Appends every state of every order exactly once, however far apart its copies arrive."""
 
+    stages_batches = False
+
     def track(self, feed: DataFrame) -> DataFrame:
         return first_sightings(keyed(feed).select(*schemas.ORDER_COLUMNS))
 
@@ -29,6 +32,9 @@ class DistinctStates(FeedJob):
         states = self._states()
         if batch.is_new_to(states):
             states.append(batch.rows, batch.stamp)
+        else:
+            # A replayed batch still has to be run through, for Spark to rebuild its state.
+            batch.rows.count()
 
     def result(self) -> DataFrame:
         return self._states().read()
@@ -71,7 +77,8 @@ class OrderUpsert(FeedJob):
 class ReportRefresh(OrderUpsert):
     """The daily cycle per batch: merge, advance the backlog and republish the report.
 
-    The day of the latest arrival so far stands in for today.
+    The day of the latest arrival so far stands in for today. The report comes from running
+    tallies, so a batch recounts only the months that it rewrote.
     """
 
     def __init__(
@@ -90,13 +97,16 @@ class ReportRefresh(OrderUpsert):
 
     def apply(self, batch: MicroBatch) -> None:
         orders = self.orders()
+        before = orders.version
         if batch.is_new_to(orders):
             so_far = date.fromisoformat(orders.notes.get(_LATEST_ARRIVAL_DAY, str(date.min)))
             (arrival_day,) = batch.rows.agg(day_of(F.max("arrived_at"))).first()
             today = max(so_far, arrival_day or so_far)
             notes = {**batch.stamp, _LATEST_ARRIVAL_DAY: str(today)}
             self._merge(orders, batch.rows, Advance(self._timings, today), notes)
-        publish_report(orders.read(), self._postcodes, self._report_path)
+        stored = VersionedTable(self.spark, f"{self.folder}/tallies")
+        tallies = current_tallies(orders, stored, before)
+        snapshot_write(report_from_tallies(tallies, self._postcodes), self._report_path)
 
     def result(self) -> DataFrame:
         """The saved report record, or no row before the first batch."""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import schemas
-from ordermill.operators.ordered import LARGE_GROUP_SETTING
+from ordermill.operators.skew import LARGE_GROUP_SETTING
 from ordermill.session import build_session
 from tests import golden
 from tests.awkward import awkward_tables
@@ -21,7 +21,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # A zone with daylight saving, so that any timestamp passing through it is found out.
         "spark.sql.session.timeZone": "Europe/London",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -24,19 +24,19 @@ def folded(rows: list[tuple]) -> tuple:
     return len(rows), sum(values), max(values, default=None), values[-1] if values else None
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
+@pytest.mark.parametrize("key", ["key", None])
 @pytest.mark.parametrize("sliced", [False, True])
-def test_scans_equal_brute_force(spark, request, keys, sliced):
+def test_scans_equal_brute_force(spark, request, key, sliced):
     if sliced:
         request.getfixturevalue("as_if_large")
     rows, value = skewed_rows(), F.col("value")
     folds = {"n": counted(), "sum": summed(value), "max": highest(value), "near": nearest(value)}
-    groups = ordered_groups(frame(spark, "key string, at int, value int", rows), keys, ["at"])
+    groups = ordered_groups(frame(spark, "key string, at int, value int", rows), key, ["at"])
     scanned = groups.scan(before=folds, after={f"{name}_after": f for name, f in folds.items()})
 
     expected = []
     for row in rows:
-        group = [other for other in rows if not keys or other[0] == row[0]]
+        group = [other for other in rows if not key or other[0] == row[0]]
         place = group.index(row)
         expected.append((*row, *folded(group[:place]), *folded(group[:place:-1])))
     assert bag(scanned.rows) == bag(expected)
@@ -44,7 +44,7 @@ def test_scans_equal_brute_force(spark, request, keys, sliced):
 
 def test_a_large_group_is_shared_among_tasks(spark, as_if_large):
     rows = spark.range(2_000).withColumn("key", F.col("id") >= 0)
-    scanned = ordered_groups(rows, ["key"], ["id"]).scan(before={"n": counted()}).rows
+    scanned = ordered_groups(rows, "key", ["id"]).scan(before={"n": counted()}).rows
     tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("n") == F.col("id")))
     shares = [rows_right for _, rows_right in tasks.collect()]
     assert sum(shares) == 2_000
