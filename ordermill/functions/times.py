@@ -58,7 +58,7 @@ def hour_start(timestamp: Column | str) -> Column:
 
 def plus_hours(timestamp: Column | str, hours: Column) -> Column:
     """Add fractional hours, taken to the nearest second with halves away from zero."""
-    # Counting half seconds gives what ``round`` would, without its detour through decimal text.
+    # Counting half seconds gives what ``F.round`` would, without its detour through decimal text.
     halves = (hours * 7200).cast("long")
     return F.timestamp_add("SECOND", halves - (halves / 2).cast("long"), timestamp)
 

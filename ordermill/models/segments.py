@@ -1,8 +1,8 @@
 """Segments of delivery postcodes by how often, how much and what they order.
 
 This is k-means. A poor start leaves it in a poor optimum, and trying many starts on the full data
-would cost a pass each per step. So the starts are tried on a fixed-size grid of counts, and only the
-best is refined on the postcodes themselves.
+would cost a pass each per step. So the starts are tried on a fixed-size grid of counts, and only
+the best is refined on the postcodes themselves.
 """
 
 import numpy as np

@@ -53,8 +53,8 @@ def connected_components(links: DataFrame, links_in_memory: int = _LINKS_IN_MEMO
 
 
 def _merge_neighbours(links: DataFrame, seed: int, links_in_memory: int) -> DataFrame:
-    ends = [("node", "other"), ("other", "node")]
-    both_ways = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in ends))
+    backwards = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    both_ways = F.array(F.struct("node", "other"), backwards)
     # Rebalancing keeps a node's links together, unless there are so many that they must be split.
     shares = links.select(F.inline(both_ways)).distinct().hint("rebalance", "node")
     ranked = shares.sortWithinPartitions("node", "other").select(

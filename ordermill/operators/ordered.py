@@ -134,9 +134,9 @@ def ordered_groups(
     if large.isEmpty():
         return OrderedGroups(rows, [key], order)
     large = materialise(large)
-    small_rows = lookup(rows, large, key, "left_anti", sized_by).withColumn(_SLICE, F.lit(_UNSLICED))
-    large_rows = _sliced(lookup(rows, large, key, "left_semi", sized_by), [key, *order])
-    return OrderedGroups(small_rows.unionByName(large_rows), [key], order)
+    whole = lookup(rows, large, key, "left_anti", sized_by).withColumn(_SLICE, F.lit(_UNSLICED))
+    sliced = _sliced(lookup(rows, large, key, "left_semi", sized_by), [key, *order])
+    return OrderedGroups(whole.unionByName(sliced), [key], order)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:

@@ -44,8 +44,8 @@ def _message_checks() -> dict[str, Column]:
 def order_number_gaps(orders: DataFrame) -> DataFrame:
     """The ranges missing between the lowest and the highest numeric order number.
 
-    Numbers are packed 64 to a word before the shuffle, and only the two ends of each unbroken run in
-    a word are put in order. A gap costs one row however wide it is.
+    Numbers are packed 64 to a word before the shuffle, and only the two ends of each unbroken run
+    in a word are put in order. A gap costs one row however wide it is.
     """
     numbers = orders.select(order_id().alias("number")).where(F.col("number").isNotNull())
     offset = F.pmod("number", F.lit(_WORD_BITS))
@@ -56,7 +56,8 @@ def order_number_gaps(orders: DataFrame) -> DataFrame:
 
     def without_neighbour(neighbours: Column) -> Column:
         ends = F.col("present").bitwiseAND(F.bitwise_not(neighbours))
-        return F.filter(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1)), lambda at: F.getbit(ends, at) == 1)
+        offsets = F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))
+        return F.filter(offsets, lambda at: F.getbit(ends, at) == 1)
 
     run_ends = F.arrays_zip(
         without_neighbour(F.shiftleft("present", 1)).alias("low"),

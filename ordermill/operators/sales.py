@@ -6,7 +6,7 @@ the orders themselves have been counted.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill import domain
@@ -83,12 +83,19 @@ def monthly_sales_growth(orders: DataFrame) -> DataFrame:
         .agg(total(), units())
     )
     by_month = Window.partitionBy("product").orderBy(F.year("month") * 12 + F.month("month"))
-    growth = [
-        (F.try_divide("units", F.sum("units").over(by_month.rangeBetween(-ago, -ago))) - 1).alias(name)
-        for name, ago in (("month_growth", 1), ("year_growth", 12))
-    ]
-    order_month = month_label("month").alias("order_month")
-    return months.select("product", order_month, "total", "units", *growth)
+
+    def growth(months_ago: int) -> Column:
+        units_then = F.sum("units").over(by_month.rangeBetween(-months_ago, -months_ago))
+        return F.try_divide("units", units_then) - 1
+
+    return months.select(
+        "product",
+        month_label("month").alias("order_month"),
+        "total",
+        "units",
+        growth(months_ago=1).alias("month_growth"),
+        growth(months_ago=12).alias("year_growth"),
+    )
 
 
 def product_age_profile(orders: DataFrame, band_years: int = 5) -> DataFrame:

@@ -25,7 +25,7 @@ def parse_snapshots(snapshots: DataFrame, schema: StructType = REPORT) -> DataFr
 
 
 def fetch_reports(snapshots: DataFrame) -> DataFrame:
-    """The entries of each document's newest version, or one ``unreadable`` row if that is broken."""
+    """The entries of each document's newest version, or an ``unreadable`` row if it is broken."""
     newest = F.max_by(F.struct("snapshot_id", "body"), F.struct("saved_at", "snapshot_id"))
     versions = snapshots.groupBy("object_key").agg(newest.alias("newest"))
     records = parse_snapshots(versions.select("object_key", "newest.*"))
@@ -59,7 +59,7 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
 
 
 def audit_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Judge each version ``unreadable``, ``incomplete``, ``inconsistent`` or ``ok``.
+    """Rate each version ``unreadable``, ``incomplete``, ``inconsistent`` or ``ok``.
 
     ``bad_maps`` counts the breakdowns that don't add up to the order count.
     """

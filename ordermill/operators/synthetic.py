@@ -1,7 +1,7 @@
 """Repeatable test orders in any number.
 
 A *plan* lists batches as ``(plan_id, order_day, order_count)``. Every value of an order is a
-function of the seed, its batch and its position ``seq`` in the batch, so all orders are made at once.
+function of the seed, its batch and its position ``seq`` in the batch, so no order waits on another.
 """
 
 from datetime import date

@@ -18,7 +18,7 @@ class ScreenedFeed:
         self._table = VersionedTable(spark, path, partition=side, rebalance=False)
 
     def screen(self, feed: DataFrame, postcodes: DataFrame) -> DataFrame:
-        """Replace both outputs with this feed's distinct messages, and return all that is stored."""
+        """Replace both outputs with this feed's distinct messages, and read them all back."""
         return self._table.replace(validate_messages(feed, postcodes)).read()
 
     def accepted(self) -> DataFrame:

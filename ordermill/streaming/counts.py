@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.orders import holds
 from ordermill.functions.times import day_of, hour_start, month_label
-from ordermill.operators.merging import KEY, keyed, latest_messages, matching, newer_than
+from ordermill.operators.merging import KEY, latest_messages, matching, newer_than
 from ordermill.operators.metrics import busiest
 from ordermill.sources.versioned import VersionedTable
 from ordermill.sources.workspace import staged

@@ -29,7 +29,7 @@ _BATCH_TIME = "_batch_time"
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The feed's Parquet files as a stream. ``path`` is a folder that files land in, or one file."""
+    """The feed as a stream. ``path`` is a folder that Parquet files land in, or a single file."""
     if Location(spark, path).is_file():
         # The file source takes a lone file only as a pattern.
         folder, _, name = str(Location(spark, path)).rpartition("/")

@@ -168,8 +168,8 @@ def _snapshots(random: Random) -> list[dict]:
     keys = [f"own/{index}" for index in range(len(bodies))]
     keys += [random.choice(["busy", "busy", "Busy"]) for _ in bodies]
     return [
-        {"snapshot_id": id_, "object_key": key, "saved_at": _moment(random, FEED_DAYS), "body": text}
-        for id_, key, text in zip(ids, keys, 2 * bodies)
+        {"snapshot_id": id_, "object_key": key, "saved_at": _moment(random, FEED_DAYS), "body": doc}
+        for id_, key, doc in zip(ids, keys, 2 * bodies)
     ]
 
 

@@ -6,11 +6,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import schemas
-from ordermill.operators.skew import LARGE_GROUP_SETTING
 from ordermill.session import build_session
 from tests import golden
 from tests.awkward import awkward_tables
-from tests.support import frame, write_shop
+from tests.support import AS_IF_LARGE, frame, write_shop
 
 
 @pytest.fixture(scope="session")
@@ -49,14 +48,7 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Make small tables take the paths of large ones: many partitions, slices, no broadcasts."""
-    configure(
-        {
-            LARGE_GROUP_SETTING: 10,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

@@ -15,8 +15,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ordermill.domain import STAGE_HOURS
+from ordermill.operators.skew import LARGE_GROUP_SETTING
 from ordermill.sources.shop import TABLES
 
+# Settings under which small tables take the paths of large ones: slices, salts, many partitions.
+AS_IF_LARGE = {
+    LARGE_GROUP_SETTING: 10,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 at = datetime.fromisoformat
 
 
@@ -42,8 +50,8 @@ def order(number: int | str | None, placed: str | None = "2024-01-10 12:00", **c
 
 def finished(number: int | str, placed: str = "2024-01-10 12:00", **columns) -> dict:
     """A delivered order."""
-    done = {"dispatch_status": "Dispatched", "delivery_status": "Delivered", "delivery_date": placed}
-    return order(number, placed, **(done | columns))
+    done = {"dispatch_status": "Dispatched", "delivery_status": "Delivered"}
+    return order(number, placed, delivery_date=placed, **done, **columns)
 
 
 def message(feed_id: int, state: dict, arrived: str = "2024-07-01 12:00") -> dict:

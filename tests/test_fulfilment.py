@@ -24,8 +24,8 @@ def test_the_backlog_advances_in_one_pass(spark, orders):
 
 
 def test_orders_without_timings_stay_pending(spark, orders):
-    backlog = selection.pending_orders(orders)
-    assert bag(fulfilment.advance_backlog(backlog, frame(spark, schemas.TIMINGS, []))) == bag(backlog)
+    backlog, no_timings = selection.pending_orders(orders), frame(spark, schemas.TIMINGS, [])
+    assert bag(fulfilment.advance_backlog(backlog, no_timings)) == bag(backlog)
 
 
 def test_only_orders_past_the_age_limit_are_dispatched(orders):

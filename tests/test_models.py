@@ -12,6 +12,7 @@ from ordermill import schemas
 from ordermill.models import predictions
 from ordermill.models.forecast import forecast_demand
 from ordermill.models.segments import segment_postcodes
+from ordermill.operators.selection import update_where
 from ordermill.queries import estimates
 from ordermill.queries.estimates import FORECAST_ORIGIN, SCORED_FROM
 from ordermill.sources.shop import Shop
@@ -54,7 +55,8 @@ def test_failure_chances_are_as_good_as_the_band_rates(spark, medium_shop, histo
 
 def test_product_chances_are_as_good_as_the_age_rates(spark, medium_shop, history):
     known = history[history["product"].isin(["model 2000", "model 4000"])]
-    rows = known.assign(group=known.customer_age.fillna(-99), label=known["product"] == "model 4000")
+    is_4000 = known["product"] == "model 4000"
+    rows = known.assign(group=known.customer_age.fillna(-99), label=is_4000)
     scored = estimates.product_choice_model(spark, medium_shop).toPandas()
     assert sorted(scored.order_number) == sorted(split(rows)[1].order_number)
     assert log_loss(scored.is_4000, scored.p_4000) <= 1.02 * loss_of_group_rates(rows)
@@ -96,7 +98,7 @@ def test_predictions_are_repeatable_and_blind_to_later_outcomes(
 ):
     shop = Shop(spark, awkward_shop)
     later = F.to_date("order_date") >= SCORED_FROM
-    altered = shop.orders.withColumn(outcome, F.when(later, F.expr(changed)).otherwise(F.col(outcome)))
+    altered = update_where(shop.orders, outcome, [(later, F.expr(changed))])
     first, second = (
         sorted((row[0], row[-1]) for row in predict(orders, shop.postcodes).collect())
         for orders in (shop.orders, altered.repartition(5))
@@ -165,4 +167,5 @@ def test_postcodes_that_are_nearly_alike_still_fill_every_segment(spark):
 @pytest.mark.parametrize("postcodes", [0, 1, 5])
 def test_postcodes_that_are_all_alike_share_a_segment(spark, postcodes):
     rows = [order(1, delivery_postcode=id_) for id_ in range(postcodes)]
-    assert column(segment_postcodes(frame(spark, schemas.ORDER, rows)), "segment") == postcodes * [0]
+    segments = column(segment_postcodes(frame(spark, schemas.ORDER, rows)), "segment")
+    assert segments == postcodes * [0]

@@ -1,28 +1,41 @@
-"""Every query whose result SQL can state, against DuckDB."""
+"""Every query whose result SQL can state, against DuckDB, on ordinary, awkward and empty tables."""
 
 import inspect
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from ordermill.queries import all_queries
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
-STATED = [
-    pytest.param(query, sql, id=name)
+STATED = {
+    name: (query, sql)
     for name, query in all_queries().items()
     if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-]
+}
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), STATED)
+SETTINGS = {"small_shop": {}, "awkward_shop": AS_IF_LARGE, "empty_shop": {}}
 
 
-def test_ordinary_tables(spark, small_shop, query, sql):
-    assert_matches_sql(query(spark, small_shop), small_shop, sql)
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark) -> Iterator[dict[str, Future]]:
+    """The selected comparisons on one shop. They mostly wait for Spark, so several run at once."""
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    for key, value in SETTINGS[request.param].items():
+        session.conf.set(key, value)
 
+    def compare(name: str) -> None:
+        query, sql = STATED[name]
+        assert_matches_sql(query(session, data_dir), data_dir, sql)
 
-def test_awkward_tables_on_the_paths_of_large_ones(spark, awkward_shop, as_if_large, query, sql):
-    assert_matches_sql(query(spark, awkward_shop), awkward_shop, sql)
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_empty_tables(spark, empty_shop, query, sql):
-    assert_matches_sql(query(spark, empty_shop), empty_shop, sql)
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -126,7 +126,8 @@ def test_a_refresh_that_stopped_after_loading_still_publishes(
     spark, orders, postcodes, feed, timings, tmp_path
 ):
     table_path, report_path = tmp_path / "orders", tmp_path / "report"
-    table = incremental_load(order_table(spark, table_path).replace(orders), feed, timings, NEXT_DAY)
+    table = order_table(spark, table_path).replace(orders)
+    incremental_load(table, feed, timings, NEXT_DAY)
     saved = reporting.daily_refresh(feed, timings, postcodes, NEXT_DAY, table_path, report_path)
     assert column(saved, "full_total") == [10]
     assert order_table(spark, table_path).version == table.version

@@ -61,7 +61,8 @@ def test_a_small_table_is_broadcast(spark, small_shop):
 def test_narrowing_a_table_to_a_batch_loses_no_match(spark, as_if_large):
     numbers = ["", "7", "00099999", "00100000", "T-123456789", " 123456789", "é" * 9]
     others = [f"{number:08d}" for number in range(0, 10**7, 9_973)]
-    target, batch = (frame(spark, "order_number string", zip(n)) for n in (numbers + others, numbers))
+    batch = frame(spark, "order_number string", zip(numbers))
+    target = frame(spark, "order_number string", zip(numbers + others))
     assert bag(matching(target, batch)) == bag(batch)
 
 
