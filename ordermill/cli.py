@@ -10,9 +10,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ordermill import domain, schemas
+from ordermill.functions.times import PERIOD_PATTERNS
+from ordermill.operators import metrics
 from ordermill.operators.questions import Question, answer
 from ordermill.operators.report import sales_report
 from ordermill.operators.synthetic import daily_plan
@@ -21,7 +22,7 @@ from ordermill.queries import all_queries
 from ordermill.session import build_session
 from ordermill.sources.documents import snapshot_read
 from ordermill.sources.order_table import order_table
-from ordermill.sources.versioned import VersionedTable
+from ordermill.sources.versioned import VersionedTable, read_table
 from ordermill.streaming.job import read_feed
 from ordermill.streaming.orders import ReportRefresh
 
@@ -51,16 +52,16 @@ def generate(spark: SparkSession, args: Arguments) -> None:
     """Catch an order table up to a day with test orders."""
     plan = daily_plan(spark, args.start, args.as_of, args.seed, tuple(args.per_day))
     table = order_table(spark, args.orders)
-    dimension = _read(spark, args.postcodes, schemas.POSTCODE)
+    dimension = read_table(spark, args.postcodes, schemas.POSTCODE)
     generation.load_test_orders(table, plan, dimension, args.as_of, args.seed, args.start)
 
 
 def refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Catch the orders up to a day from the feed, then publish the report and print it."""
     return reporting.daily_refresh(
-        _read(spark, args.feed, schemas.MESSAGE),
-        _read(spark, args.timings, schemas.TIMINGS),
-        _read(spark, args.postcodes, schemas.POSTCODE),
+        read_table(spark, args.feed, schemas.MESSAGE),
+        read_table(spark, args.timings, schemas.TIMINGS),
+        read_table(spark, args.postcodes, schemas.POSTCODE),
         args.as_of,
         args.orders,
         args.report,
@@ -69,16 +70,16 @@ def refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the feed's late and corrected orders, and print the changes per month."""
-    feed = _read(spark, args.feed, schemas.MESSAGE)
+    feed = read_table(spark, args.feed, schemas.MESSAGE)
     changes = loading.backfill_late_orders(order_table(spark, args.orders), feed)
     return changes.orderBy("order_month")
 
 
 def follow(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the feed's new files as a stream, republishing the report after each batch."""
-    timings = _read(spark, args.timings, schemas.TIMINGS)
-    dimension = _read(spark, args.postcodes, schemas.POSTCODE)
-    job = ReportRefresh(spark, args.progress, args.orders, args.report, timings, dimension)
+    job = ReportRefresh(
+        spark, args.progress, args.orders, args.report, args.timings, args.postcodes
+    )
     return job.run(read_feed(spark, args.feed), args.every)
 
 
@@ -97,6 +98,17 @@ def fetch(spark: SparkSession, args: Arguments) -> DataFrame:
     return snapshot_read(spark, args.report)
 
 
+def totals(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Count the orders, optionally of one product and optionally per product."""
+    orders = read_table(spark, args.orders, schemas.ORDER)
+    return metrics.order_totals(orders, args.product, args.group)
+
+
+def periods(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Count the orders per day of the month, month or year."""
+    return metrics.orders_by_period(read_table(spark, args.orders, schemas.ORDER), args.grain)
+
+
 def ask(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer a question about the orders."""
     question = Question(args.measures, args.group_by, args.where, args.product, args.top)
@@ -138,6 +150,8 @@ OPTIONS = {
     "group-by": {"nargs": "+", "default": [], "help": "the fields to group by"},
     "where": {"nargs": "+", "default": [], "help": "filters, each as field:test:values"},
     "product": {"default": None, "help": "one product, such as model_4000"},
+    "group": {"action": "store_true", "default": False, "help": "count each product separately"},
+    "grain": {"choices": list(PERIOD_PATTERNS), "help": "the calendar part to count by"},
     "top": {"type": int, "default": None, "help": "keep the groups with the highest first measure"},
 }
 
@@ -152,6 +166,8 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], Sequence[s
     report: ("orders", "postcodes"),
     publish: ("orders", "postcodes", "report"),
     fetch: ("report",),
+    totals: ("orders", "product", "group"),
+    periods: ("orders", "grain"),
     ask: ("orders", "postcodes", "measures", "group-by", "where", "product", "top"),
     query: ("name", "data", "output"),
 }
@@ -159,8 +175,12 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], Sequence[s
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print any rows that it returns as JSON lines."""
-    args = _parser().parse_args(argv)
-    result = args.command(build_session(), args)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        result = args.command(build_session(), args)
+    except (ValueError, FileNotFoundError) as error:
+        parser.error(str(error))
     if result is not None:
         lines = result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
         for (line,) in lines.toLocalIterator():
@@ -179,10 +199,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    table = VersionedTable(spark, path, schema)
-    return table.read() if table.exists else spark.read.schema(schema).parquet(path)
-
-
 def _orders_and_postcodes(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
-    return _read(spark, args.orders, schemas.ORDER), _read(spark, args.postcodes, schemas.POSTCODE)
+    orders = read_table(spark, args.orders, schemas.ORDER)
+    return orders, read_table(spark, args.postcodes, schemas.POSTCODE)

@@ -79,17 +79,15 @@ def sample_postcodes(spine: DataFrame, max_id: int, seed: int) -> DataFrame:
     Billing copies delivery, except on the batch's first ``overrides`` orders, which take it from a
     second sample. A batch that has used up every id starts over with a new sample.
     """
-    if max_id < 1:
+    if max_id < 1 and not spine.isEmpty():
         raise ValueError("there are no postcode ids to sample from")
     most_overrides = F.floor(F.col("order_count") / 2) - 1
     overrides = Draws(seed, "plan_id").integer("overrides", 1, F.greatest(most_overrides, F.lit(1)))
     overrides = F.when(most_overrides >= 1, overrides).otherwise(0).cast("int")
 
-    earlier = F.col("seq") - 1
-    draws = Draws(seed, "plan_id", F.floor(earlier / max_id))
-    first, second = (
-        draws.permuted(use, earlier % max_id, max_id) + 1 for use in ("delivery", "billing")
-    )
+    earlier, ids = F.col("seq") - 1, max(max_id, 1)
+    draws = Draws(seed, "plan_id", F.floor(earlier / ids))
+    first, second = (draws.permuted(use, earlier % ids, ids) + 1 for use in ("delivery", "billing"))
     overridden = F.col("seq") <= F.col("overrides")
     billing = F.when(overridden, second).otherwise(F.col("delivery_postcode"))
     addressed = spine.select("*", own_step({"overrides": overrides, "delivery_postcode": first}))

@@ -33,7 +33,7 @@ def address_batches(
     refused = refusals.replace(synthetic.batches(plan).where(~fits)).read().count()
     if refused:
         logger.warning("%d batches need over %d postcodes; see %s", refused, ids, refusals_path)
-    return synthetic.sample_postcodes(synthetic.planned_orders(plan.where(fits)), max(ids, 1), seed)
+    return synthetic.sample_postcodes(synthetic.planned_orders(plan.where(fits)), ids, seed)
 
 
 def write_test_orders(

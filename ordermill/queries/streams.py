@@ -30,9 +30,8 @@ WITH stored AS (FROM sales_orders), incoming AS (FROM order_feed) {MERGED_ROWS_S
 def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last report published while merging the stream and advancing the backlog."""
     shop, folder = Shop(spark, data_dir), work_folder(spark)
-    job = ReportRefresh(
-        spark, folder, f"{folder}/orders", f"{folder}/report", shop.timings, shop.postcodes
-    )
+    inputs = shop.path("fulfilment_timings"), shop.path("postcodes")
+    job = ReportRefresh(spark, folder, f"{folder}/orders", f"{folder}/report", *inputs)
     job.orders().adopt(shop.path("sales_orders"))
     return report_entries(job.run(_feed(spark, data_dir)))
 

@@ -14,6 +14,7 @@ one writer at a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -31,6 +32,7 @@ Notes = Mapping[str, Any]
 NULL_PARTITION = "none"
 
 _PART = "part"
+_FOLDERS_PER_MERGE = 16
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -120,7 +122,18 @@ class VersionedTable:
         return self.commit(self._stage(rows, {}, notes))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> VersionedTable:
-        return self.commit(self._stage(rows, self.version.folders, notes))
+        """Add rows.
+
+        So that a stream doesn't pile up a folder per batch, every 16th version of an unpartitioned
+        table takes in the 15 folders before it, every 256th also the 15 before those, and so on.
+        """
+        folders, number = dict(self.version.folders), self.version.number + 1
+        while self._partition is None and number % _FOLDERS_PER_MERGE == 0:
+            recent = list(folders)[1 - _FOLDERS_PER_MERGE :]
+            rows = self._scan(recent).unionByName(rows)
+            folders = {folder: None for folder in folders if folder not in recent}
+            number //= _FOLDERS_PER_MERGE
+        return self.commit(self._stage(rows, folders, notes))
 
     def rewrite(
         self,
@@ -152,9 +165,8 @@ class VersionedTable:
 
     def commit(self, version: Version) -> VersionedTable:
         """Make a staged version the one that readers open."""
-        target = self._root / f"versions/{version.number:010d}.json"
         try:
-            target.create_text(json.dumps(asdict(version), indent=1))
+            self._version_file(version.number).create_text(json.dumps(asdict(version), indent=1))
         except FileExistsError as error:
             raise StaleVersionError(f"{self._root} changed since it was opened") from error
         self.version = version
@@ -166,12 +178,22 @@ class VersionedTable:
         written = (folder for name in data.names() for folder in self._folders_in(data / name))
         return [folder for folder in written if folder not in self.version.folders]
 
+    def _version_file(self, number: int) -> Location:
+        return self._root / f"versions/{number:010d}.json"
+
     def _newest_version(self) -> Version:
-        versions = self._root / "versions"
-        names = versions.names()
-        if not names:
+        """Versions count up without gaps, so a binary search finds it without listing them all."""
+
+        def is_missing(number: int) -> bool:
+            return not self._version_file(number).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        if newest == 0:
             return Version(0, None, {}, {})
-        return Version(**json.loads((versions / names[-1]).read_text()))
+        return Version(**json.loads(self._version_file(newest).read_text()))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if self._schema is None and not self.exists:
@@ -206,3 +228,9 @@ class VersionedTable:
     ) -> Version:
         merged_notes = {**self.notes, **(notes or {})}
         return Version(self.version.number + 1, schema.jsonValue(), folders, merged_notes)
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest version of a versioned table, or else the plain Parquet files at ``path``."""
+    table = VersionedTable(spark, path, schema)
+    return table.read() if table.exists else spark.read.schema(schema).parquet(str(path))

@@ -13,7 +13,7 @@ from ordermill.plans.loading import Advance, stage_merge
 from ordermill.plans.reporting import current_tallies
 from ordermill.sources.documents import report_document, snapshot_write
 from ordermill.sources.order_table import order_table
-from ordermill.sources.versioned import Notes, VersionedTable
+from ordermill.sources.versioned import Notes, VersionedTable, read_table
 from ordermill.sources.workspace import staged
 from ordermill.streaming.job import FeedJob, MicroBatch, first_sightings
 
@@ -77,8 +77,9 @@ class OrderUpsert(FeedJob):
 class ReportRefresh(OrderUpsert):
     """The daily cycle per batch: merge, advance the backlog and republish the report.
 
-    The day of the latest arrival so far stands in for today. The report comes from running
-    tallies, so a batch recounts only the months that it rewrote.
+    The day of the latest arrival so far stands in for today, and timings and postcodes are read
+    afresh for each batch. The report comes from running tallies, so a batch recounts only the
+    months that it rewrote.
     """
 
     def __init__(
@@ -87,13 +88,13 @@ class ReportRefresh(OrderUpsert):
         folder: str,
         table_path: str,
         report_path: str,
-        timings: DataFrame,
-        postcodes: DataFrame,
+        timings_path: str,
+        postcodes_path: str,
     ):
         super().__init__(spark, folder, table_path)
         self._report_path = report_path
-        self._timings = timings
-        self._postcodes = postcodes
+        self._timings_path = timings_path
+        self._postcodes_path = postcodes_path
 
     def apply(self, batch: MicroBatch) -> None:
         orders = self.orders()
@@ -103,10 +104,13 @@ class ReportRefresh(OrderUpsert):
             (arrival_day,) = batch.rows.agg(day_of(F.max("arrived_at"))).first()
             today = max(so_far, arrival_day or so_far)
             notes = {**batch.stamp, _LATEST_ARRIVAL_DAY: str(today)}
-            self._merge(orders, batch.rows, Advance(self._timings, today), notes)
+            timings = read_table(self.spark, self._timings_path, schemas.TIMINGS)
+            self._merge(orders, batch.rows, Advance(timings, today), notes)
+
         stored = VersionedTable(self.spark, f"{self.folder}/tallies")
         tallies = current_tallies(orders, stored, before)
-        snapshot_write(report_from_tallies(tallies, self._postcodes), self._report_path)
+        postcodes = read_table(self.spark, self._postcodes_path, schemas.POSTCODE)
+        snapshot_write(report_from_tallies(tallies, postcodes), self._report_path)
 
     def result(self) -> DataFrame:
         """The saved report record, or no row before the first batch."""

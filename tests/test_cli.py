@@ -26,6 +26,16 @@ def test_from_a_raw_postcode_file_to_a_served_report(run, tmp_path):
     assert published["full_total"] == 60
     assert run(f"fetch --report {tmp_path}/report") == run(f"report {tables}") == [published]
     assert run(f"ask {tables} --group-by area --top 1") == [{"area": "AA", "total": 10}]
+    years = run(f"periods --orders {tmp_path}/orders --grain year")
+    assert years == [{"period": "22", "total": 60}]
+    per_product = run(f"totals --orders {tmp_path}/orders --group")
+    assert {row["product_type"]: row["total"] for row in per_product} == published["type_total"]
+
+
+def test_a_bad_request_is_explained(run, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run(f"fetch --report {tmp_path}")
+    assert "no report has been published" in capsys.readouterr().err
 
 
 def test_a_daily_refresh_and_a_backfill_of_existing_orders(run, small_shop, tmp_path):

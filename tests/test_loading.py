@@ -5,7 +5,6 @@ import pytest
 from ordermill import schemas
 from ordermill.operators.merging import BadKeyError
 from ordermill.operators.resume import next_order_id, resume_state
-from ordermill.operators.selection import pending_orders
 from ordermill.plans import loading
 from ordermill.plans.screening import ScreenedFeed
 from ordermill.queries.loading import load_resume_state
@@ -58,7 +57,7 @@ def test_order_numbers_compare_as_numbers(spark):
 def test_only_the_last_day_stays_in_the_backlog(table, feed, timings):
     loading.incremental_load(table, feed, timings, february(6))
     assert table.read().count() == 11
-    assert column(pending_orders(table.read()), "order_number") == ["00000011"]
+    assert column(loading.backlog(table), "order_number") == ["00000011"]
 
 
 def test_one_catch_up_equals_daily_loads(spark, orders, table, feed, timings, tmp_path):

@@ -69,6 +69,16 @@ def test_a_rewrite_can_empty_a_partition_and_leaves_its_files_for_housekeeping(s
     assert [Path(folder).name for folder in table.unused_folders()] == ["part=1"]
 
 
+def test_appended_folders_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ordermill.sources.versioned._FOLDERS_PER_MERGE", 3)
+    folders = []
+    for batch in range(10):
+        table = VersionedTable(spark, tmp_path).append(spark.range(batch, batch + 1))
+        folders.append(len(table.version.folders))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert ids(VersionedTable(spark, tmp_path).read()) == list(range(10))
+
+
 def test_adopted_files_are_read_in_place_and_never_changed(spark, open_table, tmp_path):
     source = str(tmp_path / "source")
     spark.range(8, 12).write.parquet(source)

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from ordermill import domain, schemas
+from ordermill.functions.draws import Draws
 from ordermill.operators import synthetic
 from ordermill.plans import generation
 from ordermill.queries import synthetic as queries
@@ -100,6 +101,20 @@ def test_a_batch_with_more_orders_than_ids_is_refused_and_reported(
     assert str(tmp_path) in caplog.text
 
 
+def test_orders_need_postcodes_but_an_empty_plan_does_not(spark, plan, empty_shop):
+    with pytest.raises(ValueError, match="no postcode ids"):
+        synthetic.synthetic_orders(plan, 1, 0, LAST, seed=1)
+    assert queries.synthetic_orders(spark, empty_shop).isEmpty()
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 99, 2**63 - 1])
+def test_a_permutation_repeats_no_value_and_stays_in_range(spark, size):
+    positions = spark.range(min(size, 500))
+    values = column(positions.withColumn("to", Draws(1).permuted("test", positions.id, size)), "to")
+    assert len(set(values)) == len(values)
+    assert 0 <= min(values) <= max(values) < size
+
+
 def test_stages_are_consistent(made):
     for row in made:
         assert row.order_date <= row.dispatch_date <= (row.delivery_date or row.dispatch_date)
