@@ -45,7 +45,8 @@ class EffectsModel:
         ``shrinkage`` pulls each effect towards zero about as hard as that many ordinary rows would.
         """
         levels = [_level(code).alias(name) for name, code in features.items()]
-        # Exact sums and a fixed order of the cells make the fit the same from run to run.
+        # Exact sums and a fixed order make the fit the same from run to run. There is at most one
+        # cell per combination of levels, whatever the number of rows, so one file holds them all.
         mean = F.sum(label.cast("long")) / F.count("*")
         summary = rows.groupBy(*levels).agg(mean.alias("label"), F.count("*").alias("weight"))
         in_order = summary.repartition(1).sortWithinPartitions(*features)

@@ -25,8 +25,10 @@ from ordermill.functions.times import (
     month_label,
     month_of,
     through,
+    time_slot,
 )
 from ordermill.operators.ordered import nearest, ordered_groups
+from ordermill.operators.skew import narrowed
 
 PERCENTILES = (50, 90, 99)
 
@@ -166,20 +168,22 @@ def reorder_after_failure(orders: DataFrame, within: timedelta = timedelta(days=
     Failures and orders share one timeline per postcode, so nothing is paired. If the next order is
     the failed one itself, the answer is the next order at which the number changes.
     """
-    addressed = orders.where(F.col("delivery_postcode").isNotNull())
 
     def events(rows: DataFrame, at: str, is_failure: bool) -> DataFrame:
         timed = rows.select("delivery_postcode", "order_number", F.col(at).alias("at"))
-        return timed.where(F.col("at").isNotNull()).withColumn("is_failure", F.lit(is_failure))
+        return timed.dropna().withColumn("is_failure", F.lit(is_failure))
+
+    failures = events(orders.where(has_failed()), "delivery_date", True)
+    # Only an order in a failure's own slot of time, or in the next, can follow it soon enough.
+    here, following = (F.hash("delivery_postcode", time_slot("at", within) + n) for n in (0, 1))
+    in_reach = failures.select(F.explode(F.array(here, following)))
+    timeline = narrowed(events(orders, "order_date", False), here, in_reach).unionByName(failures)
 
-    timeline = events(addressed, "order_date", False).unionByName(
-        events(addressed.where(has_failed()), "delivery_date", True)
-    )
     is_order = ~F.col("is_failure")
     next_differs = holds(F.col("next.order_number") != F.col("order_number"))
     # At equal times orders sort before failures, so a failure sees only strictly later orders.
     scanned = (
-        ordered_groups(timeline, "delivery_postcode", ["at", "is_failure", "order_number"])
+        ordered_groups(timeline, "delivery_postcode", ["at", "is_failure", "order_number"], orders)
         .scan(after={"next": nearest(F.when(is_order, F.struct("order_number", "at")))})
         .scan(after={"next_change": nearest(F.when(is_order & next_differs, F.col("next")))})
     )

@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from ordermill import domain
 from ordermill.functions.orders import is_dispatched, is_finished, total
-from ordermill.operators.skew import fits_broadcast, lookup
+from ordermill.operators.skew import fits_broadcast, lookup, narrowed
 from ordermill.schemas import ORDER_COLUMNS
 from ordermill.sources.workspace import materialise
 
 KEY = "order_number"
 
 _VALUES = tuple(column for column in ORDER_COLUMNS if column != KEY)
-_BLOCK_DIGITS = 5
-_BLOCK_SLOTS = 2**22
+_NUMBERS_PER_BLOCK = 100_000
 
 
 class BadKeyError(ValueError):
@@ -42,7 +41,7 @@ def latest_messages(feed: DataFrame, columns: Sequence[str] = _VALUES) -> DataFr
 
 def newer_than(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """The messages whose order has no stored row with the same or a higher ``feed_id``."""
-    streamed = _near(stored.where(F.col("feed_id").isNotNull()), messages, KEY)
+    streamed = _near(stored.where(F.col("feed_id").isNotNull()), messages)
     seen = streamed.select(F.col(KEY).alias("_number"), F.col("feed_id").alias("_seen"))
     outdated = (F.col(KEY) == F.col("_number")) & (F.col("feed_id") <= F.col("_seen"))
     return messages.join(seen, outdated, "left_anti")
@@ -65,23 +64,23 @@ def upsert(target: DataFrame, batch: DataFrame, key: str = KEY) -> DataFrame:
     return kept.unionByName(batch.select(*target.columns))
 
 
-def matching(target: DataFrame, batch: DataFrame, key: str = KEY) -> DataFrame:
-    """The target's rows whose key is in the batch: those that ``upsert`` would replace."""
-    keys = batch.select(key)
-    candidates = target if fits_broadcast(keys) else _near(target, keys, key)
-    return lookup(candidates, keys, key, "left_semi", sized_by=target)
+def matching(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """The target's rows whose order number is in the batch: those that ``upsert`` would replace."""
+    numbers = batch.select(KEY)
+    candidates = target if fits_broadcast(numbers) else _near(target, numbers)
+    return lookup(candidates, numbers, KEY, "left_semi", sized_by=target)
 
 
 def upsert_change_log(orders: DataFrame, feed: DataFrame) -> DataFrame:
     """What merging the feed would do to each order, and in which columns, without doing it."""
     messages = materialise(latest_messages(feed))
-    stored = _near(orders, messages, KEY).select(KEY, F.struct(*_VALUES).alias("stored"))
+    stored = _near(orders, messages).select(KEY, F.struct(*_VALUES).alias("stored"))
     changes = [
         F.when(F.bool_or(~F.col(column).eqNullSafe(F.col(f"stored.{column}"))), column)
         for column in _VALUES
     ]
     differences = (
-        lookup(stored, messages, KEY, "inner")
+        lookup(stored, messages, KEY, "inner", sized_by=orders)
         .groupBy("feed_id")
         .agg(F.count("*").alias("stored_rows"), F.concat_ws(",", *changes).alias("changed_columns"))
     )
@@ -109,17 +108,15 @@ def deduplicate_orders(orders: DataFrame) -> DataFrame:
     return best.select(KEY, *(f"best.{column}" for column in _VALUES), "copies")
 
 
-def _near(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Drop, without a shuffle, most rows of a large target that can't match the batch.
+def _near(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """Keep most of a large target out of a join's shuffle, without losing a row that matches.
 
-    Order numbers count up, so a batch falls into few blocks of consecutive numbers. The blocks are
-    hashed into a fixed number of slots, which bounds the broadcast. No matching row is ever lost.
+    Order numbers count up, so a batch falls into few blocks of consecutive numbers.
     """
-    if fits_broadcast(target.select(key)):
+    if fits_broadcast(target.select(KEY)):
         return target
-    slot = F.pmod(F.hash(F.left(key, F.length(key) - _BLOCK_DIGITS)), _BLOCK_SLOTS)
-    slots = batch.select(slot.alias("_slot")).distinct()
-    return target.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
+    block = F.hash(F.floor(F.col(KEY).try_cast("long") / _NUMBERS_PER_BLOCK))
+    return narrowed(target, block, batch.select(block))
 
 
 def _stage() -> Column:

@@ -125,7 +125,7 @@ def ordered_groups(
     """Group rows by ``key``, or take them all as one group, in ascending ``order``.
 
     Without a large group this is a plain window. If ``rows`` is costly to compute, ``sized_by`` can
-    name a cheaper table with at least as many rows per key.
+    name a cheaper table in which the same groups are large.
     """
     if key is None:
         return OrderedGroups(_sliced(rows, order), [], order)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.session import shuffle_partitions
+
 _CHUNK_ROWS = 4096
 
 
@@ -17,9 +19,7 @@ def repeat_rows(rows: DataFrame, count: str, name: str) -> DataFrame:
     starts = F.sequence(F.lit(1), times, F.lit(_CHUNK_ROWS))
     chunks = rows.where(times > 0).withColumn("_start", F.explode(starts))
     # The task count is explicit: adaptive execution would size it by the few bytes of the chunks.
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     start = F.col("_start")
     end = start + F.least(times - start, F.lit(_CHUNK_ROWS - 1))
     spread = chunks.repartition(tasks, *chunks.columns)

@@ -1,9 +1,10 @@
-"""Finding the keys that hold much of a table, and joining in spite of them."""
+"""Joins that stay balanced and cheap when a table is large or one key holds much of it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.orders import total
+from ordermill.session import shuffle_partitions
 
 # The session setting for the number of rows from which a group is shared among tasks.
 LARGE_GROUP_SETTING = "spark.ordermill.largeGroupRows"
@@ -11,6 +12,7 @@ LARGE_GROUP_SETTING = "spark.ordermill.largeGroupRows"
 _LARGE_GROUP_ROWS = 100_000
 _SAMPLED_ROWS_OF_LARGE_GROUP = 100
 _MOST_SALTED_KEYS = 200
+_FILTER_SLOTS = 2**22
 _SALT = "_salt"
 
 
@@ -46,7 +48,7 @@ def lookup(
     if fits_broadcast(table):
         joined = rows.join(F.broadcast(table), key, how)
     elif busiest := _busiest_keys(rows if sized_by is None else sized_by, key):
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = shuffle_partitions(rows.sparkSession)
         is_busy = F.xxhash64(key).isin(busiest)
         # A row's source partition is its salt. That spreads even exact copies, and unlike a random
         # salt it stays the same when a task is retried.
@@ -59,6 +61,17 @@ def lookup(
     return joined.select(*rows.columns, *added)
 
 
+def narrowed(rows: DataFrame, digest: Column, wanted: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, most rows whose hash ``digest`` isn't in the one column ``wanted``.
+
+    Like a Bloom filter, it never drops a wanted row, so an exact step can follow. The hashes are
+    folded into a fixed number of slots, which bounds the broadcast.
+    """
+    slots = wanted.select(F.pmod(wanted[0], _FILTER_SLOTS).alias("_slot")).distinct()
+    in_slot = F.pmod(digest, _FILTER_SLOTS) == F.col("_slot")
+    return rows.join(F.broadcast(slots), in_slot, "left_semi")
+
+
 def _busiest_keys(rows: DataFrame, key: str) -> list[int]:
     """Their hashes. Any further key has under half a percent of the rows, and needs no salt."""
     busiest = large_groups(rows, key).orderBy(F.desc("total")).select(F.xxhash64(key))

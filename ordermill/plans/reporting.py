@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import month_label
+from ordermill.functions.times import month_of
 from ordermill.operators import merging
 from ordermill.operators.report import add_entries, additive_entries, sales_report, signed, tallies
 from ordermill.operators.report_history import report_history
@@ -93,9 +93,9 @@ def backfill_history(
 
 def past_report(spark: SparkSession, path: str, day: date) -> DataFrame:
     """One day's entries from the stored history, read from that month's folder alone."""
-    month = _history_table(spark, path).read([f"{day:%Y-%m}"])
+    month = _history_table(spark, path).read([str(day.replace(day=1))])
     return month.where(F.col("report_day") == day)
 
 
 def _history_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, partition=month_label("report_day"))
+    return VersionedTable(spark, path, partition=month_of("report_day"))

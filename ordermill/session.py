@@ -26,3 +26,12 @@ def build_session(
     """Start or join a session. Without ``master``, the launcher's choice of cluster stands."""
     builder = SparkSession.builder.appName("ordermill").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether tasks run inside the session's own process, and so share its disk and memory."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

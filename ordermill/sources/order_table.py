@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermill import schemas
-from ordermill.functions.times import month_label
+from ordermill.functions.times import month_of
 from ordermill.sources.versioned import NULL_PARTITION, VersionedTable
 
 
@@ -12,7 +12,7 @@ def order_table(
     spark: SparkSession, path: str, schema: StructType = schemas.ORDER
 ) -> VersionedTable:
     """Open an order table. It is kept by order month, so a load rewrites only what it touches."""
-    return VersionedTable(spark, path, schema, partition=month_label("order_date"))
+    return VersionedTable(spark, path, schema, partition=month_of("order_date"))
 
 
 def latest_month(table: VersionedTable) -> DataFrame:

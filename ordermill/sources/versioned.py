@@ -4,7 +4,7 @@ Spark's overwrite mode deletes the old files before the new ones exist, so a fai
 table and no job can rewrite a table from itself. Here Spark always writes to a new folder, and the
 write counts only once a small version file names that folder::
 
-    <table>/data/<random>/part=2024-06/*.parquet
+    <table>/data/<random>/part=2024-06-01/*.parquet
     <table>/versions/0000000007.json
 
 Stored files are never changed or removed, so a reader keeps the version it opened. A table takes
@@ -20,20 +20,24 @@ from dataclasses import asdict, dataclass
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermill.session import shuffle_partitions
 from ordermill.sources.files import Location
 
 Notes = Mapping[str, Any]
 
-# The partition of the rows for which the partition expression is null.
-NULL_PARTITION = "none"
+# Spark's name for the partition of the rows whose partition value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _PART = "part"
 _FOLDERS_PER_MERGE = 16
 
+# Enough hash slots that two large partitions seldom share one. Spark packs the slots into tasks.
+_LEAST_REBALANCE_SLOTS = 128
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which the optimiser drops from any join or union."""
@@ -63,7 +67,7 @@ class VersionedTable:
     """A table as it stood when opened, plus the commits made through this object.
 
     ``schema`` fixes the columns, and lets a missing table read as an empty one; without it they
-    come from the data. ``partition`` computes each row's partition as short, plain text.
+    come from the data. ``partition`` computes each row's partition: a date, number or word.
 
     ``rebalance`` shuffles rows by partition before a write, splitting large partitions and packing
     small ones. Without it, each task writes a file to every partition that it holds rows of.
@@ -82,7 +86,7 @@ class VersionedTable:
         self.spark = spark
         self._root = Location(spark, path)
         self._schema = schema
-        self._partition = None if partition is None else F.nvl(partition, F.lit(NULL_PARTITION))
+        self._partition = partition
         self._rebalance = rebalance
         self._format = file_format
         self._options = dict(options or {})
@@ -102,7 +106,7 @@ class VersionedTable:
         if partitions is None:
             return self._scan(list(folders))
         if None in folders.values():
-            return self.read().where(self._partition.isin(list(partitions)))
+            return self.read().where(self._partition_name().isin(list(partitions)))
         return self._scan([folder for folder, part in folders.items() if part in partitions])
 
     def changes_since(self, earlier: Version) -> tuple[DataFrame, DataFrame]:
@@ -159,7 +163,8 @@ class VersionedTable:
         folders = self.version.folders
         if not folders or None in folders.values():
             return self._stage(change(self.read()), {}, notes)
-        touched = {part for (part,) in affected.select(self._partition).distinct().collect()}
+        # One row per partition is collected, however many rows are affected.
+        touched = {part for (part,) in affected.select(self._partition_name()).distinct().collect()}
         kept = {folder: part for folder, part in folders.items() if part not in touched}
         return self._stage(change(self.read(touched)), kept, notes)
 
@@ -208,16 +213,22 @@ class VersionedTable:
     ) -> Version:
         if self._schema is not None:
             rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        writer = rows.write
-        if self._partition is not None:
-            labelled = rows.withColumn(_PART, self._partition)
-            if self._rebalance:
-                labelled = labelled.hint("rebalance", _PART)
-            writer = labelled.write.partitionBy(_PART)
         target = self._root / f"data/{uuid4().hex}"
-        writer.options(**self._options).save(str(target), self._format)
+        self._writer(rows).options(**self._options).save(str(target), self._format)
         return self._successor(rows.schema, {**kept, **self._folders_in(target)}, notes)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self._partition is None:
+            return rows.write
+        rows = rows.withColumn(_PART, self._partition)
+        if self._rebalance:
+            slots = max(shuffle_partitions(self.spark), _LEAST_REBALANCE_SLOTS)
+            rows = rows.hint("rebalance", slots, _PART)
+        return rows.write.partitionBy(_PART)
+
+    def _partition_name(self) -> Column:
+        return F.coalesce(self._partition.cast("string"), F.lit(NULL_PARTITION))
+
     def _folders_in(self, target: Location) -> dict[str, str | None]:
         if self._partition is None:
             return {str(target): None}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.orders import holds
-from ordermill.functions.times import day_of, hour_start, month_label
+from ordermill.functions.times import day_of, hour_start, month_of
 from ordermill.operators.merging import KEY, latest_messages, matching, newer_than
 from ordermill.operators.metrics import busiest
 from ordermill.sources.versioned import VersionedTable
@@ -46,7 +46,7 @@ class HourlyOrders(FeedJob):
 
     def _counts(self) -> VersionedTable:
         columns = "hour_start timestamp_ntz, product_type string, order_numbers long"
-        return self.table("counts", columns, month_label("hour_start"))
+        return self.table("counts", columns, month_of("hour_start"))
 
 
 class WeeklyTopPostcodes(FeedJob):
@@ -88,7 +88,7 @@ class WeeklyTopPostcodes(FeedJob):
 
     def _counts(self) -> VersionedTable:
         columns = "window_start date, id long, total long"
-        return self.table("counts", columns, month_label("window_start"))
+        return self.table("counts", columns, month_of("window_start"))
 
 
 class StatusCounts(FeedJob):

@@ -127,9 +127,10 @@ class FeedJob(ABC):
             side = feed.where(self.unusable()).writeStream.format("parquet")
             writers["set_aside"] = side.option("path", f"{self.folder}/set_aside")
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        checkpoints = f"{self.folder}/checkpoints"
         with _unless_set(self.spark, _STATE_STORE):
             return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
+                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
                 for name, writer in writers.items()
             ]
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill import domain
 from ordermill.functions.orders import holds, is_dispatched, is_finished, total
-from ordermill.functions.times import elapsed_seconds, moment, month_label, month_of, time_slot
+from ordermill.functions.times import elapsed_seconds, moment, month_of, time_slot
 from ordermill.operators.merging import KEY, keyed, matching, upsert
 from ordermill.sources.versioned import VersionedTable
 from ordermill.sources.workspace import staged
@@ -59,7 +59,7 @@ class OverdueDispatches(FeedJob):
     def _watch_list(self) -> VersionedTable:
         times = "first_seen timestamp_ntz, deadline timestamp_ntz, dispatch_seen timestamp_ntz"
         columns = f"{KEY} string, {times}, overdue boolean"
-        return self.table("watch_list", columns, month_label("first_seen"))
+        return self.table("watch_list", columns, month_of("first_seen"))
 
 
 class DeliveryMatches(FeedJob):
@@ -194,4 +194,4 @@ class OrderBursts(FeedJob):
     def _runs(self) -> VersionedTable:
         times = "first_order timestamp_ntz, last_order timestamp_ntz"
         columns = f"delivery_postcode long, {times}, total long"
-        return self.table("runs", columns, month_label("first_order"))
+        return self.table("runs", columns, month_of("first_order"))

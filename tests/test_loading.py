@@ -90,7 +90,12 @@ def test_a_load_rewrites_only_the_months_it_changes(spark, table, feed, timings)
     without_timings = frame(spark, schemas.ORDER, [order(500, "2021-06-01 10:00")])
     before = table.append(without_timings).version
     loading.incremental_load(table, feed, timings, february(7))
-    assert rewritten_months(before, table.version) == {"2022-02"}
+    assert rewritten_months(before, table.version) == {"2022-02-01"}
+
+
+def test_orders_without_a_date_do_not_hide_the_resume_day(spark, table, feed, timings):
+    before = table.append(frame(spark, schemas.ORDER, [order(500, None)])).version
+    assert loading.incremental_load(table, feed, timings, february(4)).version == before
 
 
 def test_a_load_that_crashes_while_writing_can_be_restarted(spark, table, feed, timings, tmp_path):
@@ -135,7 +140,7 @@ def test_a_correction_moves_an_order_between_months(spark, table):
     before = table.version
     correction = frame(spark, schemas.MESSAGE, [message(1, finished(1, "2022-01-15 10:00"))])
     changes = loading.backfill_late_orders(table, correction)
-    assert rewritten_months(before, table.version) == {"1999-12", "2022-01"}
+    assert rewritten_months(before, table.version) == {"1999-12-01", "2022-01-01"}
     assert sorted(changes.collect()) == [
         ("1999-12", 1, 1, 0, 0, 0),
         ("2022-01", 2, 0, 1, 3, 4),

@@ -155,4 +155,4 @@ def test_one_past_report_is_read_from_its_own_month(spark, orders, postcodes, tm
     reporting.backfill_history(orders, postcodes, date(2022, 1, 1), date(2022, 3, 31), tmp_path)
     past = reporting.past_report(spark, tmp_path, date(2022, 2, 3))
     assert column(past.where("metric = 'full_total'"), "total") == [5]
-    assert all("=2022-02/" in file for file in past.inputFiles())
+    assert all("=2022-02-01/" in file for file in past.inputFiles())

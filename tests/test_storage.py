@@ -19,7 +19,7 @@ from tests.support import bag, column, failing, frame, local_files
 @pytest.fixture
 def open_table(spark, tmp_path):
     """Opens a table of ids, partitioned by their tens."""
-    tens = F.floor(F.col("id") / 10).cast("string")
+    tens = F.floor(F.col("id") / 10)
     return lambda: VersionedTable(spark, tmp_path / "table", spark.range(0).schema, tens)
 
 
