@@ -41,22 +41,26 @@ def daily_refresh(
     return publish_report(table.read(), postcodes, report_path)
 
 
-def current_counts(orders: VersionedTable, counts: VersionedTable) -> DataFrame:
-    """The stored additive entries, counted afresh only if they describe another table version."""
-    if counts.notes.get(_COUNTED_VERSION) != orders.version.number:
-        counts.replace(additive_entries(orders.read()), {_COUNTED_VERSION: orders.version.number})
-    return counts.read()
-
-
-def merge_and_count(orders: VersionedTable, counts: VersionedTable, feed: DataFrame) -> DataFrame:
+def merge_and_count(
+    orders: VersionedTable,
+    counts: VersionedTable,
+    feed: DataFrame,
+    archive: DataFrame | None = None,
+) -> DataFrame:
     """Merge a feed and update the stored counts from the replaced and incoming rows alone.
 
+    ``archive`` holds further orders, which count until the table has their number and are never
+    rewritten. Everything is recounted only if the counts are missing or missed a table version.
+
     Returns each entry's ``total_before`` and ``total_after``. A feed that is applied again replaces
     its own rows, so it changes no count.
     """
-    before = current_counts(orders, counts)
+    stored = orders.read() if archive is None else merging.upsert(archive, orders.read())
+    if counts.notes.get(_COUNTED_VERSION) != orders.version.number:
+        counts.replace(additive_entries(stored), {_COUNTED_VERSION: orders.version.number})
+    before = counts.read()
     with staged(orders.spark, merging.latest_messages(feed)) as batch:
-        changed_rows = signed(added=batch, removed=merging.matching(orders.read(), batch))
+        changed_rows = signed(added=batch, removed=merging.matching(stored, batch))
         changes = additive_entries(changed_rows, F.col("weight"))
         orders.commit(stage_merge(orders, batch))
         counts.replace(add_entries(before, changes), {_COUNTED_VERSION: orders.version.number})

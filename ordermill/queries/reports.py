@@ -109,8 +109,9 @@ DAILY_REFRESH_SQL = f"WITH reported AS ({ORDERS_CATCH_UP_LOAD_SQL}) {REPORT_ENTR
 def report_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The additive metrics before and after merging the feed, updated without a recount."""
     shop, folder = Shop(spark, data_dir), work_folder(spark)
-    orders = order_table(spark, f"{folder}/orders").adopt(shop.path("sales_orders"))
-    return reporting.merge_and_count(orders, VersionedTable(spark, f"{folder}/counts"), shop.feed)
+    changed_orders = order_table(spark, f"{folder}/changed_orders")
+    counts = VersionedTable(spark, f"{folder}/counts")
+    return reporting.merge_and_count(changed_orders, counts, shop.feed, archive=shop.orders)
 
 
 REPORT_INCREMENTAL_UPDATE_SQL = f"""

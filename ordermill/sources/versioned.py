@@ -115,11 +115,13 @@ class VersionedTable:
         return self._scan(sorted(now - then)), self._scan(sorted(then - now))
 
     def adopt(self, path: str) -> VersionedTable:
-        """Start a missing table from existing files, which are neither copied nor ever changed."""
-        if not self.exists:
-            folders = {str(Location(self.spark, path)): None}
-            self.commit(self._successor(self._schema, folders, None))
-        return self
+        """Start a missing table from files of its declared schema, without copying them."""
+        if self.exists:
+            return self
+        source = Location(self.spark, path)
+        if not source.exists():
+            raise FileNotFoundError(f"there is nothing to adopt at {source}")
+        return self.commit(self._successor(self._schema, {str(source): None}, None))
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> VersionedTable:
         """Make ``rows`` the table's whole content."""

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ordermill import schemas
+from ordermill.session import is_single_process
 from ordermill.sources.files import Location
 from ordermill.sources.versioned import Notes, VersionedTable
 from ordermill.sources.workspace import staged
@@ -128,7 +129,7 @@ class FeedJob(ABC):
             writers["set_aside"] = side.option("path", f"{self.folder}/set_aside")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoints = f"{self.folder}/checkpoints"
-        with _unless_set(self.spark, _STATE_STORE):
+        with _state_settings(self.spark):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
                 for name, writer in writers.items()
@@ -163,8 +164,12 @@ class FeedJob(ABC):
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks, for just as long as it takes to start a query."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves unset, for just as long as it takes to start a query."""
+    settings = dict(_STATE_STORE)
+    if is_single_process(spark):
+        # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, settings[key])

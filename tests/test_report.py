@@ -133,22 +133,23 @@ def test_a_refresh_that_stopped_after_loading_still_publishes(
     assert order_table(spark, table_path).version == table.version
 
 
-def test_a_feed_applied_twice_is_counted_once(spark, orders, feed, tmp_path):
-    table = order_table(spark, tmp_path / "orders").replace(orders)
-    counts = VersionedTable(spark, tmp_path / "counts")
-    first = reporting.merge_and_count(table, counts, feed)
+@pytest.mark.parametrize("archived", [False, True])
+def test_a_feed_applied_twice_is_counted_once(spark, orders, feed, tmp_path, archived):
+    table = order_table(spark, tmp_path / "orders").replace(orders.limit(0) if archived else orders)
+    counts, archive = VersionedTable(spark, tmp_path / "counts"), orders if archived else None
+    first = reporting.merge_and_count(table, counts, feed, archive)
     assert bag(first.where("metric = 'full_total'")) == bag([("full_total", "", 9, 10)])
-    second = reporting.merge_and_count(table, counts, feed)
+    second = reporting.merge_and_count(table, counts, feed, archive)
     assert second.where("total_before <> total_after").isEmpty()
 
 
-def test_counts_that_missed_a_table_version_are_made_again(spark, orders, tmp_path):
+def test_counts_that_missed_a_table_version_are_made_again(spark, orders, feed, tmp_path):
     table = order_table(spark, tmp_path / "orders").replace(orders)
     counts = VersionedTable(spark, tmp_path / "counts")
-    reporting.current_counts(table, counts)
-    merge_staged(table, frame(spark, schemas.ORDER, [order(10)]))
-    current = reporting.current_counts(table, counts)
-    assert column(current.where("metric = 'full_total'"), "total") == [10]
+    reporting.merge_and_count(table, counts, feed.limit(0))
+    merge_staged(table, frame(spark, schemas.ORDER, [order(11)]))
+    updated = reporting.merge_and_count(table, counts, feed)
+    assert bag(updated.where("metric = 'full_total'")) == bag([("full_total", "", 10, 11)])
 
 
 def test_one_past_report_is_read_from_its_own_month(spark, orders, postcodes, tmp_path):

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordermill import schemas
@@ -13,7 +14,7 @@ from ordermill.sources.database import Database
 from ordermill.sources.versioned import StaleVersionError, VersionedTable
 from ordermill.sources.workspace import materialise, shared_folder, staged
 from tests import golden
-from tests.support import bag, column, failing, frame, local_files
+from tests.support import bag, column, failing, frame, local_files, order
 
 
 @pytest.fixture
@@ -89,6 +90,12 @@ def test_adopted_files_are_read_in_place_and_never_changed(spark, open_table, tm
     assert ids(spark.read.parquet(source)) == [8, 9, 10, 11]
 
 
+def test_a_mistyped_path_is_not_adopted(open_table, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        open_table().adopt(tmp_path / "nowhere")
+    assert not open_table().exists
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = urlsplit(shared_folder(spark)).path
     files = materialise(spark.range(3)).inputFiles()
@@ -161,3 +168,28 @@ def test_a_database_table_is_replaced_and_can_be_queried(spark, orders, tmp_path
     assert bag(loaded) == bag(golden.ORDERS)
     units = database.read_query('SELECT SUM("order_quantity") AS units FROM sales_orders')
     assert units.first()[0] == 45
+
+
+def test_rows_inserted_twice_by_a_retry_are_written_again(spark, orders, tmp_path, monkeypatch):
+    def save_twice_once(writer, save=DataFrameWriter.save, **options):
+        monkeypatch.undo()
+        save(writer, **options)
+        save(orders.write.format("jdbc").mode("append"), **options)
+
+    database = Database.embedded(spark, tmp_path / "database")
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_once)
+    database.replace_table(orders, "sales_orders")
+    assert database.read_table("sales_orders", schemas.ORDER, "customer_age").count() == 9
+
+
+def test_database_timestamps_survive_a_jvm_with_daylight_saving(spark, tmp_path):
+    rows = [order(1, "2022-03-27 01:30"), order(2, "2022-10-30 00:30")]
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/London"))
+    try:
+        database = Database.embedded(spark, tmp_path / "database")
+        database.replace_table(frame(spark, schemas.ORDER, rows), "sales_orders")
+        assert bag(database.read_table("sales_orders", schemas.ORDER, "customer_age")) == bag(rows)
+    finally:
+        zones.setDefault(usual)
