@@ -18,9 +18,7 @@ _GRID_CELLS_PER_AXIS = 32
 _STARTS = 12
 _MOST_STEPS = 100
 _SETTLED_SHARE = 0.005
-
-# Sums of doubles differ in their last digits from run to run, so only these many are kept.
-_DECIMALS = 7
+_NO_DISTANCE = 1e-12
 
 
 def segment_postcodes(orders: DataFrame, segments: int = 4, seed: int = 42) -> DataFrame:
@@ -46,7 +44,9 @@ def segment_postcodes(orders: DataFrame, segments: int = 4, seed: int = 42) -> D
 
 def _as_points(profiles: DataFrame, measures: list[Column]) -> DataFrame:
     """Add each measure scaled to mean 0 and variance 1, and the grid ``cell`` that it lies in."""
-    statistics = (F.array(F.avg(m), F.stddev_pop(m), F.min(m), F.max(m)) for m in measures)
+    statistics = (
+        F.array(_steady(F.avg(m)), _steady(F.stddev_pop(m)), F.min(m), F.max(m)) for m in measures
+    )
     axes, cell = dict.fromkeys(_AXES, F.lit(0.0)), F.lit(0)
     for axis, measure, found in zip(_AXES, measures, profiles.agg(*statistics).first()):
         mean, deviation, low, high = found
@@ -59,11 +59,16 @@ def _as_points(profiles: DataFrame, measures: list[Column]) -> DataFrame:
 
 def _summarise(points: DataFrame, group: Column, *extra: Column) -> np.ndarray:
     """One row per group, in order: the group, its size, its mean point and any extra aggregates."""
-    means = (F.round(F.avg(axis), _DECIMALS) for axis in _AXES)
+    means = (_steady(F.avg(axis)) for axis in _AXES)
     summary = points.groupBy(group.alias("group")).agg(total(), *means, *extra)
     return np.array(sorted(summary.collect()), dtype=float)
 
 
+def _steady(aggregate: Column) -> Column:
+    """Drop the last digits, in which sums of doubles differ from run to run."""
+    return aggregate.cast("float").cast("double")
+
+
 def _best_start(
     cells: np.ndarray, sizes: np.ndarray, segments: int, random: np.random.Generator
 ) -> np.ndarray:
@@ -100,7 +105,7 @@ def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
         used = found[:, 0].astype(int)
         if len(used) < len(centres):
             distance, *farthest = points.agg(F.max(F.struct(_gap(centres), *_AXES))).first()[0]
-            if distance == 0:
+            if distance < _NO_DISTANCE:
                 break
             centres[np.setdiff1d(range(len(centres)), used)[0]] = farthest
             previous = None

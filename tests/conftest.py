@@ -16,7 +16,7 @@ from tests.support import AS_IF_LARGE, frame, write_shop
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
         # A zone with daylight saving, so that any timestamp passing through it is found out.
         "spark.sql.session.timeZone": "Europe/London",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

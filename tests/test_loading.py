@@ -99,7 +99,7 @@ def test_orders_without_a_date_do_not_hide_the_resume_day(spark, table, feed, ti
 
 
 def test_a_load_that_crashes_while_writing_can_be_restarted(spark, table, feed, timings, tmp_path):
-    with pytest.raises(Exception, match="crash"):
+    with pytest.raises(Exception, match="crash made up"):
         loading.incremental_load(table, feed, failing(timings, "u"), february(7))
     reopened = order_table(spark, tmp_path / "orders")
     assert bag(reopened.read()) == bag(golden.ORDERS)

@@ -115,7 +115,7 @@ def test_a_failed_refresh_leaves_table_and_report_readable(
     table_path, report_path = tmp_path / "orders", tmp_path / "report"
     order_table(spark, table_path).replace(orders)
     reporting.publish_report(orders, postcodes, report_path)
-    with pytest.raises(Exception, match="crash"):
+    with pytest.raises(Exception, match="crash made up"):
         broken = failing(timings, "u")
         reporting.daily_refresh(feed, broken, postcodes, NEXT_DAY, table_path, report_path)
     assert bag(order_table(spark, table_path).read()) == bag(golden.ORDERS)

@@ -50,7 +50,7 @@ def test_a_reader_keeps_its_version_while_the_table_is_rewritten_from_itself(spa
 
 def test_a_failed_write_changes_neither_rows_nor_notes(spark, open_table):
     open_table().replace(spark.range(3), {"mark": 1})
-    with pytest.raises(Exception, match="crash"):
+    with pytest.raises(Exception, match="crash made up"):
         open_table().replace(failing(spark.range(5), "id"), {"mark": 2})
     assert (ids(open_table().read()), open_table().notes) == ([0, 1, 2], {"mark": 1})
 
@@ -144,7 +144,7 @@ def test_a_new_edition_adds_its_ids_only_once(spark, raw_postcodes, tmp_path):
 def test_a_named_table_can_be_replaced_from_itself_and_survives_a_failure(spark, orders, tmp_path):
     table_overwrite(orders, "named_orders", tmp_path)
     table_overwrite(spark.table("named_orders").select("customer_age"), "named_orders", tmp_path)
-    with pytest.raises(Exception, match="crash"):
+    with pytest.raises(Exception, match="crash made up"):
         table_overwrite(failing(orders, "customer_age"), "named_orders", tmp_path)
     assert bag(table_scan(spark, "named_orders")) == bag(orders.select("customer_age"))
 
