@@ -1,18 +1,10 @@
 """Groups of postcodes that pay for one another's orders."""
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.components import connected_components
 from ordermill.operators.skew import lookup
-from ordermill.sources.workspace import materialise
-
-_LINKS_IN_MEMORY = 2_000_000
-
-Batches = Iterator[pa.RecordBatch]
 
 
 def linked_postcode_groups(orders: DataFrame) -> DataFrame:
@@ -20,85 +12,10 @@ def linked_postcode_groups(orders: DataFrame) -> DataFrame:
     links = orders.select(
         F.col("billing_postcode").alias("node"), F.col("delivery_postcode").alias("other")
     )
-    members = connected_components(links)
+    members = connected_components(links.distinct())
     groups = members.groupBy("root").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
     return lookup(members, groups, "root", "inner").select(
         F.col("node").alias("postcode_id"), "group_id", "group_size"
     )
-
-
-def connected_components(links: DataFrame, links_in_memory: int = _LINKS_IN_MEMORY) -> DataFrame:
-    """Give the nodes of undirected ``(node, other)`` links one ``root`` per component.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass the links are
-    shuffled by node, every task merges the nodes that its own share connects, and the links are
-    renamed to the merged nodes. A pass removes a constant share of the nodes even on a long chain,
-    so the number of passes is logarithmic. It ends only when no link is left.
-    """
-    links = links.where(F.col("node") != F.col("other"))
-    passes = []
-    while not passes or not links.isEmpty():
-        roots = materialise(_merge_neighbours(links, len(passes), links_in_memory))
-        links = materialise(_between_roots(links, roots))
-        passes.append(roots)
-
-    members = passes.pop()
-    for roots in reversed(passes):
-        later = members.select(F.col("node").alias("root"), F.col("root").alias("final"))
-        resolved = lookup(roots, later, "root", "left")
-        members = materialise(resolved.select("node", F.coalesce("final", "root").alias("root")))
-    return members
-
-
-def _merge_neighbours(links: DataFrame, seed: int, links_in_memory: int) -> DataFrame:
-    backwards = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    both_ways = F.array(F.struct("node", "other"), backwards)
-    # Rebalancing keeps a node's links together, unless there are so many that they must be split.
-    shares = links.select(F.inline(both_ways)).distinct().hint("rebalance", "node")
-    ranked = shares.sortWithinPartitions("node", "other").select(
-        "node", "other", F.xxhash64(F.lit(seed), "node"), F.xxhash64(F.lit(seed), "other")
-    )
-    proposals = ranked.mapInArrow(_local_merger(links_in_memory), "node long, root long")
-    return proposals.groupBy("node").agg(F.min("root").alias("root"))
-
-
-def _between_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
-    rooted = links
-    for end in ("node", "other"):
-        rooted = lookup(rooted, roots.toDF(end, f"{end}_root"), end, "inner", sized_by=links)
-    ends = ("node_root", "other_root")
-    renamed = rooted.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
-    return renamed.where(F.col("node") != F.col("other")).distinct()
-
-
-def _local_merger(links_in_memory: int) -> Callable[[Batches], Batches]:
-    """The work of one task. It is a closure, so executors needn't have this package installed."""
-
-    def lowest_ranked_roots(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        node, other, *ranks = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
-        ids, first_at, ends = np.unique(np.r_[node, other], return_index=True, return_inverse=True)
-        by_rank = np.argsort(np.concatenate(ranks)[first_at], kind="stable")
-        left, right = np.argsort(by_rank)[ends].reshape(2, -1)
-        parent = np.arange(len(ids))
-        while len(left):
-            np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(parent, parent[parent]):
-                parent = parent[parent]
-            apart = parent[left] != parent[right]
-            left, right = parent[left[apart]], parent[right[apart]]
-        return pa.record_batch({"node": ids[by_rank], "root": ids[by_rank][parent]})
-
-    def merge(batches: Batches) -> Batches:
-        held, size = [], 0
-        for batch in batches:
-            held.append(batch)
-            size += batch.num_rows
-            if size >= links_in_memory:
-                yield lowest_ranked_roots(held)
-                held, size = [], 0
-        if size:
-            yield lowest_ranked_roots(held)
-
-    return merge

@@ -37,15 +37,21 @@ class Location:
         names = (status.getPath().getName() for status in self._store.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         with closing(self._store.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
+
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create this file in one step, by renaming a finished draft. It must not exist yet."""
         draft = Location(self._spark, self._path.getParent().toString()) / f"_draft-{uuid4().hex}"
         with closing(self._store.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self.exists() or not self._store.rename(draft._path, self._path):
             raise FileExistsError(str(self))
 

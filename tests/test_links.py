@@ -3,7 +3,7 @@ from random import Random
 
 import pytest
 
-from ordermill.operators.links import connected_components
+from ordermill.operators.components import connected_components
 from tests.support import frame
 
 
