@@ -68,7 +68,7 @@ def narrowed(rows: DataFrame, digest: Column, wanted: DataFrame) -> DataFrame:
     folded into a fixed number of slots, which bounds the broadcast.
     """
     slots = wanted.select(F.pmod(wanted[0], _FILTER_SLOTS).alias("_slot")).distinct()
-    in_slot = F.pmod(digest, _FILTER_SLOTS) == F.col("_slot")
+    in_slot = F.pmod(digest, _FILTER_SLOTS) == slots["_slot"]
     return rows.join(F.broadcast(slots), in_slot, "left_semi")
 
 
