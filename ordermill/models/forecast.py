@@ -5,31 +5,36 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import midnight
+from ordermill.functions.times import day_of
 from ordermill.operators.sales import daily_sales
+from ordermill.sources.workspace import materialise
 
-_HISTORY_DAYS = 26 * 7
 _HALF_LIFE_DAYS = 21
 _TREND_DAMPING = 0.5
 _NEIGHBOURING_WEEKS = 4
+_YEAR_DAYS = 365
+_SEASON_REACH_DAYS = 10
+_LONGEST_PAUSE_DAYS = 14
+
+# A season's factor is pulled towards 1 about as hard as this many ordinary orders would pull it.
+_SEASON_SHRINKAGE = 200
 
 
 def forecast_demand(orders: DataFrame, last_known: date, horizon_days: int = 28) -> DataFrame:
     """The ``forecast`` and the ``actual`` orders per product for the days after ``last_known``.
 
-    The model is a weekday profile times a level with a damped trend, fitted to the last half year
-    with recent days weighing most. Orders are counted per day first, so the fit itself sees a few
-    hundred rows per product.
+    The model is a weekday profile times a yearly cycle times a level with a damped trend. It is
+    fitted to every day since the first order; for the level, recent days weigh most. Orders are
+    counted per day first, so the fit itself sees one row per product and day.
     """
-    first = last_known - timedelta(days=_HISTORY_DAYS - 1)
-    recent = orders.where(F.col("order_date") >= midnight(first))
-    days = (
-        daily_sales(recent, first, last_known + timedelta(days=horizon_days))
+    (first,) = orders.agg(F.least(day_of(F.min("order_date")), F.lit(last_known))).first()
+    days = materialise(
+        daily_sales(orders, first, last_known + timedelta(days=horizon_days))
         .withColumn("ahead", F.datediff("order_day", F.lit(last_known)))
         .withColumn("known", F.when(F.col("ahead") <= 0, F.col("total")))
-        .repartition("product")
+        .transform(_tame_outliers)
     )
-    fitted = days.transform(_tame_outliers).transform(_with_weekday_factor).transform(_extrapolate)
+    fitted = days.transform(_with_season).transform(_with_factor).transform(_extrapolate)
     return fitted.where(F.col("ahead") > 0).select(
         "product", "order_day", F.col("total").alias("actual"), "forecast"
     )
@@ -46,13 +51,37 @@ def _tame_outliers(days: DataFrame) -> DataFrame:
     return with_usual.withColumn("known", tamed)
 
 
-def _with_weekday_factor(days: DataFrame) -> DataFrame:
+def _with_season(days: DataFrame) -> DataFrame:
+    """How busy the weeks around each day of the year have been, against the years around them.
+
+    A day tells that only if the product was on sale for the whole year around it.
+    """
+    by_day = Window.partitionBy("product").orderBy("ahead")
+    year = by_day.rowsBetween(-(_YEAR_DAYS // 2), _YEAR_DAYS // 2)
+    lately = F.sum("known").over(by_day.rowsBetween(-_LONGEST_PAUSE_DAYS, 0))
+    days = days.withColumn("day_of_year", F.dayofyear("order_day"))
+    reach = F.explode(F.sequence(F.lit(-_SEASON_REACH_DAYS), F.lit(_SEASON_REACH_DAYS)))
+    expected = F.sum("in_year") / _YEAR_DAYS + _SEASON_SHRINKAGE
+    seasons = (
+        days.withColumn("on_sale", F.col("known").isNotNull() & (lately > 0))
+        .withColumn("in_year", F.sum("known").over(year))
+        .withColumn("days", F.count_if("on_sale").over(year))
+        .where(F.col("days") == _YEAR_DAYS)
+        .withColumn("shift", reach)
+        .groupBy("product", F.dayofyear(F.date_add("order_day", "shift")).alias("day_of_year"))
+        .agg(((F.sum("known") + _SEASON_SHRINKAGE) / expected).alias("season"))
+    )
+    return days.join(seasons, ["product", "day_of_year"], "left").fillna({"season": 1.0})
+
+
+def _with_factor(days: DataFrame) -> DataFrame:
     weekday_mean = _over_all(F.avg("known"), F.weekday("order_day"))
-    return days.withColumn("factor", F.try_divide(weekday_mean, _over_all(F.avg("known"))))
+    weekday = F.try_divide(weekday_mean, _over_all(F.avg("known")))
+    return days.repartition("product").withColumn("factor", weekday * F.col("season"))
 
 
 def _extrapolate(days: DataFrame) -> DataFrame:
-    """Fit a weighted line through the counts, cleared of the weekday factor, and extend it."""
+    """Fit a weighted line through the counts, cleared of their cycles, and extend it."""
     ahead, factor = F.col("ahead"), F.col("factor")
     weight = F.when(ahead <= 0, factor * F.pow(F.lit(2.0), ahead / _HALF_LIFE_DAYS))
     level = F.try_divide("known", factor)

@@ -16,11 +16,13 @@ from ordermill.functions.orders import (
 from ordermill.functions.times import elapsed_seconds, midnight
 from ordermill.models.effects import EffectsModel
 from ordermill.operators.geography import with_area
+from ordermill.operators.ordered import numbered
 from ordermill.operators.sales import product_orders
+from ordermill.operators.skew import lookup
+from ordermill.sources.workspace import materialise
 
 _LEAST_CHANCE = 1e-6
 _OLDEST_AGE = 125
-_LETTERS = 26
 
 
 def predict_delivery_failure(orders: DataFrame, cutoff: date) -> DataFrame:
@@ -58,9 +60,15 @@ def predict_product_choice(orders: DataFrame, cutoff: date) -> DataFrame:
 def predict_delivery_time(orders: DataFrame, postcodes: DataFrame, cutoff: date) -> DataFrame:
     """The hours from dispatch to delivery, from the postcode area and the weekday of dispatch."""
     delivered = orders.where(is_delivered() & (F.col("delivery_date") >= F.col("dispatch_date")))
-    training, later = (with_area(rows, postcodes) for rows in _split(delivered, cutoff))
+    training, later = _split(delivered, cutoff)
+    served = with_area(training.select("delivery_postcode").distinct(), postcodes)
+    areas = materialise(served.select("area").distinct())
+    codes = materialise(numbered(areas, ["area"], "area_code", first=0))
+    training, later = (
+        lookup(with_area(rows, postcodes), codes, "area", "left") for rows in (training, later)
+    )
     features = {
-        "area": _area_code(F.col("area")),
+        "area": F.col("area_code"),
         "weekday": F.weekday("dispatch_date"),
         "band": is_early_dispatch(),
     }
@@ -96,10 +104,3 @@ def _split(rows: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
 def _clipped(value: Column, low: float, high: float) -> Column:
     """A value held within bounds. Unlike with ``least`` and ``greatest``, null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
-def _area_code(area: Column) -> Column:
-    """A number of its own for each area of one or two letters; null for the rest."""
-    first, second = (F.ascii(F.substring(area, at, 1)) - (ord("A") - 1) for at in (1, 2))
-    code = first + _LETTERS * F.greatest(second, F.lit(0))
-    return F.when(F.length(area) <= 2, code)

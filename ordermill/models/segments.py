@@ -16,7 +16,7 @@ from ordermill.sources.workspace import materialise
 _AXES = ("frequency", "basket", "taste")
 _GRID_CELLS_PER_AXIS = 32
 _STARTS = 12
-_MOST_STEPS = 100
+_MOST_STEPS = 1000
 _SETTLED_SHARE = 0.005
 _NO_DISTANCE = 1e-12
 
@@ -106,14 +106,14 @@ def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
         if len(used) < len(centres):
             distance, *farthest = points.agg(F.max(F.struct(_gap(centres), *_AXES))).first()[0]
             if distance < _NO_DISTANCE:
-                break
+                return centres
             centres[np.setdiff1d(range(len(centres)), used)[0]] = farthest
             previous = None
         elif found[:, -1].sum() <= _SETTLED_SHARE * found[:, 1].sum():
             return previous
         else:
             previous, centres = centres, found[:, 2:-1]
-    return centres
+    raise RuntimeError(f"the segments did not settle in {_MOST_STEPS} steps")
 
 
 def _distances(centres: np.ndarray) -> Column:

@@ -140,6 +140,39 @@ def test_the_forecast_follows_the_week_and_ignores_peaks_and_the_future(spark):
         assert row.forecast == pytest.approx(usual if row.product == "model 2000" else 0, rel=0.06)
 
 
+def test_the_forecast_learns_a_yearly_cycle_from_old_orders(spark):
+    origin = date(2024, 6, 2)
+    days = [origin - timedelta(back) for back in range(4 * 365)]
+    counts = {day: 20 + max(0, 30 - abs(day.timetuple().tm_yday - 185)) for day in days}
+    rows = [order(1, str(day)) for day, count in counts.items() for _ in range(count)]
+    orders, last_day = frame(spark, schemas.ORDER, rows), F.col("order_day") == "2024-06-30"
+    with_old, without = (
+        max(column(forecast_demand(known, origin).where(last_day), "forecast"))
+        for known in (orders, orders.where("order_date >= '2023-12-01'"))
+    )
+    assert with_old == pytest.approx(47, rel=0.2)
+    assert without == pytest.approx(20)
+
+
+def test_areas_of_any_length_have_their_own_delivery_time(spark):
+    def delivered(postcode: int, year: int, hours: int) -> dict:
+        row = finished(postcode, f"{year}-03-01 12:00", delivery_postcode=postcode)
+        return row | {"delivery_date": row["dispatch_date"] + timedelta(hours=hours)}
+
+    hours = {1: 10, 2: 50, 3: 90}
+    rows = [delivered(id_, year, hours[id_]) for id_ in hours for year in [2023] * 500 + [2024]]
+    postcodes = frame(spark, schemas.POSTCODE, [(1, "ABC1 1AA"), (2, "ABD1 1AA")])
+    orders = frame(spark, schemas.ORDER, rows)
+    scored = predictions.predict_delivery_time(orders, postcodes, SCORED_FROM).collect()
+    assert all(row.predicted_h == pytest.approx(row.actual_h, abs=1) for row in scored)
+
+
+def test_segments_that_do_not_settle_are_an_error(spark, small_shop, monkeypatch):
+    monkeypatch.setattr("ordermill.models.segments._MOST_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segment_postcodes(Shop(spark, small_shop).orders)
+
+
 @pytest.mark.parametrize("shop", ["small_shop", "medium_shop", "awkward_shop"])
 def test_segments_are_compact_settled_and_repeatable(spark, request, shop):
     orders = Shop(spark, request.getfixturevalue(shop)).orders
