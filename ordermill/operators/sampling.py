@@ -2,57 +2,70 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.draws import Draws
 from ordermill.operators.repeat import repeat_rows
-from ordermill.operators.skew import lookup
+from ordermill.operators.skew import lookup, narrowed
 from ordermill.sources.workspace import materialise
 
-_BUCKET_BITS = 14
-
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
     """Draw ``ceil(n / one_in)`` of each stratum's n rows, with a ``weight`` that sums back to n.
 
-    Each row gets a repeatable ticket, and the lowest tickets win. A histogram of the tickets shows
-    the bucket in which a stratum's quota runs out. Only that bucket, one row in 16,384, is sorted.
+    Each row gets a repeatable ticket, and the lowest tickets win. Equal rows are numbered, so that
+    each is drawn on its own. The draw is made on digests of the rows, and yields each stratum's
+    last winning ticket. The rows themselves are only filtered by that.
     """
-    stratum = F.struct(*strata).alias("_stratum")
-    bucket = F.shiftright("_ticket", 64 - _BUCKET_BITS).alias("_bucket")
-    tickets = materialise(_with_tickets(rows, seed)).select("*", stratum, bucket)
-    placed = lookup(tickets, materialise(_last_buckets(tickets, one_in)), "_stratum", "inner")
-
-    by_ticket = Window.partitionBy("_stratum").orderBy("_ticket", *rows.columns)
-    from_last_bucket = (
-        placed.where(F.col("_bucket") == F.col("_last_bucket"))
-        .withColumn("_rank", F.row_number().over(by_ticket))
-        .where(F.col("_rank") <= F.col("_still_wanted"))
-        .drop("_rank")
-    )
-    drawn = placed.where(F.col("_bucket") < F.col("_last_bucket")).unionByName(from_last_bucket)
-    return drawn.select(*rows.columns, "weight")
+    content = [*rows.columns, *map(F.isnull, rows.columns)]
+    digest = F.struct(*(F.xxhash64(F.lit(half), *content).alias(half) for half in ("high", "low")))
+    marked = rows.withColumns({"_stratum": F.struct(*strata), "_digest": digest})
+    digests = materialise(marked.groupBy("_stratum", "_digest").agg(F.count("*").alias("_copies")))
+    repeated = digests.where(F.col("_copies") > 1)
+    copies = repeat_rows(repeated, "_copies", "_copy").withColumn("_ticket", _ticket(seed, "_copy"))
+    only_ticket = _ticket(seed, F.lit(1).cast("long"))
+    singles = digests.where(F.col("_copies") == 1).select("_stratum", only_ticket.alias("_ticket"))
+    tickets = singles.union(copies.select(*singles.columns))
+    limits = materialise(_last_winners(tickets, one_in, rows.count()))
+
+    def winners(ticketed: DataFrame) -> DataFrame:
+        placed = lookup(ticketed, limits, "_stratum", "inner", sized_by=digests)
+        return placed.where(F.col("_ticket") <= F.col("_last_winner"))
 
+    drawn = winners(marked.withColumn("_ticket", only_ticket))
+    drawn = lookup(drawn, materialise(repeated.select("_digest")), "_digest", "left_anti")
+    wins = winners(copies).groupBy("_digest", "weight").agg(F.count("*").alias("_wins"))
+    wins = materialise(wins)
+    likely = narrowed(marked, F.col("_digest.high"), wins.select("_digest.high"))
+    repeats = repeat_rows(lookup(likely, wins, "_digest", "inner").distinct(), "_wins", "_copy")
+    return drawn.select(*rows.columns, "weight").union(repeats.select(*rows.columns, "weight"))
 
-def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
-    """Hash each row's content. Equal rows are numbered first, so that each is drawn on its own."""
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    single = distinct.where(F.col("_copies") == 1).withColumn("_copy", F.col("_copies"))
-    repeated = repeat_rows(distinct.where(F.col("_copies") > 1), "_copies", "_copy")
-    ticket = Draws(seed, *rows.columns, "_copy").bits("sample")
-    return single.unionByName(repeated).select(*rows.columns, ticket.alias("_ticket"))
 
+def _ticket(seed: int, copy: Column | str) -> Column:
+    """Two hashes, so that no two tickets tie."""
+    draws = Draws(seed, "_digest", copy)
+    return F.struct(*(draws.bits(f"sample {half}").alias(half) for half in ("high", "low")))
 
-def _last_buckets(tickets: DataFrame, one_in: int) -> DataFrame:
-    """Per stratum: the bucket that fills its quota, the rows wanted from it, and the weight."""
+
+def _last_winners(tickets: DataFrame, one_in: int, size: int) -> DataFrame:
+    """Per stratum: the ticket that fills its quota, and the weight.
+
+    A histogram of the tickets shows the bucket in which the quota runs out, and only that bucket is
+    sorted. Both the buckets and their rows number about the square root of ``size``.
+    """
+    bits = 1 + size.bit_length() // 2
+    bucketed = tickets.withColumn("_bucket", F.shiftright("_ticket.high", 64 - bits))
     stratum = Window.partitionBy("_stratum")
-    histogram = tickets.groupBy("_stratum", "_bucket").agg(F.count("*").alias("rows"))
-    size = F.sum("rows").over(stratum)
-    quota = F.ceil(size / one_in)
+    histogram = bucketed.groupBy("_stratum", "_bucket").agg(F.count("*").alias("rows"))
+    rows = F.sum("rows").over(stratum)
+    quota = F.ceil(rows / one_in)
     in_earlier_buckets = F.sum("rows").over(stratum.orderBy("_bucket")) - F.col("rows")
+    quotas = histogram.withColumns({"wanted": quota - in_earlier_buckets, "weight": rows / quota})
+    last_buckets = materialise(quotas.where(F.col("wanted").between(1, F.col("rows"))))
     return (
-        histogram.withColumns({"_still_wanted": quota - in_earlier_buckets, "weight": size / quota})
-        .where(F.col("_still_wanted").between(1, F.col("rows")))
-        .select("_stratum", F.col("_bucket").alias("_last_bucket"), "_still_wanted", "weight")
+        bucketed.join(last_buckets, ["_stratum", "_bucket"])
+        .withColumn("rank", F.row_number().over(stratum.orderBy("_ticket")))
+        .where(F.col("rank") == F.col("wanted"))
+        .select("_stratum", F.col("_ticket").alias("_last_winner"), "weight")
     )
