@@ -5,16 +5,18 @@ part of a query's text.
 """
 
 import operator
+from calendar import monthrange
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
+from functools import reduce
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.orders import bills_delivery_address, is_pending, total, units
-from ordermill.functions.times import day_of, elapsed_seconds, month_label
+from ordermill.functions.times import day_of, elapsed_seconds, midnight, moment, month_label
 from ordermill.operators.geography import with_area
 from ordermill.operators.selection import filter_by_product, join_postcodes
 
@@ -45,10 +47,28 @@ class Question:
 
 @dataclass(frozen=True)
 class Field:
-    """How to read a field's values from text, and how to derive the field unless it is stored."""
+    """How to read a field's values from text, and how to derive the field unless it is stored.
+
+    A period of ordering also has the first and last ``days`` of each value. Filters on it become
+    ranges of ``order_date``, which reach the Parquet scan.
+    """
 
     read: Callable[[str], Any]
     derive: Callable[[], Column] | None = None
+    days: Callable[[Any], tuple[date, date]] | None = None
+
+
+def _time(text: str) -> Column:
+    return moment(datetime.fromisoformat(text))
+
+
+def _days_of_month(label: str) -> tuple[date, date]:
+    first = date.fromisoformat(f"{label}-01")
+    return first, first.replace(day=monthrange(first.year, first.month)[1])
+
+
+def _days_of_year(year: int) -> tuple[date, date]:
+    return date(year, 1, 1), date(year, 12, 31)
 
 
 def _truth(text: str) -> bool:
@@ -64,11 +84,14 @@ FIELDS = {
     "order_quantity": Field(int),
     "delivery_postcode": Field(int),
     "billing_postcode": Field(int),
+    "order_date": Field(_time),
+    "dispatch_date": Field(_time),
+    "delivery_date": Field(_time),
     "postcode": Field(str),
     "area": Field(str),
-    "order_day": Field(date.fromisoformat, lambda: day_of("order_date")),
-    "order_month": Field(str, lambda: month_label("order_date")),
-    "order_year": Field(int, lambda: F.year("order_date")),
+    "order_day": Field(date.fromisoformat, lambda: day_of("order_date"), lambda day: (day, day)),
+    "order_month": Field(str, lambda: month_label("order_date"), _days_of_month),
+    "order_year": Field(int, lambda: F.year("order_date"), _days_of_year),
     "order_weekday": Field(int, lambda: F.weekday("order_date") + 1),
     "dispatch_hour": Field(int, lambda: F.hour("dispatch_date")),
     "lead_hours": Field(float, lambda: elapsed_seconds("order_date", "delivery_date") / 3600),
@@ -140,7 +163,21 @@ def _condition(text: str) -> Column:
     values = ([listed] if expected == 1 else listed.split(",")) if has_values else []
     if len(values) != expected and not (expected is None and values):
         raise ValueError(f"{text!r} gives {test_name!r} the wrong number of values")
-    return test(column, *(F.lit(FIELDS[name].read(value)) for value in values))
+    field = FIELDS[name]
+    if field.days and values:
+        return _ordered_within(test_name, [field.days(field.read(value)) for value in values])
+    return test(column, *(F.lit(field.read(value)) for value in values))
+
+
+def _ordered_within(test_name: str, periods: list[tuple[date, date]]) -> Column:
+    """A test on a period of ordering, stated on ``order_date`` itself."""
+    placed = F.col("order_date")
+    begun = [placed >= midnight(first) for first, _ in periods]
+    over = [placed > moment(datetime.combine(last, datetime.max.time())) for _, last in periods]
+    inside = reduce(operator.or_, (start & ~end for start, end in zip(begun, over)))
+    one_sided = {"lt": ~begun[0], "le": ~over[0], "gt": over[0], "ge": begun[0]}
+    two_sided = {"eq": inside, "in": inside, "ne": ~inside, "between": begun[0] & ~over[-1]}
+    return (one_sided | two_sided)[test_name]
 
 
 def _measure(text: str) -> Column:

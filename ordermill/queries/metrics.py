@@ -3,8 +3,9 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from ordermill.operators import metrics, requests
 from ordermill.operators.questions import Question, answer
@@ -185,19 +186,27 @@ USUAL_QUESTIONS = {
 def custom_query(
     spark: SparkSession, data_dir: str, questions: Mapping[str, Question] = USUAL_QUESTIONS
 ) -> DataFrame:
-    """Answer named questions with numeric measures, as one row per question, group and measure."""
+    """Answer named questions, as one row per question, group and measure.
+
+    A number is given in ``value``, and any other answer, such as a date, in ``text_value``.
+    """
     shop = Shop(spark, data_dir)
 
+    def cell(measure: StructField) -> Column:
+        found, is_number = F.col(measure.name), isinstance(measure.dataType, NumericType)
+        return F.struct(
+            F.lit(measure.name).alias("measure"),
+            (found if is_number else F.lit(None)).cast("double").alias("value"),
+            (F.lit(None) if is_number else found).cast("string").alias("text_value"),
+        )
+
     def stacked(name: str, question: Question) -> DataFrame:
         result = answer(shop.orders, shop.postcodes, question)
         group = F.to_json(F.struct(*question.group_by), {"ignoreNullFields": "false"})
-        measures = [column for column in result.columns if column not in question.group_by]
-        labelled = result.select(
-            F.lit(name).alias("question"),
-            group.alias("group_values"),
-            *(F.col(measure).cast("double") for measure in measures),
+        measures = (cell(field) for field in result.schema if field.name not in question.group_by)
+        return result.select(
+            F.lit(name).alias("question"), group.alias("group_values"), F.inline(F.array(*measures))
         )
-        return labelled.unpivot(["question", "group_values"], measures, "measure", "value")
 
     return reduce(DataFrame.unionByName, map(stacked, questions, questions.values()))
 
@@ -228,6 +237,6 @@ WITH orders AS (
     )
 )
 SELECT question, group_values::VARCHAR AS group_values, unnest(measures) AS measure,
-    unnest(amounts) AS value
+    unnest(amounts) AS value, NULL::VARCHAR AS text_value
 FROM answers
 """

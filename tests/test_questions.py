@@ -1,7 +1,11 @@
+import re
+
 import pytest
 
 from ordermill.operators.questions import FIELDS, Question, answer
-from tests.support import bag
+from ordermill.queries.metrics import custom_query
+from ordermill.sources.shop import Shop
+from tests.support import bag, order, write_shop
 
 
 @pytest.mark.parametrize(
@@ -15,6 +19,8 @@ from tests.support import bag
         (Question(group_by=["area"], where=["postcode:missing"]), [("unknown", 1)]),
         (Question(["units"], group_by=["postcode"], top=2), [("AA1 1AA", 10), (None, 8)]),
         (Question(["distinct:area"], where=["lead_hours:gt:34"]), [(4,)]),
+        (Question(where=["delivery_date:present"]), [(6,)]),
+        (Question(where=["order_date:lt:2000-01-01", "dispatch_date:gt:1999-01-01 12:00"]), [(1,)]),
         (Question(where=["product_type:eq:x' OR '1'='1, y:z"]), [(0,)]),
     ],
 )
@@ -22,6 +28,33 @@ def test_answers(orders, postcodes, question, expected):
     assert bag(answer(orders, postcodes, question)) == bag(expected)
 
 
+@pytest.mark.parametrize(
+    ("test", "expected"),
+    [
+        *(("eq:2022-01", 2), ("ne:2022-01", 7), ("lt:2022-01", 1), ("le:2022-01", 3)),
+        *(("gt:2022-01", 6), ("ge:2022-01", 8), ("between:1999-12,2022-01", 3)),
+        *(("in:1999-12,2022-02", 7), ("le:9999-12", 9), ("missing", 0)),
+    ],
+)
+def test_filters_on_a_month(orders, test, expected):
+    assert answer(orders, None, Question(where=[f"order_month:{test}"])).first()[0] == expected
+
+
+@pytest.mark.parametrize("condition", ["order_month:eq:2023-01", "order_year:eq:2023"])
+def test_periods_reach_the_scan_as_ranges(spark, small_shop, capsys, condition):
+    answer(Shop(spark, small_shop).orders, None, Question(where=[condition])).explain("formatted")
+    pushed = re.search("PushedFilters: .*", capsys.readouterr().out)[0]
+    assert "GreaterThanOrEqual(order_date,2023-01-01" in pushed and "LessThanOrEqual" in pushed
+
+
+def test_answers_that_are_not_numbers_come_as_text(spark, tmp_path):
+    shop = write_shop(tmp_path, sales_orders=[order(1, "2024-01-10"), order(2, "2024-01-11")])
+    question = Question(["total", "max:order_day", "min:product_type"])
+    found = custom_query(spark, shop, {"extremes": question}).drop("question", "group_values")
+    texts = [("max_order_day", None, "2024-01-11"), ("min_product_type", None, "Model 2000")]
+    assert bag(found) == bag([("total", 2.0, None), *texts])
+
+
 def test_every_field_can_be_grouped_by(orders, postcodes):
     assert answer(orders, postcodes, Question(group_by=list(FIELDS))).count() == 9
 
