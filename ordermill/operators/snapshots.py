@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from ordermill.functions.orders import holds
 from ordermill.functions.steps import own_step
 from ordermill.operators.ordered import nearest, ordered_groups
+from ordermill.operators.oversized_json import within_parser_limits
 from ordermill.operators.report import report_entries
 from ordermill.schemas import COUNTS, REPORT, REPORT_MAPS, REPORT_SCALARS
 
@@ -17,6 +18,7 @@ def parse_snapshots(snapshots: DataFrame, schema: StructType = REPORT) -> DataFr
     A body is readable if it is exactly one JSON object. A field is null if it is absent or has the
     wrong type, which leaves the other fields intact. All fields of an unreadable body are null.
     """
+    snapshots = within_parser_limits(snapshots, "body", levels=2)
     checked = snapshots.select("*", own_step({"readable": _is_one_object(F.col("body"))}))
     document = F.when(F.col("readable"), F.from_json("body", schema))
     parsed = checked.select("*", own_step({"document": document}))
