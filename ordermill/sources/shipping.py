@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -17,26 +18,25 @@ Batches = Iterator[pa.RecordBatch]
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts: WeakSet = WeakSet()
+_supplying = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Hand the package to the executors, once per application, through the shared folder.
 
-    A package that was itself imported from an archive came with ``--py-files`` and is there already.
+    A package that was itself imported from an archive came with ``--py-files`` and is there
+    already.
     """
     context = spark.sparkContext
-    if context in _supplied_contexts or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.write(module, module.relative_to(_PACKAGE.parent))
-    folder = ScratchFolder(spark, shared_folder(spark))
-    copy = folder / "ordermill-tasks.zip"
-    copy.create_bytes(content.getvalue())
-    folder.remove_at_exit()
-    context.addPyFile(str(copy))
-    _supplied_contexts.add(context)
+    with _supplying:
+        if context in _supplied_contexts or not _PACKAGE.is_dir():
+            return
+        folder = ScratchFolder(spark, shared_folder(spark))
+        copy = folder / "ordermill-tasks.zip"
+        copy.create_bytes(_zipped_package())
+        folder.remove_at_exit()
+        context.addPyFile(str(copy))
+        _supplied_contexts.add(context)
 
 
 def map_batches(
@@ -45,3 +45,11 @@ def map_batches(
     """``mapInArrow`` for a task that uses this package's code."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(task, schema)
+
+
+def _zipped_package() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in sorted(_PACKAGE.rglob("*.py")):
+            archive.write(module, module.relative_to(_PACKAGE.parent))
+    return content.getvalue()

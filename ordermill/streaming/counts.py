@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.orders import holds
 from ordermill.functions.times import day_of, hour_start, month_of
-from ordermill.operators.merging import KEY, latest_messages, matching, newer_than
+from ordermill.operators.merging import KEY
 from ordermill.operators.metrics import busiest
 from ordermill.sources.versioned import VersionedTable
-from ordermill.sources.workspace import staged
 from ordermill.streaming.job import (
     FeedJob,
     MicroBatch,
@@ -18,6 +17,7 @@ from ordermill.streaming.job import (
     first_sightings,
     with_batch_time,
 )
+from ordermill.streaming.latest import state_changes
 
 
 class HourlyOrders(FeedJob):
@@ -94,38 +94,22 @@ class WeeklyTopPostcodes(FeedJob):
 class StatusCounts(FeedJob):
     """Orders and units per current pair of dispatch and delivery status.
 
-    A narrow, append-only log remembers each order's state. When a newer message arrives, the order
-    is taken out of its old pair and added to the new one.
+    The stream's state holds each order's latest message. When a newer one arrives, the order is
+    taken out of its old pair and added to the new one.
     """
 
-    _STATE = ("dispatch_status", "delivery_status", "order_quantity")
+    def track(self, feed: DataFrame) -> DataFrame:
+        pair = "dispatch_status", "delivery_status"
+        units = F.zeroifnull("order_quantity") * F.col("orders")
+        changes = state_changes(feed, [*pair, "order_quantity"])
+        return changes.select(*pair, F.col("orders").alias("total"), units.alias("units"))
 
     def apply(self, batch: MicroBatch) -> None:
-        log = self._log()
-        if not batch.is_new_to(log):
-            return
-        winners = newer_than(latest_messages(batch.rows, self._STATE), log.read())
-        with staged(self.spark, winners) as entered:
-            left = latest_messages(matching(log.read(), entered), self._STATE)
-            changes = self._weighted(entered, 1).unionByName(self._weighted(left, -1))
-            # The counts commit first, as a replay needs the old log to work the changes out.
-            batch.add_to(self._counts(), changes, ["total", "units"])
-            log.append(entered, batch.stamp)
+        batch.add_to(self._counts(), batch.rows, ["total", "units"])
 
     def result(self) -> DataFrame:
         return self._counts().read()
 
-    @staticmethod
-    def _weighted(states: DataFrame, weight: int) -> DataFrame:
-        units = F.zeroifnull(F.col("order_quantity").cast("long")) * weight
-        return states.select(
-            "dispatch_status", "delivery_status", F.lit(weight).alias("total"), units.alias("units")
-        )
-
-    def _log(self) -> VersionedTable:
-        state = "dispatch_status string, delivery_status string, order_quantity int"
-        return self.table("log", f"{KEY} string, {state}, feed_id long")
-
     def _counts(self) -> VersionedTable:
         columns = "dispatch_status string, delivery_status string, total long, units long"
         return self.table("counts", columns)

@@ -9,6 +9,8 @@ from ordermill import domain
 from ordermill.functions.orders import holds, is_dispatched, is_finished, total
 from ordermill.functions.times import elapsed_seconds, moment, month_of, time_slot
 from ordermill.operators.merging import KEY, keyed, matching, upsert
+from ordermill.operators.skew import lookup
+from ordermill.session import shuffle_partitions
 from ordermill.sources.versioned import VersionedTable
 from ordermill.sources.workspace import staged
 from ordermill.streaming.job import FeedJob, MicroBatch, first_sightings
@@ -66,10 +68,12 @@ class DeliveryMatches(FeedJob):
     """Each receipt with the outcomes that its order reported within the next three days.
 
     Either side may be read first, so a batch's new receipts are paired with all outcomes near them
-    in time, and its new outcomes with the receipts seen before.
+    in time, and its new outcomes with the receipts seen before. A busy order's receipts are dealt
+    into shares for different tasks, and each share gets a copy of its outcomes.
     """
 
     allowed_wait = timedelta(hours=72)
+    receipts_per_share = 500
 
     def apply(self, batch: MicroBatch) -> None:
         messages, pairs = self._messages(), self._pairs()
@@ -83,8 +87,10 @@ class DeliveryMatches(FeedJob):
         with staged(self.spark, unseen) as new:
             # The pairs commit first, as a replay needs the old log to tell which messages are new.
             if batch.is_new_to(pairs):
-                found = self._pair(new, known.unionByName(new)).unionByName(self._pair(known, new))
-                pairs.append(found, batch.stamp)
+                with staged(self.spark, self._busy_orders(known.unionByName(new))) as busy:
+                    old, fresh = (lookup(rows, busy, KEY, "left") for rows in (known, new))
+                    found = self._pair(fresh, old.unionByName(fresh)).union(self._pair(old, fresh))
+                    pairs.append(found, batch.stamp)
             messages.append(new, batch.stamp)
 
     def result(self) -> DataFrame:
@@ -104,19 +110,28 @@ class DeliveryMatches(FeedJob):
         relevant = keyed(feed).where(is_receipt | is_finished())
         return relevant.select("feed_id", KEY, "arrived_at", *roles).distinct()
 
+    def _busy_orders(self, messages: DataFrame) -> DataFrame:
+        shares = F.ceil(F.count_if("is_receipt") / self.receipts_per_share).alias("shares")
+        return messages.groupBy(KEY).agg(shares).where(F.col("shares") > 1)
+
     def _pair(self, with_receipts: DataFrame, with_outcomes: DataFrame) -> DataFrame:
         """Join on the order and a slot of time, so a busy order isn't paired across its history."""
-        slot = time_slot("arrived_at", self.allowed_wait)
+        slot, shares = time_slot("arrived_at", self.allowed_wait), F.coalesce("shares", F.lit(1))
         receipts = with_receipts.where("is_receipt").select(
             KEY,
             F.explode(F.array(slot, slot + 1)).alias("slot"),
+            F.pmod(F.xxhash64("feed_id"), shares).alias("share"),
             F.col("feed_id").alias("receipt_id"),
             F.col("arrived_at").alias("received_at"),
         )
         outcomes = with_outcomes.where(F.col("outcome").isNotNull()).withColumn("slot", slot)
+        outcomes = outcomes.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
         received, reported = F.col("received_at"), F.col("arrived_at")
+        # The task count is explicit: adaptive execution would size it by the input, not the pairs.
+        tasks, keys = shuffle_partitions(self.spark), [KEY, "slot", "share"]
         return (
-            receipts.join(outcomes, [KEY, "slot"])
+            receipts.repartition(tasks, *keys)
+            .join(outcomes.repartition(tasks, *keys), keys)
             .where((reported > received) & (reported <= received + self.allowed_wait))
             .select(
                 "receipt_id",
