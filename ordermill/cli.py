@@ -5,8 +5,10 @@ plain Parquet.
 """
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +20,21 @@ from ordermill.operators.questions import Question, answer
 from ordermill.operators.report import sales_report
 from ordermill.operators.synthetic import daily_plan
 from ordermill.plans import generation, loading, postcodes, reporting
+from ordermill.plans.database import database_report
 from ordermill.queries import all_queries
 from ordermill.session import build_session
+from ordermill.sources.database import Database
 from ordermill.sources.documents import snapshot_read
 from ordermill.sources.order_table import order_table
 from ordermill.sources.versioned import VersionedTable, read_table
+from ordermill.sources.workspace import materialise
 from ordermill.streaming.job import read_feed
 from ordermill.streaming.orders import ReportRefresh
 
 Arguments = argparse.Namespace
 
+MOST_PRINTED_ROWS = 10_000
+
 
 def trim_postcodes(spark: SparkSession, args: Arguments) -> None:
     """Save the raw postcode file's live postcodes as CSV."""
@@ -37,6 +44,8 @@ def trim_postcodes(spark: SparkSession, args: Arguments) -> None:
 def load_postcodes(spark: SparkSession, args: Arguments) -> None:
     """Create the postcode dimension, or merge a new edition into it without changing any id."""
     stored = VersionedTable(spark, args.postcodes, schemas.POSTCODE)
+    if stored.holds_other_data():
+        stored.adopt(args.postcodes)
     if stored.exists:
         postcodes.update_dimension(stored.read(), args.raw, args.postcodes)
     else:
@@ -65,9 +74,22 @@ def refresh(spark: SparkSession, args: Arguments) -> DataFrame:
         args.as_of,
         args.orders,
         args.report,
+        args.changes,
     )
 
 
+def settle(spark: SparkSession, args: Arguments) -> None:
+    """Close the orders from before a day that are stuck in transit."""
+    timings = read_table(spark, args.timings, schemas.TIMINGS)
+    loading.settle_in_transit(order_table(spark, args.orders), timings, args.as_of)
+
+
+def unused_folders(spark: SparkSession, args: Arguments) -> None:
+    """Print the order table's folders that its newest version doesn't read."""
+    for folder in order_table(spark, args.orders).unused_folders():
+        print(json.dumps({"folder": folder}))
+
+
 def backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the feed's late and corrected orders, and print the changes per month."""
     feed = read_table(spark, args.feed, schemas.MESSAGE)
@@ -77,9 +99,8 @@ def backfill(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def follow(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the feed's new files as a stream, republishing the report after each batch."""
-    job = ReportRefresh(
-        spark, args.progress, args.orders, args.report, args.timings, args.postcodes
-    )
+    locations = args.progress, args.orders, args.report, args.timings, args.postcodes
+    job = ReportRefresh(spark, *locations, args.keep_versions)
     return job.run(read_feed(spark, args.feed), args.every)
 
 
@@ -88,6 +109,13 @@ def report(spark: SparkSession, args: Arguments) -> DataFrame:
     return sales_report(*_orders_and_postcodes(spark, args))
 
 
+def report_from_database(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Compute the report from two database tables and print it."""
+    properties = json.loads(Path(args.connection).read_text())
+    database = Database(spark, properties.pop("url"), properties)
+    return database_report(database, args.orders, args.postcodes)
+
+
 def publish(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compute the report, replace the saved document and print it."""
     return reporting.publish_report(*_orders_and_postcodes(spark, args), args.report)
@@ -109,10 +137,16 @@ def periods(spark: SparkSession, args: Arguments) -> DataFrame:
     return metrics.orders_by_period(read_table(spark, args.orders, schemas.ORDER), args.grain)
 
 
-def ask(spark: SparkSession, args: Arguments) -> DataFrame:
+def ask(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Answer a question about the orders."""
     question = Question(args.measures, args.group_by, args.where, args.product, args.top)
-    return answer(*_orders_and_postcodes(spark, args), question)
+    rows = answer(*_orders_and_postcodes(spark, args), question)
+    if args.output:
+        return rows.write.parquet(args.output)
+    rows = materialise(rows)
+    if rows.count() > MOST_PRINTED_ROWS:
+        raise ValueError(f"the answer has over {MOST_PRINTED_ROWS} rows; save it with --output")
+    return rows
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -131,6 +165,13 @@ OPTIONS = {
     "feed": {"help": "the order feed"},
     "timings": {"help": "the fulfilment timings"},
     "report": {"help": "the saved report"},
+    "changes": {"default": None, "help": "a table to replace with the day's changed orders"},
+    "connection": {"help": "a JSON file with a JDBC url and any connection properties"},
+    "keep-versions": {
+        "type": int,
+        "default": None,
+        "help": "remove the order files that this run wrote once they are so many versions old",
+    },
     "progress": {"help": "the folder for the stream's checkpoints and side output"},
     "as-of": {"type": date.fromisoformat, "help": "the day to catch up to"},
     "start": {
@@ -155,20 +196,26 @@ OPTIONS = {
     "top": {"type": int, "default": None, "help": "keep the groups with the highest first measure"},
 }
 
+_REFRESHED = ("orders", "feed", "timings", "postcodes", "report")
+
+# An option is required unless it has a default, or a question mark here.
 COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], Sequence[str]] = {
     trim_postcodes: ("raw", "output"),
     load_postcodes: ("raw", "postcodes"),
     adopt_orders: ("source", "orders"),
     generate: ("orders", "postcodes", "as-of", "start", "seed", "per-day"),
-    refresh: ("orders", "feed", "timings", "postcodes", "report", "as-of"),
+    refresh: (*_REFRESHED, "as-of", "changes"),
+    settle: ("orders", "timings", "as-of"),
+    unused_folders: ("orders",),
     backfill: ("orders", "feed"),
-    follow: ("orders", "feed", "timings", "postcodes", "report", "progress", "every"),
+    follow: (*_REFRESHED, "progress", "every", "keep-versions"),
     report: ("orders", "postcodes"),
+    report_from_database: ("connection", "orders", "postcodes"),
     publish: ("orders", "postcodes", "report"),
     fetch: ("report",),
     totals: ("orders", "product", "group"),
     periods: ("orders", "grain"),
-    ask: ("orders", "postcodes", "measures", "group-by", "where", "product", "top"),
+    ask: ("orders", "postcodes", "measures", "group-by", "where", "product", "top", "output?"),
     query: ("name", "data", "output"),
 }
 
@@ -194,8 +241,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         subparser.set_defaults(command=command)
         for name in options:
-            option = OPTIONS[name]
-            subparser.add_argument(f"--{name}", required="default" not in option, **option)
+            option = OPTIONS[name.rstrip("?")]
+            required = "default" not in option and not name.endswith("?")
+            subparser.add_argument(f"--{name.rstrip('?')}", required=required, **option)
     return parser
 
 

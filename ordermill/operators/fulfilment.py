@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill import domain
-from ordermill.functions.orders import holds, is_aged, is_dispatched, is_early_dispatch, is_pending
+from ordermill.functions.orders import is_aged, is_dispatched, is_early_dispatch, is_pending
 from ordermill.functions.times import midnight, plus_hours
 from ordermill.operators.selection import update_where
 from ordermill.operators.skew import lookup
@@ -63,28 +63,39 @@ def delivery_timestamp(timed: DataFrame) -> DataFrame:
     return timed.withColumn("delivery_date", plus_hours("dispatch_date", hours))
 
 
-def advance_backlog(backlog: DataFrame, timings: DataFrame) -> DataFrame:
+def advance(timed: DataFrame) -> DataFrame:
     """Dispatch pending orders and give them an outcome. Those without timings stay as they are."""
     has_timings = F.col("u").isNotNull()
     return (
-        with_timings(backlog, timings)
-        .transform(update_where, "dispatch_status", [(has_timings, domain.DISPATCHED)])
+        timed.transform(update_where, "dispatch_status", [(has_timings, domain.DISPATCHED)])
         .transform(dispatch_timestamp)
         .transform(update_where, "delivery_status", [(has_timings, _outcome(as_of=None))])
         .transform(delivery_timestamp)
-        .select(*backlog.columns)
     )
 
 
+def advance_backlog(backlog: DataFrame, timings: DataFrame) -> DataFrame:
+    """Look up the timings of pending orders, and ``advance`` them."""
+    return advance(with_timings(backlog, timings)).select(*backlog.columns)
+
+
 def is_due(as_of: date) -> Column:
     """Whether an order was left pending on a day before ``as_of``."""
     return is_pending() & (F.col("order_date") < midnight(as_of))
 
 
-def advance_due(orders: DataFrame, timings: DataFrame, as_of: date) -> DataFrame:
-    """Advance the orders that are due. Only they are joined; the rest pass through unshuffled."""
-    advanced = advance_backlog(orders.where(is_due(as_of)), timings)
-    return orders.where(~holds(is_due(as_of))).unionByName(advanced)
+def is_stuck(as_of: date) -> Column:
+    """Whether an order from before ``as_of`` is still in transit. The backlog never holds it."""
+    under_way = (F.col("delivery_status") == domain.IN_TRANSIT) & F.col("dispatch_date").isNotNull()
+    return under_way & (F.col("order_date") < midnight(as_of))
+
+
+def settle(timed: DataFrame) -> DataFrame:
+    """Close orders in transit as delivered or unsuccessful, by the odds of aged orders."""
+    (_, early), (_, regular) = domain.AGED_EARLY_ODDS, domain.AGED_REGULAR_ODDS
+    arrives = F.col("u") < F.when(is_early_dispatch(), early).otherwise(regular)
+    outcome = F.when(arrives, domain.DELIVERED).otherwise(domain.UNSUCCESSFUL)
+    return delivery_timestamp(timed.withColumn("delivery_status", outcome))
 
 
 def _outcome(as_of: date | None) -> Column:

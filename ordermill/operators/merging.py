@@ -16,9 +16,9 @@ from ordermill.schemas import ORDER_COLUMNS
 from ordermill.sources.workspace import materialise
 
 KEY = "order_number"
+NUMBERS_PER_BLOCK = 100_000
 
 _VALUES = tuple(column for column in ORDER_COLUMNS if column != KEY)
-_NUMBERS_PER_BLOCK = 100_000
 
 
 class BadKeyError(ValueError):
@@ -39,14 +39,6 @@ def latest_messages(feed: DataFrame, columns: Sequence[str] = _VALUES) -> DataFr
     return keyed(feed).groupBy(KEY).agg(latest).select(KEY, "latest.*")
 
 
-def newer_than(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    """The messages whose order has no stored row with the same or a higher ``feed_id``."""
-    streamed = _near(stored.where(F.col("feed_id").isNotNull()), messages)
-    seen = streamed.select(F.col(KEY).alias("_number"), F.col("feed_id").alias("_seen"))
-    outdated = (F.col(KEY) == F.col("_number")) & (F.col("feed_id") <= F.col("_seen"))
-    return messages.join(seen, outdated, "left_anti")
-
-
 def require_unique_keys(batch: DataFrame, key: str = KEY) -> None:
     """Raise ``BadKeyError`` if any key is null or occurs twice."""
     counts = batch.groupBy(key).agg(total())
@@ -67,14 +59,14 @@ def upsert(target: DataFrame, batch: DataFrame, key: str = KEY) -> DataFrame:
 def matching(target: DataFrame, batch: DataFrame) -> DataFrame:
     """The target's rows whose order number is in the batch: those that ``upsert`` would replace."""
     numbers = batch.select(KEY)
-    candidates = target if fits_broadcast(numbers) else _near(target, numbers)
+    candidates = target if fits_broadcast(numbers) else near(target, numbers)
     return lookup(candidates, numbers, KEY, "left_semi", sized_by=target)
 
 
 def upsert_change_log(orders: DataFrame, feed: DataFrame) -> DataFrame:
     """What merging the feed would do to each order, and in which columns, without doing it."""
     messages = materialise(latest_messages(feed))
-    stored = _near(orders, messages).select(KEY, F.struct(*_VALUES).alias("stored"))
+    stored = near(orders, messages).select(KEY, F.struct(*_VALUES).alias("stored"))
     changes = [
         F.when(F.bool_or(~F.col(column).eqNullSafe(F.col(f"stored.{column}"))), column)
         for column in _VALUES
@@ -108,14 +100,14 @@ def deduplicate_orders(orders: DataFrame) -> DataFrame:
     return best.select(KEY, *(f"best.{column}" for column in _VALUES), "copies")
 
 
-def _near(target: DataFrame, batch: DataFrame) -> DataFrame:
+def near(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Keep most of a large target out of a join's shuffle, without losing a row that matches.
 
     Order numbers count up, so a batch falls into few blocks of consecutive numbers.
     """
     if fits_broadcast(target.select(KEY)):
         return target
-    block = F.hash(F.floor(F.col(KEY).try_cast("long") / _NUMBERS_PER_BLOCK))
+    block = F.hash(F.floor(F.col(KEY).try_cast("long") / NUMBERS_PER_BLOCK))
     return narrowed(target, block, batch.select(block))
 
 

@@ -1,5 +1,7 @@
 """Turning counts into rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,11 +10,12 @@ from ordermill.session import shuffle_partitions
 _CHUNK_ROWS = 4096
 
 
-def repeat_rows(rows: DataFrame, count: str, name: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, count: str, name: str, order: Sequence[str] = ()) -> DataFrame:
     """Repeat each row ``count`` times, numbering the copies from 1 in the column ``name``.
 
     A count is first cut into chunks, and the chunks are spread over the cluster before they are
-    expanded, so one huge count is shared among many tasks.
+    expanded, so one huge count is shared among many tasks. With ``order``, each task gets a range
+    of those columns.
     """
     spark = rows.sparkSession
     times = F.col(count)
@@ -22,5 +25,8 @@ def repeat_rows(rows: DataFrame, count: str, name: str) -> DataFrame:
     tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     start = F.col("_start")
     end = start + F.least(times - start, F.lit(_CHUNK_ROWS - 1))
-    spread = chunks.repartition(tasks, *chunks.columns)
+    if order:
+        spread = chunks.repartitionByRange(tasks, *order, start)
+    else:
+        spread = chunks.repartition(tasks, *chunks.columns)
     return spread.withColumn(name, F.explode(F.sequence(start, end))).drop("_start")

@@ -52,7 +52,8 @@ def order_spine(plan: DataFrame, next_id: int) -> DataFrame:
     in_order = ordered_groups(batches(plan), None, ["order_day", "plan_id"])
     offsets = in_order.scan(before={"earlier": summed(F.col("order_count"))}).rows
     counter = F.col("earlier") + F.col("seq") + (next_id - 1)
-    return planned_orders(offsets).withColumn("order_number", order_number(counter)).drop("earlier")
+    orders = repeat_rows(offsets, "order_count", "seq", order=["earlier"])
+    return orders.withColumn("order_number", order_number(counter)).drop("earlier")
 
 
 def order_attributes(spine: DataFrame, seed: int) -> DataFrame:

@@ -16,6 +16,8 @@ from ordermill.plans.loading import is_current, stage_load
 from ordermill.sources.versioned import VersionedTable
 from ordermill.sources.workspace import staged
 
+OVERSIZED_BATCHES = "oversized_batches"
+
 logger = logging.getLogger(__name__)
 
 
@@ -28,12 +30,9 @@ def address_batches(
     and logged, and the other batches go ahead.
     """
     ids = max_postcode_id(postcodes).first()[0] or 0
-    fits = F.col("order_count") <= ids
-    refusals = VersionedTable(plan.sparkSession, refusals_path)
-    refused = refusals.replace(synthetic.batches(plan).where(~fits)).read().count()
-    if refused:
-        logger.warning("%d batches need over %d postcodes; see %s", refused, ids, refusals_path)
-    return synthetic.sample_postcodes(synthetic.planned_orders(plan.where(fits)), ids, seed)
+    _report_oversized(plan, ids, refusals_path, "were refused")
+    fitting = plan.where(F.col("order_count") <= ids)
+    return synthetic.sample_postcodes(synthetic.planned_orders(fitting), ids, seed)
 
 
 def write_test_orders(
@@ -44,10 +43,17 @@ def write_test_orders(
     as_of: date,
     seed: int,
 ) -> VersionedTable:
-    """Replace a table with the plan's orders, numbered so as not to clash with the real ones."""
+    """Replace a table with the plan's orders, numbered so as not to clash with the real ones.
+
+    Every planned order is made. A batch with more orders than there are ids must deliver to some
+    ids again; such batches are logged, and stored in the table's companion ``OVERSIZED_BATCHES``.
+    """
     state = resume_state(real_orders, postcodes).first()
     ids = state.max_postcode_id or 0
-    return table.replace(synthetic.synthetic_orders(plan, state.next_order_id, ids, as_of, seed))
+    orders = synthetic.synthetic_orders(plan, state.next_order_id, ids, as_of, seed)
+    _report_oversized(plan, ids, table.companion(OVERSIZED_BATCHES), "use some twice")
+    # Each task makes the orders of a range of days, so they are already together by month.
+    return table.replace(orders, rebalance=False)
 
 
 def load_test_orders(
@@ -61,6 +67,7 @@ def load_test_orders(
     """Catch a table up to ``as_of`` with test orders for the plan's missing days.
 
     The backlog is advanced as in any other load, with durations drawn from its order numbers.
+    Oversized batches are reported as by ``write_test_orders``.
     """
     state = resume_state(table.read(), postcodes, start).first()
     if is_current(table, state.resume_date, as_of):
@@ -68,7 +75,17 @@ def load_test_orders(
     missing_days = plan.where(F.col("order_day").between(state.resume_date, as_of))
     ids = state.max_postcode_id or 0
     orders = synthetic.synthetic_orders(missing_days, state.next_order_id, ids, as_of, seed)
+    _report_oversized(missing_days, ids, table.companion(OVERSIZED_BATCHES), "use some twice")
     with staged(table.spark, orders) as batch:
         due = union_backlog(batch, table.read()).where(is_due(as_of))
         timings = synthetic.draw_timings(due.select(KEY).distinct(), seed)
         return table.commit(stage_load(table, batch, timings, as_of))
+
+
+def _report_oversized(plan: DataFrame, ids: int, path: str, outcome: str) -> None:
+    oversized = synthetic.batches(plan).where(F.col("order_count") > ids)
+    report, count = VersionedTable(plan.sparkSession, path), oversized.count()
+    if count or report.exists:
+        report.replace(oversized)
+    if count:
+        logger.warning("%d batches need over %d postcodes and %s: %s", count, ids, outcome, path)

@@ -4,71 +4,70 @@ Each job changes the table in a single commit and rewrites only the months that
 backlog and the resume day are read from the table itself, so no other state can fall out of step.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ordermill import schemas
 from ordermill.domain import FIRST_TRADING_DAY
 from ordermill.functions.times import day_of, midnight, through
-from ordermill.operators import merging
-from ordermill.operators.fulfilment import advance_due, is_due
+from ordermill.operators import changes, fulfilment, merging
+from ordermill.operators.changes import Revision
 from ordermill.operators.reconciliation import monthly_changes
 from ordermill.operators.resume import resume_date
-from ordermill.operators.selection import pending_orders, union_backlog
-from ordermill.operators.skew import fits_broadcast
+from ordermill.operators.selection import pending_orders
 from ordermill.sources.order_table import latest_month
-from ordermill.sources.versioned import Notes, Version, VersionedTable
+from ordermill.sources.versioned import Notes, Version, VersionedTable, no_rows
 from ordermill.sources.workspace import materialise, staged
 
-_LOADED_THROUGH = "loaded_through"
+# Notes: the last load's day and change log, and the last merge's version and change log.
+_LOADED_THROUGH, _LOAD_LOG = "loaded_through", "load_log"
+_MERGED_VERSION, _MERGE_LOG = "merged_version", "merge_log"
 
 
-@dataclass(frozen=True)
-class Advance:
+def advancing(timings: DataFrame, as_of: date) -> Revision:
     """Asks a merge also to advance the orders left pending before ``as_of``."""
-
-    timings: DataFrame
-    as_of: date
+    return Revision(fulfilment.is_due(as_of), timings, fulfilment.advance)
 
 
 def stage_merge(
     table: VersionedTable,
     batch: DataFrame,
-    advance: Advance | None = None,
+    revision: Revision | None = None,
     notes: Notes | None = None,
 ) -> Version:
     """Write the table with a batch of unique order numbers merged in, but don't commit it.
 
+    Months that don't change are passed over once, with filters that let Parquet skip most of them.
     The batch is read several times, so it should come straight from storage.
     """
-    stored = table.read()
-    affected = union_backlog(batch, merging.matching(stored, batch))
-    if advance is None:
-        return table.stage_rewrite(affected, lambda rows: merging.upsert(rows, batch), notes)
+    folder = str(table.new_folder())
+    with staged(table.spark, changes.concerned_rows(table.read(), batch, revision)) as concerned:
+        changes.change_log(concerned, batch, revision).write.parquet(folder)
+    log = _read_log(table, folder)
+    notes = {**(notes or {}), _MERGED_VERSION: table.version.number + 1, _MERGE_LOG: folder}
+    return table.stage_rewrite(log, lambda rows: changes.apply_log(rows, log, revision), notes)
+
 
-    due = union_backlog(batch, stored).where(is_due(advance.as_of))
-    with _timings_of(due, advance.timings) as timings:
-        # A pending order without timings stays as it is, and is no reason to rewrite its month.
-        return table.stage_rewrite(
-            affected.unionByName(merging.matching(due, timings)),
-            lambda rows: advance_due(merging.upsert(rows, batch), timings, advance.as_of),
-            notes,
-        )
+def latest_changes(table: VersionedTable) -> DataFrame | None:
+    """The change log of the table's current version, if a merge made that version."""
+    if table.notes.get(_MERGED_VERSION) != table.version.number:
+        return None
+    return _read_log(table, table.notes[_MERGE_LOG])
 
 
 def stage_load(table: VersionedTable, batch: DataFrame, timings: DataFrame, as_of: date) -> Version:
     """Stage new orders together with the advanced backlog, as the load for the day ``as_of``."""
-    return stage_merge(table, batch, Advance(timings, as_of), {_LOADED_THROUGH: str(as_of)})
+    version = stage_merge(table, batch, advancing(timings, as_of), {_LOADED_THROUGH: str(as_of)})
+    return replace(version, notes={**version.notes, _LOAD_LOG: version.notes[_MERGE_LOG]})
 
 
 def is_current(table: VersionedTable, resume_day: date, as_of: date) -> bool:
-    """Whether the rows reach ``as_of``, or a load did whose last days had no orders."""
-    return resume_day > as_of or table.notes.get(_LOADED_THROUGH, "") >= str(as_of)
+    """Whether the rows reach ``as_of``, or the last load was for that very day."""
+    return resume_day > as_of or table.notes.get(_LOADED_THROUGH) == str(as_of)
 
 
 def stage_catch_up(
@@ -104,6 +103,25 @@ def incremental_load(
     return table.commit(version) if version else table
 
 
+def publish_changes(table: VersionedTable, as_of: date, path: str) -> VersionedTable:
+    """Replace the table at ``path`` with the orders that the load for ``as_of`` added or advanced.
+
+    They were committed with the load, so this can be repeated, or made up for after a stop. The
+    table is empty if there was nothing to load.
+    """
+    loaded = table.notes.get(_LOADED_THROUGH) == str(as_of)
+    log = _read_log(table, table.notes.get(_LOAD_LOG) if loaded else None)
+    day = F.lit(as_of).alias("load_day")
+    changed = changes.entered(log).select(day, "change_type", *schemas.ORDER_COLUMNS)
+    return VersionedTable(table.spark, path).replace(changed)
+
+
+def settle_in_transit(table: VersionedTable, timings: DataFrame, as_of: date) -> VersionedTable:
+    """Give the orders from before ``as_of`` that are stuck in transit a final outcome."""
+    settling = Revision(fulfilment.is_stuck(as_of), timings, fulfilment.settle)
+    return table.commit(stage_merge(table, no_rows(table.spark, table.schema), settling))
+
+
 def backlog(table: VersionedTable) -> DataFrame:
     """The orders that the loads so far have left pending."""
     return pending_orders(table.read())
@@ -131,16 +149,11 @@ def backfill_late_orders(table: VersionedTable, feed: DataFrame) -> DataFrame:
     late = feed.where(through("order_date", last_day) if last_day else F.lit(False))
     batch = materialise(merging.latest_messages(late))
     table.commit(stage_merge(table, batch))
-    return monthly_changes(before, merging.matching(before, batch), batch, table.read())
-
-
-@contextmanager
-def _timings_of(orders: DataFrame, timings: DataFrame) -> Iterator[DataFrame]:
-    """Cut a large timings table down to some orders once, instead of shuffling it for each use."""
-    if fits_broadcast(timings):
-        yield timings
-        return
-    spark = timings.sparkSession
-    with staged(spark, orders.select(merging.KEY).distinct()) as numbers:
-        with staged(spark, merging.matching(timings, numbers)) as needed:
-            yield needed
+    return monthly_changes(before, changes.left(latest_changes(table)), batch, table.read())
+
+
+def _read_log(table: VersionedTable, folder: str | None) -> DataFrame:
+    schema = StructType([*table.schema, StructField("change_type", StringType())])
+    if folder is None:
+        return no_rows(table.spark, schema)
+    return table.spark.read.schema(schema).parquet(folder)

@@ -4,20 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import schemas
 from ordermill.operators.postcodes import live_postcodes, postcode_dimension, refresh_dimension
-from ordermill.sources.csv_files import csv_scan, csv_sink
+from ordermill.sources.csv_files import csv_scan, csv_sink, export_csv, join_csv_files
+from ordermill.sources.files import Location
 from ordermill.sources.versioned import VersionedTable
 
 # The fields of the raw file that matter, by position.
 RAW_FIELDS = {0: "postcode", 1: "status"}
 
+POSTCODE_FILE = "postcodes.csv"
+
 
 def read_live_postcodes(spark: SparkSession, raw_path: str) -> DataFrame:
     return live_postcodes(csv_scan(spark, raw_path, RAW_FIELDS))
 
 
 def trim_postcode_file(spark: SparkSession, raw_path: str, output_path: str) -> VersionedTable:
-    """Save the raw file's live postcodes as CSV with a header, replacing any earlier output."""
-    return csv_sink(read_live_postcodes(spark, raw_path), output_path)
+    """Save the raw file's live postcodes as CSV with a header, replacing any earlier output.
+
+    Outside readers find them all in ``<output_path>/postcodes.csv``.
+    """
+    output = csv_sink(read_live_postcodes(spark, raw_path), output_path)
+    file = Location(spark, output_path) / POSTCODE_FILE
+    join_csv_files(output.files(), output.schema.names, file)
+    return output
+
+
+def export_postcodes(spark: SparkSession, raw_path: str, folder: str) -> DataFrame:
+    """Replace just ``postcodes.csv`` in a folder that may hold other files, and read it back."""
+    return export_csv(read_live_postcodes(spark, raw_path), f"{folder}/{POSTCODE_FILE}")
 
 
 def load_dimension(spark: SparkSession, raw_path: str, table_path: str) -> VersionedTable:

@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import month_of
 from ordermill.operators import merging
-from ordermill.operators.report import add_entries, additive_entries, sales_report, signed, tallies
+from ordermill.operators.changes import entered, left
+from ordermill.operators.report import (
+    add_entries,
+    additive_entries,
+    report_from_tallies,
+    sales_report,
+    signed,
+    tallies,
+)
 from ordermill.operators.report_history import report_history
-from ordermill.plans.loading import incremental_load, stage_merge
+from ordermill.plans.loading import incremental_load, latest_changes, publish_changes, stage_merge
 from ordermill.sources.documents import snapshot_read, snapshot_write
 from ordermill.sources.order_table import order_table
-from ordermill.sources.versioned import Version, VersionedTable
+from ordermill.sources.versioned import VersionedTable
 from ordermill.sources.workspace import staged
 
 _COUNTED_VERSION = "orders_version"
@@ -31,14 +39,18 @@ def daily_refresh(
     as_of: date,
     table_path: str,
     report_path: str,
+    changes_path: str | None = None,
 ) -> DataFrame:
     """The daily cycle: catch the orders up, report on the stored table, and serve the saved copy.
 
     It publishes even when there was nothing to load, so a run that stopped between the two steps is
-    completed by the next one.
+    completed by the next one. The day's changed orders go to ``changes_path``, if that is given.
     """
     table = incremental_load(order_table(feed.sparkSession, table_path), feed, timings, as_of)
-    return publish_report(table.read(), postcodes, report_path)
+    if changes_path:
+        publish_changes(table, as_of, changes_path)
+    snapshot_write(report_from_tallies(current_tallies(table), postcodes), report_path)
+    return snapshot_read(table.spark, report_path)
 
 
 def merge_and_count(
@@ -71,16 +83,17 @@ def merge_and_count(
     )
 
 
-def current_tallies(orders: VersionedTable, stored: VersionedTable, earlier: Version) -> DataFrame:
-    """Bring stored report tallies in line with the order table.
+def current_tallies(orders: VersionedTable) -> DataFrame:
+    """Bring the report tallies that are kept with an order table in line with it.
 
-    If they describe the ``earlier`` version, only the months rewritten since then are read.
+    If they are one merge behind, only that merge's changed rows are read.
     """
-    counted = stored.notes.get(_COUNTED_VERSION)
+    stored = VersionedTable(orders.spark, orders.companion("tallies"))
+    counted, log = stored.notes.get(_COUNTED_VERSION), latest_changes(orders)
     if counted == orders.version.number:
         return stored.read()
-    if counted == earlier.number:
-        changes = tallies(signed(*orders.changes_since(earlier)), F.col("weight"))
+    if counted == orders.version.number - 1 and log is not None:
+        changes = tallies(signed(entered(log), left(log)), F.col("weight"))
         updated = add_entries(stored.read(), changes)
     else:
         updated = tallies(orders.read())

@@ -15,11 +15,11 @@ class ScreenedFeed:
 
     def __init__(self, spark: SparkSession, path: str):
         side = F.when(F.col("accepted"), _ACCEPTED).otherwise(_QUARANTINE)
-        self._table = VersionedTable(spark, path, partition=side, rebalance=False)
+        self._table = VersionedTable(spark, path, partition=side)
 
     def screen(self, feed: DataFrame, postcodes: DataFrame) -> DataFrame:
         """Replace both outputs with this feed's distinct messages, and read them all back."""
-        return self._table.replace(validate_messages(feed, postcodes)).read()
+        return self._table.replace(validate_messages(feed, postcodes), rebalance=False).read()
 
     def accepted(self) -> DataFrame:
         """The sound messages, ready to be loaded as a feed."""

@@ -1,13 +1,13 @@
 """Loads into the stored order table."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import merging, resume
 from ordermill.operators.reconciliation import daily_control_totals
 from ordermill.plans import loading
-from ordermill.queries.fulfilment import ADVANCED_ROWS_SQL
+from ordermill.queries.fulfilment import ADVANCED_ROWS_SQL, STORED_THROUGH
 from ordermill.sources.order_table import order_table
 from ordermill.sources.shop import Shop
 from ordermill.sources.versioned import VersionedTable
@@ -75,8 +75,8 @@ SELECT * EXCLUDE (arrived_at) FROM incoming WHERE order_number IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY order_number ORDER BY feed_id DESC) = 1
 """
 
-# One catch-up of the rows ``{table}`` to the day ``{as_of}``.
-_CATCH_UP_SQL = f"""
+# The relations ``stored`` and ``merged`` in a catch-up of the rows ``{table}`` to ``{as_of}``.
+_CATCH_UP_STEPS_SQL = f"""
 WITH stored AS ({{table}}), resume AS (
     SELECT coalesce(max(order_date)::DATE + 1, DATE '2022-01-01') FROM stored
 ), incoming AS (
@@ -86,8 +86,8 @@ WITH stored AS ({{table}}), resume AS (
         AND (FROM resume) <= DATE '{{as_of}}' AS due
     FROM ({MERGED_ROWS_SQL})
 )
-{ADVANCED_ROWS_SQL}
 """
+_CATCH_UP_SQL = _CATCH_UP_STEPS_SQL + ADVANCED_ROWS_SQL
 
 ORDERS_FIRST_LOAD_SQL = _CATCH_UP_SQL.format(table="FROM sales_orders LIMIT 0", as_of=FED_THROUGH)
 
@@ -104,6 +104,64 @@ def orders_catch_up_load(
 ORDERS_CATCH_UP_LOAD_SQL = _CATCH_UP_SQL.format(table="FROM sales_orders", as_of=FED_THROUGH)
 
 
+def daily_changed_orders(
+    spark: SparkSession, data_dir: str, as_of: date = FED_THROUGH
+) -> DataFrame:
+    """Load up to the day before ``as_of`` and then that day, and list what each load changed."""
+    shop, folder = Shop(spark, data_dir), work_folder(spark)
+    table = order_table(spark, f"{folder}/orders").adopt(shop.path("sales_orders"))
+
+    def load(day: date) -> DataFrame:
+        loading.incremental_load(table, shop.feed, shop.timings, day)
+        return loading.publish_changes(table, day, f"{folder}/changes").read()
+
+    return load(as_of - timedelta(days=1)).union(load(as_of))
+
+
+_CHANGED_ORDERS_SQL = f"""
+{_CATCH_UP_STEPS_SQL}, changed AS (
+    SELECT *, CASE WHEN feed_id IS NULL THEN 'advanced'
+        WHEN order_number IN (SELECT order_number FROM stored) THEN 'replaced'
+        ELSE 'added' END AS kind
+    FROM merged
+    WHERE feed_id IS NOT NULL
+        OR due AND order_number IN (SELECT order_number FROM fulfilment_timings)
+)
+SELECT DATE '{{as_of}}' AS load_day, *
+FROM (VALUES ('added'), ('replaced'), ('advanced')) kinds (change_type),
+    LATERAL (WITH merged AS (FROM changed WHERE kind = change_type) {ADVANCED_ROWS_SQL})
+"""
+_DAY_BEFORE = {"table": "FROM sales_orders", "as_of": FED_THROUGH - timedelta(days=1)}
+
+DAILY_CHANGED_ORDERS_SQL = f"""
+({_CHANGED_ORDERS_SQL.format(**_DAY_BEFORE)}) UNION ALL
+({_CHANGED_ORDERS_SQL.format(table=_CATCH_UP_SQL.format(**_DAY_BEFORE), as_of=FED_THROUGH)})
+"""
+
+
+def in_transit_settlement(
+    spark: SparkSession, data_dir: str, as_of: date = STORED_THROUGH
+) -> DataFrame:
+    """Close the stored orders that are stuck in transit, and read the table back."""
+    shop = Shop(spark, data_dir)
+    table = order_table(spark, f"{work_folder(spark)}/orders").adopt(shop.path("sales_orders"))
+    return loading.settle_in_transit(table, shop.timings, as_of).read()
+
+
+IN_TRANSIT_SETTLEMENT_SQL = f"""
+SELECT stored.* REPLACE (
+    if(settles, if(arrives, 'Delivered', 'Unsuccessful'), delivery_status) AS delivery_status,
+    if(settles,
+        dispatch_date + to_seconds(round(3600 * (transit_h + if(arrives, delivered_h, failed_h)))),
+        delivery_date) AS delivery_date)
+FROM sales_orders stored LEFT JOIN fulfilment_timings USING (order_number), LATERAL (
+    SELECT u < if(hour(dispatch_date) <= 4, 0.8, 0.99) AS arrives,
+        order_date::DATE < DATE '{STORED_THROUGH}' AND delivery_status = 'In Transit'
+            AND dispatch_date IS NOT NULL AND u IS NOT NULL AS settles
+)
+"""
+
+
 def orders_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: load one month, abandon the next load midway, restart it and reconcile.
 

@@ -1,10 +1,14 @@
 """The raw postcode file and the dimension made from it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.operators import postcodes as operators
+from ordermill.operators.report import report_entries, sales_report
 from ordermill.plans import postcodes as jobs
+from ordermill.queries.reports import SALES_REPORT_SQL
 from ordermill.sources import csv_files
+from ordermill.sources.documents import REPORT_FILE, export_report
 from ordermill.sources.shop import Shop
 from ordermill.sources.workspace import work_folder
 
@@ -42,6 +46,27 @@ def postcode_file_trim(spark: SparkSession, data_dir: str) -> DataFrame:
 POSTCODE_FILE_TRIM_SQL = LIVE_POSTCODES_SQL
 
 
+def fixed_address_export(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Publish ``report.json`` and ``postcodes.csv`` in a folder, and list what the files hold."""
+    shop, folder = Shop(spark, data_dir), folder or work_folder(spark)
+    report = report_entries(export_report(sales_report(shop.orders, shop.postcodes), folder))
+    saved = jobs.export_postcodes(spark, _raw_file(spark, data_dir), folder)
+    counts = saved.fillna("").groupBy("postcode").count()
+    return report.select(F.lit(REPORT_FILE).alias("file_name"), "*").union(
+        counts.select(F.lit(jobs.POSTCODE_FILE), F.lit("postcode"), "*")
+    )
+
+
+FIXED_ADDRESS_EXPORT_SQL = f"""
+SELECT 'report.json' AS file_name, * FROM ({SALES_REPORT_SQL})
+UNION ALL
+SELECT 'postcodes.csv', 'postcode', coalesce(postcode, ''), count(*)
+FROM ({LIVE_POSTCODES_SQL}) GROUP BY 3
+"""
+
+
 def postcode_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that ``postcode_dimension_load`` would give out, without storing a table."""
     return operators.postcode_dimension(live_postcodes(spark, data_dir))

@@ -11,13 +11,16 @@ def table_overwrite(rows: DataFrame, table: str, path: str) -> None:
     """Create or replace an external table under ``path``, with the rows' own schema.
 
     The name moves only after the new files are complete. A failed write therefore leaves the old
-    table readable, and a table can be replaced by a query over itself.
+    table readable, and a table can be replaced by a query over itself. The new table is named first
+    as the old one's successor, so after a stop in mid-swap, the next scan or write finishes the
+    swap.
     """
     spark = rows.sparkSession
     folder = f"{path}/{uuid4().hex}"
     rows.write.parquet(folder)
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": table})
-    spark.catalog.createTable(table, folder, "parquet", rows.schema)
+    _finish_swap(spark, table)
+    spark.catalog.createTable(_successor(table), folder, "parquet", rows.schema)
+    _finish_swap(spark, table)
 
 
 def table_scan(
@@ -29,4 +32,19 @@ def table_scan(
     """Load a table by name, or the result of a query whose ``:name`` markers are bound as data."""
     if (table is None) == (query is None):
         raise ValueError("give either a table or a query")
-    return spark.table(table) if query is None else spark.sql(query, dict(parameters or {}))
+    if query is not None:
+        return spark.sql(query, dict(parameters or {}))
+    if not spark.catalog.tableExists(table):
+        _finish_swap(spark, table)
+    return spark.table(table)
+
+
+def _successor(table: str) -> str:
+    return f"{table}__ordermill_successor"
+
+
+def _finish_swap(spark: SparkSession, table: str) -> None:
+    names = {"table": table, "successor": _successor(table)}
+    if spark.catalog.tableExists(names["successor"]):
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", names)
+        spark.sql("ALTER TABLE IDENTIFIER(:successor) RENAME TO IDENTIFIER(:table)", names)

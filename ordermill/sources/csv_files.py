@@ -1,15 +1,21 @@
 """CSV files, with every field's text kept exactly as written."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.sources.files import Location
 from ordermill.sources.versioned import VersionedTable
+from ordermill.sources.workspace import scratch
 
 # Quotes inside a field are doubled, and spaces around a field belong to it.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Every field is quoted. Otherwise a row of one null or blank field would be a blank line, which
+# readers skip.
+_OUTPUT = {**_DIALECT, "header": True, "quoteAll": True}
+
 # The parser fails the job on a line with more fields than this, even if none of them is read.
 _MOST_FIELDS = 1_000_000
 
@@ -31,15 +37,25 @@ def csv_scan(spark: SparkSession, path: str, columns: Mapping[int, str]) -> Data
 
 
 def csv_output(spark: SparkSession, path: str) -> VersionedTable:
-    """Open a CSV output with a header.
-
-    Every field is quoted. Otherwise a row of one null or blank field would be a blank line, which
-    readers skip.
-    """
-    options = {**_DIALECT, "header": True, "quoteAll": True}
-    return VersionedTable(spark, path, file_format="csv", options=options)
+    """Open a CSV output with a header."""
+    return VersionedTable(spark, path, file_format="csv", options=_OUTPUT)
 
 
 def csv_sink(rows: DataFrame, path: str) -> VersionedTable:
     """Replace the CSV output at ``path``."""
     return csv_output(rows.sparkSession, path).replace(rows)
+
+
+def export_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the single file at ``path``, in one step, and read it back."""
+    spark = rows.sparkSession
+    with scratch(spark) as parts:
+        rows.write.options(**_OUTPUT).csv(str(parts))
+        join_csv_files(parts.children(), rows.columns, Location(spark, path))
+    return spark.read.options(**_OUTPUT).csv(str(path), rows.schema)
+
+
+def join_csv_files(parts: Sequence[Location], columns: Sequence[str], file: Location) -> None:
+    """Replace a file with the parts of a CSV output, under one header."""
+    header = ",".join('"' + name.replace('"', '""') + '"' for name in columns)
+    file.replace_with(parts, f"{header}\n".encode())

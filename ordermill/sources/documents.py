@@ -3,18 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import schemas
+from ordermill.sources.files import Location
 from ordermill.sources.versioned import VersionedTable
+from ordermill.sources.workspace import scratch
+
+REPORT_FILE = "report.json"
+
+_OPTIONS = {"multiLine": True, "ignoreNullFields": False, "mode": "FAILFAST"}
 
 
 def report_document(spark: SparkSession, path: str) -> VersionedTable:
     """Open the saved report: one UTF-8 JSON object, compact or indented."""
-    options = {"multiLine": True, "ignoreNullFields": False, "mode": "FAILFAST"}
-    return VersionedTable(spark, path, schemas.REPORT, file_format="json", options=options)
+    return VersionedTable(spark, path, schemas.REPORT, file_format="json", options=_OPTIONS)
 
 
 def snapshot_write(report: DataFrame, path: str) -> VersionedTable:
-    """Replace the saved report with a one-row report record. No reader sees half a document."""
-    return report_document(report.sparkSession, path).replace(report)
+    """Replace the saved report with a one-row report record. No reader sees half a document.
+
+    Earlier versions are kept. Outside readers find the newest at ``<path>/report.json``.
+    """
+    spark = report.sparkSession
+    document = report_document(spark, path).replace(report)
+    (Location(spark, path) / REPORT_FILE).replace_with(document.files())
+    return document
+
+
+def export_report(report: DataFrame, folder: str) -> DataFrame:
+    """Replace just ``report.json`` in a folder that may hold other files, and read it back."""
+    spark = report.sparkSession
+    file = Location(spark, folder) / REPORT_FILE
+    with scratch(spark) as parts:
+        report.write.options(**_OPTIONS).json(str(parts))
+        file.replace_with(parts.children())
+    return spark.read.options(**_OPTIONS).json(str(file), schemas.REPORT)
 
 
 def snapshot_read(spark: SparkSession, path: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_COPY_BUFFER_BYTES = 2**20
+
 
 class Location:
     """A file or folder on a file system that the session can reach."""
@@ -37,6 +40,9 @@ class Location:
         names = (status.getPath().getName() for status in self._store.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def children(self) -> list[Location]:
+        return [self / name for name in self.names()]
+
     def read_bytes(self) -> bytes:
         with closing(self._store.open(self._path)) as stream:
             return bytes(stream.readAllBytes())
@@ -49,21 +55,58 @@ class Location:
 
     def create_bytes(self, content: bytes) -> None:
         """Create this file in one step, by renaming a finished draft. It must not exist yet."""
-        draft = Location(self._spark, self._path.getParent().toString()) / f"_draft-{uuid4().hex}"
-        with closing(self._store.create(draft._path, False)) as stream:
+        draft = self._draft()
+        with closing(self._store.create(draft, False)) as stream:
             stream.write(content)
-        if self.exists() or not self._store.rename(draft._path, self._path):
+        if self.exists() or not self._store.rename(draft, self._path):
             raise FileExistsError(str(self))
 
+    def replace_with(self, parts: Sequence[Location], header: bytes = b"") -> None:
+        """Make this file the ``parts`` end to end, in one step. Their common header is kept once.
+
+        The bytes stream through one process, so this suits a document or a dimension, not the
+        orders.
+        """
+        hadoop, draft = self._spark._jvm.org.apache.hadoop, self._draft()
+        # A local checksum file could not be swapped in the same step, so none is started.
+        is_plain = self._uri.startswith("file:") and not self._has_checksum_file()
+        store = self._store
+        if is_plain:
+            store = hadoop.fs.RawLocalFileSystem()
+            store.initialize(self._store.getUri(), self._store.getConf())
+        with closing(store.create(draft, False)) as output:
+            output.write(header)
+            for part in parts:
+                with closing(part._store.open(part._path)) as stream:
+                    stream.seek(len(header))
+                    hadoop.io.IOUtils.copyBytes(stream, output, _COPY_BUFFER_BYTES)
+        if not is_plain:
+            overwrite = self._spark.sparkContext._gateway.new_array(hadoop.fs.Options.Rename, 1)
+            overwrite[0] = hadoop.fs.Options.Rename.OVERWRITE
+            context = hadoop.fs.FileContext.getFileContext(store.getUri(), store.getConf())
+            context.rename(draft, self._path, overwrite)
+        elif store.isDirectory(self._path) or not store.rename(draft, self._path):
+            raise OSError(f"{self} could not be replaced")
+
+    def _has_checksum_file(self) -> bool:
+        return self._sibling(f".{self._path.getName()}.crc").exists()
+
+    def _sibling(self, name: str) -> Location:
+        return Location(self._spark, self._path.getParent()) / name
+
+    def _draft(self):
+        return self._sibling(f"_draft-{uuid4().hex}")._path
+
 
 class ScratchFolder(Location):
     """A folder under a new, random name: the only kind of location that is ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/ordermill-scratch-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "ordermill-scratch-"):
+        super().__init__(spark, f"{parent}/{prefix}{uuid4().hex}")
 
-    def remove(self) -> None:
-        self._store.delete(self._path, True)
+    def remove(self, part: str = "") -> None:
+        """Remove the folder, or one of the folders that were written into it."""
+        self._store.delete((self / part)._path, True)
 
     def remove_at_exit(self) -> None:
         self._store.deleteOnExit(self._path)

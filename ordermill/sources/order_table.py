@@ -5,14 +5,18 @@ from pyspark.sql.types import StructType
 
 from ordermill import schemas
 from ordermill.functions.times import month_of
+from ordermill.sources.retention import Retention
 from ordermill.sources.versioned import NULL_PARTITION, VersionedTable
 
 
 def order_table(
-    spark: SparkSession, path: str, schema: StructType = schemas.ORDER
+    spark: SparkSession,
+    path: str,
+    schema: StructType = schemas.ORDER,
+    retention: Retention | None = None,
 ) -> VersionedTable:
     """Open an order table. It is kept by order month, so a load rewrites only what it touches."""
-    return VersionedTable(spark, path, schema, partition=month_of("order_date"))
+    return VersionedTable(spark, path, schema, month_of("order_date"), retention)
 
 
 def latest_month(table: VersionedTable) -> DataFrame:

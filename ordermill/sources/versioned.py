@@ -7,8 +7,8 @@ write counts only once a small version file names that folder::
     <table>/data/<random>/part=2024-06-01/*.parquet
     <table>/versions/0000000007.json
 
-Stored files are never changed or removed, so a reader keeps the version it opened. A table takes
-one writer at a time.
+Stored files are never changed, and are removed only by a ``Retention``, so a reader keeps the
+version it opened. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,14 +18,14 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.session import shuffle_partitions
-from ordermill.sources.files import Location
+from ordermill.sources.files import Location, ScratchFolder
+from ordermill.sources.retention import Retention
 
 Notes = Mapping[str, Any]
 
@@ -34,6 +34,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _PART = "part"
 _FOLDERS_PER_MERGE = 16
+_OWN_FOLDERS = {"data", "versions", "companions"}
 
 # Enough hash slots that two large partitions seldom share one. Spark packs the slots into tasks.
 _LEAST_REBALANCE_SLOTS = 128
@@ -68,9 +69,6 @@ class VersionedTable:
 
     ``schema`` fixes the columns, and lets a missing table read as an empty one; without it they
     come from the data. ``partition`` computes each row's partition: a date, number or word.
-
-    ``rebalance`` shuffles rows by partition before a write, splitting large partitions and packing
-    small ones. Without it, each task writes a file to every partition that it holds rows of.
     """
 
     def __init__(
@@ -79,7 +77,7 @@ class VersionedTable:
         path: str,
         schema: StructType | None = None,
         partition: Column | None = None,
-        rebalance: bool = True,
+        retention: Retention | None = None,
         file_format: str = "parquet",
         options: Mapping[str, Any] | None = None,
     ):
@@ -87,7 +85,7 @@ class VersionedTable:
         self._root = Location(spark, path)
         self._schema = schema
         self._partition = partition
-        self._rebalance = rebalance
+        self._retention = retention
         self._format = file_format
         self._options = dict(options or {})
         self.version = self._newest_version()
@@ -100,6 +98,12 @@ class VersionedTable:
     def notes(self) -> Notes:
         return self.version.notes
 
+    @property
+    def schema(self) -> StructType:
+        if self._schema is None and not self.exists:
+            raise FileNotFoundError(f"there is no table at {self._root}")
+        return self._schema or StructType.fromJson(self.version.schema)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the whole table, or of some partitions without opening the others."""
         folders = self.version.folders
@@ -109,23 +113,61 @@ class VersionedTable:
             return self.read().where(self._partition_name().isin(list(partitions)))
         return self._scan([folder for folder, part in folders.items() if part in partitions])
 
-    def changes_since(self, earlier: Version) -> tuple[DataFrame, DataFrame]:
-        """The rows of the folders that were added, and of those dropped, after a version."""
-        now, then = self.version.folders.keys(), earlier.folders.keys()
-        return self._scan(sorted(now - then)), self._scan(sorted(then - now))
+    def files(self) -> list[Location]:
+        """The files of a table that was written, not adopted."""
+        folders = (Location(self.spark, folder) for folder in self.version.folders)
+        return [file for folder in folders for file in folder.children()]
+
+    def companion(self, name: str) -> str:
+        """The path for a table that is derived from this one, and kept with it."""
+        self.require_own_folder()
+        return f"{self._root}/companions/{name}"
+
+    def new_folder(self) -> ScratchFolder:
+        """An unused path for the next version's files. A note with the path keeps it in use."""
+        self.require_own_folder()
+        folder = ScratchFolder(self.spark, f"{self._root}/data", prefix="")
+        if self._retention:
+            self._retention.track(folder)
+        return folder
+
+    def holds_other_data(self) -> bool:
+        """Whether the path holds no table but plain files, which a new table there would hide."""
+        return not self.exists and not _OWN_FOLDERS.issuperset(self._root.names())
+
+    def require_own_folder(self) -> None:
+        if self.holds_other_data():
+            raise ValueError(
+                f"{self._root} holds data that a new table there would hide; "
+                "adopt it first (adopt-orders), or choose another folder"
+            )
 
     def adopt(self, path: str) -> VersionedTable:
-        """Start a missing table from files of its declared schema, without copying them."""
+        """Start a missing table from files of its declared schema, without copying them.
+
+        They may lie in the table's own folder.
+        """
         if self.exists:
             return self
         source = Location(self.spark, path)
         if not source.exists():
             raise FileNotFoundError(f"there is nothing to adopt at {source}")
-        return self.commit(self._successor(self._schema, {str(source): None}, None))
+        if str(source) == str(self._root) and not source.is_file():
+            adopted = [f"{source}/{name}" for name in source.names() if name not in _OWN_FOLDERS]
+        else:
+            self.require_own_folder()
+            adopted = [str(source)]
+        return self.commit(self._successor(self._schema, dict.fromkeys(adopted), {}))
+
+    def replace(
+        self, rows: DataFrame, notes: Notes | None = None, rebalance: bool = True
+    ) -> VersionedTable:
+        """Make ``rows`` the table's whole content. Notes about the old content go with it.
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> VersionedTable:
-        """Make ``rows`` the table's whole content."""
-        return self.commit(self._stage(rows, {}, notes))
+        ``rebalance`` shuffles rows by partition first, splitting large partitions and packing small
+        ones. Without it, each task writes a file to every partition that it holds rows of.
+        """
+        return self.commit(self._stage(rows, {}, notes or {}, rebalance))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> VersionedTable:
         """Add rows.
@@ -133,13 +175,14 @@ class VersionedTable:
         So that a stream doesn't pile up a folder per batch, every 16th version of an unpartitioned
         table takes in the 15 folders before it, every 256th also the 15 before those, and so on.
         """
+        self._require_all_columns()
         folders, number = dict(self.version.folders), self.version.number + 1
         while self._partition is None and number % _FOLDERS_PER_MERGE == 0:
             recent = list(folders)[1 - _FOLDERS_PER_MERGE :]
             rows = self._scan(recent).unionByName(rows)
             folders = {folder: None for folder in folders if folder not in recent}
             number //= _FOLDERS_PER_MERGE
-        return self.commit(self._stage(rows, folders, notes))
+        return self.commit(self._stage(rows, folders, {**self.notes, **(notes or {})}))
 
     def rewrite(
         self,
@@ -162,7 +205,8 @@ class VersionedTable:
         keep their files, though adopted files are rewritten whole the first time. Readers see
         nothing until the returned version is committed.
         """
-        folders = self.version.folders
+        self._require_all_columns()
+        folders, notes = self.version.folders, {**self.notes, **(notes or {})}
         if not folders or None in folders.values():
             return self._stage(change(self.read()), {}, notes)
         # One row per partition is collected, however many rows are affected.
@@ -177,13 +221,25 @@ class VersionedTable:
         except FileExistsError as error:
             raise StaleVersionError(f"{self._root} changed since it was opened") from error
         self.version = version
+        if self._retention:
+            self._retention.after_commit(self._used_folders())
         return self
 
     def unused_folders(self) -> list[str]:
         """Folders that this version doesn't read, for whoever applies the retention policy."""
-        data = self._root / "data"
-        written = (folder for name in data.names() for folder in self._folders_in(data / name))
-        return [folder for folder in written if folder not in self.version.folders]
+        used = self._used_folders()
+        written = (folder for folder in (self._root / "data").children() if str(folder) not in used)
+        parts = (part for folder in written for part in self._folders_in(folder))
+        return [part for part in parts if part not in used]
+
+    def _used_folders(self) -> set[str]:
+        return {*self.version.folders, *map(str, self.notes.values())}
+
+    def _require_all_columns(self) -> None:
+        if self._schema is None or not self.exists:
+            return
+        if lost := set(StructType.fromJson(self.version.schema).names) - set(self._schema.names):
+            raise ValueError(f"this write would drop {', '.join(sorted(lost))} from {self._root}")
 
     def _version_file(self, number: int) -> Location:
         return self._root / f"versions/{number:010d}.json"
@@ -203,27 +259,24 @@ class VersionedTable:
         return Version(**json.loads(self._version_file(newest).read_text()))
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        if self._schema is None and not self.exists:
-            raise FileNotFoundError(f"there is no table at {self._root}")
-        schema = self._schema or StructType.fromJson(self.version.schema)
         if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.load(folders, self._format, schema, **self._options)
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.load(folders, self._format, self.schema, **self._options)
 
     def _stage(
-        self, rows: DataFrame, kept: Mapping[str, str | None], notes: Notes | None
+        self, rows: DataFrame, kept: Mapping[str, str | None], notes: Notes, rebalance: bool = True
     ) -> Version:
         if self._schema is not None:
             rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        target = self._root / f"data/{uuid4().hex}"
-        self._writer(rows).options(**self._options).save(str(target), self._format)
+        target = self.new_folder()
+        self._writer(rows, rebalance).options(**self._options).save(str(target), self._format)
         return self._successor(rows.schema, {**kept, **self._folders_in(target)}, notes)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
         if self._partition is None:
             return rows.write
         rows = rows.withColumn(_PART, self._partition)
-        if self._rebalance:
+        if rebalance:
             slots = max(shuffle_partitions(self.spark), _LEAST_REBALANCE_SLOTS)
             rows = rows.hint("rebalance", slots, _PART)
         return rows.write.partitionBy(_PART)
@@ -232,15 +285,15 @@ class VersionedTable:
         return F.coalesce(self._partition.cast("string"), F.lit(NULL_PARTITION))
 
     def _folders_in(self, target: Location) -> dict[str, str | None]:
-        if self._partition is None:
+        names = target.names()
+        if self._partition is None or not all(name.startswith(f"{_PART}=") for name in names):
             return {str(target): None}
-        return {f"{target}/{name}": name.removeprefix(f"{_PART}=") for name in target.names()}
+        return {f"{target}/{name}": name.removeprefix(f"{_PART}=") for name in names}
 
     def _successor(
-        self, schema: StructType, folders: dict[str, str | None], notes: Notes | None
+        self, schema: StructType, folders: dict[str, str | None], notes: Notes
     ) -> Version:
-        merged_notes = {**self.notes, **(notes or {})}
-        return Version(self.version.number + 1, schema.jsonValue(), folders, merged_notes)
+        return Version(self.version.number + 1, schema.jsonValue(), folders, dict(notes))
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

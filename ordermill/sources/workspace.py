@@ -42,11 +42,18 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Write rows out and read them back through ``spark``. The files last until the block ends."""
+def scratch(spark: SparkSession) -> Iterator[ScratchFolder]:
+    """An unused path. Whatever is written there lasts until the block ends."""
     folder = ScratchFolder(spark, shared_folder(spark))
     try:
-        rows.write.parquet(str(folder))
-        yield spark.read.schema(rows.schema).parquet(str(folder))
+        yield folder
     finally:
         folder.remove()
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Write rows out and read them back through ``spark``. The files last until the block ends."""
+    with scratch(spark) as folder:
+        rows.write.parquet(str(folder))
+        yield spark.read.schema(rows.schema).parquet(str(folder))

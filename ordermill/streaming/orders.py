@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.functions.times import day_of
-from ordermill.operators.merging import KEY, keyed, latest_messages, newer_than
+from ordermill.operators.changes import Revision
+from ordermill.operators.merging import KEY, keyed, latest_messages
 from ordermill.operators.report import report_from_tallies
-from ordermill.plans.loading import Advance, stage_merge
+from ordermill.plans.loading import advancing, stage_merge
 from ordermill.plans.reporting import current_tallies
 from ordermill.sources.documents import report_document, snapshot_write
 from ordermill.sources.order_table import order_table
+from ordermill.sources.retention import Retention
 from ordermill.sources.versioned import Notes, VersionedTable, read_table
 from ordermill.sources.workspace import staged
 from ordermill.streaming.job import FeedJob, MicroBatch, first_sightings
@@ -46,15 +48,20 @@ class DistinctStates(FeedJob):
 class OrderUpsert(FeedJob):
     """Keeps the order table at ``table_path`` current.
 
-    Each row remembers the message that wrote it, so an older message that arrives later loses.
+    Each row remembers the message that wrote it, so an older message that arrives later loses. With
+    ``keep_versions``, months that this job wrote are removed once they are that far superseded.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, table_path: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, table_path: str, keep_versions: int | None = None
+    ):
         super().__init__(spark, folder)
         self._table_path = table_path
+        self._retention = None if keep_versions is None else Retention(keep_versions)
+        self.orders().require_own_folder()
 
     def orders(self) -> VersionedTable:
-        return order_table(self.spark, self._table_path, schemas.STREAMED_ORDER)
+        return order_table(self.spark, self._table_path, schemas.STREAMED_ORDER, self._retention)
 
     def unusable(self) -> Column:
         return F.col(KEY).isNull()
@@ -68,18 +75,18 @@ class OrderUpsert(FeedJob):
         return self.orders().read()
 
     def _merge(
-        self, orders: VersionedTable, messages: DataFrame, advance: Advance | None, notes: Notes
+        self, orders: VersionedTable, messages: DataFrame, revision: Revision | None, notes: Notes
     ) -> None:
-        with staged(self.spark, newer_than(latest_messages(messages), orders.read())) as winners:
-            orders.commit(stage_merge(orders, winners, advance, notes))
+        with staged(self.spark, latest_messages(messages)) as latest:
+            orders.commit(stage_merge(orders, latest, revision, notes))
 
 
 class ReportRefresh(OrderUpsert):
     """The daily cycle per batch: merge, advance the backlog and republish the report.
 
     The day of the latest arrival so far stands in for today, and timings and postcodes are read
-    afresh for each batch. The report comes from running tallies, so a batch recounts only the
-    months that it rewrote.
+    afresh for each batch. The report comes from running tallies, so a batch counts only the rows
+    that it changed.
     """
 
     def __init__(
@@ -90,27 +97,25 @@ class ReportRefresh(OrderUpsert):
         report_path: str,
         timings_path: str,
         postcodes_path: str,
+        keep_versions: int | None = None,
     ):
-        super().__init__(spark, folder, table_path)
+        super().__init__(spark, folder, table_path, keep_versions)
         self._report_path = report_path
         self._timings_path = timings_path
         self._postcodes_path = postcodes_path
 
     def apply(self, batch: MicroBatch) -> None:
         orders = self.orders()
-        before = orders.version
         if batch.is_new_to(orders):
             so_far = date.fromisoformat(orders.notes.get(_LATEST_ARRIVAL_DAY, str(date.min)))
             (arrival_day,) = batch.rows.agg(day_of(F.max("arrived_at"))).first()
             today = max(so_far, arrival_day or so_far)
             notes = {**batch.stamp, _LATEST_ARRIVAL_DAY: str(today)}
             timings = read_table(self.spark, self._timings_path, schemas.TIMINGS)
-            self._merge(orders, batch.rows, Advance(timings, today), notes)
+            self._merge(orders, batch.rows, advancing(timings, today), notes)
 
-        stored = VersionedTable(self.spark, f"{self.folder}/tallies")
-        tallies = current_tallies(orders, stored, before)
         postcodes = read_table(self.spark, self._postcodes_path, schemas.POSTCODE)
-        snapshot_write(report_from_tallies(tallies, postcodes), self._report_path)
+        snapshot_write(report_from_tallies(current_tallies(orders), postcodes), self._report_path)
 
     def result(self) -> DataFrame:
         """The saved report record, or no row before the first batch."""

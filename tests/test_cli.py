@@ -3,8 +3,12 @@ import shlex
 
 import pytest
 
+from ordermill import cli, schemas
 from ordermill.cli import main
+from ordermill.sources.database import Database
+from ordermill.sources.versioned import read_table
 from tests import golden
+from tests.support import bag, column, frame, message, order, write_shop
 
 
 @pytest.fixture
@@ -53,3 +57,69 @@ def test_a_daily_refresh_and_a_backfill_of_existing_orders(run, small_shop, tmp_
 def test_a_query_is_saved_by_name(spark, run, small_shop, tmp_path):
     run(f"query --name top_postcodes --data {small_shop} --output {tmp_path}/out")
     assert spark.read.parquet(f"{tmp_path}/out").count() == 5
+
+
+@pytest.fixture
+def writers(tmp_path) -> dict[str, str]:
+    """Each command that writes to the order table in ``tmp_path``."""
+    feed = [message(1, order(10, "2022-02-05 10:00"))]
+    shop = write_shop(tmp_path / "shop", order_feed=feed, postcodes=[{"id": 1, "postcode": "A"}])
+    orders, feed = f"--orders {tmp_path}/orders", f"--feed {shop}/order_feed.parquet"
+    dimension = f"--postcodes {shop}/postcodes.parquet"
+    timings = f"--timings {shop}/fulfilment_timings.parquet"
+    cycle = f"{orders} {feed} {timings} {dimension} --report {tmp_path}/report"
+    return {
+        "refresh": f"refresh {cycle} --as-of 2022-02-06 --changes {tmp_path}/changes",
+        "generate": f"generate {orders} {dimension} --as-of 2022-02-06 --per-day 1 1",
+        "backfill": f"backfill {orders} {feed}",
+        "settle": f"settle {orders} {timings} --as-of 2022-02-06",
+        "follow": f"follow {cycle} --progress {tmp_path}/progress",
+    }
+
+
+def test_writers_refuse_plain_orders_until_they_are_adopted(run, orders, writers, tmp_path, capsys):
+    orders.write.parquet(f"{tmp_path}/orders")
+    for command in writers.values():
+        with pytest.raises(SystemExit):
+            run(command)
+        assert "adopt-orders" in capsys.readouterr().err
+    assert run(f"totals --orders {tmp_path}/orders")[0]["total"] == 9
+    run(f"adopt-orders --source {tmp_path}/orders --orders {tmp_path}/orders")
+    assert run(writers["refresh"])[0]["full_total"] == 10
+    assert run(f"unused-folders --orders {tmp_path}/orders") == []
+
+
+def test_no_batch_job_drops_a_followed_table_s_message_ids(spark, run, writers, tmp_path, capsys):
+    run(writers.pop("follow"))
+    for command in writers.values():
+        with pytest.raises(SystemExit):
+            run(command)
+        assert "would drop feed_id" in capsys.readouterr().err
+    assert column(read_table(spark, tmp_path / "orders", schemas.STREAMED_ORDER), "feed_id") == [1]
+
+
+def test_loading_postcodes_keeps_the_ids_of_a_plain_dimension(spark, run, tmp_path):
+    frame(spark, schemas.POSTCODE, [(7, "ZZ9 9ZZ")]).write.parquet(f"{tmp_path}/postcodes")
+    (tmp_path / "raw.csv").write_text("AA1 1AA,live\nZZ9 9ZZ,live\n")
+    run(f"load-postcodes --raw {tmp_path}/raw.csv --postcodes {tmp_path}/postcodes")
+    stored = read_table(spark, tmp_path / "postcodes", schemas.POSTCODE)
+    assert bag(stored) == bag([(7, "ZZ9 9ZZ"), (8, "AA1 1AA")])
+
+
+def test_a_long_answer_is_saved_and_not_printed(spark, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "MOST_PRINTED_ROWS", 5)
+    shop = write_shop(tmp_path / "shop", sales_orders=golden.ORDERS)
+    tables = f"--orders {shop}/sales_orders.parquet --postcodes {shop}/postcodes.parquet"
+    with pytest.raises(SystemExit):
+        run(f"ask {tables} --group-by order_number")
+    assert run(f"ask {tables} --group-by order_number --output {tmp_path}/answer") == []
+    assert spark.read.parquet(f"{tmp_path}/answer").count() == 9
+
+
+def test_a_report_on_existing_database_tables(spark, run, orders, postcodes, tmp_path):
+    database = Database.embedded(spark, tmp_path / "shop")
+    database.replace_table(orders, "sold")
+    database.replace_table(postcodes, "places")
+    (tmp_path / "link.json").write_text(json.dumps({"url": f"jdbc:derby:{tmp_path}/shop"}))
+    tables = f"--connection {tmp_path}/link.json --orders sold --postcodes places"
+    assert run(f"report-from-database {tables}") == [golden.REPORT]

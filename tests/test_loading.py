@@ -11,7 +11,7 @@ from ordermill.queries.loading import load_resume_state
 from ordermill.sources.order_table import order_table
 from ordermill.sources.versioned import VersionedTable
 from tests import golden
-from tests.support import bag, column, failing, finished, frame, message, order, timing
+from tests.support import at, bag, column, failing, finished, frame, message, order, timing
 
 
 @pytest.fixture
@@ -86,6 +86,55 @@ def test_an_empty_table_loads_from_the_start_day(orders, table, feed, timings):
     assert sorted(column(table.read(), "order_number")) == ["00000011", "00000012"]
 
 
+def test_a_table_that_was_emptied_or_restored_is_loaded_again(orders, table, feed, timings):
+    loaded = bag(loading.incremental_load(table, feed, timings, february(7)).read())
+    table.replace(orders.limit(0))
+    assert loading.incremental_load(table, feed, timings, february(7)).read().count() == 3
+    table.replace(orders)
+    assert bag(loading.incremental_load(table, feed, timings, february(7)).read()) == loaded
+
+
+def test_a_mistyped_future_day_does_not_stop_later_loads(table, feed, timings):
+    loading.incremental_load(table, feed.where("feed_id = 5"), timings, date(2202, 2, 5))
+    assert loading.incremental_load(table, feed, timings, february(7)).read().count() == 12
+
+
+def test_a_load_leaves_its_changes_also_when_it_is_repeated(spark, timings, tmp_path):
+    stored = [order(1, "2022-02-01"), order(1, "2022-02-02"), order(2, "2022-02-03")]
+    stored += [finished(3, "2022-02-03"), order(500, "2022-02-03")]
+    table = order_table(spark, tmp_path / "orders").replace(frame(spark, schemas.ORDER, stored))
+    messages = [message(1, order(2, "2022-02-05")), message(2, order(4, "2022-02-04"))]
+    for _ in range(2):
+        feed = frame(spark, schemas.MESSAGE, messages)
+        loading.incremental_load(table, feed, timings, february(5))
+        changed = loading.publish_changes(table, february(5), tmp_path / "changes").read()
+        assert bag(changed.select("order_number", "change_type", "delivery_status")) == bag(
+            2 * [("00000001", "advanced", "Delivered")]
+            + [("00000002", "replaced", None), ("00000004", "added", "Delivered")]
+        )
+        loading.merge_staged(table, frame(spark, schemas.ORDER, [order(9, "2022-01-01")]))
+    assert loading.publish_changes(table, february(4), tmp_path / "changes").read().isEmpty()
+
+
+def test_orders_in_transit_are_settled_once(spark, tmp_path):
+    def in_transit(number: int, placed: str, **columns) -> dict:
+        return order(number, placed, delivery_status="In Transit", **columns)
+
+    early, regular = in_transit(1, "2022-02-01 04:59"), in_transit(1, "2022-02-01 05:00")
+    untouched = [in_transit(1, "2022-02-05"), in_transit(1, "2022-02-01", dispatch_date=None)]
+    untouched += [in_transit(2, "2022-02-01"), order(1, "2022-01-01")]
+    table = order_table(spark, tmp_path)
+    table.replace(frame(spark, schemas.ORDER, [early, regular, *untouched]))
+    settled = [
+        early | {"delivery_status": "Unsuccessful", "delivery_date": at("2022-02-01 07:59")},
+        regular | {"delivery_status": "Delivered", "delivery_date": at("2022-02-02 08:00")},
+    ]
+    for _ in range(2):
+        timings = frame(spark, schemas.TIMINGS, [timing(1, u=0.8, failed_h=2.0)])
+        loading.settle_in_transit(table, timings, february(5))
+        assert bag(table.read()) == bag(settled + untouched)
+
+
 def test_a_load_rewrites_only_the_months_it_changes(spark, table, feed, timings):
     without_timings = frame(spark, schemas.ORDER, [order(500, "2021-06-01 10:00")])
     before = table.append(without_timings).version

@@ -6,6 +6,7 @@ import pytest
 from ordermill import schemas
 from ordermill.operators import metrics
 from ordermill.operators.report import report_entries, sales_report
+from ordermill.operators.snapshots import audit_snapshots
 from ordermill.plans import reporting
 from ordermill.plans.loading import incremental_load, merge_staged
 from ordermill.sources.documents import report_document, snapshot_read, snapshot_write
@@ -52,12 +53,36 @@ def test_publishing_replaces_the_document(spark, orders, postcodes, tmp_path):
     assert column(snapshot_read(spark, tmp_path), "full_total") == [2]
 
 
+def test_one_known_path_holds_the_newest_whole_report(orders, postcodes, tmp_path):
+    reporting.publish_report(orders.limit(1), postcodes, tmp_path)
+    reporting.publish_report(orders, postcodes, tmp_path)
+    with pytest.raises(Exception, match="crash made up"):
+        reporting.publish_report(failing(orders, "customer_age"), postcodes, tmp_path)
+    assert json.loads((tmp_path / "report.json").read_text()) == golden.REPORT
+
+
 def test_an_indented_document_from_elsewhere_is_served(spark, tmp_path):
     (tmp_path / "report.json").write_text(json.dumps(golden.REPORT, indent=2))
     report_document(spark, tmp_path / "saved").adopt(tmp_path / "report.json")
     assert snapshot_read(spark, tmp_path / "saved").first().asDict() == golden.REPORT
 
 
+def test_extreme_unknown_fields_do_not_make_a_report_unreadable(spark):
+    verdicts = {
+        "9" * 1_200: "ok",
+        "-1." + "0" * 20_000: "ok",
+        "[" * 1_100 + '"]"' + "]" * 1_100: "ok",
+        '{"a":' * 50_000 + "1" + "}" * 50_000: "ok",
+        "0" * 1_200: "unreadable",
+        "[" * 1_100 + "NaN" + "]" * 1_100: "unreadable",
+        "[" * 1_100 + "]" * 1_099: "unreadable",
+    }
+    bodies = (f'{{"extra": {value}, {json.dumps(golden.REPORT)[1:]}' for value in verdicts)
+    snapshots = frame(spark, "snapshot_id long, body string", enumerate(bodies))
+    audit = audit_snapshots(snapshots).orderBy("snapshot_id")
+    assert column(audit, "verdict") == [*verdicts.values()]
+
+
 def test_fetching_before_publishing_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         snapshot_read(spark, tmp_path)
@@ -133,6 +158,15 @@ def test_a_refresh_that_stopped_after_loading_still_publishes(
     assert order_table(spark, table_path).version == table.version
 
 
+def test_updated_tallies_give_the_report_of_a_recount(spark, orders, postcodes, timings, tmp_path):
+    table_path, report_path = tmp_path / "orders", tmp_path / "report"
+    reporting.current_tallies(order_table(spark, table_path).replace(orders))
+    moved = frame(spark, schemas.MESSAGE, [message(1, order(1, "2022-02-05", delivery_postcode=6))])
+    saved = reporting.daily_refresh(moved, timings, postcodes, NEXT_DAY, table_path, report_path)
+    recounted = sales_report(order_table(spark, table_path).read(), postcodes)
+    assert saved.collect() == recounted.collect()
+
+
 @pytest.mark.parametrize("archived", [False, True])
 def test_a_feed_applied_twice_is_counted_once(spark, orders, feed, tmp_path, archived):
     table = order_table(spark, tmp_path / "orders").replace(orders.limit(0) if archived else orders)

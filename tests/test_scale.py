@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.changes import concerned_rows, within_key_ranges
 from ordermill.operators.merging import matching
 from ordermill.operators.skew import lookup
 from ordermill.queries import all_queries, fulfilment, geography, metrics, reports
+from ordermill.sources.shop import Shop
 from tests.support import bag, column, frame
 
 # The queries that return their main work as a plan, and don't just read back what they stored.
@@ -66,6 +68,15 @@ def test_narrowing_a_table_to_a_batch_loses_no_match(spark, as_if_large):
     assert bag(matching(target, batch)) == bag(batch)
 
 
+def test_key_ranges_cover_any_batch_and_reach_the_scan(spark, small_shop):
+    numbers = ["", "7", "T-1", " 5", "é", *(f"{n**3:08d}" for n in range(50, 900, 7))]
+    batch = frame(spark, "order_number string", zip(numbers))
+    assert bag(batch.where(within_key_ranges(batch))) == bag(batch)
+    newest = frame(spark, "order_number string", [("00000100",), ("00000105",)])
+    plan = plan_of(concerned_rows(Shop(spark, small_shop).orders, newest, None))
+    assert "GreaterThanOrEqual(order_number,00000100)" in plan
+
+
 def test_top_postcodes_read_one_column_and_sort_nothing(spark, small_shop):
     plan = plan_of(metrics.top_postcodes(spark, small_shop))
     assert "ReadSchema: struct<delivery_postcode:bigint>" in plan

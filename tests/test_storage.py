@@ -1,3 +1,4 @@
+import csv
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -7,14 +8,16 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordermill import schemas
+from ordermill.plans import database as database_jobs
 from ordermill.plans import postcodes as postcode_jobs
 from ordermill.sources.catalog import table_overwrite, table_scan
-from ordermill.sources.csv_files import csv_scan
+from ordermill.sources.csv_files import csv_scan, export_csv
 from ordermill.sources.database import Database
+from ordermill.sources.retention import Retention
 from ordermill.sources.versioned import StaleVersionError, VersionedTable
 from ordermill.sources.workspace import materialise, shared_folder, staged
 from tests import golden
-from tests.support import bag, column, failing, frame, local_files, order
+from tests.support import bag, column, failing, frame, local_files, message, order
 
 
 @pytest.fixture
@@ -90,6 +93,19 @@ def test_adopted_files_are_read_in_place_and_never_changed(spark, open_table, tm
     assert ids(spark.read.parquet(source)) == [8, 9, 10, 11]
 
 
+def test_retention_removes_only_what_its_own_run_has_superseded(spark, open_table, tmp_path):
+    spark.range(20).write.parquet(str(tmp_path / "source"))
+    earlier_run = open_table().adopt(tmp_path / "source").replace(spark.range(20))
+    table = VersionedTable(
+        spark, tmp_path / "table", earlier_run.schema, F.floor(F.col("id") / 10), Retention(2)
+    )
+    readers = [table.rewrite(spark.range(20), lambda rows: rows).read()]
+    readers += [table.rewrite(spark.range(1), lambda rows: rows).read() for _ in range(4)]
+    assert len(table.unused_folders()) == len(earlier_run.version.folders) + 1
+    for rows in (*readers[-2:], earlier_run.read(), spark.read.parquet(str(tmp_path / "source"))):
+        assert ids(rows) == list(range(20))
+
+
 def test_a_mistyped_path_is_not_adopted(open_table, tmp_path):
     with pytest.raises(FileNotFoundError):
         open_table().adopt(tmp_path / "nowhere")
@@ -129,6 +145,19 @@ def test_the_trimmed_file_has_a_header_and_survives_a_rerun(spark, raw_postcodes
         assert sorted(column(output.read(), "postcode")) == [text for _, text in golden.POSTCODES]
     (file,) = local_files(output.version.folders, "*.csv")
     assert file.read_text().splitlines()[:2] == ['"postcode"', '"BB2 2BB"']
+    assert (tmp_path / "live" / "postcodes.csv").read_text() == file.read_text()
+
+
+def test_an_export_is_one_file_with_one_header_and_survives_a_failure(spark, tmp_path):
+    texts = ["postcode", ' a, "b" ', "é", None, None]
+    rows, file = frame(spark, "postcode string", zip(texts)).repartition(3), tmp_path / "list.csv"
+    file.write_text("an older and longer file\n" * 100)
+    assert export_csv(rows, file).count() == len(texts)
+    with pytest.raises(Exception, match="crash made up"):
+        export_csv(failing(rows, "postcode"), file)
+    header, *records = csv.reader(file.read_text().splitlines())
+    assert (header, bag(records)) == (["postcode"], bag([text or ""] for text in texts))
+    assert list(tmp_path.iterdir()) == [file]
 
 
 def test_a_new_edition_adds_its_ids_only_once(spark, raw_postcodes, tmp_path):
@@ -149,6 +178,20 @@ def test_a_named_table_can_be_replaced_from_itself_and_survives_a_failure(spark,
     assert bag(table_scan(spark, "named_orders")) == bag(orders.select("customer_age"))
 
 
+def test_a_stop_in_mid_swap_loses_no_named_table(spark, orders, tmp_path, monkeypatch):
+    def stop_at_rename(statement: str, *arguments, sql=spark.sql):
+        if "RENAME" in statement:
+            raise RuntimeError("crash made up for the test")
+        return sql(statement, *arguments)
+
+    table_overwrite(orders.limit(1), "swapped_orders", tmp_path)
+    monkeypatch.setattr(spark, "sql", stop_at_rename)
+    with pytest.raises(RuntimeError, match="crash made up"):
+        table_overwrite(orders, "swapped_orders", tmp_path)
+    monkeypatch.undo()
+    assert bag(table_scan(spark, "swapped_orders")) == bag(orders)
+
+
 def test_query_parameters_are_only_data(spark):
     text = "x' OR '1'='1"
     assert table_scan(spark, query="SELECT :text", parameters={"text": text}).first()[0] == text
@@ -170,6 +213,34 @@ def test_a_database_table_is_replaced_and_can_be_queried(spark, orders, tmp_path
     assert units.first()[0] == 45
 
 
+def test_database_reads_stay_balanced_with_a_busy_and_an_outlying_id(spark, tmp_path):
+    place = f"CASE WHEN id = 1 THEN {10**15} WHEN id % 3 = 0 THEN 77 WHEN id > 99 THEN id END"
+    rows = spark.range(3_000).selectExpr(f"{place} AS place", "nullif(id % 50, 0) AS age")
+    Database.embedded(spark, tmp_path / "database").replace_table(rows, "skewed")
+    database = Database(spark, f"jdbc:derby:{tmp_path}/database", connections=8)
+    loaded = database.read_table("skewed", rows.schema, "place", "age")
+    assert bag(loaded) == bag(rows)
+    assert max(column(loaded.groupBy(F.spark_partition_id()).count(), "count")) < 1.25 * 3_000 / 8
+
+
+def test_a_table_name_cannot_carry_sql(spark, orders, tmp_path):
+    with pytest.raises(ValueError, match="plain table name"):
+        Database.embedded(spark, tmp_path / "database").replace_table(orders, "a; DROP TABLE b")
+
+
+def test_a_database_merge_matches_numbers_exactly_and_is_all_or_nothing(spark, tmp_path):
+    database = Database.embedded(spark, tmp_path / "database")
+    stored = list(map(order, ["a", "a", "a ", "A"]))
+    database_jobs.store_orders(database, frame(spark, schemas.ORDER, stored), "sold")
+    feed = frame(spark, schemas.MESSAGE, [message(1, order("a", None)), message(2, order(None))])
+    for _ in range(2):
+        database_jobs.merge_feed(database, feed, "sold", "incoming", tmp_path / "rejects")
+    with pytest.raises(Exception, match="no_such_column"):
+        database.merge("sold", "incoming", ["number_digest_1"], ["no_such_column"])
+    assert bag(database_jobs.read_orders(database, "incoming")) == bag([order("a", None)])
+    assert bag(database_jobs.read_orders(database, "sold")) == bag([order("a", None), *stored[2:]])
+
+
 def test_rows_inserted_twice_by_a_retry_are_written_again(spark, orders, tmp_path, monkeypatch):
     def save_twice_once(writer, save=DataFrameWriter.save, **options):
         monkeypatch.undo()

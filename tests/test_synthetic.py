@@ -101,6 +101,26 @@ def test_a_batch_with_more_orders_than_ids_is_refused_and_reported(
     assert str(tmp_path) in caplog.text
 
 
+def test_a_test_table_keeps_an_oversized_batch_and_reports_it(
+    spark, orders, postcodes, tmp_path, caplog
+):
+    plan = frame(spark, schemas.PLANNED_BATCH, [(1, FIRST, 6), (2, LAST, 18)])
+    table = order_table(spark, tmp_path)
+    generation.write_test_orders(table, plan, orders, postcodes, LAST, seed=1)
+    assert Counter(column(table.read(), "delivery_postcode")) == dict.fromkeys(range(1, 7), 4)
+    reported = table.companion(generation.OVERSIZED_BATCHES)
+    assert column(VersionedTable(spark, reported).read(), "plan_id") == [2]
+    assert reported in caplog.text
+
+
+def test_a_test_table_has_few_files_although_no_order_is_shuffled(spark, plan, orders, tmp_path):
+    postcodes = frame(spark, schemas.POSTCODE, [(MAX_ID, "AA1 1AA")])
+    table = order_table(spark, tmp_path)
+    generation.write_test_orders(table, plan, orders, postcodes, LAST, seed=1)
+    tasks, months = max(spark.sparkContext.defaultParallelism, 4), len(table.version.folders)
+    assert months < len(table.files()) < months + tasks
+
+
 def test_orders_need_postcodes_but_an_empty_plan_does_not(spark, plan, empty_shop):
     with pytest.raises(ValueError, match="no postcode ids"):
         synthetic.synthetic_orders(plan, 1, 0, LAST, seed=1)
