@@ -23,7 +23,7 @@ def chunks(batches: Batches, column: str, chunk_bytes: int = _CHUNK_BYTES) -> Ba
 
 
 def spans_of_size(sizes: np.ndarray, limit: int) -> Iterable[tuple[int, int]]:
-    """Consecutive index ranges whose sizes, leaving out the last of each, sum to under ``limit``."""
+    """Consecutive index ranges whose sizes, but for the last of each, sum to under ``limit``."""
     starts = run_starts((np.cumsum(sizes, dtype=np.int64) - sizes) // limit).tolist()
     return zip(starts, [*starts[1:], len(sizes)])
 
@@ -101,7 +101,8 @@ def sum_over(
 
     They are added in a tree on the executors, so only a few arrays ever reach the session.
     """
-    totals = map_batches(rows, partial(_task_total, measure, zero.shape, zero.dtype), "total binary")
+    add_up = partial(_task_total, measure, zero.shape, zero.dtype)
+    totals = map_batches(rows, add_up, "total binary")
     arrays = totals.rdd.map(lambda row, kind=zero.dtype: np.frombuffer(row.total, kind))
     depth = max(2, arrays.getNumPartitions().bit_length() // 3)
     return (arrays.treeAggregate(0, np.add, np.add, depth) + zero.ravel()).reshape(zero.shape)

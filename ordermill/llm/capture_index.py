@@ -1,9 +1,9 @@
 """A two-level index of web captures, searched by URL with a few range reads.
 
 Each capture is a line that starts with its URL's key. The lines are sorted and stored in shards of
-independently compressed blocks. Beside each shard lies its sparse directory, with the first line and
-byte range of every block. A search bisects the list of shards, then one directory, and reads and
-inflates only the blocks that can hold a match.
+independently compressed blocks. Beside each shard lies its sparse directory, with the first line
+and byte range of every block. A search bisects the list of shards, then one directory, and reads
+and inflates only the blocks that can hold a match.
 """
 
 import gzip
@@ -47,7 +47,7 @@ def url_key(url: str | None) -> str:
 
 
 def write_index(lines: DataFrame, folder: str, block_lines: int) -> None:
-    """Index the ASCII column ``line``. The list of shards is written last, and makes it readable."""
+    """Index the ASCII column ``line``. The list of shards, written last, makes it readable."""
     in_order = lines.select("line").repartitionByRange("line").sortWithinPartitions("line")
     write = partial(_write_shard, folder, block_lines)
     map_batches(in_order, write, "first string, name string").write.parquet(f"{folder}/shards")

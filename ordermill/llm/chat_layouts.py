@@ -113,9 +113,9 @@ def schema_catalog(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> D
 def with_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Add the ``fingerprint``, ``layout`` and canonical ``turns`` of the JSON column ``record``.
 
-    Every row is kept. A record that is null, not JSON or of no known layout gets a null layout and no
-    turns. Unknown fields are ignored, a null role or text becomes empty, and existing columns with
-    the added names are replaced.
+    Every row is kept. A record that is null, not JSON or of no known layout gets a null layout and
+    no turns. Unknown fields are ignored, a null role or text becomes empty, and existing columns
+    with the added names are replaced.
     """
     catalog = materialise(schema_catalog(records, layouts).select("fingerprint", "layout"))
     shapes = _with_shape(packed(records, record=F.col("record")), layouts)

@@ -28,8 +28,9 @@ class ChatTemplate:
         markers = (self.start, self.separator, self.end)
         if any(len(control) < 2 or "\\" in control for control in self._controls):
             raise ValueError("control strings need two characters or more, and no backslash")
-        if len(set(markers)) < 3 or any(one[0] in other[1:] for one in markers for other in markers):
-            raise ValueError("markers must differ, and their first characters must not recur in any")
+        may_overlap = any(one[0] in other[1:] for one in markers for other in markers)
+        if len(set(markers)) < 3 or may_overlap:
+            raise ValueError("markers must differ, and not repeat any marker's first character")
 
     @property
     def _controls(self) -> tuple[str, ...]:
@@ -43,7 +44,7 @@ class ChatTemplate:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
     def render(self, turns: Column) -> Column:
-        """The ``text`` of some turns, and ``loss_spans``: the trained texts in it, in code points."""
+        """The ``text`` of some turns, and ``loss_spans``: its trained parts, in code points."""
 
         def written(turn: Column) -> Column:
             head = F.concat(F.lit(self.start), self.escape(turn["role"]), F.lit(self.separator))
@@ -69,7 +70,8 @@ class ChatTemplate:
         """The turns that a rendered text was made from."""
 
         def turn(written: Column) -> Column:
-            parts = F.split(F.substr(written, F.lit(len(self.start) + 1)), re.escape(self.separator))
+            inner = F.substr(written, F.lit(len(self.start) + 1))
+            parts = F.split(inner, re.escape(self.separator))
             return _struct(role=self.unescape(parts[0]), text=self.unescape(parts[1]))
 
         return F.transform(F.array_remove(F.split(text, re.escape(self.end)), ""), turn)

@@ -58,10 +58,11 @@ def find_leaks(
     """One row per document and ``(item_id, text[, answer])`` item that it leaks.
 
     After ``doc_id`` and ``item_id`` comes the evidence of the best match: its ``coverage``,
-    ``answer_found``, the ``cosine`` that retrieved it, and ``near_word``, its place in the document.
+    ``answer_found``, the ``cosine`` that retrieved it, and ``near_word``, its place in the
+    document.
 
-    Case and punctuation don't matter. Null and empty texts, on either side, match nothing. Each row of
-    ``docs`` is searched whole and alone, whatever its id, while repeated items count once. Other
+    Case and punctuation don't matter. Null and empty texts, on either side, match nothing. Each row
+    of ``docs`` is searched whole and alone, whatever its id, while repeated items count once. Other
     columns are ignored, and if either table is empty, so is the result.
     """
     schema = StructType.fromDDL(_EVIDENCE)
@@ -140,7 +141,7 @@ class _ItemIndex:
         return ItemCheck(text, answer, self._space.idf, self._search.rules)
 
     def candidates(self, passages: Passages) -> Iterator[tuple]:
-        """Text, item, cosine and word of each near passage, and the words that the item may span."""
+        """Each near passage's text, item, cosine and word, and the words that the item may span."""
         firsts, vectors = self._space.embed(passages)
         width, step = self._search.passage_words, max(1, _COSINES_AT_ONCE // len(self._item))
         for block in range(0, len(firsts), step):

@@ -24,7 +24,7 @@ _COMPARISONS_AT_ONCE = 2**20
 def hamming_links(
     fingerprints: DataFrame, distance: int, parts: int | None = None, tile_side: int = TILE_SIDE
 ) -> DataFrame:
-    """``(node, other)`` links that connect the distinct ``fingerprint`` values as their pairs would.
+    """``(node, other)`` links that connect distinct ``fingerprint`` values as all near pairs would.
 
     Every fingerprint is stored in one bucket per partition, and probes the buckets that its
     thresholds name. Each probe is verified against everything in its bucket. A task returns only a
@@ -98,7 +98,7 @@ def _tiled(visits: DataFrame, side: int) -> DataFrame:
     own, across = F.pmod(F.xxhash64("fingerprint"), own_side), F.col("across")
     tile = F.when(probing, F.xxhash64("bucket", own, across))
     tile = tile.otherwise(F.xxhash64("bucket", across, own))
-    copies = sized.withColumn("across", F.explode(F.sequence(F.lit(0).cast("long"), other_side - 1)))
+    copies = sized.withColumn("across", F.explode(F.sequence(F.lit(0), other_side - 1)))
     return copies.select(tile.alias("tile"), "probing", "fingerprint")
 
 

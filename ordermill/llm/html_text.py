@@ -4,9 +4,9 @@ The first pass labels each block by itself, from its length, link density and st
 second lets the ambiguous blocks inherit from their nearest decided neighbours. Python only cuts a
 page into blocks; both passes are Spark SQL on the page's own row, so nothing is shuffled.
 
-Markup counts where a page has it. Menus, adverts, comments and the like are bad outright. Where a page
-marks its article, the rest is bad, while the article's edges count as good neighbours and none of its
-blocks is rejected for lack of stop words: it may be a table, code or another language.
+Markup counts where a page has it. Menus, adverts, comments and the like are bad outright. Where a
+page marks its article, the rest is bad, while the article's edges count as good neighbours and none
+of its blocks is rejected for lack of stop words: it may be a table, code or another language.
 """
 
 from collections.abc import Collection
@@ -55,9 +55,9 @@ class BlockRules:
 def with_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """Add ``text``: the good blocks of the column ``html``, in order, with a blank line between.
 
-    Character references are decoded, and white space in a block becomes one space. The text is empty
-    if the page is null, empty or has no good block. Broken markup is read leniently and pages are
-    read whole. Each row is handled alone, and an existing column ``text`` is replaced.
+    Character references are decoded, and white space in a block becomes one space. The text is
+    empty if the page is null, empty or has no good block. Broken markup is read leniently and pages
+    are read whole. Each row is handled alone, and an existing column ``text`` is replaced.
     """
     ship_package(pages.sparkSession)
     rows, blocks = packed(pages, html=F.col("html")), F.col("blocks")

@@ -1,9 +1,9 @@
 """A latent semantic space of TF-IDF passages, by distributed randomised SVD (Halko et al., 2011).
 
-The matrix A has a row of unit length for every passage of the corpus and of the queries. It is never
-assembled: in each pass every task multiplies a thin matrix by its own share of AᵀA, and the products
-are summed. The queries are weighted to count as much as the corpus, so that the few dimensions kept
-describe what is being looked for, and not just the corpus's commonest words.
+The matrix A has a row of unit length for every passage of the corpus and of the queries. It is
+never assembled: in each pass every task multiplies a thin matrix by its own share of AᵀA, and the
+products are summed. The queries are weighted to count as much as the corpus, so that the few
+dimensions kept describe what is being looked for, and not just the corpus's commonest words.
 """
 
 from collections.abc import Iterator

@@ -10,9 +10,9 @@ from typing import NamedTuple
 class LeakRules:
     """What makes a leak. *Coverage* is the share of an item's words that occur in order.
 
-    A stretch leaks an item if its coverage reaches ``copy_coverage``. From ``paraphrase_coverage`` on,
-    it also does if it has ``answer_coverage`` of the answer, or quotes ``quoted_words`` in a row.
-    Since common words line up by chance, it must in any case hold ``rare_share`` of the item's
+    A stretch leaks an item if its coverage reaches ``copy_coverage``. From ``paraphrase_coverage``
+    on, it also does if it has ``answer_coverage`` of the answer, or quotes ``quoted_words`` in a
+    row. Since common words line up by chance, it must in any case hold ``rare_share`` of the item's
     vocabulary, weighted by IDF, and ``fewest_words`` in order, or all of a shorter item.
 
     An item without an answer is taken to be answered by its last ``closing_words``.

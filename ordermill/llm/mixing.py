@@ -65,8 +65,8 @@ def schedule_sources(
     stay vacant. Weights that need a cycle over ``LONGEST_CYCLE`` blocks are rounded to one.
 
     A source without a positive weight gets null places and is not selected. The weight of the null
-    source is ``weights[None]``. Repeated rows each take a position, equal deadlines go to the source
-    that sorts first, and existing columns with the added names are replaced.
+    source is ``weights[None]``. Repeated rows each take a position, equal deadlines go to the
+    source that sorts first, and existing columns with the added names are replaced.
     """
     return unpacked(_scheduled(docs, weights, length, block_docs, seed), *_ADDED)
 
@@ -89,7 +89,8 @@ def whole_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
         raise ValueError("weights must be finite and not negative")
     exact = {s: Fraction(str(weights[s])) for s in sorted(weights, key=_by_name) if weights[s]}
     total = sum(exact.values())
-    cycle = min(math.lcm(*((weight / total).denominator for weight in exact.values())), LONGEST_CYCLE)
+    exact_cycle = math.lcm(*((weight / total).denominator for weight in exact.values()))
+    cycle = min(exact_cycle, LONGEST_CYCLE)
     return {source: max(1, round(weight / total * cycle)) for source, weight in exact.items()}
 
 

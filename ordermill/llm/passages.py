@@ -68,7 +68,8 @@ class Passages:
         """The transposed incidence matrix, of known terms, times one with a row per passage."""
         width = self.terms.shape[1]
         counts = np.bincount(self.terms.ravel(), minlength=n_terms)
-        postings = np.argsort(self.terms.ravel(), kind="stable")[counts[:FIRST_TERM].sum() :] // width
+        by_term = np.argsort(self.terms.ravel(), kind="stable")
+        postings = by_term[counts[:FIRST_TERM].sum() :] // width
         counts[:FIRST_TERM] = 0
         # Each term's passages are summed in rows of one width, then those sums, until one is left.
         product = np.zeros((n_terms, by_passage.shape[1]), by_passage.dtype)
@@ -84,7 +85,7 @@ class Passages:
 
 
 def _rows_of(values: np.ndarray, lengths: np.ndarray, width: int, blank: int) -> tuple:
-    """Lay lists of these lengths out in rows, each list from a new row; and the lists' row bounds."""
+    """Lists of these lengths laid out in rows, each from a new one; and the lists' row bounds."""
     row_bounds = bounds_of(-(-lengths // width))
     cells = np.full(row_bounds[-1] * width, blank, values.dtype)
     cells[ranges(row_bounds[:-1] * width, lengths)] = values

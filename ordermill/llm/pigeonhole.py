@@ -2,8 +2,8 @@
 
 By the generalised pigeonhole principle (Qin et al., 2018), if the bits are split into m partitions
 with thresholds that sum to distance - m + 1, then two fingerprints within the distance are within
-the threshold of at least one partition. A threshold of -1 skips its partition. Any such thresholds are
-exact, so each fingerprint takes those that promise it the fewest candidates.
+the threshold of at least one partition. A threshold of -1 skips its partition. Any such thresholds
+are exact, so each fingerprint takes those that promise it the fewest candidates.
 """
 
 from collections.abc import Iterator, Sequence

@@ -4,11 +4,11 @@ Each rule has a nominal limit, and a document's ``severity`` is the largest of i
 multiple of that limit. A stratum's ``cutoff`` on the severity thus scales all limits together, and
 the guarantee covers the rules jointly.
 
-Cutoffs come from labelled documents by Learn then Test (Angelopoulos et al., 2021). An exact binomial
-test asks of each candidate whether it rejects more than ``risk`` of the stratum's good documents.
-Candidates are tested in a fixed sequence from lenient to strict, and the level is divided among the
-strata (Bonferroni). So with the stated confidence, every candidate that passes is safe in every
-stratum at once, and any of them may be chosen. Nothing else is fitted to the labels.
+Cutoffs come from labelled documents by Learn then Test (Angelopoulos et al., 2021). An exact
+binomial test asks of each candidate whether it rejects more than ``risk`` of the stratum's good
+documents. Candidates are tested in a fixed sequence from lenient to strict, and the level is
+divided among the strata (Bonferroni). So with the stated confidence, every candidate that passes is
+safe in every stratum at once, and any of them may be chosen. Nothing else is fitted to the labels.
 """
 
 from collections.abc import Callable, Sequence
@@ -64,7 +64,8 @@ def calibrate(
     """One row per stratum that has a safe cutoff, with the evidence for it.
 
     Of the safe cutoffs, the one with the fewest errors on the labelled documents is taken, and of
-    several such the middle one. A stratum with too few good documents to prove anything gets no row.
+    several such the middle one. A stratum with too few good documents to prove anything gets no
+    row.
 
     Documents that fail the base rules, and labels that are null or match no document, are left out.
     A repeated ``doc_id`` counts once: with its worst text, and as good if any label says so.
@@ -105,10 +106,11 @@ def judge(
 ) -> DataFrame:
     """Add the measures, ``base_failed``, ``severity``, ``worst_rule``, ``cutoff`` and ``kept``.
 
-    The base rules reject a text of under ten words, as null and empty ones are, or with over a fifth
-    of its words in repeated windows. Any other is kept unless its severity exceeds its stratum's
-    cutoff; a stratum without a cutoff loses nothing more. Null is a stratum of its own. Each row is
-    judged alone and on its whole text, and existing columns with the added names are replaced.
+    The base rules reject a text of under ten words, as null and empty ones are, or with over a
+    fifth of its words in repeated windows. Any other is kept unless its severity exceeds its
+    stratum's cutoff; a stratum without a cutoff loses nothing more. Null is a stratum of its own.
+    Each row is judged alone and on its whole text, and existing columns with the added names are
+    replaced.
     """
     added = ("base_failed", "severity", "worst_rule", "cutoff", "kept")
     return unpacked(_judged(docs, cutoffs, strata, rules), *MEASURES, *added)

@@ -1,8 +1,8 @@
 """Ready-made runs of the text operators over one folder of tables (see ``corpus``).
 
 Each takes ``(spark, data_dir)``. Those that write files do so in a new folder under
-``spark.checkpoint.dir``, and report what they read back. Where SQL can state a result, or part of one,
-a ``*_SQL`` constant in DuckDB's dialect follows the function, and the tests compare the two.
+``spark.checkpoint.dir``, and report what they read back. Where SQL can state a result, or part of
+one, a ``*_SQL`` constant in DuckDB's dialect follows the function, and the tests compare the two.
 """
 
 import math

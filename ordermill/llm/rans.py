@@ -1,4 +1,4 @@
-"""Static range asymmetric numeral system coding (Duda, 2013) with interleaved states (Giesen, 2014).
+"""Static range asymmetric numeral system coding (Duda, 2013), interleaved as by Giesen (2014).
 
 Symbol i belongs to lane i mod n. Each lane has a 64-bit state, and all lanes share one stream of
 32-bit words, so one NumPy step codes a symbol in every lane.

@@ -2,8 +2,9 @@
 
 Only the suffixes at minimiser positions are retained, about one in twenty (see ``suffixes``). Those
 whose seed occurs in one document only are discarded, and those with equal contexts are merged, so a
-passage costs the same however often it was copied. The rest are sorted, neighbours are compared, and
-the matches are extended left and right. Every shared passage of the minimum length is found in full.
+passage costs the same however often it was copied. The rest are sorted, neighbours are compared,
+and the matches are extended left and right. Every shared passage of the minimum length is found in
+full.
 """
 
 from dataclasses import dataclass
@@ -44,8 +45,8 @@ def repeated_spans(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
     """The stretches of each document that lie in passages which another document has too.
 
     A row is ``doc_id``, the words from ``start_word`` up to ``end_word``, counted from 0, and the
-    lowest id that holds any of it, ``first_doc_id``. ``is_copy`` is false where this document is the
-    first. Words are split at ASCII white space and compared exactly.
+    lowest id that holds any of it, ``first_doc_id``. ``is_copy`` is false where this document is
+    the first. Words are split at ASCII white space and compared exactly.
 
     Null and short texts have no spans. Rows with one id count as one document, so they don't match
     each other, and repeated rows are reported once. Rows without an id take no part, and other
@@ -105,7 +106,9 @@ def _shared_occurrences(texts: DataFrame, search: PassageSearch) -> DataFrame:
         return materialise(lookup(retained, seeds, "seed", "left_semi").drop("seed"))
 
 
-def _distinct_suffixes(texts: DataFrame, occurrences: DataFrame, search: PassageSearch) -> DataFrame:
+def _distinct_suffixes(
+    texts: DataFrame, occurrences: DataFrame, search: PassageSearch
+) -> DataFrame:
     """The words of each distinct context, read from the first document that has it."""
     contexts = occurrences.groupBy("context").agg(
         F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_doc")

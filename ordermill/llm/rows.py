@@ -25,7 +25,7 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
     """The caller's columns, and the working ones in ``added``, which replace their namesakes."""
     hidden = _callers_columns(rows)
     names = (unquote(name.removeprefix(_CALLERS)) for name in hidden)
-    sources = {name.lower() if name.lower() in added else name: at for name, at in zip(names, hidden)}
+    sources = dict(zip((name.lower() if name.lower() in added else name for name in names), hidden))
     sources.update(zip(added, added))
     return rows.select(*sources.values()).toDF(*sources)
 

@@ -65,7 +65,8 @@ def assign_shards(
 
 def moved_rows(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:
     """The rows that a change in the number of shards moves, with ``shard`` and ``new_shard``."""
-    both = rows.withColumns({"shard": shard_of(key, shards), "new_shard": shard_of(key, new_shards)})
+    before, after = shard_of(key, shards), shard_of(key, new_shards)
+    both = rows.withColumns({"shard": before, "new_shard": after})
     return both.where(F.col("shard") != F.col("new_shard"))
 
 

@@ -27,8 +27,8 @@ _SHINGLES_AT_ONCE = 2**15
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The bits that are set in over half of the shingles' XXH64 hashes, as a signed integer.
 
-    A-Z are lower-cased, and repeated shingles count each time. A text with fewer words than a shingle
-    is one shingle, and a text without words has the fingerprint 0.
+    A-Z are lower-cased, and repeated shingles count each time. A text with fewer words than a
+    shingle is one shingle, and a text without words has the fingerprint 0.
     """
     words = text.lower().split()
     shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
@@ -48,9 +48,9 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the lowest id that links lead to. Equal fingerprints are merged before the
-    search, so copies cost nothing there. Null and empty texts share the fingerprint 0, and are linked
-    like any other. Repeated rows are all returned. A null id names no component, so one that has only
-    such ids is null. Other columns are ignored.
+    search, so copies cost nothing there. Null and empty texts share the fingerprint 0, and are
+    linked like any other. Repeated rows are all returned. A null id names no component, so one that
+    has only such ids is null. Other columns are ignored.
     """
     prints, groups = _grouped(docs, shingle_words, max_distance)
     members = lookup(prints.select("doc_id", "fingerprint"), groups, "fingerprint", "left")
@@ -87,7 +87,8 @@ def _grouped(docs: DataFrame, shingle_words: int, distance: int) -> tuple[DataFr
     counts = materialise(prints.groupBy("fingerprint").count())
     linked = connected_components(hamming_links(counts, distance)).toDF("fingerprint", "root")
     roots = counts.where(F.col("count") > 1).join(linked, "fingerprint", "full")
-    roots = materialise(roots.select("fingerprint", F.coalesce("root", "fingerprint").alias("root")))
+    root = F.coalesce("root", "fingerprint").alias("root")
+    roots = materialise(roots.select("fingerprint", root))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
     firsts = lookup(prints, roots, "fingerprint", "inner").groupBy("root").agg(first.alias("first"))
     return prints, materialise(lookup(roots, materialise(firsts), "root", "inner").drop("root"))

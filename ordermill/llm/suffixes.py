@@ -1,9 +1,9 @@
 """The array work of the sparse suffix array: choosing suffixes, and comparing sorted ones.
 
-A *window* is ``min_words`` consecutive words. Its minimiser is the position of its lowest-hashed run
-of ``seed_words`` words, the *seed*; ties go left. The choice depends on the window alone, so equal
-windows choose the same place. A suffix is retained at each minimiser, with the *context* that the
-windows choosing it cover. Nothing beyond that context is needed to decide whether they repeat.
+A *window* is ``min_words`` consecutive words. Its minimiser is the position of its lowest-hashed
+run of ``seed_words`` words, the *seed*; ties go left. The choice depends on the window alone, so
+equal windows choose the same place. A suffix is retained at each minimiser, with the *context* that
+the windows choosing it cover. Nothing beyond that context is needed to decide whether they repeat.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,14 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from ordermill.llm.batches import bounds_of, joined_bytes, ranges, run_starts, split_bytes, split_words
+from ordermill.llm.batches import (
+    bounds_of,
+    joined_bytes,
+    ranges,
+    run_starts,
+    split_bytes,
+    split_words,
+)
 from ordermill.operators.components import scrambled
 
 # Words are compared by a hash of this type.
@@ -65,9 +72,10 @@ def retained_suffixes(texts: pa.Array, min_words: int, seed_words: int) -> Suffi
 def extend_matches(batch: pa.RecordBatch, min_words: int, seed_words: int) -> pa.RecordBatch:
     """The stretches around sorted suffixes that two documents share, relative to each suffix.
 
-    Comparing neighbours gives each suffix's match to the right. Sorting the words before the suffixes,
-    read backwards, gives the matches to the left. A window with k words on the left is shared by the
-    suffixes that agree on k words leftwards and on the rest rightwards, neighbours or not.
+    Comparing neighbours gives each suffix's match to the right. Sorting the words before the
+    suffixes, read backwards, gives the matches to the left. A window with k words on the left is
+    shared by the suffixes that agree on k words leftwards and on the rest rightwards, neighbours or
+    not.
     """
     seed, first_doc, last_doc = (batch[n].to_numpy() for n in ("seed", "first_doc", "last_doc"))
     reach = min_words - seed_words

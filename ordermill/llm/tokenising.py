@@ -1,8 +1,9 @@
 """Token ids of whole texts, from the ``tokenizers`` library.
 
 A byte-level BPE never merges across the boundaries of its split pattern. So texts are cut at places
-that are certain to be such boundaries, and the library encodes each distinct piece once. The ids are
-the same as for the whole text, at a fraction of the cost. Any other tokenizer gets the texts uncut.
+that are certain to be such boundaries, and the library encodes each distinct piece once. The ids
+are the same as for the whole text, at a fraction of the cost. Any other tokenizer gets the texts
+uncut.
 """
 
 import json

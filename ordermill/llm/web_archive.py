@@ -63,10 +63,11 @@ def write_archive(
 ) -> None:
     """Write one record per ``(page_id, url, html)`` row to a new folder, and index them.
 
-    Of the pages with equal payloads, that with the lowest id is a response and the others revisit it.
-    A null page is an empty payload, and a null or empty URL is recorded as ``about:blank``. Repeated
-    rows each get a record, and rows that tie for the lowest id are all responses. A page without an id
-    is never the one revisited. Other columns are ignored, and no pages make an empty archive.
+    Of the pages with equal payloads, that with the lowest id is a response and the others revisit
+    it. A null page is an empty payload, and a null or empty URL is recorded as ``about:blank``.
+    Repeated rows each get a record, and rows that tie for the lowest id are all responses. A page
+    without an id is never the one revisited. Other columns are ignored, and no pages make an empty
+    archive.
     """
     spark = pages.sparkSession
     target = Location(spark, folder)
@@ -106,14 +107,15 @@ def fetch_urls(wanted: DataFrame, folder: str) -> DataFrame:
 def fetch_prefixes(wanted: DataFrame, folder: str) -> DataFrame:
     """The captures whose key starts with a ``prefix``, such as ``org,example)`` for a whole host.
 
-    A row has the record's ``page_id``, ``url``, ``record_type``, ``refers_to`` and ``payload_digest``,
-    and the full ``payload``, which for a revisit is fetched from its response. A payload that does not
-    match its digest fails the job. Prefixes are sorted, so that each task reads few index blocks.
+    A row has the record's ``page_id``, ``url``, ``record_type``, ``refers_to`` and
+    ``payload_digest``, and the full ``payload``, which for a revisit is fetched from its response.
+    A payload that does not match its digest fails the job. Prefixes are sorted, so that each task
+    reads few index blocks.
     """
     spark = wanted.sparkSession
     source = str(Location(spark, folder))
     shards = list_shards(spark, f"{source}/index")
-    # A prefix is tiny beside what it fetches, so the tasks must not be merged by their input's size.
+    # A prefix is tiny beside what it fetches, so tasks must not be merged by their input's size.
     prefixes = wanted.select("prefix").repartitionByRange(shuffle_partitions(spark), "prefix")
     read = partial(_read_captures, source, spark.sparkContext.broadcast(shards))
     in_order = prefixes.distinct().sortWithinPartitions("prefix")

@@ -57,7 +57,8 @@ def test_every_layout_becomes_canonical_turns(spark, capsys):
 
 
 def test_a_fingerprint_depends_on_the_paths_alone(spark):
-    texts = ['{"a": [{"b": 1}, {"c": {"d": null}}]}', '{"a": [{"c": {"d": 5}, "b": "x"}]}', '{"b": 1}']
+    texts = ['{"a": [{"b": 1}, {"c": {"d": null}}]}', '{"a": [{"c": {"d": 5}, "b": "x"}]}']
+    texts.append('{"b": 1}')
     catalog = schema_catalog(frame(spark, "record string", zip(texts)))
     found = {tuple(row.paths): row.n_records for row in catalog.collect()}
     assert found == {("a", "a[].b", "a[].c", "a[].c.d"): 2, ("b",): 1}
@@ -100,7 +101,8 @@ def test_order_of_ties_repeats_and_nulls(spark):
     template = ChatTemplate("{a", "{b", "{c")
     rows = [(1, None, [("user", "last")]), (1, 0, [("user", "z")]), (1, 0, [("user", "y")])]
     rows += [(1, 1, [("assistant", "é{c")])] * 2 + [(None, 0, [])]
-    formatted = format_conversations(with_clashes(frame(spark, TURNS, rows), "part", "text"), template)
+    records = with_clashes(frame(spark, TURNS, rows), "part", "text")
+    formatted = format_conversations(records, template)
     found = {row[:2]: (row.text, list(map(tuple, row.loss_spans))) for row in formatted.collect()}
     assert found == {
         (1, 0): ("{auser{by{c{auser{bz{c" + r"{aassistant{bé{\c{c" * 2, [(35, 39), (54, 58)]),
@@ -110,10 +112,13 @@ def test_order_of_ties_repeats_and_nulls(spark):
 
 
 def test_no_records_give_no_conversations(spark):
-    assert conversation_digests(format_conversations(with_turns(frame(spark, RECORDS, [])))).isEmpty()
+    formatted = format_conversations(with_turns(frame(spark, RECORDS, [])))
+    assert conversation_digests(formatted).isEmpty()
 
 
-@pytest.mark.parametrize("markers", [("<a>", "<a>", "<c>"), ("<a>", "<b>", "##"), ("<a>", "|", "<c>")])
+@pytest.mark.parametrize(
+    "markers", [("<a>", "<a>", "<c>"), ("<a>", "<b>", "##"), ("<a>", "|", "<c>")]
+)
 def test_ambiguous_templates_are_refused(markers):
     with pytest.raises(ValueError):
         ChatTemplate(*markers)

@@ -56,7 +56,8 @@ def test_distributed_svd_retains_about_as_much_as_an_exact_one(spark):
     topics = random.integers(1, 200, (12, 25))
     texts = np.array([random.choice(topics[n % 12], 48) for n in range(412)], np.uint8)
     corpus, asked = (
-        Passages.cut(some.ravel(), np.arange(len(some) + 1) * 48, 16) for some in np.split(texts, [400])
+        Passages.cut(some.ravel(), np.arange(len(some) + 1) * 48, 16)
+        for some in np.split(texts, [400])
     )
     stored = frame(spark, "terms binary", ((text.tobytes(),) for text in texts[:400]))
     reader = TermReader(np.dtype(np.uint8), 16)
@@ -77,7 +78,9 @@ def test_retrieval_finds_what_checking_every_passage_finds(spark):
     random = Random(10)
     items = [words(random.randint(15, 70), 5000 + n) for n in range(150)] + [words(400, 1)]
     planted = {n: reworded(item, n % 4 / 10, random) for n, item in enumerate(items)}
-    rows = [(n, f"{prose(n % 50, n)} {planted.get(n, '')} {prose(60, 900 + n)}") for n in range(300)]
+    rows = [
+        (n, f"{prose(n % 50, n)} {planted.get(n, '')} {prose(60, 900 + n)}") for n in range(300)
+    ]
     docs, benchmark = documents(spark, rows), frame(spark, ITEMS, enumerate(map(" ".join, items)))
     exhaustive = pairs(find_leaks(docs, benchmark, LeakSearch(min_cosine=-np.inf)))
     found = pairs(find_leaks(docs, benchmark))
@@ -94,12 +97,14 @@ def test_a_large_benchmark_is_searched_in_blocks(spark):
 
 
 def test_odd_rows(spark, as_if_large):
-    item, clean, long = "Which Émile grinds the corn at the mill by the river?", prose(80, 1), prose(200_000, 2)
+    item = "Which Émile grinds the corn at the mill by the river?"
+    clean, long = prose(80, 1), prose(200_000, 2)
     items = [(1, item, "Young Émile"), (1, item, "Young Émile"), (2, None, None), (3, "the of", "")]
     items.append((None, prose(20, 3), None))
     benchmark = with_clashes(frame(spark, f"{ITEMS}, answer string", items), "doc_id")
     kept = [(1, None), (2, ""), (None, clean), (3, clean), (3, clean), (4, long), (5, "?!")]
-    leaking = [(None, item), (3, f"“{item.upper()}”"), *[(6, prose(20, 3))] * 2, (7, f"{long} {item}")]
+    leaking = [(None, item), (3, f"“{item.upper()}”"), (7, f"{long} {item}")]
+    leaking += [(6, prose(20, 3))] * 2
     docs = with_clashes(documents(spark, kept + leaking), "terms", "item_id")
     cleaned = decontaminate(docs, benchmark)
     assert cleaned.columns == docs.columns
@@ -109,7 +114,8 @@ def test_odd_rows(spark, as_if_large):
 
 
 def test_empty_tables(spark):
-    docs, benchmark = documents(spark, [(1, prose(30, 1))]), frame(spark, ITEMS, [(1, prose(30, 1))])
+    rows = [(1, prose(30, 1))]
+    docs, benchmark = documents(spark, rows), frame(spark, ITEMS, rows)
     assert decontaminate(docs, benchmark.limit(0)).count() == 1
     assert decontaminate(docs.limit(0), benchmark).count() == 0
 

@@ -68,7 +68,8 @@ def test_a_marked_article_is_kept_whole_and_alone(spark):
 
 def test_text_is_decoded_and_white_space_folded(spark):
     body = (
-        "<p title='a>b'> 1 &lt;b&gt;\n &amp;amp;&#x1F600;&nbsp; <b>bo<i>ld<br>on</p><!-- <p>no</p> -->"
+        "<p title='a>b'> 1 &lt;b&gt;\n &amp;amp;&#x1F600;&nbsp; <b>bo<i>ld<br>on</p>"
+        "<!-- <p>no</p> -->"
         '<script>var end = "</article>";</script>x < y<BR> <br/>last'
     )
     assert texts_of(spark, f"<article>{body}") == [["1 <b> &amp;😀 bold on", "x < y", "last"]]

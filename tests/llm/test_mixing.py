@@ -41,7 +41,8 @@ def test_the_mixture_follows_the_weights_until_a_source_runs_out(spark, as_if_la
     assert len(rows) == 925
     assert [row.position for row in chosen] == list(range(len(chosen)))
     assert Counter(row.source for row in chosen)["books"] == 120
-    assert largest_lag([row.source for row in chosen], {"hot": 5, "books": 3, "code": 2}) < block_docs
+    order = [row.source for row in chosen]
+    assert largest_lag(order, {"hot": 5, "books": 3, "code": 2}) < block_docs
     assert all(row.release <= row.position // block_docs < row.deadline for row in chosen)
     assert {row.position for row in rows if row.source == "unwanted"} == {None}
     mixed = mixing.mix_sources(docs.repartition(5), weights, block_docs=block_docs)

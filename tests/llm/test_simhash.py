@@ -34,7 +34,7 @@ def brute_force(fingerprints: list[int], distance: int) -> list[int]:
 
 
 def hard_fingerprints() -> list[int]:
-    """Random ones, a crowd that shares its low bits, a dense ball, and a chain of steps of 1 to 5."""
+    """Random ones, a crowd that shares its low bits, a dense ball, and a chain of 1-5 bit steps."""
     random = Random(6)
 
     def flipped(value: int, bits: int) -> int:
@@ -91,7 +91,8 @@ def test_links_connect_what_brute_force_connects(spark, as_if_large, configure,
 
 def test_odd_rows(spark, as_if_large):
     long, other, alone = prose(50_000, 1), prose(300, 2), prose(300, 3)
-    rows = [(5, long), (4, long + " more"), (None, long), (1, None), (2, ""), (3, " "), (None, alone)]
+    rows = [(5, long), (4, long + " more"), (None, long)]
+    rows += [(1, None), (2, ""), (3, " "), (None, alone)]
     rows += [(6, other), (6, other), (7, other.upper()[:1] + other[1:]), (6, "same id, other text")]
     docs = with_clashes(documents(spark, rows), "fingerprint", "root", "first")
     groups = near_duplicate_groups(docs).select("doc_id", "component_id")
