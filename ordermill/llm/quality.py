@@ -11,6 +11,7 @@ divided among the strata (Bonferroni). So with the stated confidence, every cand
 safe in every stratum at once, and any of them may be chosen. Nothing else is fitted to the labels.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -64,8 +65,9 @@ def calibrate(
     """One row per stratum that has a safe cutoff, with the evidence for it.
 
     Of the safe cutoffs, the one with the fewest errors on the labelled documents is taken, and of
-    several such the middle one. A stratum with too few good documents to prove anything gets no
-    row.
+    several such the middle one. Labelled strata with too few good documents to prove anything are
+    merged into one ``pool``, and the guarantee is for that as a whole. If it is too small as well,
+    they get no row.
 
     Documents that fail the base rules, and labels that are null or match no document, are left out.
     A repeated ``doc_id`` counts once: with its worst text, and as good if any label says so.
@@ -74,13 +76,16 @@ def calibrate(
         raise ValueError("risk and confidence must lie between 0 and 1")
     tallies = materialise(_labelled_tallies(docs, labels, strata, rules))
     level = (1 - confidence) / max(1, tallies.select("stratum").distinct().count())
+    fewest_good = math.log(level) / math.log1p(-risk)
+    stands_alone = F.sum("good").over(Window.partitionBy("stratum")) >= fewest_good
+    tallies = tallies.withColumn("pool", F.when(stands_alone, F.col("stratum")).otherwise("thin"))
 
     rejected = F.col("accepted_from") > F.col("step")
     steps = F.explode(F.sequence(F.lit(_STRICTEST), F.lit(_MOST_LENIENT)))
     candidates = (
-        tallies.repartition("stratum")
+        tallies.repartition("pool")
         .withColumn("step", steps)
-        .groupBy("stratum", "step")
+        .groupBy("pool", "step")
         .agg(
             F.sum("good").alias("n_good"),
             F.sum("bad").alias("n_bad"),
@@ -89,16 +94,17 @@ def calibrate(
         )
         .withColumn("p_value", binomial_cdf(F.col("good_rejected"), F.col("n_good"), risk))
     )
-    in_sequence = Window.partitionBy("stratum").orderBy(F.desc("step"))
+    in_sequence = Window.partitionBy("pool").orderBy(F.desc("step"))
     safe = candidates.withColumn("safe", F.max("p_value").over(in_sequence) <= level).where("safe")
     errors = F.col("good_rejected") + F.col("bad_kept")
-    best = _where_per_stratum(safe, errors, F.min)
-    chosen = _where_per_stratum(best, F.col("step"), lambda step: F.percentile_approx(step, 0.5))
+    best = _where_per_pool(safe, errors, F.min)
+    chosen = _where_per_pool(best, F.col("step"), lambda step: F.percentile_approx(step, 0.5))
     cutoff = F.pow(2, F.col("step") / _STEPS_PER_DOUBLING)
-    return materialise(chosen.withColumn("cutoff", cutoff).drop("step", "safe"))
+    members = tallies.select("stratum", "pool").distinct().join(chosen, "pool")
+    return materialise(members.withColumn("cutoff", cutoff).drop("step", "safe"))
 
 
-def judge(
+def assess(
     docs: DataFrame,
     cutoffs: DataFrame,
     strata: Sequence[str] = ("lang",),
@@ -109,11 +115,11 @@ def judge(
     The base rules reject a text of under ten words, as null and empty ones are, or with over a
     fifth of its words in repeated windows. Any other is kept unless its severity exceeds its
     stratum's cutoff; a stratum without a cutoff loses nothing more. Null is a stratum of its own.
-    Each row is judged alone and on its whole text, and existing columns with the added names are
+    Each row is assessed alone and on its whole text, and existing columns with the added names are
     replaced.
     """
     added = ("base_failed", "severity", "worst_rule", "cutoff", "kept")
-    return unpacked(_judged(docs, cutoffs, strata, rules), *MEASURES, *added)
+    return unpacked(_assessed(docs, cutoffs, strata, rules), *MEASURES, *added)
 
 
 def keep_good(
@@ -122,8 +128,8 @@ def keep_good(
     strata: Sequence[str] = ("lang",),
     rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
-    """The documents that ``judge`` keeps, unchanged."""
-    return unpacked(_judged(docs, cutoffs, strata, rules).where("kept"))
+    """The documents that ``assess`` keeps, unchanged."""
+    return unpacked(_assessed(docs, cutoffs, strata, rules).where("kept"))
 
 
 def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
@@ -159,7 +165,7 @@ def _scored(docs: DataFrame, strata: Sequence[str], rules: Sequence[Rule]) -> Da
     )
 
 
-def _judged(
+def _assessed(
     docs: DataFrame, cutoffs: DataFrame, strata: Sequence[str], rules: Sequence[Rule]
 ) -> DataFrame:
     sized_by = docs.select(F.to_json(F.struct(*strata)).alias("stratum"))
@@ -187,8 +193,6 @@ def _labelled_tallies(
     )
 
 
-def _where_per_stratum(
-    rows: DataFrame, value: Column, pick: Callable[[Column], Column]
-) -> DataFrame:
-    picked = pick(value).over(Window.partitionBy("stratum"))
+def _where_per_pool(rows: DataFrame, value: Column, pick: Callable[[Column], Column]) -> DataFrame:
+    picked = pick(value).over(Window.partitionBy("pool"))
     return rows.withColumn("picked", value == picked).where("picked").drop("picked")

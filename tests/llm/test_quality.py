@@ -34,10 +34,10 @@ def test_measures_equal_brute_force(spark):
     texts += ["".join(random.choices("ab<  \n", k=random.randrange(400))) for _ in range(60)]
     texts += [" ".join(random.choices("abc", k=40)) for _ in range(30)] + [prose(60_000, 1) * 2]
     docs = documents(spark, enumerate(texts))
-    judged = quality.judge(docs, quality.calibrate(docs, frame(spark, LABELS, [])))
+    assessed = quality.assess(docs, quality.calibrate(docs, frame(spark, LABELS, [])))
     expected = [(n, *brute_force(text)) for n, text in enumerate(texts)]
-    assert bag(judged.select("doc_id", *BASE)) == bag(expected)
-    assert judged.where(F.col("kept") == F.col("base_failed")).isEmpty()
+    assert bag(assessed.select("doc_id", *BASE)) == bag(expected)
+    assert assessed.where(F.col("kept") == F.col("base_failed")).isEmpty()
 
 
 def test_base_rules_at_their_boundaries(spark):
@@ -72,6 +72,15 @@ def test_each_stratum_gets_its_own_cutoff_and_thin_ones_none(spark, as_if_large)
     assert kept == {n for n, (lang, _, good) in enumerate(kinds) if good or lang == "rare"}
 
 
+def test_thin_strata_share_a_cutoff_but_unlabelled_ones_do_not(spark):
+    langs = ["a"] * 50 + ["b"] * 50 + ["unlabelled"]
+    docs = documents(spark, ((n, prose(100, n), lang) for n, lang in enumerate(langs)))
+    cutoffs = quality.calibrate(docs, frame(spark, LABELS, ((n, 1) for n in range(100))))
+    assert bag(cutoffs.select("stratum", "pool", "n_good")) == bag(
+        [('{"lang":"a"}', "thin", 100), ('{"lang":"b"}', "thin", 100)]
+    )
+
+
 def test_false_rejections_stay_within_the_risk_where_the_classes_overlap(spark):
     random = Random(3)
     good = [n % 2 == 0 for n in range(4000)]
@@ -90,9 +99,9 @@ def test_odd_rows_and_clashing_columns(spark):
     kept = quality.keep_good(docs, cutoffs)
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id", "kept")) == bag([(None, "mine"), (1, "mine"), (1, "mine")])
-    assert column(quality.judge(docs, cutoffs), "kept") == [True, True, True, False, False]
+    assert column(quality.assess(docs, cutoffs), "kept") == [True, True, True, False, False]
     nothing = documents(spark, [])
-    assert quality.judge(nothing, quality.calibrate(nothing, frame(spark, LABELS, []))).isEmpty()
+    assert quality.assess(nothing, quality.calibrate(nothing, frame(spark, LABELS, []))).isEmpty()
 
 
 def test_ready_made_query(spark, medium_shop, capsys):
