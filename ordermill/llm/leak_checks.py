@@ -1,5 +1,6 @@
 """Deciding whether a stretch of a document gives a benchmark item away."""
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,10 +11,11 @@ from typing import NamedTuple
 class LeakRules:
     """What makes a leak. *Coverage* is the share of an item's words that occur in order.
 
-    A stretch leaks an item if its coverage reaches ``copy_coverage``. From ``paraphrase_coverage``
-    on, it also does if it has ``answer_coverage`` of the answer, or quotes ``quoted_words`` in a
-    row. Since common words line up by chance, it must in any case hold ``rare_share`` of the item's
-    vocabulary, weighted by IDF, and ``fewest_words`` in order, or all of a shorter item.
+    A stretch leaks an item if it quotes ``quoted_words`` in a row, if its coverage reaches
+    ``copy_coverage``, or if that reaches ``paraphrase_coverage`` and it has ``answer_coverage`` of
+    the answer. Common words line up by chance, so coverage counts only with ``rare_share`` of the
+    item's vocabulary, weighted by IDF, and with ``fewest_words`` in order, or all of a shorter
+    item.
 
     An item without an answer is taken to be answered by its last ``closing_words``.
     """
@@ -58,24 +60,25 @@ class ItemCheck:
         self._weights = {term: float(idf[term]) for term in text}
         self._needed_weight = rules.rare_share * sum(self._weights.values())
         self._quotations = _runs(text, rules.quoted_words)
+        self._quotation_weight = min(map(self._weight_of, self._quotations), default=math.inf)
 
     def leak_in(self, stretch: list[int]) -> Leak | None:
-        rules = self._rules
-        if sum(map(self._weights.get, self._weights.keys() & stretch)) < self._needed_weight:
+        rules, weight = self._rules, self._weight_of(stretch)
+        if weight < min(self._needed_weight, self._quotation_weight):
             return None
         in_order = self._text.common_subsequence(stretch)
-        coverage = in_order / self._text.length
-        enough_words = in_order >= min(rules.fewest_words, self._text.length)
-        if not enough_words or coverage < rules.paraphrase_coverage:
+        if in_order < min(rules.fewest_words, self._text.length):
             return None
         of_answer = self._answer.common_subsequence(stretch) / self._answer.length
-        answered = of_answer >= rules.answer_coverage
-        if coverage >= rules.copy_coverage or answered or self._is_quoted_in(stretch):
-            return Leak(coverage, answered)
-        return None
-
-    def _is_quoted_in(self, stretch: list[int]) -> bool:
-        return not self._quotations.isdisjoint(_runs(stretch, self._rules.quoted_words))
+        leak = Leak(in_order / self._text.length, of_answer >= rules.answer_coverage)
+        needed = rules.paraphrase_coverage if leak.answer_found else rules.copy_coverage
+        if weight >= self._needed_weight and leak.coverage >= needed:
+            return leak
+        may_quote = in_order >= rules.quoted_words
+        return leak if may_quote and self._quotations & _runs(stretch, rules.quoted_words) else None
+
+    def _weight_of(self, terms: Sequence[int]) -> float:
+        return math.fsum(map(self._weights.get, self._weights.keys() & terms))
 
 
 def _runs(terms: list[int], length: int) -> set[tuple[int, ...]]:

@@ -48,9 +48,15 @@ def test_a_loose_paraphrase_leaks_only_with_its_answer():
     assert check.leak_in(question[::2]) is None
     assert check.leak_in(question[::2] + answer) == (0.5, True)
     assert check.leak_in(question[:15]) == (0.5, False)
+    assert check.leak_in(question[:12]) is None
     assert check.leak_in(question[::-1] + answer) is None
 
 
+def test_thirteen_quoted_words_leak_an_item_of_any_length():
+    check = ItemCheck(list(range(500)), [], [1.0] * 500, LeakRules())
+    assert check.leak_in(list(range(100, 113))) and not check.leak_in(list(range(100, 112)))
+
+
 def test_distributed_svd_retains_about_as_much_as_an_exact_one(spark):
     random = np.random.default_rng(9)
     topics = random.integers(1, 200, (12, 25))
