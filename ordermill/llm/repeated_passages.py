@@ -85,7 +85,8 @@ def _spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), _version(), "text").dropna()
     occurrences = _shared_occurrences(texts, search)
     suffixes = materialise(_distinct_suffixes(texts, occurrences, search))
-    matches = materialise(_matches(suffixes, search))
+    # Repeated rows may each have supplied the same suffix.
+    matches = materialise(_matches(suffixes, search).distinct())
     found = lookup(occurrences, matches, "context", "inner").select(
         "doc_id",
         "version",
