@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.orders import holds, order_id
-from ordermill.operators.merging import KEY, NUMBERS_PER_BLOCK, near
+from ordermill.operators.merging import KEY, NUMBERS_PER_BLOCK, near, upsert
+from ordermill.operators.selection import union_backlog
 from ordermill.operators.skew import lookup
 
 # Rows that enter: with a new number, in place of a number's rows, or as a stored row revised.
@@ -29,7 +30,10 @@ _MOST_RANGES = 16
 
 @dataclass(frozen=True)
 class Revision:
-    """A rule for the rows that meet ``applies`` and have timings. ``revise`` gets both columns."""
+    """A rule for the rows that meet ``applies``.
+
+    ``revise`` gets them with their timings, and leaves those that have none as they are.
+    """
 
     applies: Column
     timings: DataFrame
@@ -44,6 +48,15 @@ def left(log: DataFrame) -> DataFrame:
     return log.where(F.col("change_type").isin(OVERWRITTEN, SUPERSEDED))
 
 
+def merged(stored: DataFrame, batch: DataFrame, revision: Revision | None) -> DataFrame:
+    """The outcome of a merge in one step, for when all rows are rewritten and no log is wanted."""
+    rows = upsert(stored, batch)
+    if revision is None:
+        return rows
+    revised = _revised(rows.where(revision.applies), revision, stored, batch)
+    return rows.where(~holds(revision.applies)).union(revised.select(*rows.columns))
+
+
 def concerned_rows(stored: DataFrame, batch: DataFrame, revision: Revision | None) -> DataFrame:
     """The stored rows that have a number in the batch, or that the revision may apply to.
 
@@ -74,13 +87,12 @@ def change_log(concerned: DataFrame, batch: DataFrame, revision: Revision | None
 
     staying = concerned.where(~holds(loses)).select(*columns, F.lit(ADVANCED).alias("change_type"))
     due = incoming.union(staying).where(revision.applies).withColumn("was", F.struct(*columns))
-    numbers = concerned.drop("loses").union(batch.select(*columns)).where(revision.applies)
-    timed = lookup(due, near(revision.timings, numbers), KEY, "left", sized_by=concerned)
     moves = F.col("u").isNotNull()
-    enters = F.when(moves, F.struct(*columns, kind)).when(kind != ADVANCED, F.struct("was.*", kind))
+    enters = F.when(moves | (kind != ADVANCED), F.struct(*columns, kind))
     leaves = F.struct("was.*", F.lit(SUPERSEDED).alias("change_type"))
     both = F.explode(F.array(enters, F.when(moves & (kind == ADVANCED), leaves))).alias("row")
-    revised = revision.revise(timed).select(both).where(F.col("row").isNotNull()).select("row.*")
+    revised = _revised(due, revision, concerned, batch).select(both)
+    revised = revised.where(F.col("row").isNotNull()).select("row.*")
     return incoming.where(~holds(revision.applies)).union(revised).union(overwritten)
 
 
@@ -108,5 +120,11 @@ def within_key_ranges(batch: DataFrame) -> Column:
     return reduce(or_, (F.col(KEY).between(min(lows), max(highs)) for _, lows, highs in stretches))
 
 
+def _revised(due: DataFrame, revision: Revision, stored: DataFrame, batch: DataFrame) -> DataFrame:
+    numbers = union_backlog(batch, stored).where(revision.applies)
+    timings = near(revision.timings, numbers)
+    return revision.revise(lookup(due, timings, KEY, "left", sized_by=numbers))
+
+
 def _applies(revision: Revision | None) -> Column:
     return F.lit(False) if revision is None else revision.applies

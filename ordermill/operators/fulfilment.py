@@ -54,13 +54,7 @@ def delivery_outcome(timed: DataFrame, as_of: date | None = None) -> DataFrame:
 
 def delivery_timestamp(timed: DataFrame) -> DataFrame:
     """Set when the delivery status was reached, or null where that can't be told."""
-    status, transit = F.col("delivery_status"), F.col("transit_h")
-    hours = (
-        F.when(status == domain.IN_TRANSIT, transit)
-        .when(status == domain.DELIVERED, transit + F.col("delivered_h"))
-        .when(status == domain.UNSUCCESSFUL, transit + F.col("failed_h"))
-    )
-    return timed.withColumn("delivery_date", plus_hours("dispatch_date", hours))
+    return timed.withColumn("delivery_date", _delivery_time())
 
 
 def advance(timed: DataFrame) -> DataFrame:
@@ -95,7 +89,19 @@ def settle(timed: DataFrame) -> DataFrame:
     (_, early), (_, regular) = domain.AGED_EARLY_ODDS, domain.AGED_REGULAR_ODDS
     arrives = F.col("u") < F.when(is_early_dispatch(), early).otherwise(regular)
     outcome = F.when(arrives, domain.DELIVERED).otherwise(domain.UNSUCCESSFUL)
-    return delivery_timestamp(timed.withColumn("delivery_status", outcome))
+    has_timings = F.col("u").isNotNull()
+    closed = update_where(timed, "delivery_status", [(has_timings, outcome)])
+    return update_where(closed, "delivery_date", [(has_timings, _delivery_time())])
+
+
+def _delivery_time() -> Column:
+    status, transit = F.col("delivery_status"), F.col("transit_h")
+    hours = (
+        F.when(status == domain.IN_TRANSIT, transit)
+        .when(status == domain.DELIVERED, transit + F.col("delivered_h"))
+        .when(status == domain.UNSUCCESSFUL, transit + F.col("failed_h"))
+    )
+    return plus_hours("dispatch_date", hours)
 
 
 def _outcome(as_of: date | None) -> Column:

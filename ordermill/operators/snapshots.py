@@ -18,19 +18,14 @@ def parse_snapshots(snapshots: DataFrame, schema: StructType = REPORT) -> DataFr
     A body is readable if it is exactly one JSON object. A field is null if it is absent or has the
     wrong type, which leaves the other fields intact. All fields of an unreadable body are null.
     """
-    snapshots = within_parser_limits(snapshots, "body", levels=2)
-    checked = snapshots.select("*", own_step({"readable": _is_one_object(F.col("body"))}))
-    document = F.when(F.col("readable"), F.from_json("body", schema))
-    parsed = checked.select("*", own_step({"document": document}))
-    typed = parsed.withColumns({name: _typed_field(name) for name in schema.names})
-    return typed.drop("body", "document")
+    return _parsed(_within_limits(snapshots), schema)
 
 
 def fetch_reports(snapshots: DataFrame) -> DataFrame:
     """The entries of each document's newest version, or an ``unreadable`` row if it is broken."""
     newest = F.max_by(F.struct("snapshot_id", "body"), F.struct("saved_at", "snapshot_id"))
-    versions = snapshots.groupBy("object_key").agg(newest.alias("newest"))
-    records = parse_snapshots(versions.select("object_key", "newest.*"))
+    versions = _within_limits(snapshots).groupBy("object_key").agg(newest.alias("newest"))
+    records = _parsed(versions.select("object_key", "newest.*"), REPORT)
     identity = ["object_key", "snapshot_id"]
     unreadable = records.where(~F.col("readable")).select(
         *identity, F.lit("unreadable").alias("metric"), F.lit("").alias("entry")
@@ -80,6 +75,19 @@ def audit_snapshots(snapshots: DataFrame) -> DataFrame:
     return counted.select("snapshot_id", verdict.alias("verdict"), "bad_maps")
 
 
+def _within_limits(snapshots: DataFrame) -> DataFrame:
+    # A report has two levels: the object, and the maps in it.
+    return within_parser_limits(snapshots, "body", levels=2)
+
+
+def _parsed(snapshots: DataFrame, schema: StructType) -> DataFrame:
+    checked = snapshots.select("*", own_step({"readable": _is_one_object(F.col("body"))}))
+    document = F.when(F.col("readable"), F.from_json("body", schema))
+    parsed = checked.select("*", own_step({"document": document}))
+    typed = parsed.withColumns({name: _typed_field(name) for name in schema.names})
+    return typed.drop("body", "document")
+
+
 def _is_one_object(body: Column) -> Column:
     """Spark's JSON parsers ignore whatever follows the first value.
 

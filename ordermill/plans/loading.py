@@ -38,12 +38,17 @@ def stage_merge(
     batch: DataFrame,
     revision: Revision | None = None,
     notes: Notes | None = None,
+    always_log: bool = False,
 ) -> Version:
     """Write the table with a batch of unique order numbers merged in, but don't commit it.
 
     Months that don't change are passed over once, with filters that let Parquet skip most of them.
-    The batch is read several times, so it should come straight from storage.
+    The changed rows are logged with the version, unless this merge is the one that first lays the
+    table out by month and ``always_log`` is off. The batch is read several times, so it should come
+    straight from storage.
     """
+    if not (table.is_laid_out or always_log):
+        return table.stage_rewrite(batch, lambda rows: changes.merged(rows, batch, revision), notes)
     folder = str(table.new_folder())
     with staged(table.spark, changes.concerned_rows(table.read(), batch, revision)) as concerned:
         changes.change_log(concerned, batch, revision).write.parquet(folder)
@@ -59,9 +64,16 @@ def latest_changes(table: VersionedTable) -> DataFrame | None:
     return _read_log(table, table.notes[_MERGE_LOG])
 
 
-def stage_load(table: VersionedTable, batch: DataFrame, timings: DataFrame, as_of: date) -> Version:
+def stage_load(
+    table: VersionedTable,
+    batch: DataFrame,
+    timings: DataFrame,
+    as_of: date,
+    always_log: bool = False,
+) -> Version:
     """Stage new orders together with the advanced backlog, as the load for the day ``as_of``."""
-    version = stage_merge(table, batch, advancing(timings, as_of), {_LOADED_THROUGH: str(as_of)})
+    notes = {_LOADED_THROUGH: str(as_of), _MERGE_LOG: None}
+    version = stage_merge(table, batch, advancing(timings, as_of), notes, always_log)
     return replace(version, notes={**version.notes, _LOAD_LOG: version.notes[_MERGE_LOG]})
 
 
@@ -76,6 +88,7 @@ def stage_catch_up(
     timings: DataFrame,
     as_of: date,
     start: date = FIRST_TRADING_DAY,
+    always_log: bool = False,
 ) -> Version | None:
     """Write what ``incremental_load`` would commit. Returns None if the table is current."""
     (first_day,) = resume_date(latest_month(table), start).first()
@@ -83,7 +96,7 @@ def stage_catch_up(
         return None
     missing_days = (F.col("order_date") >= midnight(first_day)) & through("order_date", as_of)
     with staged(table.spark, merging.latest_messages(feed.where(missing_days))) as batch:
-        return stage_load(table, batch, timings, as_of)
+        return stage_load(table, batch, timings, as_of, always_log)
 
 
 def incremental_load(
@@ -92,28 +105,32 @@ def incremental_load(
     timings: DataFrame,
     as_of: date,
     start: date = FIRST_TRADING_DAY,
+    changes_path: str | None = None,
 ) -> VersionedTable:
     """Catch the table up to ``as_of``: add the missing days and advance the backlog.
 
     A missing or empty table is loaded from ``start``. One advance clears any pending order, so any
     number of days takes a single pass. Messages dated before the resume day are left to
     ``backfill_late_orders``. Running again with the same ``as_of`` changes nothing.
-    """
-    version = stage_catch_up(table, feed, timings, as_of, start)
-    return table.commit(version) if version else table
 
+    The table at ``changes_path`` is replaced with the orders that this day's load added or
+    advanced. They are committed with the load, so a second run publishes the same rows again.
+    """
+    if version := stage_catch_up(table, feed, timings, as_of, start, changes_path is not None):
+        table.commit(version)
+    if changes_path is not None:
+        VersionedTable(table.spark, changes_path).replace(changed_orders(table, as_of))
+    return table
 
-def publish_changes(table: VersionedTable, as_of: date, path: str) -> VersionedTable:
-    """Replace the table at ``path`` with the orders that the load for ``as_of`` added or advanced.
 
-    They were committed with the load, so this can be repeated, or made up for after a stop. The
-    table is empty if there was nothing to load.
-    """
+def changed_orders(table: VersionedTable, as_of: date) -> DataFrame:
+    """What the latest load added or advanced, if it was for ``as_of``; otherwise no rows."""
     loaded = table.notes.get(_LOADED_THROUGH) == str(as_of)
-    log = _read_log(table, table.notes.get(_LOAD_LOG) if loaded else None)
+    if loaded and not table.notes.get(_LOAD_LOG):
+        raise ValueError(f"the load for {as_of} laid the table out, and kept no log of its changes")
+    log = _read_log(table, table.notes[_LOAD_LOG] if loaded else None)
     day = F.lit(as_of).alias("load_day")
-    changed = changes.entered(log).select(day, "change_type", *schemas.ORDER_COLUMNS)
-    return VersionedTable(table.spark, path).replace(changed)
+    return changes.entered(log).select(day, "change_type", *schemas.ORDER_COLUMNS)
 
 
 def settle_in_transit(table: VersionedTable, timings: DataFrame, as_of: date) -> VersionedTable:
@@ -148,7 +165,7 @@ def backfill_late_orders(table: VersionedTable, feed: DataFrame) -> DataFrame:
     (last_day,) = latest_month(table).agg(day_of(F.max("order_date"))).first()
     late = feed.where(through("order_date", last_day) if last_day else F.lit(False))
     batch = materialise(merging.latest_messages(late))
-    table.commit(stage_merge(table, batch))
+    table.commit(stage_merge(table, batch, always_log=True))
     return monthly_changes(before, changes.left(latest_changes(table)), batch, table.read())
 
 

@@ -17,7 +17,7 @@ from ordermill.operators.report import (
     tallies,
 )
 from ordermill.operators.report_history import report_history
-from ordermill.plans.loading import incremental_load, latest_changes, publish_changes, stage_merge
+from ordermill.plans.loading import incremental_load, latest_changes, stage_merge
 from ordermill.sources.documents import snapshot_read, snapshot_write
 from ordermill.sources.order_table import order_table
 from ordermill.sources.versioned import VersionedTable
@@ -46,9 +46,8 @@ def daily_refresh(
     It publishes even when there was nothing to load, so a run that stopped between the two steps is
     completed by the next one. The day's changed orders go to ``changes_path``, if that is given.
     """
-    table = incremental_load(order_table(feed.sparkSession, table_path), feed, timings, as_of)
-    if changes_path:
-        publish_changes(table, as_of, changes_path)
+    table = order_table(feed.sparkSession, table_path)
+    incremental_load(table, feed, timings, as_of, changes_path=changes_path)
     snapshot_write(report_from_tallies(current_tallies(table), postcodes), report_path)
     return snapshot_read(table.spark, report_path)
 

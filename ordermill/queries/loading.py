@@ -110,10 +110,11 @@ def daily_changed_orders(
     """Load up to the day before ``as_of`` and then that day, and list what each load changed."""
     shop, folder = Shop(spark, data_dir), work_folder(spark)
     table = order_table(spark, f"{folder}/orders").adopt(shop.path("sales_orders"))
+    changes_path = f"{folder}/changes"
 
     def load(day: date) -> DataFrame:
-        loading.incremental_load(table, shop.feed, shop.timings, day)
-        return loading.publish_changes(table, day, f"{folder}/changes").read()
+        loading.incremental_load(table, shop.feed, shop.timings, day, changes_path=changes_path)
+        return VersionedTable(spark, changes_path).read()
 
     return load(as_of - timedelta(days=1)).union(load(as_of))
 

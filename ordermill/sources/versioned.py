@@ -94,6 +94,11 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.version.number > 0
 
+    @property
+    def is_laid_out(self) -> bool:
+        """Whether the table has rows, and each is known to lie in its partition's folder."""
+        return bool(self.version.folders) and None not in self.version.folders.values()
+
     @property
     def notes(self) -> Notes:
         return self.version.notes
@@ -207,7 +212,7 @@ class VersionedTable:
         """
         self._require_all_columns()
         folders, notes = self.version.folders, {**self.notes, **(notes or {})}
-        if not folders or None in folders.values():
+        if not self.is_laid_out:
             return self._stage(change(self.read()), {}, notes)
         # One row per partition is collected, however many rows are affected.
         touched = {part for (part,) in affected.select(self._partition_name()).distinct().collect()}

@@ -78,7 +78,8 @@ class OrderUpsert(FeedJob):
         self, orders: VersionedTable, messages: DataFrame, revision: Revision | None, notes: Notes
     ) -> None:
         with staged(self.spark, latest_messages(messages)) as latest:
-            orders.commit(stage_merge(orders, latest, revision, notes))
+            # Only a logged merge compares message ids, and adopted rows may have them too.
+            orders.commit(stage_merge(orders, latest, revision, notes, always_log=True))
 
 
 class ReportRefresh(OrderUpsert):

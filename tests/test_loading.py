@@ -104,16 +104,16 @@ def test_a_load_leaves_its_changes_also_when_it_is_repeated(spark, timings, tmp_
     stored += [finished(3, "2022-02-03"), order(500, "2022-02-03")]
     table = order_table(spark, tmp_path / "orders").replace(frame(spark, schemas.ORDER, stored))
     messages = [message(1, order(2, "2022-02-05")), message(2, order(4, "2022-02-04"))]
+    feed, path = frame(spark, schemas.MESSAGE, messages), tmp_path / "changes"
     for _ in range(2):
-        feed = frame(spark, schemas.MESSAGE, messages)
-        loading.incremental_load(table, feed, timings, february(5))
-        changed = loading.publish_changes(table, february(5), tmp_path / "changes").read()
+        loading.incremental_load(table, feed, timings, february(5), changes_path=path)
+        changed = VersionedTable(spark, path).read()
         assert bag(changed.select("order_number", "change_type", "delivery_status")) == bag(
             2 * [("00000001", "advanced", "Delivered")]
             + [("00000002", "replaced", None), ("00000004", "added", "Delivered")]
         )
         loading.merge_staged(table, frame(spark, schemas.ORDER, [order(9, "2022-01-01")]))
-    assert loading.publish_changes(table, february(4), tmp_path / "changes").read().isEmpty()
+    assert loading.changed_orders(table, february(4)).isEmpty()
 
 
 def test_orders_in_transit_are_settled_once(spark, tmp_path):
