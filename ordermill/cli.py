@@ -54,7 +54,7 @@ def load_postcodes(spark: SparkSession, args: Arguments) -> None:
 
 def adopt_orders(spark: SparkSession, args: Arguments) -> None:
     """Start an order table from existing Parquet files."""
-    order_table(spark, args.orders).adopt(args.source)
+    order_table(spark, args.orders, by_day=args.by_day).adopt(args.source)
 
 
 def generate(spark: SparkSession, args: Arguments) -> None:
@@ -165,6 +165,7 @@ OPTIONS = {
     "feed": {"help": "the order feed"},
     "timings": {"help": "the fulfilment timings"},
     "report": {"help": "the saved report"},
+    "by-day": {"action": "store_true", "default": False, "help": "keep the table by day"},
     "changes": {"default": None, "help": "a table to replace with the day's changed orders"},
     "connection": {"help": "a JSON file with a JDBC url and any connection properties"},
     "keep-versions": {
@@ -202,7 +203,7 @@ _REFRESHED = ("orders", "feed", "timings", "postcodes", "report")
 COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], Sequence[str]] = {
     trim_postcodes: ("raw", "output"),
     load_postcodes: ("raw", "postcodes"),
-    adopt_orders: ("source", "orders"),
+    adopt_orders: ("source", "orders", "by-day"),
     generate: ("orders", "postcodes", "as-of", "start", "seed", "per-day"),
     refresh: (*_REFRESHED, "as-of", "changes"),
     settle: ("orders", "timings", "as-of"),

@@ -19,7 +19,7 @@ from ordermill.operators.changes import Revision
 from ordermill.operators.reconciliation import monthly_changes
 from ordermill.operators.resume import resume_date
 from ordermill.operators.selection import pending_orders
-from ordermill.sources.order_table import latest_month
+from ordermill.sources.order_table import latest_partition
 from ordermill.sources.versioned import Notes, Version, VersionedTable, no_rows
 from ordermill.sources.workspace import materialise, staged
 
@@ -91,7 +91,7 @@ def stage_catch_up(
     always_log: bool = False,
 ) -> Version | None:
     """Write what ``incremental_load`` would commit. Returns None if the table is current."""
-    (first_day,) = resume_date(latest_month(table), start).first()
+    (first_day,) = resume_date(latest_partition(table), start).first()
     if is_current(table, first_day, as_of):
         return None
     missing_days = (F.col("order_date") >= midnight(first_day)) & through("order_date", as_of)
@@ -162,7 +162,7 @@ def merge_staged(table: VersionedTable, batch: DataFrame) -> VersionedTable:
 def backfill_late_orders(table: VersionedTable, feed: DataFrame) -> DataFrame:
     """Merge the messages dated within the days already loaded, and account for them by month."""
     before = table.read()
-    (last_day,) = latest_month(table).agg(day_of(F.max("order_date"))).first()
+    (last_day,) = latest_partition(table).agg(day_of(F.max("order_date"))).first()
     late = feed.where(through("order_date", last_day) if last_day else F.lit(False))
     batch = materialise(merging.latest_messages(late))
     table.commit(stage_merge(table, batch, always_log=True))

@@ -4,22 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermill import schemas
-from ordermill.functions.times import month_of
+from ordermill.functions.times import day_of, month_of
+from ordermill.sources.files import Location
 from ordermill.sources.retention import Retention
 from ordermill.sources.versioned import NULL_PARTITION, VersionedTable
 
+# A table whose folder holds this empty file is kept by day, not by month.
+_BY_DAY = "_kept_by_day"
+
 
 def order_table(
     spark: SparkSession,
     path: str,
     schema: StructType = schemas.ORDER,
     retention: Retention | None = None,
+    by_day: bool = False,
 ) -> VersionedTable:
-    """Open an order table. It is kept by order month, so a load rewrites only what it touches."""
-    return VersionedTable(spark, path, schema, month_of("order_date"), retention)
+    """Open an order table. It is kept by order month, so a load rewrites only what it touches.
+
+    Where a month is too much to rewrite, start the table ``by_day``. It then stays so for all jobs.
+    """
+    marker = Location(spark, path) / _BY_DAY
+    is_marked = marker.exists()
+    period_of = day_of if by_day or is_marked else month_of
+    table = VersionedTable(spark, path, schema, period_of("order_date"), retention)
+    if by_day and not is_marked:
+        if table.is_laid_out:
+            raise ValueError(f"{path} is already kept by month")
+        marker.create_text("")
+    return table
 
 
-def latest_month(table: VersionedTable) -> DataFrame:
-    """Rows that include the latest order: the last month's, or all if they aren't kept by month."""
-    months = set(table.version.folders.values()) - {NULL_PARTITION}
-    return table.read() if None in months else table.read(sorted(months)[-1:])
+def latest_partition(table: VersionedTable) -> DataFrame:
+    """Rows that include the latest order: the last partition's, or all if they aren't laid out."""
+    periods = set(table.version.folders.values()) - {NULL_PARTITION}
+    return table.read(sorted(periods)[-1:]) if table.is_laid_out else table.read()

@@ -142,6 +142,16 @@ def test_a_load_rewrites_only_the_months_it_changes(spark, table, feed, timings)
     assert rewritten_months(before, table.version) == {"2022-02-01"}
 
 
+def test_a_table_started_by_day_stays_so(spark, orders, table, feed, tmp_path):
+    before = order_table(spark, tmp_path / "daily", by_day=True).replace(orders).version
+    reopened = order_table(spark, tmp_path / "daily")
+    timings = frame(spark, schemas.TIMINGS, [timing(5)])
+    loading.incremental_load(reopened, feed, timings, february(5))
+    assert rewritten_months(before, reopened.version) == {"2022-02-02", "2022-02-05"}
+    with pytest.raises(ValueError, match="already kept by month"):
+        order_table(spark, tmp_path / "orders", by_day=True)
+
+
 def test_orders_without_a_date_do_not_hide_the_resume_day(spark, table, feed, timings):
     before = table.append(frame(spark, schemas.ORDER, [order(500, None)])).version
     assert loading.incremental_load(table, feed, timings, february(4)).version == before
