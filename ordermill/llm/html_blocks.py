@@ -39,6 +39,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -80,7 +82,7 @@ class _Page:
         place = self._open[-1][1]
         if place.unseen:
             return
-        text = unescape(raw)
+        text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw)
         self._pieces.append(text)
         if visible := text.strip():
             self._place, self._after_line_break = self._place or place, False

@@ -75,6 +75,10 @@ def test_text_is_decoded_and_white_space_folded(spark):
     assert texts_of(spark, f"<article>{body}") == [["1 <b> &amp;😀 bold on", "x < y", "last"]]
 
 
+def test_absurd_character_references_are_read():
+    assert page_blocks(f"&#{'0' * 9000}65;&#{'9' * 9000};&#xD800;")[0][0] == "A\ufffd\ufffd"
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.sampled_from([*"<>/=\"' a&;!-", "<p", "</p>", "<a href", "<script", "<!--"])))
 def test_any_markup_gives_tidy_blocks(pieces):
