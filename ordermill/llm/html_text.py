@@ -65,11 +65,13 @@ def with_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFr
         {"blocks": _blocks(F.col("html"))},
         {"content_region": _content_region(blocks, rules)},
         {"candidates": F.filter(blocks, _may_be_content)},
-        {"labels": F.transform("candidates", lambda block: _label_alone(block, rules))},
-        {"gaps": _gaps_to_decided(F.col("labels")), "any_good": F.array_contains("labels", _GOOD)},
+        {"labels": _first_labels(F.col("candidates"), rules)},
+        {"long_settled": _settled(F.col("labels"), _NEAR_GOOD)},
+        {"settled": _settled(F.col("long_settled"), _SHORT)},
     ):
         rows = rows.select("*", own_step(columns))
-    text = F.concat_ws("\n\n", F.filter("candidates", _is_good_in_context)["text"])
+    good = F.filter("candidates", lambda _, at: F.col("settled")[at] == _GOOD)
+    text = F.concat_ws("\n\n", good["text"])
     return unpacked(rows.select("*", own_step({"text": text})), "text")
 
 
@@ -101,6 +103,16 @@ def _may_be_content(block: Column) -> Column:
     return ~_is_marked() | (block["region"] == F.col("content_region"))
 
 
+def _first_labels(blocks: Column, rules: BlockRules) -> Column:
+    """Near-good blocks are good enough in a marked article, or if the page has nothing better."""
+
+    def relaxed(labels: Column) -> Column:
+        promoted = F.transform(labels, lambda own: F.when(own == _NEAR_GOOD, _GOOD).otherwise(own))
+        return F.when(_is_marked() | ~F.array_contains(labels, _GOOD), promoted).otherwise(labels)
+
+    return let(F.transform(blocks, lambda block: _label_alone(block, rules)), relaxed)
+
+
 def _label_alone(block: Column, rules: BlockRules) -> Column:
     def stop_density(words: Column) -> Column:
         stops = F.filter(words, lambda word: word.isin(sorted(rules.stop_words)))
@@ -125,43 +137,41 @@ def _label_alone(block: Column, rules: BlockRules) -> Column:
     )
 
 
-def _gaps_to_decided(labels: Column) -> Column:
-    """How far each block lies from the nearest one before and after it that is decided, or long."""
+def _settled(labels: Column, ambiguous: str) -> Column:
+    """Decide the blocks labelled ``ambiguous`` by the nearest decided block on either side.
+
+    Between a good and a bad one, a block is good if it shares the good one's section, or heads it.
+    """
+    page_edge = F.when(_is_marked(), _GOOD).otherwise(_BAD)
 
-    def gaps(passed_over: str, name: str) -> list[Column]:
-        runs = F.regexp_extract_all(F.concat_ws("", labels), F.lit(f"[{passed_over}]+|."), 0)
-        back = F.transform(runs, lambda run: F.sequence(F.lit(-1), -F.length(run)))
-        ahead = F.transform(runs, lambda run: F.sequence(F.length(run), F.lit(1)))
-        return [F.flatten(back).alias(f"{name}_before"), F.flatten(ahead).alias(f"{name}_after")]
+    def inherited(at: Column, before: Column, after: Column) -> Column:
+        block = F.col("candidates")[at]
 
-    return F.struct(*gaps(_SHORT + _NEAR_GOOD, "decided"), *gaps(_SHORT, "long"))
+        def is_good(side: Column) -> Column:
+            return F.coalesce(F.get(labels, side), page_edge) == _GOOD
 
+        def belongs_with(side: Column) -> Column:
+            return _is_marked() | (F.get("candidates", side)["section"] == block["section"])
 
-def _is_good_in_context(block: Column, at: Column) -> Column:
-    def neighbour(which: str) -> Column:
-        return at + F.col("gaps")[which][at]
+        from_before = is_good(before) & (is_good(after) | belongs_with(before))
+        from_after = is_good(after) & (block["heading"] | belongs_with(after))
+        return F.when(from_before | from_after, _GOOD).otherwise(_BAD)
 
-    def label(index: Column) -> Column:
-        return F.coalesce(F.get("labels", index), F.when(_is_marked(), _GOOD).otherwise(_BAD))
+    def settle(gap: Column, at: Column) -> Column:
+        label = inherited(at, at - gap["back"], at + gap["ahead"])
+        return F.when(labels[at] == ambiguous, label).otherwise(labels[at])
 
-    def in_same_section(which: str) -> Column:
-        return F.get("candidates", neighbour(which))["section"].eqNullSafe(block["section"])
+    return F.transform(_gaps_to_decided(labels), settle)
 
-    # Near-good blocks follow a good neighbour on either side, and are then decided themselves.
-    # Failing any good block, they are the best that the page has.
-    beside_good = (label(neighbour("decided_before")) == _GOOD) | (
-        label(neighbour("decided_after")) == _GOOD
-    )
-    promoted = beside_good | _is_marked() | ~F.col("any_good")
 
-    def is_good(index: Column) -> Column:
-        return (label(index) == _GOOD) | ((label(index) == _NEAR_GOOD) & promoted)
+def _gaps_to_decided(labels: Column) -> Column:
+    """How far ``back`` and ``ahead`` of each undecided block the nearest decided ones lie."""
+
+    def within(length: Column) -> Column:
+        def gaps(place: Column) -> Column:
+            return F.struct(place.alias("back"), (length + 1 - place).alias("ahead"))
 
-    # Between a good and a bad neighbour, a short block follows the one that it belongs with.
-    before, after = is_good(neighbour("long_before")), is_good(neighbour("long_after"))
-    inherited = (
-        (before & after)
-        | (before & (_is_marked() | in_same_section("long_before")))
-        | (after & (_is_marked() | in_same_section("long_after") | block["heading"]))
-    )
-    return F.when(label(at) == _SHORT, inherited).otherwise(is_good(at))
+        return F.transform(F.sequence(F.lit(1), length), gaps)
+
+    runs = F.regexp_extract_all(F.concat_ws("", labels), F.lit(f"[{_SHORT}{_NEAR_GOOD}]+|."), 0)
+    return F.flatten(F.transform(runs, lambda run: let(F.length(run), within)))

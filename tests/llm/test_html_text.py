@@ -39,6 +39,7 @@ def test_without_helpful_markup_the_densities_and_neighbours_decide(spark):
             GOOD,
             "End.",
         ],
+        f"<div>{paragraphs(GOOD)}</div><div>{NEAR_GOOD}</div>": [GOOD],
         f'<p><a href="/next">{GOOD}</a></p>': [],
         LINKS + paragraphs(NEAR_GOOD): [NEAR_GOOD],
         paragraphs("Only this."): [],
