@@ -4,12 +4,12 @@ The folder holds
 
 - ``frequencies.u32``: the one frequency table of all blocks, counted over the whole corpus;
 - ``blocks/*.rans``: the documents in ascending ``doc_id``, in blocks of whole documents;
-- ``checkpoints``: a Parquet row per block with its file, byte range, first ``doc_id`` and ``start``,
+- ``checkpoints``: a Parquet row per block, with its file, byte range, first id and ``start``,
   the number of ids before it. It is written last, and only the blocks that it lists count.
 
-All numbers are little-endian. A block is ``_HEADER``, the ids of its documents, the rANS lane states,
-the documents' lengths, the rANS words, a byte per document that is 1 where its id is null, and a
-CRC-32 of all that. The header holds the CRC-32 of the frequency table.
+All numbers are little-endian. A block is ``_HEADER``, the ids of its documents, the rANS lane
+states, the documents' lengths, the rANS words, a byte per document that is 1 where its id is null,
+and a CRC-32 of all that. The header holds the CRC-32 of the frequency table.
 """
 
 import os
@@ -27,19 +27,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm import rans
-from ordermill.llm.batches import bounds_of, chunks, split_bytes, sum_over
+from ordermill.llm.batches import bounds_of, chunks, joined_bytes, split_bytes, sum_over
 from ordermill.llm.task_files import RangeReader, RollingWriter
 from ordermill.llm.tokenising import TextEncoder, encoder_for
 from ordermill.session import shuffle_partitions
 from ordermill.sources.files import Location
 from ordermill.sources.shipping import Batches, map_batches
-from ordermill.sources.workspace import staged
+from ordermill.sources.workspace import materialise, staged
 
 _MAGIC = b"rAN1"
 # Magic, checksum of the frequency table, and the numbers of documents, lanes and words.
 _HEADER = struct.Struct("<4sIIIQ")
 
-_BLOCKS = "task int, file string, offset long, length long, first_doc_id long, n_tokens long, start long"
+_BLOCKS = (
+    "task int, file string, offset long, length long, first_doc_id long, n_tokens long, start long"
+)
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 
@@ -48,14 +50,14 @@ def write_token_files(
     folder: str,
     tokenizer_file: str,
     end_id: int = 0,
-    block_text_bytes: int = 2**22,
+    block_tokens: int = 2**20,
     file_bytes: int = 2**30,
 ) -> None:
     """Encode every whole text, append ``end_id`` to each, and write them to a new folder.
 
-    A block holds the documents of about ``block_text_bytes`` of text. A null or empty text is the end
-    id alone. Repeated rows are all written, equal ids are ordered by a hash of the text, and null
-    ids come first. Other columns are ignored, and an empty table gives a folder without blocks.
+    A block holds whole documents, of about ``block_tokens`` ids in all. A null or empty text is the
+    end id alone. Repeated rows are all written, ties in ``doc_id`` go by a hash of the ids, and
+    nulls come first. Other columns are ignored, and an empty table gives a folder without blocks.
     """
     spark = docs.sparkSession
     target = Location(spark, folder)
@@ -63,20 +65,21 @@ def write_token_files(
         raise FileExistsError(f"{target} is not empty")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     n_ids = max(TextEncoder(definition).n_ids, end_id + 1)
-    tokenised = partial(_tokenised, spark.sparkContext.broadcast(definition), end_id)
-
-    # Tokenising twice is cheaper than storing the uncompressed ids of the whole corpus in between.
-    count = partial(_id_counts, tokenised, n_ids)
-    counts = sum_over(docs.select("text"), count, np.zeros(n_ids, np.int64))
-    frequencies = rans.FrequencyTable.from_counts(counts).frequencies.astype("<u4").tobytes()
-    (target / "frequencies.u32").create_bytes(frequencies)
-
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
-    in_order = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    writer = partial(RollingWriter, str(target / "blocks"), ".rans", file_bytes)
-    write = partial(_write_blocks, tokenised, frequencies, writer, block_text_bytes)
-    with staged(spark, map_batches(in_order, write, _BLOCKS)) as blocks:
-        _with_corpus_starts(blocks).write.parquet(str(target / "checkpoints"))
+    id_type = np.min_scalar_type(n_ids - 1)
+    tokenise = partial(_tokenise, spark.sparkContext.broadcast(definition), end_id, id_type)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    with staged(spark, map_batches(texts, tokenise, "doc_id long, ids binary")) as tokenised:
+        count = partial(_id_counts, id_type, n_ids)
+        counts = sum_over(tokenised.select("ids"), count, np.zeros(n_ids, np.int64))
+        frequencies = rans.FrequencyTable.from_counts(counts).frequencies.astype("<u4").tobytes()
+        (target / "frequencies.u32").create_bytes(frequencies)
+
+        order = "doc_id", F.xxhash64("ids")
+        in_order = tokenised.repartitionByRange(*order).sortWithinPartitions(*order)
+        writer = partial(RollingWriter, str(target / "blocks"), ".rans", file_bytes)
+        write = partial(_write_blocks, id_type, frequencies, writer, block_tokens)
+        blocks = materialise(map_batches(in_order, write, _BLOCKS))
+    _with_corpus_starts(blocks).write.parquet(str(target / "checkpoints"))
 
 
 def read_token_files(
@@ -84,8 +87,8 @@ def read_token_files(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``start``, ``n_tokens`` and ``ids``, as 32-bit integers.
 
-    ``first`` and ``last`` limit it to the documents that hold some of those positions in the stream of
-    ids, and only their blocks are read. A block or table that fails its checksum fails the job.
+    ``first`` and ``last`` limit it to the documents that hold some of those positions in the stream
+    of ids, and only their blocks are read. A block or table that fails its checksum fails the job.
     """
     source = Location(spark, folder)
     wanted = F.col("start") + F.col("n_tokens") > first
@@ -97,26 +100,31 @@ def read_token_files(
     return map_batches(blocks.repartitionByRange(tasks, "start"), read, _DOCUMENTS).where(wanted)
 
 
-def _tokenised(definition: Broadcast, end_id: int, texts: pa.Array) -> tuple[np.ndarray, ...]:
+def _tokenise(definition: Broadcast, end_id: int, id_type: np.dtype, batches: Batches) -> Batches:
     # Spark already runs one worker per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    ids, bounds = encoder_for(definition.value).encode(texts)
-    return np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
+    encoder = encoder_for(definition.value)
+    for chunk in chunks(batches, "text"):
+        ids, bounds = encoder.encode(chunk["text"])
+        ended = np.insert(ids.astype(id_type), bounds[1:], end_id)
+        ids = split_bytes(ended, bounds + np.arange(len(bounds)))
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids})
 
 
-def _id_counts(tokenised: partial, n_ids: int, batches: Batches) -> Iterator[np.ndarray]:
-    for chunk in chunks(batches, "text"):
-        yield np.bincount(tokenised(chunk["text"])[0], minlength=n_ids)
+def _id_counts(id_type: np.dtype, n_ids: int, batches: Batches) -> Iterator[np.ndarray]:
+    for chunk in chunks(batches, "ids"):
+        yield np.bincount(joined_bytes(chunk["ids"])[0].view(id_type), minlength=n_ids)
 
 
 def _write_blocks(
-    tokenised: partial, frequencies: bytes, writer: partial, text_bytes: int, batches: Batches
+    id_type: np.dtype, frequencies: bytes, writer: partial, block_tokens: int, batches: Batches
 ) -> Batches:
     codec, start = _BlockCodec(frequencies), 0
     task = pa.array([TaskContext.get().partitionId()], pa.int32())
     with closing(writer()) as files:
-        for chunk in chunks(batches, "text", text_bytes):
-            ids, lengths = tokenised(chunk["text"])
+        for chunk in chunks(batches, "ids", block_tokens * id_type.itemsize):
+            data, bounds = joined_bytes(chunk["ids"])
+            ids, lengths = data.view(id_type), np.diff(bounds) // id_type.itemsize
             file, offset, length = files.append(codec.pack(chunk["doc_id"], lengths, ids))
             place = {"task": task, "file": [file], "offset": [offset], "length": [length]}
             held = {"first_doc_id": chunk["doc_id"][:1], "n_tokens": [len(ids)], "start": [start]}

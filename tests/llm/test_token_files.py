@@ -72,12 +72,13 @@ def test_coding_round_trips_near_the_entropy(count, alphabet):
     assert 8 * words.nbytes <= 1.02 * -np.log2(counts[symbols] / max(1, count)).sum()
 
 
-def test_files_hold_every_document_in_order(spark, as_if_large, tmp_path, tokenizer, tokenizer_file):
+def test_files_hold_all_documents_in_order(spark, as_if_large, tmp_path, tokenizer, tokenizer_file):
     rows = [(n * 7 % 200, prose(n, n)) for n in range(200)]
-    rows += [(None, "no id"), (-3, None), (300, ""), *[(301, "twice!")] * 2, (302, prose(90_000, 0))]
+    rows += [(None, "no id"), (-3, None), (300, ""), (302, prose(90_000, 0))]
+    rows += [(301, "twice!")] * 2
     folder = str(tmp_path / "tokens")
     docs = with_clashes(documents(spark, rows), "tie", "start")
-    write_token_files(docs, folder, tokenizer_file, block_text_bytes=5000, file_bytes=8000)
+    write_token_files(docs, folder, tokenizer_file, block_tokens=2000, file_bytes=8000)
     # A file as an attempt that was lost would leave it, made up for the test.
     Path(folder, "blocks", "000000-lost-00000.rans").write_bytes(b"half a block")
 
