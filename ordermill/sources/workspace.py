@@ -52,8 +52,8 @@ def scratch(spark: SparkSession) -> Iterator[ScratchFolder]:
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+def staged(spark: SparkSession, rows: DataFrame, codec: str | None = None) -> Iterator[DataFrame]:
     """Write rows out and read them back through ``spark``. The files last until the block ends."""
     with scratch(spark) as folder:
-        rows.write.parquet(str(folder))
+        rows.write.parquet(str(folder), compression=codec)
         yield spark.read.schema(rows.schema).parquet(str(folder))
