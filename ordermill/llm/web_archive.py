@@ -47,7 +47,7 @@ _BATCH_ROWS = 10_000
 
 @dataclass(frozen=True)
 class ArchiveSettings:
-    """``smallest_revisit`` is the payload size from which a reference is cheaper than a copy."""
+    """``smallest_revisit`` is the payload size from which a revisit is cheaper than a copy."""
 
     smallest_revisit: int = 100
     file_bytes: int = 10**9
@@ -172,7 +172,7 @@ def _record(page: dict, date: str) -> tuple[dict, bytes]:
     }
     if original is None or original["page_id"] == page["page_id"]:
         return fields, head + page["payload"]
-    reference = {
+    revisit = {
         "WARC-Type": "revisit",
         "WARC-Record-ID": f"<{uuid4().urn}>",
         "WARC-Profile": warc.REVISIT_PROFILE,
@@ -181,7 +181,7 @@ def _record(page: dict, date: str) -> tuple[dict, bytes]:
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": original["page_id"],
     }
-    return fields | reference, head
+    return fields | revisit, head
 
 
 def _read_captures(folder: str, shards: Broadcast, batches: Batches) -> Batches:
