@@ -43,11 +43,11 @@ class LeakSearch:
     """
 
     passage_words: int = 16
-    rank: int = 128
-    svd_passes: int = 2
+    rank: int = 256
+    svd_passes: int = 1
     min_cosine: float = 0.3
     shortest_item: int = 5
-    block_bytes: int = 2**18
+    block_bytes: int = 2**16
     seed: int = 0
     rules: LeakRules = LeakRules()
 

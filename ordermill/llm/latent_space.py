@@ -74,7 +74,7 @@ def fit_latent_space(
     """Count the terms in one pass over all passages, and find the space in ``passes`` more."""
     counts = sum_over(corpus, partial(_term_counts, reader, n_terms), np.zeros(n_terms + 1))
     holding, n_passages = counts[:-1], counts[-1]
-    idf = (1 + np.log((1 + n_passages) / (1 + holding))).astype(np.float32)
+    idf = np.log1p((1 + n_passages) / (1 + holding)).astype(np.float32)
     # A word that no query has adds only to its passage's length, as a typical term would.
     idf[BLANK], idf[UNKNOWN] = 0, np.median(idf[FIRST_TERM:])
 
@@ -85,10 +85,11 @@ def fit_latent_space(
         of_queries = _gram_times(queries, idf, thin)
         return of_corpus / max(1, n_passages) + of_queries / len(queries.terms)
 
-    sketch = np.random.default_rng(seed).standard_normal((n_terms, rank + _OVERSAMPLING))
+    # A first step on the queries' share alone needs no pass, and gives the passes a head start.
+    noise = np.random.default_rng(seed).standard_normal((n_terms, rank + _OVERSAMPLING))
+    sketch = _gram_times(queries, idf, _orthonormal(noise))
     for _ in range(passes):
-        orthonormal = np.linalg.qr(sketch[FIRST_TERM:]).Q.astype(np.float32)
-        thin = np.pad(orthonormal, ((FIRST_TERM, 0), (0, 0)))
+        thin = _orthonormal(sketch)
         sketch = gram_times(thin)
 
     # AᵀA is close to sketch (thinᵀ sketch)⁺ sketchᵀ, whose factor has A's right singular vectors.
@@ -99,6 +100,10 @@ def fit_latent_space(
     return LatentSpace(idf, np.ascontiguousarray(basis, np.float32))
 
 
+def _orthonormal(sketch: np.ndarray) -> np.ndarray:
+    return np.pad(np.linalg.qr(sketch[FIRST_TERM:]).Q.astype(np.float32), ((FIRST_TERM, 0), (0, 0)))
+
+
 def _term_counts(reader: TermReader, n_terms: int, batches: Batches) -> Iterator[np.ndarray]:
     for _, passages in reader.read(batches):
         yield np.append(np.bincount(passages.terms.ravel(), minlength=n_terms), len(passages.terms))
