@@ -2,16 +2,18 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from ordermill.session import shuffle_partitions
 from ordermill.sources.shipping import Batches, map_batches
 
 _CHUNK_BYTES = 2**22
+_TOTALS_PER_TASK = 16
 
 
 def chunks(batches: Batches, column: str, chunk_bytes: int = _CHUNK_BYTES) -> Batches:
@@ -99,15 +101,25 @@ def sum_over(
 ) -> np.ndarray:
     """Add up the arrays, shaped like ``zero``, that ``measure`` yields in all tasks.
 
-    They are added in a tree on the executors, so only a few arrays ever reach the session.
+    They are added in a tree on the executors, so only their sum reaches the session.
     """
-    add_up = partial(_task_total, measure, zero.shape, zero.dtype)
-    totals = map_batches(rows, add_up, "total binary")
-    arrays = totals.rdd.map(lambda row, kind=zero.dtype: np.frombuffer(row.total, kind))
-    depth = max(2, arrays.getNumPartitions().bit_length() // 3)
-    return (arrays.treeAggregate(0, np.add, np.add, depth) + zero.ravel()).reshape(zero.shape)
-
-
-def _task_total(measure: Callable, shape: tuple, kind: np.dtype, batches: Batches) -> Batches:
-    total = reduce(np.add, measure(batches), np.zeros(shape, kind))
-    yield pa.record_batch({"total": [total.astype(kind).tobytes()]})
+    add_up = partial(_task_total, zero.shape, zero.dtype)
+    read = partial(_totals, zero.shape, zero.dtype)
+    totals = map_batches(rows, partial(add_up, measure), "total binary")
+    tasks = max(2, shuffle_partitions(rows.sparkSession))
+    while tasks > 1:
+        tasks = -(-tasks // _TOTALS_PER_TASK)
+        totals = map_batches(totals.repartition(tasks), partial(add_up, read), "total binary")
+    return sum(read(totals.toArrow().to_batches()), zero)
+
+
+def _task_total(shape: tuple, kind: np.dtype, measure: Callable, batches: Batches) -> Batches:
+    total = np.zeros(shape, kind)
+    for array in measure(batches):
+        total += array
+    yield pa.record_batch({"total": [total.tobytes()]})
+
+
+def _totals(shape: tuple, kind: np.dtype, batches: Batches) -> Iterable[np.ndarray]:
+    totals = (total.as_buffer() for batch in batches for total in batch["total"])
+    return (np.frombuffer(total, kind).reshape(shape) for total in totals)
