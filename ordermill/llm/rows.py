@@ -36,7 +36,7 @@ def or_empty(text: Column | str) -> Column:
 
 def document_key() -> Column:
     """Tells documents apart even where ``doc_id`` is null or repeated. It is never null."""
-    return F.concat_ws(":", F.xxhash64(or_empty("text")), "doc_id")
+    return F.struct("doc_id", F.xxhash64(or_empty("text")).alias("text_hash"))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
