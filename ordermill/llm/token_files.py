@@ -68,7 +68,9 @@ def write_token_files(
     id_type = np.min_scalar_type(n_ids - 1)
     tokenise = partial(_tokenise, spark.sparkContext.broadcast(definition), end_id, id_type)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    with staged(spark, map_batches(texts, tokenise, "doc_id long, ids binary")) as tokenised:
+    tokenised = map_batches(texts, tokenise, "doc_id long, ids binary")
+    # Token ids have few long repeats, so only a codec with an entropy coder shrinks them much.
+    with staged(spark, tokenised, codec="zstd") as tokenised:
         count = partial(_id_counts, id_type, n_ids)
         counts = sum_over(tokenised.select("ids"), count, np.zeros(n_ids, np.int64))
         frequencies = rans.FrequencyTable.from_counts(counts).frequencies.astype("<u4").tobytes()
