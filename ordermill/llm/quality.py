@@ -53,6 +53,9 @@ MOST_REPEATED_PERCENT = 20
 _STEPS_PER_DOUBLING = 8
 _STRICTEST, _MOST_LENIENT = -16, 40
 
+_SCORES = (*MEASURES, "base_failed", "severity", "worst_rule")
+_FINDINGS = (*_SCORES, "cutoff", "kept")
+
 
 def calibrate(
     docs: DataFrame,
@@ -72,36 +75,8 @@ def calibrate(
     Documents that fail the base rules, and labels that are null or match no document, are left out.
     A repeated ``doc_id`` counts once: with its worst text, and as good if any label says so.
     """
-    if not (0 < risk < 1 and 0 < confidence < 1):
-        raise ValueError("risk and confidence must lie between 0 and 1")
-    tallies = materialise(_labelled_tallies(docs, labels, strata, rules))
-    level = (1 - confidence) / max(1, tallies.select("stratum").distinct().count())
-    fewest_good = math.log(level) / math.log1p(-risk)
-    stands_alone = F.sum("good").over(Window.partitionBy("stratum")) >= fewest_good
-    tallies = tallies.withColumn("pool", F.when(stands_alone, F.col("stratum")).otherwise("thin"))
-
-    rejected = F.col("accepted_from") > F.col("step")
-    steps = F.explode(F.sequence(F.lit(_STRICTEST), F.lit(_MOST_LENIENT)))
-    candidates = (
-        tallies.repartition("pool")
-        .withColumn("step", steps)
-        .groupBy("pool", "step")
-        .agg(
-            F.sum("good").alias("n_good"),
-            F.sum("bad").alias("n_bad"),
-            F.sum(F.when(rejected, F.col("good")).otherwise(0)).alias("good_rejected"),
-            F.sum(F.when(rejected, 0).otherwise(F.col("bad"))).alias("bad_kept"),
-        )
-        .withColumn("p_value", binomial_cdf(F.col("good_rejected"), F.col("n_good"), risk))
-    )
-    in_sequence = Window.partitionBy("pool").orderBy(F.desc("step"))
-    safe = candidates.withColumn("safe", F.max("p_value").over(in_sequence) <= level).where("safe")
-    errors = F.col("good_rejected") + F.col("bad_kept")
-    best = _where_per_pool(safe, errors, F.min)
-    chosen = _where_per_pool(best, F.col("step"), lambda step: F.percentile_approx(step, 0.5))
-    cutoff = F.pow(2, F.col("step") / _STEPS_PER_DOUBLING)
-    members = tallies.select("stratum", "pool").distinct().join(chosen, "pool")
-    return materialise(members.withColumn("cutoff", cutoff).drop("step", "safe"))
+    labelled = narrowed(docs, F.col("doc_id"), labels.select("doc_id"))
+    return _cutoffs(_scored(labelled, strata, rules), labels, risk, confidence)
 
 
 def assess(
@@ -118,8 +93,7 @@ def assess(
     Each row is assessed alone and on its whole text, and existing columns with the added names are
     replaced.
     """
-    added = ("base_failed", "severity", "worst_rule", "cutoff", "kept")
-    return unpacked(_assessed(docs, cutoffs, strata, rules), *MEASURES, *added)
+    return unpacked(_assessed(_scored(docs, strata, rules), cutoffs), *_FINDINGS)
 
 
 def keep_good(
@@ -129,7 +103,21 @@ def keep_good(
     rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
     """The documents that ``assess`` keeps, unchanged."""
-    return unpacked(_assessed(docs, cutoffs, strata, rules).where("kept"))
+    return unpacked(_assessed(_scored(docs, strata, rules), cutoffs).where("kept"))
+
+
+def verdicts(
+    docs: DataFrame,
+    labels: DataFrame,
+    strata: Sequence[str] = ("lang",),
+    risk: float = 0.05,
+    confidence: float = 0.95,
+    rules: Sequence[Rule] = RULES,
+) -> DataFrame:
+    """``calibrate`` and ``assess`` in one pass over the texts, for rows of only ``doc_id``."""
+    scored = materialise(_scored(docs, strata, rules).select("doc_id", "stratum", *_SCORES))
+    cutoffs = _cutoffs(scored, labels, risk, confidence)
+    return _assessed(scored, cutoffs).select("doc_id", *_FINDINGS)
 
 
 def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
@@ -165,29 +153,55 @@ def _scored(docs: DataFrame, strata: Sequence[str], rules: Sequence[Rule]) -> Da
     )
 
 
-def _assessed(
-    docs: DataFrame, cutoffs: DataFrame, strata: Sequence[str], rules: Sequence[Rule]
-) -> DataFrame:
-    sized_by = docs.select(F.to_json(F.struct(*strata)).alias("stratum"))
-    table = cutoffs.select("stratum", "cutoff")
-    rows = lookup(_scored(docs, strata, rules), table, "stratum", "left", sized_by)
+def _assessed(scored: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    rows = lookup(scored, cutoffs.select("stratum", "cutoff"), "stratum", "left")
     within = F.coalesce(F.col("severity") <= F.col("cutoff"), F.lit(True))
     return rows.withColumn("kept", ~F.col("base_failed") & within)
 
 
-def _labelled_tallies(
-    docs: DataFrame, labels: DataFrame, strata: Sequence[str], rules: Sequence[Rule]
-) -> DataFrame:
+def _cutoffs(scored: DataFrame, labels: DataFrame, risk: float, confidence: float) -> DataFrame:
+    if not (0 < risk < 1 and 0 < confidence < 1):
+        raise ValueError("risk and confidence must lie between 0 and 1")
+    tallies = materialise(_labelled_tallies(scored, labels))
+    level = (1 - confidence) / max(1, tallies.select("stratum").distinct().count())
+    fewest_good = math.log(level) / math.log1p(-risk)
+    stands_alone = F.sum("good").over(Window.partitionBy("stratum")) >= fewest_good
+    tallies = tallies.withColumn("pool", F.when(stands_alone, F.col("stratum")).otherwise("thin"))
+
+    rejected = F.col("accepted_from") > F.col("step")
+    steps = F.explode(F.sequence(F.lit(_STRICTEST), F.lit(_MOST_LENIENT)))
+    candidates = (
+        tallies.repartition("pool")
+        .withColumn("step", steps)
+        .groupBy("pool", "step")
+        .agg(
+            F.sum("good").alias("n_good"),
+            F.sum("bad").alias("n_bad"),
+            F.sum(F.when(rejected, F.col("good")).otherwise(0)).alias("good_rejected"),
+            F.sum(F.when(rejected, 0).otherwise(F.col("bad"))).alias("bad_kept"),
+        )
+        .withColumn("p_value", binomial_cdf(F.col("good_rejected"), F.col("n_good"), risk))
+    )
+    in_sequence = Window.partitionBy("pool").orderBy(F.desc("step"))
+    safe = candidates.withColumn("safe", F.max("p_value").over(in_sequence) <= level).where("safe")
+    errors = F.col("good_rejected") + F.col("bad_kept")
+    best = _where_per_pool(safe, errors, F.min)
+    chosen = _where_per_pool(best, F.col("step"), lambda step: F.percentile_approx(step, 0.5))
+    cutoff = F.pow(2, F.col("step") / _STEPS_PER_DOUBLING)
+    members = tallies.select("stratum", "pool").distinct().join(chosen, "pool")
+    return materialise(members.withColumn("cutoff", cutoff).drop("step", "safe"))
+
+
+def _labelled_tallies(scored: DataFrame, labels: DataFrame) -> DataFrame:
     """Good and bad documents per stratum and strictest step that accepts them."""
     labels = labels.select("doc_id", "quality").dropna()
-    scored = _scored(narrowed(docs, F.col("doc_id"), labels), strata, rules)
     worst_text = F.max(F.struct("severity", "stratum")).alias("worst")
     once = scored.where(~F.col("base_failed")).groupBy("doc_id").agg(worst_text)
-    verdicts = labels.groupBy("doc_id").agg((F.max("quality") > 0).alias("is_good"))
+    ratings = labels.groupBy("doc_id").agg((F.max("quality") > 0).alias("is_good"))
     step = F.ceil(F.log2("worst.severity") * _STEPS_PER_DOUBLING)
     accepted_from = F.least(F.greatest(step, F.lit(_STRICTEST)), F.lit(_MOST_LENIENT + 1))
     return (
-        once.join(verdicts, "doc_id")
+        once.join(ratings, "doc_id")
         .groupBy(F.col("worst.stratum").alias("stratum"), accepted_from.alias("accepted_from"))
         .agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad"))
     )

@@ -84,7 +84,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it is kept under its language's calibrated cutoff."""
     docs = read_table(spark, data_dir, "documents")
-    assessed = quality.assess(docs, quality.calibrate(docs, read_table(spark, data_dir, "labels")))
+    assessed = quality.verdicts(docs, read_table(spark, data_dir, "labels"))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdict = ["base_failed", "kept", "severity", "worst_rule", "cutoff"]
     return assessed.select("doc_id", *measures, *verdict)
