@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.rows import let
+from ordermill.operators.skew import lookup
+from ordermill.sources.workspace import materialise
 
 
 @dataclass(frozen=True)
@@ -103,40 +105,55 @@ def format_conversations(
     part = F.floor(F.col("position") / positions_per_part).alias("part")
     turns = F.flatten(F.sort_array(F.collect_list(F.struct("position", "turns")))["turns"])
     parts = records.groupBy("conv_id", part).agg(turns.alias("turns"))
-    return parts.select("conv_id", "part", F.inline(F.array(template.render(F.col("turns")))))
+    rendered = parts.withColumn("rendered", template.render(F.col("turns")))
+    return rendered.select("conv_id", "part", "rendered.*")
 
 
 def conversation_digests(formatted: DataFrame, template: ChatTemplate = TEMPLATE) -> DataFrame:
     """Audit formatted conversations from their text and loss mask alone, one row for each.
 
     ``turns_sha256`` covers every role and text, each followed by a line break, and ``loss_sha256``
-    the trained texts end to end. SHA-256 cannot be computed in pieces, so unlike formatting, this
-    needs each conversation to fit in one row.
+    the trained texts end to end. SHA-256 cannot be computed in pieces, so a conversation of several
+    parts must fit in one row. All others are hashed where they lie.
     """
     text = F.col("text")
+    parts = formatted.groupBy("conv_id").agg(F.count("*").alias("n_parts"))
+    marked = lookup(formatted, materialise(parts.where("n_parts > 1")), "conv_id", "left")
+    is_whole = F.col("conv_id").isNotNull() & F.col("n_parts").isNull()
 
-    def spelt(turns: Column) -> Column:
+    def digest_or_text(piece: Column) -> Column:
+        return F.when(is_whole, F.sha2(piece, 256)).otherwise(piece)
+
+    def digest(pieces: str) -> Column:
+        joined = F.concat_ws("", pieces)
+        return F.when(is_whole, joined).otherwise(F.sha2(joined, 256))
+
+    def of_turns(turns: Column) -> Column:
         lines = F.transform(turns, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-        return _struct(n=F.size(turns), lines=F.concat_ws("", lines))
+        return _struct(size=F.size(turns), content=digest_or_text(F.concat_ws("", lines)))
+
+    def of_trained(trained: Column) -> Column:
+        return _struct(size=F.length(trained), content=digest_or_text(trained))
+
+    def summed(sizes: str) -> Column:
+        return F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
 
     read_back = _struct(
         is_last=F.col("part").isNull(),
         part=F.col("part"),
-        turns=let(template.parse(text), spelt),
-        trained=F.concat_ws("", template.trained_texts(text, F.col("loss_spans"))),
+        turns=let(template.parse(text), of_turns),
+        trained=let(F.concat_ws("", template.trained_texts(text, F.col("loss_spans"))), of_trained),
     )
-    conversations = formatted.groupBy("conv_id").agg(
+    conversations = marked.groupBy("conv_id", "n_parts").agg(
         F.sort_array(F.collect_list(read_back)).alias("parts"),
         F.sum(F.length(text)).alias("formatted_chars"),
     )
-    n_turns = F.aggregate("parts.turns.n", F.lit(0).cast("long"), lambda total, n: total + n)
-    trained = F.concat_ws("", "parts.trained")
     return conversations.select(
         "conv_id",
-        n_turns.alias("n_turns"),
-        F.sha2(F.concat_ws("", "parts.turns.lines"), 256).alias("turns_sha256"),
-        F.length(trained).cast("long").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
+        summed("parts.turns.size").alias("n_turns"),
+        digest("parts.turns.content").alias("turns_sha256"),
+        summed("parts.trained.size").alias("loss_chars"),
+        digest("parts.trained.content").alias("loss_sha256"),
         "formatted_chars",
     )
 
