@@ -1,30 +1,27 @@
-"""Interleaving sources to target weights by proportionate-fair scheduling (Baruah et al., 1996).
+"""Interleaving sources to target weights, in the proportionate-fair order of ``pfair``.
 
-Block j, counted from 0, of a source with weight w is released at time floor(j / w) and is due by
-ceil((j + 1) / w). Serving the released block with the earliest deadline meets every deadline, so in
-every prefix of the mixture each source is less than one block from its target.
-
-With whole-number shares the order repeats after their sum. That one cycle is worked out ahead, and
-every task then finds its documents' positions by arithmetic.
+In every prefix of the mixture, each source is less than one block from its target. With
+whole-number shares the order repeats after their sum, so at most one cycle of it is worked out.
+Places are found from ids and sources alone, and only then joined to the documents.
 """
 
-import heapq
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.rows import packed, unpacked, with_shuffled_rank
+from ordermill.llm import pfair
+from ordermill.llm.rows import packed, unpacked, with_copy_number, with_shuffled_rank
+from ordermill.operators.skew import lookup
+from ordermill.sources.workspace import materialise
 
 Source = str | None
 
-# Weights are a per-source setting, so their number is bounded, and with it the broadcast cycle.
+# Weights are a per-source setting that every task holds, so their number is bounded.
 MOST_SOURCES = 100_000
-LONGEST_CYCLE = 1_000_000
 
 _ADDED = ("target_weight", "block", "release", "deadline", "position", "selected")
 
@@ -60,9 +57,9 @@ def schedule_sources(
 
     Each source is shuffled by ``seed`` and cut into blocks of ``block_docs`` documents. Added are
     the source's ``target_weight``; the ``block`` with its ``release`` and ``deadline``, in blocks;
-    the document's ``position``; and ``selected``, true for the first ``length`` positions. By
-    default the mixture ends where its first source runs out; beyond that, the source's positions
-    stay vacant. Weights that need a cycle over ``LONGEST_CYCLE`` blocks are rounded to one.
+    ``selected``, true for the documents that fill the first ``length`` positions; and for those,
+    their ``position``. By default the mixture ends where its first source runs out; in a longer one
+    that source's positions stay vacant. Weights count to thirteen decimal places of their sum.
 
     A source without a positive weight gets null places and is not selected. The weight of the null
     source is ``weights[None]``. Repeated rows each take a position, equal deadlines go to the
@@ -90,75 +87,87 @@ def whole_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
     exact = {s: Fraction(str(weights[s])) for s in sorted(weights, key=_by_name) if weights[s]}
     total = sum(exact.values())
     exact_cycle = math.lcm(*((weight / total).denominator for weight in exact.values()))
-    cycle = min(exact_cycle, LONGEST_CYCLE)
+    cycle = min(exact_cycle, pfair.LONGEST_CYCLE)
     return {source: max(1, round(weight / total * cycle)) for source, weight in exact.items()}
 
 
-def earliest_deadline_cycle(shares: Sequence[int]) -> list[list[int]]:
-    """For each source, the times within one cycle at which its blocks are served."""
-    cycle = sum(shares)
-    served = [[] for _ in shares]
-    releases = defaultdict(list, {0: list(range(len(shares)))})
-    ready = []
-    for time in range(cycle):
-        for source in releases.pop(time, ()):
-            deadline = -(-(len(served[source]) + 1) * cycle // shares[source])
-            heapq.heappush(ready, (deadline, source))
-        _, source = heapq.heappop(ready)
-        served[source].append(time)
-        releases[max(time + 1, len(served[source]) * cycle // shares[source])].append(source)
-    return served
-
-
 def _scheduled(
     docs: DataFrame, weights: Mapping[Source, float], length: int | None, block_docs: int, seed: int
 ) -> DataFrame:
     if block_docs < 1:
         raise ValueError("block_docs must be at least 1")
-    shares = whole_shares(weights)
-    times = earliest_deadline_cycle(list(shares.values()))
-    cycle = max(1, sum(shares.values()))
-    if length is None:
-        length = _first_vacancy(source_sizes(docs), dict(zip(shares, times)), cycle, block_docs)
-    plan = pa.table(
-        {
-            "planned": pa.array(shares, pa.string()),
-            "stream": pa.array(range(len(shares)), pa.int32()),
-            "share": pa.array(shares.values(), pa.int64()),
-            "times": pa.array(times, pa.list_(pa.int32())),
-        }
-    )
-    plan = docs.sparkSession.createDataFrame(plan)
-
+    mixture = _Mixture(docs, whole_shares(weights), length, block_docs)
     rows = packed(docs, source=F.col("source"), draw=F.xxhash64(F.lit(f"mix {seed}"), "doc_id"))
-    streams = F.broadcast(plan.select("planned", "stream"))
+    streams = F.broadcast(mixture.streams.select("planned", "stream"))
     rows = rows.join(streams, F.col("source").eqNullSafe(F.col("planned")), "left")
-    rows = with_shuffled_rank(rows.fillna({"stream": -1}), "stream", "draw", "rank")
-    rows = rows.join(F.broadcast(plan.drop("planned")), "stream", "left")
-    rows = rows.withColumn("block", F.expr(f"rank div {block_docs}"))
-    time = F.expr(f"(block div share) * {cycle} + times[cast(block % share as int)]")
-    position = time * block_docs + F.col("rank") % block_docs
-    return rows.withColumns(
-        {
-            "target_weight": F.coalesce(F.col("share") / cycle, F.lit(0.0)),
-            "release": F.expr(f"(block * {cycle}) div share"),
-            "deadline": F.expr(f"((block + 1) * {cycle} + share - 1) div share"),
-            "position": position,
-            "selected": F.coalesce(position < length, F.lit(False)),
+    drawn = F.struct(F.coalesce("stream", F.lit(-1)).alias("stream"), "draw")
+    rows = with_copy_number(rows.withColumn("drawn", drawn), "drawn", "copy")
+    rows = rows.withColumn("key", F.struct("drawn.*", "copy"))
+
+    keys = packed(rows.select("key"), stream=F.col("key.stream"), draw=F.col("key.draw"))
+    ranks = unpacked(with_shuffled_rank(keys, "stream", "draw", "rank"), "stream", "rank")
+    places = mixture.places(materialise(ranks)).select("key", *_ADDED)
+    return lookup(rows, materialise(places), "key", "inner")
+
+
+class _Mixture:
+    """The weighted sources, numbered as ``streams``, and as much of their order as is needed."""
+
+    def __init__(
+        self, docs: DataFrame, shares: dict[Source, int], length: int | None, block_docs: int
+    ):
+        spark, counted = docs.sparkSession, source_sizes(docs)
+        sizes = [counted.get(source, 0) for source in shares]
+        streams = {
+            "planned": pa.array(shares, pa.string()),
+            "stream": pa.array(range(len(shares)), pa.int64()),
+            "share": pa.array(shares.values(), pa.int64()),
+            "size": pa.array(sizes, pa.int64()),
         }
-    )
-
-
-def _first_vacancy(
-    sizes: Mapping[Source, int], times: Mapping[Source, list[int]], cycle: int, block_docs: int
-) -> int:
-    """The first position whose source has no document left."""
-    vacancies = []
-    for source, served in times.items():
-        block, within = divmod(sizes.get(source, 0), block_docs)
-        cycles, turn = divmod(block, len(served))
-        vacancies.append((cycles * cycle + served[turn]) * block_docs + within)
-    return min(vacancies, default=0)
+        self.streams = spark.createDataFrame(pa.table(streams))
+        self._cycle, self._block_docs = max(1, sum(shares.values())), block_docs
+
+        # By these times, each source has been asked for a document that it lacks.
+        exhausted = [
+            pfair.deadline(size // block_docs, share, self._cycle)
+            for size, share in zip(sizes, shares.values())
+        ] or [0]
+        slots = min(exhausted) if length is None else min(max(exhausted), -(-length // block_docs))
+        times = pfair.timetable(spark, list(shares.values()), min(slots, self._cycle))
+        self._times = materialise(times.select(F.struct("stream", "turn").alias("visit"), "time"))
+        self._length = self._first_vacancy() if length is None else length
+
+    def places(self, ranks: DataFrame) -> DataFrame:
+        """Add to ``(stream, rank)`` rows what ``schedule_sources`` describes."""
+        selected = F.coalesce(F.col("position") < self._length, F.lit(False))
+        return self._positioned(ranks).withColumns(
+            {
+                "target_weight": F.coalesce(F.col("share") / self._cycle, F.lit(0.0)),
+                "release": self._over_weight("block", rounding="0"),
+                "deadline": self._over_weight("block + 1", rounding="share - 1"),
+                "position": F.when(selected, F.col("position")),
+                "selected": selected,
+            }
+        )
+
+    def _positioned(self, ranks: DataFrame) -> DataFrame:
+        rows = ranks.join(F.broadcast(self.streams.select("stream", "share")), "stream", "left")
+        rows = rows.withColumn("block", F.expr(f"rank div {self._block_docs}"))
+        visit = F.struct("stream", (F.col("block") % F.col("share")).alias("turn"))
+        rows = lookup(rows.withColumn("visit", visit), self._times, "visit", "left")
+        # A position beyond 64 bits is beyond any mixture, and becomes null.
+        time = F.try_multiply(F.expr("block div share"), F.lit(self._cycle)) + F.col("time")
+        first = F.try_multiply(time, F.lit(self._block_docs))
+        return rows.withColumn("position", first + F.col("rank") % self._block_docs)
+
+    def _first_vacancy(self) -> int:
+        """The first position whose source has no document left."""
+        lacking = self.streams.select("stream", F.col("size").alias("rank"))
+        return self._positioned(lacking).agg(F.min("position")).first()[0] or 0
+
+    def _over_weight(self, blocks: str, rounding: str) -> Column:
+        """``blocks`` divided by the weight, in decimals, as the product may exceed 64 bits."""
+        return F.expr(f"(cast({blocks} as decimal(19)) * {self._cycle} + {rounding}) div share")
 
 
 def _by_name(source: Source) -> tuple[bool, str]:

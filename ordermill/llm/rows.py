@@ -6,7 +6,9 @@ from urllib.parse import quote, unquote
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.skew import lookup
 from ordermill.session import shuffle_partitions
+from ordermill.sources.workspace import materialise
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -62,6 +64,17 @@ def with_shuffled_rank(rows: DataFrame, group: str, draw: str, name: str) -> Dat
     return placed.select(*rows.columns, (F.col("range_start") + F.col(name)).alias(name))
 
 
+def with_copy_number(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Number packed rows from 0 within each non-null ``key``. Only those that share one move."""
+    repeated = materialise(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
+    firsts = rows.withColumn(name, F.lit(0))
+    if repeated.isEmpty():
+        return firsts
+    number = F.row_number().over(Window.partitionBy(key).orderBy(_content_hash(rows))) - 1
+    copies = lookup(rows, repeated, key, "left_semi").withColumn(name, number)
+    return lookup(firsts, repeated, key, "left_anti").unionByName(copies)
+
+
 def _callers_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name.startswith(_CALLERS)]
 

@@ -1,11 +1,13 @@
 from collections import Counter
 from fractions import Fraction
+from itertools import islice
+from math import ceil, floor
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ordermill.llm import mixing, queries
+from ordermill.llm import mixing, pfair, queries
 from tests.llm.texts import documents, with_clashes
 from tests.support import bag, column
 
@@ -18,6 +20,17 @@ def largest_lag(order: list, shares: dict) -> Fraction:
     return Fraction(worst, total)
 
 
+def brute_force(shares: list[int], slots: int) -> list[tuple]:
+    """Every time, with the source and block that is released and due first."""
+    periods, served, order = [Fraction(sum(shares), share) for share in shares], Counter(), []
+    for time in range(slots):
+        released = (s for s, period in enumerate(periods) if floor(served[s] * period) <= time)
+        source = min(released, key=lambda s: ceil((served[s] + 1) * periods[s]))
+        order.append((time, source, served[source]))
+        served[source] += 1
+    return order
+
+
 def corpus(spark, **sizes):
     sources = [source for source, size in sizes.items() for _ in range(size)]
     return documents(spark, ((n, "", "en", source) for n, source in enumerate(sources)))
@@ -26,10 +39,50 @@ def corpus(spark, **sizes):
 @settings(database=None, deadline=None)
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
 def test_every_prefix_of_a_cycle_is_within_one_block(shares):
-    times = mixing.earliest_deadline_cycle(shares)
-    served = sorted((time, source) for source, own in enumerate(times) for time in own)
-    assert [time for time, _ in served] == list(range(sum(shares)))
-    assert largest_lag([source for _, source in served] * 2, dict(enumerate(shares))) < 1
+    order = [source for _, source, _ in islice(pfair.serve(shares), 2 * sum(shares))]
+    assert order == order[: sum(shares)] * 2
+    assert largest_lag(order, dict(enumerate(shares))) < 1
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.integers(1, 3) | st.integers(1, 40), min_size=1, max_size=8))
+def test_the_order_can_be_taken_up_at_any_time(shares):
+    expected = brute_force(shares, sum(shares) + 5)
+    for start in range(len(expected) - 3):
+        assert list(islice(pfair.serve(shares, start), 3)) == expected[start : start + 3]
+
+
+def test_rare_sources_are_followed_over_long_waits():
+    shares = [1, 2, 3, 70_001, 70_001, 160_007]
+    in_one_run = list(islice(pfair.serve(shares), sum(shares)))
+    for start in range(7, sum(shares), 29_989):
+        served = Counter(source for _, source, _ in in_one_run[:start])
+        assert pfair.served_before(shares, start) == [served[s] for s in range(len(shares))]
+
+
+def test_spans_join_up_far_into_a_huge_mixture():
+    shares, start = [30_000_000_019, 9_000_000_001, 700_000_003, 5_000_011], 33_333_333_333
+    served = pfair.served_before(shares, start)
+    for time, source, _ in islice(pfair.serve(shares, start), 20_000):
+        served[source] += 1
+        lags = (n * sum(shares) - (time + 1) * share for n, share in zip(served, shares))
+        assert max(map(abs, lags)) < sum(shares)
+    assert served == pfair.served_before(shares, start + 20_000)
+
+
+def test_tasks_together_give_the_order_of_one_run(spark):
+    shares = [1, 7, 300, 301, 1009]
+    assert bag(pfair.timetable(spark, shares, 1500, span=97)) == bag(brute_force(shares, 1500))
+
+
+def test_weights_with_a_cycle_far_longer_than_the_corpus(spark):
+    weights = {"a": 1 / 3, "b": 2**-0.5, "c": 1e-11}
+    rows = mixing.schedule_sources(corpus(spark, a=40, b=200, c=3), weights).collect()
+    shares = mixing.whole_shares(weights)
+    order = [(time, "abc"[s], block) for time, s, block in brute_force([*shares.values()], 200)]
+    end = next(time for time, source, block in order if (source, block) == ("a", 40))
+    assert sorted((r.position, r.source, r.block) for r in rows if r.selected) == order[:end]
+    assert [row.position for row in rows if not row.selected] == [None] * (243 - end)
 
 
 @pytest.mark.parametrize("block_docs", [1, 4])
@@ -57,7 +110,7 @@ def test_a_budget_is_shared_evenly_without_repeating_a_source():
 
 def test_weights_become_whole_shares():
     assert mixing.whole_shares({"a": 0.25, "b": 0.1, "c": 0}) == {"a": 5, "b": 2}
-    assert mixing.whole_shares({"a": 10**9, "b": 1}) == {"a": mixing.LONGEST_CYCLE, "b": 1}
+    assert mixing.whole_shares({"a": 10**9, "b": 1}) == {"a": 10**9, "b": 1}
     with pytest.raises(ValueError):
         mixing.whole_shares({"a": -1})
 
