@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, replace
 from html import unescape
+from typing import NamedTuple
 
 # What a block lies in, as far as the markup tells.
 UNMARKED, MAIN, ARTICLE, FURNITURE = 0, 1, 2, -1
@@ -31,6 +32,20 @@ _ARTICLE_NAME = re.compile(r"(article|entry|post|story)[-_]*(body|content|text)"
 # Such names describe an element's contents or state, as in "has-sidebar", and not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(^|[-_])(and|category|has|no|tag|with|without)[-_].*")
 
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
+
+# Headings that open the readers' comments, in English, German, French and Spanish.
+_COMMENTS = "(comments?|replies|reply|responses?|kommentare?|commentaires?|comentarios?)"
+_COMMENTS_HEADING = re.compile(
+    rf"\d+ {_COMMENTS}( (on|to|zu|sur|en) .*)?|{_COMMENTS} \(\d+\)|(reader|leave a) {_COMMENTS}"
+)
+_BARE_COMMENTS_HEADING = re.compile("comments|kommentare|commentaires|comentarios")
+
+# Elements that may hold a whole page's content under a name like "layout sidebar-right".
+_WRAPPERS = set("article div form section td".split())
+# Text outside links that is taken to be more than a title and a byline.
+_ARTICLE_CHARS = 400
+
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)
@@ -54,9 +69,30 @@ class _Place:
     unseen: bool = False
 
 
+class _Element(NamedTuple):
+    """An open element, its ``number`` in the page, and what the page had before it."""
+
+    tag: str
+    place: _Place
+    number: int = 0
+    prose_chars: int = 0
+    titles: int = 0
+
+
 def page_blocks(html: str | None) -> list[tuple]:
-    """The page's visible, non-empty blocks in order, as ``BLOCK`` tuples. No input is an error."""
-    page, html, position = _Page(), html or "", 0
+    """The page's visible, non-empty blocks in order, as ``BLOCK`` tuples. No input is an error.
+
+    An element that is named like furniture, but holds a title and most of the page's prose, only
+    wraps the content. A page that has one is read again without heeding its name.
+    """
+    page = _read(html or "", wrappers=set())
+    if wrappers := page.wrappers():
+        page = _read(html, wrappers)
+    return page.blocks
+
+
+def _read(html: str, wrappers: set[int]) -> "_Page":
+    page, position = _Page(wrappers), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
             page.add_text(html[position : markup.start()])
@@ -67,19 +103,29 @@ def page_blocks(html: str | None) -> list[tuple]:
         elif tag:
             page.open(tag.lower(), attributes)
     page.add_text(html[position:])
-    page.end_block()
-    return page.blocks
+    page.finish()
+    return page
 
 
 class _Page:
-    def __init__(self) -> None:
+    def __init__(self, wrappers: set[int]) -> None:
         self.blocks = []
-        self._open, self._open_tags = [("", _Place())], Counter()
+        self._open, self._open_tags = [_Element("", _Place())], Counter()
         self._pieces, self._link_chars, self._place = [], 0, None
         self._after_line_break = self._in_link = False
+        self._elements = self._prose_chars = self._titles = 0
+        self._content_chars = Counter()
+        self._wrappers, self._titled_furniture = wrappers, {}
+
+    def wrappers(self) -> set[int]:
+        """The numbers of the elements that were wrongly taken for furniture."""
+        if self._content_chars[ARTICLE]:
+            return set()
+        least = max(_ARTICLE_CHARS, self._prose_chars / 2)
+        return {number for number, held in self._titled_furniture.items() if held > least}
 
     def add_text(self, raw: str) -> None:
-        place = self._open[-1][1]
+        place = self._open[-1].place
         if place.unseen:
             return
         text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw)
@@ -90,34 +136,75 @@ class _Page:
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BREAKS or (tag == "br" and self._after_line_break):
-            self.end_block()
+            self._end_block()
         if tag == "br":
             self._pieces.append(" ")
             self._after_line_break = True
         elif tag not in _VOID and not (tag in _UNSEEN and attributes.endswith("/")):
-            if tag in ("p", "li") and self._open[-1][0] == tag:
+            if tag in ("p", "li") and self._open[-1].tag == tag:
                 self.close(tag)
-            self._open.append((tag, _inside(self._open[-1][1], tag, attributes, len(self.blocks))))
+            self._elements += 1
+            is_wrapper = self._elements in self._wrappers
+            place = _inside(self._open[-1].place, tag, attributes, len(self.blocks), is_wrapper)
+            self._open.append(_Element(tag, place, self._elements, self._prose_chars, self._titles))
             self._open_tags[tag] += 1
             self._in_link = "href" in attributes.lower() if tag == "a" else self._in_link
 
     def close(self, tag: str) -> None:
         if tag in _BREAKS:
-            self.end_block()
+            self._end_block()
         remaining = self._open_tags[tag] - 1
         while self._open_tags[tag] > remaining >= 0:
-            self._open_tags[self._open.pop()[0]] -= 1
+            self._close_innermost()
         self._in_link = self._in_link and self._open_tags["a"] > 0
 
-    def end_block(self) -> None:
+    def finish(self) -> None:
+        self._end_block()
+        while self._open:
+            self._close_innermost()
+
+    def _close_innermost(self) -> None:
+        element = self._open.pop()
+        self._open_tags[element.tag] -= 1
+        has_title = self._titles > element.titles
+        if has_title and element.tag in _WRAPPERS and element.place.region == FURNITURE:
+            self._titled_furniture[element.number] = self._prose_chars - element.prose_chars
+
+    def _end_block(self) -> None:
         if place := self._place:
             text = " ".join("".join(self._pieces).split())
+            if place.heading and self._opens_comments(text, place):
+                place = replace(place, region=FURNITURE)
+                self._make_rest_of_section_furniture()
+            elif self._open_tags["h1"]:
+                self._titles += 1
+            self._prose_chars += len(text) - self._link_chars
+            self._content_chars[place.region] += len(text) - self._link_chars
             self.blocks.append((text, self._link_chars, place.heading, place.section, place.region))
         self._pieces, self._link_chars, self._place = [], 0, None
 
-
-def _inside(parent: _Place, tag: str, attributes: str, blocks_before: int) -> _Place:
-    given = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+    def _opens_comments(self, heading: str, place: _Place) -> bool:
+        """Comments follow the article. A bare "Comments" may also head a part of the article."""
+        if place.region == ARTICLE:
+            return False
+        content = self._prose_chars - self._content_chars[FURNITURE]
+        if place.region != FURNITURE and content < _ARTICLE_CHARS:
+            return False
+        heading, opens_section = heading.lower().rstrip(": "), place.section == len(self.blocks) + 1
+        is_bare = opens_section and _BARE_COMMENTS_HEADING.fullmatch(heading)
+        return bool(is_bare or _COMMENTS_HEADING.fullmatch(heading))
+
+    def _make_rest_of_section_furniture(self) -> None:
+        for depth in reversed(range(len(self._open))):
+            element = self._open[depth]
+            self._open[depth] = element._replace(place=replace(element.place, region=FURNITURE))
+            if element.tag in _SECTIONS or element.place.region == FURNITURE:
+                break
+
+
+def _inside(parent: _Place, tag: str, attributes: str, n_blocks: int, is_wrapper: bool) -> _Place:
+    attributes = attributes and _CAMEL_HUMP.sub("-", attributes).lower()
+    given = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     if tag in _UNSEEN or "hidden" in given or _HIDING_STYLE.search(given.get("style", "")):
         return replace(parent, unseen=True)
     if tag not in _BREAKS or tag in ("html", "body"):
@@ -125,17 +212,24 @@ def _inside(parent: _Place, tag: str, attributes: str, blocks_before: int) -> _P
     # A heading's id repeats its words, and says nothing about its place.
     naming = ("class",) if tag in _HEADINGS else ("class", "id", "role", "itemprop")
     names = " ".join(given.get(attribute, "") for attribute in naming).split() if given else []
-    section = blocks_before + 1 if tag in _SECTIONS else parent.section
-    return _Place(_region(parent.region, tag, names), section, tag in _HEADINGS, parent.unseen)
+    section = n_blocks + 1 if tag in _SECTIONS else parent.section
+    region = _region(parent.region, tag, names, is_wrapper)
+    return _Place(region, section, tag in _HEADINGS, parent.unseen)
 
 
-def _region(outer: int, tag: str, names: list[str]) -> int:
+def _region(outer: int, tag: str, names: list[str], is_wrapper: bool) -> int:
     if tag == "main" or (outer == UNMARKED and "main" in names):
         return max(outer, MAIN)
-    words = {w for name in names for w in re.findall("[a-z]+", _DESCRIPTIVE_NAME.sub("", name))}
+    words = {word for name in names for word in _words_of(name)}
     site_header = outer == UNMARKED and (tag == "header" or {"header", "site-header"} & set(names))
-    if tag in _FURNITURE_TAGS or words & _FURNITURE_NAMES or site_header:
+    if not is_wrapper and (tag in _FURNITURE_TAGS or words & _FURNITURE_NAMES or site_header):
         return FURNITURE
     if outer != FURNITURE and (tag == "article" or any(map(_ARTICLE_NAME.fullmatch, names))):
         return ARTICLE
     return outer
+
+
+def _words_of(name: str) -> list[str]:
+    """Its words, and each two of them joined, as "side-bar" means "sidebar"."""
+    words = re.findall("[a-z]+", _DESCRIPTIVE_NAME.sub("", name))
+    return [*words, *map("".join, zip(words, words[1:]))]

@@ -51,6 +51,7 @@ def test_furniture_goes_even_where_it_reads_like_prose(spark):
     tags = ["nav", "header", "footer", "aside", "form", "script", "style", "noscript", "template"]
     marks = ["class='cookie-notice'", "id=comments", 'class="box ad"', 'role="navigation"']
     marks += ["hidden", 'style="display: none"', 'CLASS="left_sidebar"']
+    marks += ["id=cookieBanner", "class=sideBar"]
     furniture = [f"<{tag}><p>No. {GOOD}</p></{tag}>" for tag in tags]
     furniture += [f"<div {mark}><div>No.</div><p>No. {GOOD}</p></div>" for mark in marks]
     pages = [f'<div class="has-sidebar">{part}<p>{GOOD}</p>{part}</div>' for part in furniture]
@@ -67,6 +68,38 @@ def test_a_marked_article_is_kept_whole_and_alone(spark):
     assert texts_of(spark, page) == [["Title", "Hi.", KEYWORDS, "Bye."]]
 
 
+def test_a_wrapper_named_like_furniture_does_not_take_the_article_with_it(spark):
+    content = f'<h1>Title</h1>{paragraphs(GOOD, GOOD)}<div class="sidebar">No. {GOOD}</div>'
+    pages = [
+        f'<div class="layout sidebar-right">{content}</div>',
+        f'<form id="page"><div class="content-sidebar-wrap">{LINKS}{content}',
+        f'<article class="post comments-open">{content}</article><p>No. {GOOD}</p>',
+    ]
+    assert texts_of(spark, *pages) == [["Title", GOOD, GOOD]] * len(pages)
+
+
+def test_long_furniture_is_no_wrapper(spark):
+    long = paragraphs(*[f"No. {GOOD}"] * 5)
+    pages = [
+        f'<p>{GOOD}</p><div id="comments">{long}</div>',
+        f'<p>{GOOD}</p><div id="comments"><h1>Comments</h1>{long}</div>',
+        f'<div class="banner"><h1>Site</h1>{long}</div><article>{GOOD}</article>',
+    ]
+    assert texts_of(spark, *pages) == [[GOOD]] * len(pages)
+
+
+def test_comments_that_only_a_heading_marks_are_dropped(spark):
+    body, said = paragraphs(GOOD, GOOD), f"<div><p>No. {GOOD}</p></div>"
+    cases = {
+        f"{body}<h3>2 Comments</h3>{said}{said}": [GOOD, GOOD],
+        f"{body}<div><h2>Kommentare (1)</h2>{said}</div>{body}": [GOOD] * 4,
+        f"{body}<section><h2><b>Comments:</b></h2>{said}</section>": [GOOD, GOOD],
+        f"{body}<h2>Comments</h2>{body}": [GOOD, GOOD, "Comments", GOOD, GOOD],
+        f"<h1>10 comments on milling</h1>{body}": ["10 comments on milling", GOOD, GOOD],
+    }
+    assert texts_of(spark, *cases) == list(cases.values())
+
+
 def test_text_is_decoded_and_white_space_folded(spark):
     body = (
         "<p title='a>b'> 1 &lt;b&gt;\n &amp;amp;&#x1F600;&nbsp; <b>bo<i>ld<br>on</p>"
