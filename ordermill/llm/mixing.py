@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import pfair
-from ordermill.llm.rows import packed, unpacked, with_copy_number, with_shuffled_rank
+from ordermill.llm.rows import packed, unpacked, with_shuffled_rank, with_unique_key
 from ordermill.operators.skew import lookup
 from ordermill.sources.workspace import materialise
 
@@ -101,10 +101,9 @@ def _scheduled(
     streams = F.broadcast(mixture.streams.select("planned", "stream"))
     rows = rows.join(streams, F.col("source").eqNullSafe(F.col("planned")), "left")
     drawn = F.struct(F.coalesce("stream", F.lit(-1)).alias("stream"), "draw")
-    rows = with_copy_number(rows.withColumn("drawn", drawn), "drawn", "copy")
-    rows = rows.withColumn("key", F.struct("drawn.*", "copy"))
+    rows = with_unique_key(rows.withColumn("drawn", drawn), "drawn", "key")
 
-    keys = packed(rows.select("key"), stream=F.col("key.stream"), draw=F.col("key.draw"))
+    keys = packed(rows.select("key"), stream=F.col("key.drawn.stream"), draw=F.xxhash64("key"))
     ranks = unpacked(with_shuffled_rank(keys, "stream", "draw", "rank"), "stream", "rank")
     places = mixture.places(materialise(ranks)).select("key", *_ADDED)
     return lookup(rows, materialise(places), "key", "inner")

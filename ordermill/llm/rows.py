@@ -64,15 +64,25 @@ def with_shuffled_rank(rows: DataFrame, group: str, draw: str, name: str) -> Dat
     return placed.select(*rows.columns, (F.col("range_start") + F.col(name)).alias(name))
 
 
-def with_copy_number(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Number packed rows from 0 within each non-null ``key``. Only those that share one move."""
+def with_unique_key(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Extend the non-null ``key`` of packed rows to a struct that no two rows share.
+
+    Rows that share a key are told apart by a hash of their content, and equal ones by a number.
+    Only those rows are shuffled, and only equal ones meet in a task.
+    """
+
+    def extended(some: DataFrame, content: Column, copy: Column) -> DataFrame:
+        parts = content.cast("long").alias("content"), copy.alias("copy")
+        return some.withColumn(name, F.struct(key, *parts))
+
     repeated = materialise(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
-    firsts = rows.withColumn(name, F.lit(0))
+    singles = extended(rows, F.lit(0), F.lit(0))
     if repeated.isEmpty():
-        return firsts
-    number = F.row_number().over(Window.partitionBy(key).orderBy(_content_hash(rows))) - 1
-    copies = lookup(rows, repeated, key, "left_semi").withColumn(name, number)
-    return lookup(firsts, repeated, key, "left_anti").unionByName(copies)
+        return singles
+    content = _content_hash(rows)
+    copy = F.row_number().over(Window.partitionBy(key, content).orderBy(key))
+    copies = extended(lookup(rows, repeated, key, "left_semi"), content, copy)
+    return lookup(singles, repeated, key, "left_anti").unionByName(copies)
 
 
 def _callers_columns(rows: DataFrame) -> list[str]:

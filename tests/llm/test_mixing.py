@@ -128,6 +128,16 @@ def test_odd_rows(spark):
     assert mixing.mix_sources(documents(spark, []), {}).count() == 0
 
 
+def test_documents_without_ids_each_get_a_repeatable_place(spark, as_if_large):
+    docs = documents(spark, ((None, f"text {n % 150}", "en", "a") for n in range(200)))
+    places = [
+        bag(mixing.schedule_sources(rows, {"a": 1}, length=200).select("position", "text"))
+        for rows in (docs, docs.repartition(3))
+    ]
+    assert places[0] == places[1]
+    assert sorted(position for position, _ in places[0]) == list(range(200))
+
+
 def test_ready_made_query(spark, medium_shop):
     rows = queries.source_mixture(spark, medium_shop).orderBy("position").collect()
     order = [row.source for row in rows if row.selected]
