@@ -9,7 +9,10 @@ from typing import NamedTuple
 # What a block lies in, as far as the markup tells.
 UNMARKED, MAIN, ARTICLE, FURNITURE = 0, 1, 2, -1
 
-BLOCK = "struct<text:string,link_chars:int,heading:boolean,section:int,region:int>"
+BLOCK = (
+    "struct<text:string,link_chars:int,heading:boolean,section:int,"
+    "region:int,article:int,in_main:boolean>"
+)
 
 _SECTIONS = set("article aside body div footer form header main nav section td".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
@@ -61,12 +64,14 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(frozen=True)
 class _Place:
-    """What an open element passes on to its contents."""
+    """What an open element passes on to its contents. ``article`` is 0 outside any article."""
 
     region: int = UNMARKED
     section: int = 0
     heading: bool = False
     unseen: bool = False
+    article: int = 0
+    in_main: bool = False
 
 
 class _Element(NamedTuple):
@@ -180,7 +185,8 @@ class _Page:
                 self._titles += 1
             self._prose_chars += len(text) - self._link_chars
             self._content_chars[place.region] += len(text) - self._link_chars
-            self.blocks.append((text, self._link_chars, place.heading, place.section, place.region))
+            marks = place.region, place.article, place.in_main
+            self.blocks.append((text, self._link_chars, place.heading, place.section, *marks))
         self._pieces, self._link_chars, self._place = [], 0, None
 
     def _opens_comments(self, heading: str, place: _Place) -> bool:
@@ -214,7 +220,9 @@ def _inside(parent: _Place, tag: str, attributes: str, n_blocks: int, is_wrapper
     names = " ".join(given.get(attribute, "") for attribute in naming).split() if given else []
     section = n_blocks + 1 if tag in _SECTIONS else parent.section
     region = _region(parent.region, tag, names, is_wrapper)
-    return _Place(region, section, tag in _HEADINGS, parent.unseen)
+    article = (parent.article or n_blocks + 1) if region == ARTICLE else 0
+    in_main = parent.in_main or region == MAIN
+    return _Place(region, section, tag in _HEADINGS, parent.unseen, article, in_main)
 
 
 def _region(outer: int, tag: str, names: list[str], is_wrapper: bool) -> int:

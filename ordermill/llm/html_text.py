@@ -4,12 +4,14 @@ The first pass labels each block by itself, from its length, link density and st
 second lets the ambiguous blocks inherit from their nearest decided neighbours. Python only cuts a
 page into blocks; both passes are Spark SQL on the page's own row, so nothing is shuffled.
 
-Markup counts where a page has it. Menus, adverts, comments and the like are bad outright. Where a
-page marks its article, the rest is bad, while the article's edges count as good neighbours and none
-of its blocks is rejected for lack of stop words: it may be a table, code or another language.
+Both passes see every block, and markup is only evidence. Menus, adverts, comments and the like are
+bad outright. Blocks in a marked article or main region lean good: they rank one label higher, may
+hold more links, and count the region's edges as good neighbours. One that lacks stop words is thus
+left to its neighbours, as it may be a table, code or another language. A marked element overrules
+the good blocks around it only if it holds most of the page's prose, so a teaser displaces no story.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from ordermill.functions.steps import own_step
-from ordermill.llm.html_blocks import BLOCK, FURNITURE, UNMARKED, page_blocks
+from ordermill.llm.html_blocks import ARTICLE, BLOCK, FURNITURE, MAIN, UNMARKED, page_blocks
 from ordermill.llm.rows import let, packed, unpacked
 from ordermill.sources.shipping import ship_package
 
@@ -63,14 +65,14 @@ def with_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFr
     rows, blocks = packed(pages, html=F.col("html")), F.col("blocks")
     for columns in (
         {"blocks": _blocks(F.col("html"))},
-        {"content_region": _content_region(blocks, rules)},
-        {"candidates": F.filter(blocks, _may_be_content)},
-        {"labels": _first_labels(F.col("candidates"), rules)},
+        {"alone": F.transform(blocks, lambda block: _label_alone(block, rules))},
+        {"leading_region": _leading_region(blocks, F.col("alone"))},
+        {"labels": _first_labels(blocks, F.col("alone"))},
         {"long_settled": _settled(F.col("labels"), _NEAR_GOOD)},
         {"settled": _settled(F.col("long_settled"), _SHORT)},
     ):
         rows = rows.select("*", own_step(columns))
-    good = F.filter("candidates", lambda _, at: F.col("settled")[at] == _GOOD)
+    good = F.filter(blocks, lambda _, at: F.col("settled")[at] == _GOOD)
     text = F.concat_ws("\n\n", good["text"])
     return unpacked(rows.select("*", own_step({"text": text})), "text")
 
@@ -89,28 +91,69 @@ def _link_density(block: Column) -> Column:
     return block["link_chars"] / F.length(block["text"])
 
 
-def _content_region(blocks: Column, rules: BlockRules) -> Column:
-    """The most specific region that holds more than links."""
-    prose = F.filter(blocks, lambda b: _link_density(b) <= rules.most_link_density_in_article)
-    return F.greatest(F.array_max(prose["region"]), F.lit(UNMARKED))
+def _leading_region(blocks: Column, alone: Column) -> Column:
+    """The kind of the most specific element that holds over half of the text that is not bad.
 
+    Each article is weighed by itself, since many teasers together may outweigh a story.
+    """
+
+    def share(block: Column, label: Column) -> Column:
+        chars = F.when(label == _BAD, 0).otherwise(F.length(block["text"]) - block["link_chars"])
+        marks = (block[name].alias(name) for name in ("article", "in_main"))
+        return F.struct(chars.alias("chars"), *marks)
+
+    def leading(prose: Column) -> Column:
+        def holds_most(is_inside: Callable[[Column], Column]) -> Column:
+            def add(lead: Column, part: Column) -> Column:
+                return lead + F.when(is_inside(part), part["chars"]).otherwise(-part["chars"])
+
+            return F.aggregate(prose, F.lit(0), add) > 0
+
+        def leads(article: Column) -> Column:
+            return (article != 0) & holds_most(lambda part: part["article"] == article)
+
+        return (
+            F.when(let(_majority_candidate(prose), leads), ARTICLE)
+            .when(holds_most(lambda part: part["in_main"]), MAIN)
+            .otherwise(UNMARKED)
+        )
+
+    return let(F.zip_with(blocks, alone, share), leading)
+
+
+def _majority_candidate(prose: Column) -> Column:
+    """The only ``article`` that can hold most of the ``chars``, by Boyer and Moore's vote."""
 
-def _is_marked() -> Column:
-    return F.col("content_region") != UNMARKED
+    def standing(article: Column, lead: Column) -> Column:
+        return F.struct(article.alias("article"), lead.alias("lead"))
 
+    def vote(best: Column, part: Column) -> Column:
+        agrees = part["article"] == best["article"]
+        lead = best["lead"] + F.when(agrees, part["chars"]).otherwise(-part["chars"])
+        return standing(F.when(lead < 0, part["article"]).otherwise(best["article"]), F.abs(lead))
 
-def _may_be_content(block: Column) -> Column:
-    return ~_is_marked() | (block["region"] == F.col("content_region"))
+    return F.aggregate(prose, standing(F.lit(0), F.lit(0)), vote)["article"]
 
 
-def _first_labels(blocks: Column, rules: BlockRules) -> Column:
-    """Near-good blocks are good enough in a marked article, or if the page has nothing better."""
+def _first_labels(blocks: Column, alone: Column) -> Column:
+    """Prose that is marked less specifically than the leading region is bad.
+
+    Other near-good blocks are good enough if their kind of region has nothing better.
+    """
+
+    def weighed(with_good: Column) -> Column:
+        def label(block: Column, own: Column) -> Column:
+            return (
+                F.when(own.isin(_BAD, _SHORT), own)
+                .when(block["region"] < F.col("leading_region"), _BAD)
+                .when(F.array_contains(with_good, block["region"]), own)
+                .otherwise(_GOOD)
+            )
 
-    def relaxed(labels: Column) -> Column:
-        promoted = F.transform(labels, lambda own: F.when(own == _NEAR_GOOD, _GOOD).otherwise(own))
-        return F.when(_is_marked() | ~F.array_contains(labels, _GOOD), promoted).otherwise(labels)
+        return F.zip_with(blocks, alone, label)
 
-    return let(F.transform(blocks, lambda block: _label_alone(block, rules)), relaxed)
+    regions = F.filter(blocks["region"], lambda _, at: alone[at] == _GOOD)
+    return let(F.array_distinct(regions), weighed)
 
 
 def _label_alone(block: Column, rules: BlockRules) -> Column:
@@ -121,13 +164,14 @@ def _label_alone(block: Column, rules: BlockRules) -> Column:
     def by_stop_words(density: Column) -> Column:
         return (
             F.when((density >= rules.high_stop_density) & (length > rules.long_length), _GOOD)
-            .when((density >= rules.low_stop_density) | _is_marked(), _NEAR_GOOD)
+            .when((density >= rules.low_stop_density) & is_marked, _GOOD)
+            .when((density >= rules.low_stop_density) | is_marked, _NEAR_GOOD)
             .otherwise(_BAD)
         )
 
-    length = F.length(block["text"])
-    most_links = F.when(_is_marked(), rules.most_link_density_in_article)
-    linked_title = _is_marked() & block["heading"]
+    length, is_marked = F.length(block["text"]), block["region"] >= MAIN
+    most_links = F.when(is_marked, rules.most_link_density_in_article)
+    linked_title = is_marked & block["heading"]
     links = (_link_density(block) > most_links.otherwise(rules.most_link_density)) & ~linked_title
     words = F.regexp_extract_all(F.lower(block["text"]), F.lit(r"[\p{L}\p{N}]+"), 0)
     return (
@@ -142,16 +186,17 @@ def _settled(labels: Column, ambiguous: str) -> Column:
 
     Between a good and a bad one, a block is good if it shares the good one's section, or heads it.
     """
-    page_edge = F.when(_is_marked(), _GOOD).otherwise(_BAD)
 
     def inherited(at: Column, before: Column, after: Column) -> Column:
-        block = F.col("candidates")[at]
+        block = F.col("blocks")[at]
+        leans_good = block["region"] >= F.greatest("leading_region", F.lit(MAIN))
 
         def is_good(side: Column) -> Column:
-            return F.coalesce(F.get(labels, side), page_edge) == _GOOD
+            past_edge = ~F.get("blocks", side)["region"].eqNullSafe(block["region"])
+            return F.get(labels, side).eqNullSafe(_GOOD) | (leans_good & past_edge)
 
         def belongs_with(side: Column) -> Column:
-            return _is_marked() | (F.get("candidates", side)["section"] == block["section"])
+            return leans_good | (F.get("blocks", side)["section"] == block["section"])
 
         from_before = is_good(before) & (is_good(after) | belongs_with(before))
         from_after = is_good(after) & (block["heading"] | belongs_with(after))

@@ -58,14 +58,45 @@ def test_furniture_goes_even_where_it_reads_like_prose(spark):
     assert texts_of(spark, *pages) == [[GOOD]] * len(pages)
 
 
-def test_a_marked_article_is_kept_whole_and_alone(spark):
+def test_a_marked_article_is_kept_whole_and_alone_if_it_holds_most_prose(spark):
     article = (
         '<header><h1><a href="/self">Title</a></h1></header>'
         f'{paragraphs("Hi.", KEYWORDS)}<div class="advert">{GOOD}</div>{paragraphs("Bye.")}{LINKS}'
         f'<section class="comments"><article>{GOOD}</article></section>'
     )
     page = f"<form><main>{paragraphs(GOOD)}<article>{article}</article></main></form>"
-    assert texts_of(spark, page) == [["Title", "Hi.", KEYWORDS, "Bye."]]
+    longer = page.replace("</header>", f"</header>{paragraphs(GOOD)}")
+    assert texts_of(spark, longer, page) == [
+        ["Title", GOOD, "Hi.", KEYWORDS, "Bye."],
+        [GOOD, "Title", "Hi.", KEYWORDS, "Bye."],
+    ]
+
+
+def test_a_marked_teaser_does_not_displace_the_story(spark):
+    story, whole = f"<div><h1>Title</h1>{paragraphs(GOOD, GOOD)}</div>", ["Title", GOOD, GOOD]
+    summary = f"Next: {NEAR_GOOD}"
+    teaser = f"<article>{summary}</article>"
+    cases = {
+        story + teaser: [*whole, summary],
+        f"<main>{teaser}{story}</main>": [summary, *whole],
+        f"<main>Welcome.</main>{story}": ["Welcome.", *whole],
+        f'{story}<div class="entry-content">{summary}</div>': [*whole, summary],
+        story + teaser * 10: whole + [summary] * 10,
+        paragraphs(NEAR_GOOD) * 3 + LINKS + teaser: [NEAR_GOOD] * 3 + [summary],
+        f"<article>{story}</article>{teaser}<p>No. {GOOD}</p>": [*whole, summary],
+        f"<main>{teaser * 10}</main><p>No. {GOOD}</p>": [summary] * 10,
+    }
+    assert texts_of(spark, *cases) == list(cases.values())
+
+
+def test_the_block_rules_apply_inside_and_around_a_marked_article(spark):
+    cases = {
+        f"<article><p>{GOOD}</p>{LINKS}<p>{KEYWORDS}</p>{LINKS}</article>": [GOOD],
+        f"<article><p>{GOOD}</p>{LINKS}<p>{NEAR_GOOD}</p>{LINKS}</article>": [GOOD, NEAR_GOOD],
+        f"<article>{LINKS}<p>{KEYWORDS}</p>{LINKS}</article>": [KEYWORDS],
+        f'<div>Log in</div><h1>Title</h1><div class="entry-content">{GOOD}</div>': ["Title", GOOD],
+    }
+    assert texts_of(spark, *cases) == list(cases.values())
 
 
 def test_a_wrapper_named_like_furniture_does_not_take_the_article_with_it(spark):
