@@ -5,8 +5,8 @@ Each takes ``(spark, data_dir)``. Those that write files do so in a new folder u
 one, a ``*_SQL`` constant in DuckDB's dialect follows the function, and the tests compare the two.
 """
 
-import math
 import os
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +27,6 @@ SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-# The share of the documents that the training mixture takes. The largest sources give up the rest.
-MIXTURE_BUDGET = 0.8
-
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document and benchmark item that it gives away, with the evidence."""
@@ -50,17 +47,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.assign_shards(docs, SHARDS).withColumn("grown_shard", grown)
 
 
-def mixture_quotas(docs: DataFrame) -> dict[mixing.Source, int]:
-    """How many documents each source contributes: the budget, shared as evenly as possible."""
-    sizes = mixing.source_sizes(docs)
-    return mixing.even_quotas(sizes, math.ceil(MIXTURE_BUDGET * sum(sizes.values())))
-
+def source_mixture(
+    spark: SparkSession, data_dir: str, weights: Mapping[mixing.Source, float] | None = None
+) -> DataFrame:
+    """Each document's place in a training order that lasts while the sources sustain ``weights``.
 
-def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in the training order, and whether it falls within the budget."""
+    By default each source weighs as much as it has documents, so every document gets a position.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
-    quotas = mixture_quotas(docs)
-    return mixing.schedule_sources(docs, weights=quotas, length=sum(quotas.values()))
+    return mixing.schedule_sources(docs, mixing.source_sizes(docs) if weights is None else weights)
 
 
 def token_stream(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

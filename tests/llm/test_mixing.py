@@ -138,8 +138,18 @@ def test_documents_without_ids_each_get_a_repeatable_place(spark, as_if_large):
     assert sorted(position for position, _ in places[0]) == list(range(200))
 
 
+def test_a_document_is_left_out_only_where_the_weights_require_it(spark, tmp_path):
+    sizes = {"hot": 30, "books": 9, "rare": 1}
+    corpus(spark, **sizes).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.source_mixture(spark, str(tmp_path)).orderBy("position").collect()
+    assert [row.position for row in rows] == list(range(40))
+    assert largest_lag([row.source for row in rows], sizes) < 1
+    weighted = queries.source_mixture(spark, str(tmp_path), {"books": 1, "hot": 1})
+    assert Counter(column(weighted.where("selected"), "source")) == {"books": 9, "hot": 9}
+
+
 def test_ready_made_query(spark, medium_shop):
     rows = queries.source_mixture(spark, medium_shop).orderBy("position").collect()
     order = [row.source for row in rows if row.selected]
-    assert len(order) == queries.MIXTURE_BUDGET * len(rows)
+    assert len(order) == len(rows)
     assert largest_lag(order, dict.fromkeys(order, 1)) < 1

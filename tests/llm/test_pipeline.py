@@ -1,7 +1,7 @@
 from collections import Counter
 
 import corpus_pipeline
-from ordermill.llm.queries import MIXTURE_BUDGET, SHARDS
+from ordermill.llm.queries import SHARDS
 from ordermill.sources.workspace import materialise
 from tests.llm.texts import documents, prose, with_clashes
 from tests.support import column, frame
@@ -34,7 +34,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         assert Counter(column(rows, "doc_id")) == Counter(row[0] for row in expected)
 
     small_sources = {None: 1, "s0": 20, "s2": 20, "s4": 20, "s6": 20, "s8": 19}
-    quotas = small_sources | {"hot": MIXTURE_BUDGET * len(clean) - 100}
+    quotas = small_sources | {"hot": 100}
     assert Counter(column(kept[3], "source")) == Counter(column(kept[4], "source")) == quotas
     assert set(column(kept[4], "shard")) <= set(range(SHARDS))
 
