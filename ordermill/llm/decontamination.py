@@ -38,8 +38,9 @@ _COSINES_AT_ONCE = 2**19
 class LeakSearch:
     """``min_cosine`` is relative to the cosine that an item's own words reach in the space.
 
-    Passages are searched in overlapping pairs. Items under ``shortest_item`` words are too short to
-    tell a leak from a coincidence, and are left out.
+    Passages are searched in overlapping pairs. Under ``shortest_item`` words, a leak cannot be told
+    from a coincidence. So short a text is searched as one with its answer, and an item is left out
+    only if the two together are still shorter.
     """
 
     passage_words: int = 16
@@ -61,9 +62,10 @@ def find_leaks(
     ``answer_found``, the ``cosine`` that retrieved it, and ``near_word``, its place in the
     document.
 
-    Case and punctuation don't matter. Null and empty texts, on either side, match nothing. Each row
-    of ``docs`` is searched whole and alone, whatever its id, while repeated items count once. Other
-    columns are ignored, and if either table is empty, so is the result.
+    Case and punctuation don't matter. Null and empty documents match nothing, nor do items with
+    neither text nor answer. Each row of ``docs`` is searched whole and alone, whatever its id,
+    while repeated items count once. Other columns are ignored, and if either table is empty, so is
+    the result.
     """
     schema = StructType.fromDDL(_EVIDENCE)
     ids = docs.schema["doc_id"], benchmark.schema["item_id"]
@@ -89,16 +91,21 @@ def _item_blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[pa.Record
     for block in range(n_blocks):
         table = items.where(F.pmod(F.xxhash64("*"), n_blocks) == block).distinct().toArrow()
         for batch in table.sort_by("text").combine_chunks().to_batches():
-            long_enough = np.diff(plain_words(batch["text"]).bounds) >= max(1, search.shortest_item)
+            n_words = np.diff(plain_words(_answered(batch)).bounds)
+            long_enough = n_words >= max(1, search.shortest_item)
             if long_enough.any():
                 yield batch.filter(long_enough)
 
 
+def _answered(items: pa.RecordBatch) -> pa.Array:
+    return pc.binary_join_element_wise(items["text"], items["answer"], " ")
+
+
 def _leaks_of(
     docs: DataFrame, items: pa.RecordBatch, search: LeakSearch, schema: StructType
 ) -> DataFrame:
     spark = docs.sparkSession
-    answered = pc.binary_join_element_wise(items["text"], items["answer"], " ")
+    answered = _answered(items)
     vocabulary = plain_words(answered).vocabulary.unique()
     queries = Passages.cut(*term_numbers(answered, vocabulary), search.passage_words)
     reader = TermReader(term_type(vocabulary), search.passage_words)
@@ -138,7 +145,8 @@ class _ItemIndex:
 
     def check(self, item: int) -> ItemCheck:
         text, answer = self._texts[item].tolist(), self._answers[item].tolist()
-        return ItemCheck(text, answer, self._space.idf, self._search.rules)
+        search = self._search
+        return ItemCheck(text, answer, self._space.idf, search.rules, search.shortest_item)
 
     def candidates(self, passages: Passages) -> Iterator[tuple]:
         """Each near passage's text, item, cosine and word, and the words that the item may span."""

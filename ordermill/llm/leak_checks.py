@@ -11,11 +11,11 @@ from typing import NamedTuple
 class LeakRules:
     """What makes a leak. *Coverage* is the share of an item's words that occur in order.
 
-    A stretch leaks an item if it quotes ``quoted_words`` in a row, if its coverage reaches
-    ``copy_coverage``, or if that reaches ``paraphrase_coverage`` and it has ``answer_coverage`` of
-    the answer. Common words line up by chance, so coverage counts only with ``rare_share`` of the
-    item's vocabulary, weighted by IDF, and with ``fewest_words`` in order, or all of a shorter
-    item.
+    A stretch leaks an item if it quotes ``quoted_words`` in a row of its text and answer, if its
+    coverage reaches ``copy_coverage``, or if that reaches ``paraphrase_coverage`` and it has
+    ``answer_coverage`` of the answer. Common words line up by chance, so coverage counts only with
+    ``rare_share`` of the item's vocabulary, weighted by IDF, and with ``fewest_words`` in order, or
+    all of a shorter item.
 
     An item without an answer is taken to be answered by its last ``closing_words``.
     """
@@ -52,14 +52,25 @@ class Pattern:
 
 
 class ItemCheck:
-    """One benchmark item, given as the term numbers of its text and its answer."""
+    """One benchmark item, given as the term numbers of its text and its answer.
 
-    def __init__(self, text: list[int], answer: list[int], idf: Sequence[float], rules: LeakRules):
+    A text under ``shortest_text`` words proves nothing alone, so its coverage takes in the answer.
+    """
+
+    def __init__(
+        self,
+        text: list[int],
+        answer: list[int],
+        idf: Sequence[float],
+        rules: LeakRules,
+        shortest_text: int = 1,
+    ):
         self._rules = rules
+        self._quotations = _runs(text + answer, rules.quoted_words)
+        text = text if len(text) >= max(1, shortest_text) else text + answer
         self._text, self._answer = Pattern(text), Pattern(answer or text[-rules.closing_words :])
         self._weights = {term: float(idf[term]) for term in text}
         self._needed_weight = rules.rare_share * sum(self._weights.values())
-        self._quotations = _runs(text, rules.quoted_words)
         self._quotation_weight = min(map(self._weight_of, self._quotations), default=math.inf)
 
     def leak_in(self, stretch: list[int]) -> Leak | None:
@@ -67,14 +78,16 @@ class ItemCheck:
         if weight < min(self._needed_weight, self._quotation_weight):
             return None
         in_order = self._text.common_subsequence(stretch)
-        if in_order < min(rules.fewest_words, self._text.length):
+        enough_words = in_order >= min(rules.fewest_words, self._text.length)
+        if not enough_words and in_order + self._answer.length < rules.quoted_words:
             return None
-        of_answer = self._answer.common_subsequence(stretch) / self._answer.length
-        leak = Leak(in_order / self._text.length, of_answer >= rules.answer_coverage)
+        of_answer = self._answer.common_subsequence(stretch)
+        answer_found = of_answer / self._answer.length >= rules.answer_coverage
+        leak = Leak(in_order / self._text.length, answer_found)
         needed = rules.paraphrase_coverage if leak.answer_found else rules.copy_coverage
-        if weight >= self._needed_weight and leak.coverage >= needed:
+        if enough_words and weight >= self._needed_weight and leak.coverage >= needed:
             return leak
-        may_quote = in_order >= rules.quoted_words
+        may_quote = in_order + of_answer >= rules.quoted_words
         return leak if may_quote and self._quotations & _runs(stretch, rules.quoted_words) else None
 
     def _weight_of(self, terms: Sequence[int]) -> float:

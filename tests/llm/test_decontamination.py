@@ -57,6 +57,25 @@ def test_thirteen_quoted_words_leak_an_item_of_any_length():
     assert check.leak_in(list(range(100, 113))) and not check.leak_in(list(range(100, 112)))
 
 
+def test_thirteen_quoted_words_of_the_answer_leak_without_the_question():
+    check = ItemCheck(list(range(20)), list(range(20, 80)), [1.0] * 80, LeakRules())
+    assert check.leak_in(list(range(40, 53))) and not check.leak_in(list(range(40, 52)))
+    assert check.leak_in(list(range(15, 28))) and not check.leak_in(list(range(15, 27)))
+
+
+def test_a_short_question_is_searched_together_with_its_answer(spark):
+    question, answer = "Explain photosynthesis briefly", prose(60, 1)
+    items = [(1, question, answer), (2, prose(20, 2), prose(60, 3)), (3, None, prose(30, 4))]
+    items.append((4, "Who grinds corn?", "Young Émile"))
+    quoted = " ".join(words(60, 3)[20:33])
+    planted = [f"{question}: {answer}", answer, prose(60, 3), quoted, prose(30, 4)]
+    planted += ["Who grinds corn? Young Émile.", question, "Who grinds corn?", "Young Émile"]
+    texts = enumerate(planted + [""] * 50)
+    rows = [(n, f"{prose(40, 100 + n)} {text} {prose(40, 200 + n)}") for n, text in texts]
+    leaks = find_leaks(documents(spark, rows), frame(spark, f"{ITEMS}, answer string", items))
+    assert pairs(leaks) == {(0, 1), (1, 1), (2, 2), (3, 2), (4, 3), (5, 4)}
+
+
 def test_distributed_svd_retains_about_as_much_as_an_exact_one(spark):
     random = np.random.default_rng(9)
     topics = random.integers(1, 200, (12, 25))
