@@ -38,7 +38,7 @@ MOST_PRINTED_ROWS = 10_000
 
 def trim_postcodes(spark: SparkSession, args: Arguments) -> None:
     """Save the raw postcode file's live postcodes as CSV."""
-    postcodes.trim_postcode_file(spark, args.raw, args.output)
+    postcodes.trim_postcode_file(spark, args.raw, args.output, args.single_file)
 
 
 def load_postcodes(spark: SparkSession, args: Arguments) -> None:
@@ -166,6 +166,7 @@ OPTIONS = {
     "timings": {"help": "the fulfilment timings"},
     "report": {"help": "the saved report"},
     "by-day": {"action": "store_true", "default": False, "help": "keep the table by day"},
+    "single-file": {"action": "store_true", "default": False, "help": "also write postcodes.csv"},
     "changes": {"default": None, "help": "a table to replace with the day's changed orders"},
     "connection": {"help": "a JSON file with a JDBC url and any connection properties"},
     "keep-versions": {
@@ -201,7 +202,7 @@ _REFRESHED = ("orders", "feed", "timings", "postcodes", "report")
 
 # An option is required unless it has a default, or a question mark here.
 COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], Sequence[str]] = {
-    trim_postcodes: ("raw", "output"),
+    trim_postcodes: ("raw", "output", "single-file"),
     load_postcodes: ("raw", "postcodes"),
     adopt_orders: ("source", "orders", "by-day"),
     generate: ("orders", "postcodes", "as-of", "start", "seed", "per-day"),

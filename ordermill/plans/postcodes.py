@@ -18,14 +18,18 @@ def read_live_postcodes(spark: SparkSession, raw_path: str) -> DataFrame:
     return live_postcodes(csv_scan(spark, raw_path, RAW_FIELDS))
 
 
-def trim_postcode_file(spark: SparkSession, raw_path: str, output_path: str) -> VersionedTable:
-    """Save the raw file's live postcodes as CSV with a header, replacing any earlier output.
+def trim_postcode_file(
+    spark: SparkSession, raw_path: str, output_path: str, single_file: bool = False
+) -> VersionedTable:
+    """Save the raw file's live postcodes as CSV parts with a header, replacing any earlier output.
 
-    Outside readers find them all in ``<output_path>/postcodes.csv``.
+    ``single_file`` also joins the parts into ``<output_path>/postcodes.csv`` for outside readers,
+    which streams them through one process. Once that file exists, every run keeps it current.
     """
     output = csv_sink(read_live_postcodes(spark, raw_path), output_path)
     file = Location(spark, output_path) / POSTCODE_FILE
-    join_csv_files(output.files(), output.schema.names, file)
+    if single_file or file.exists():
+        join_csv_files(output.files(), output.schema.names, file)
     return output
 
 

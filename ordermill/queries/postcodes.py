@@ -38,7 +38,7 @@ LIVE_POSTCODES_SQL = f"SELECT postcode FROM ({CSV_SCAN_SQL}) WHERE status = 'liv
 
 
 def postcode_file_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the live postcodes as CSV with a header, and read that file back."""
+    """Save the live postcodes as CSV with a header, and read that output back."""
     output = f"{work_folder(spark)}/live_postcodes"
     return jobs.trim_postcode_file(spark, _raw_file(spark, data_dir), output).read()
 

@@ -141,13 +141,26 @@ def test_csv_fields_are_picked_by_position(spark, tmp_path):
 
 def test_the_trimmed_file_has_a_header_and_survives_a_rerun(spark, raw_postcodes, tmp_path):
     for _ in range(2):
-        output = postcode_jobs.trim_postcode_file(spark, raw_postcodes, tmp_path / "live")
+        output = postcode_jobs.trim_postcode_file(
+            spark, raw_postcodes, tmp_path / "live", single_file=True
+        )
         assert sorted(column(output.read(), "postcode")) == [text for _, text in golden.POSTCODES]
     (file,) = local_files(output.version.folders, "*.csv")
     assert file.read_text().splitlines()[:2] == ['"postcode"', '"BB2 2BB"']
     assert (tmp_path / "live" / "postcodes.csv").read_text() == file.read_text()
 
 
+def test_trimmed_parts_are_joined_only_where_one_file_is_wanted(spark, raw_postcodes, tmp_path):
+    output = postcode_jobs.trim_postcode_file(spark, raw_postcodes, tmp_path / "live")
+    assert sorted(column(output.read(), "postcode")) == [text for _, text in golden.POSTCODES]
+    joined = tmp_path / "live" / "postcodes.csv"
+    assert not joined.exists()
+    joined.write_text("an older edition\n")
+    output = postcode_jobs.trim_postcode_file(spark, raw_postcodes, tmp_path / "live")
+    (part,) = local_files(output.version.folders, "*.csv")
+    assert joined.read_text() == part.read_text()
+
+
 def test_an_export_is_one_file_with_one_header_and_survives_a_failure(spark, tmp_path):
     texts = ["postcode", ' a, "b" ', "é", None, None]
     rows, file = frame(spark, "postcode string", zip(texts)).repartition(3), tmp_path / "list.csv"
