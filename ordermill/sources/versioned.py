@@ -33,7 +33,6 @@ Notes = Mapping[str, Any]
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _PART = "part"
-_FOLDERS_PER_MERGE = 16
 _OWN_FOLDERS = {"data", "versions", "companions"}
 
 # Enough hash slots that two large partitions seldom share one. Spark packs the slots into tasks.
@@ -175,19 +174,9 @@ class VersionedTable:
         return self.commit(self._stage(rows, {}, notes or {}, rebalance))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> VersionedTable:
-        """Add rows.
-
-        So that a stream doesn't pile up a folder per batch, every 16th version of an unpartitioned
-        table takes in the 15 folders before it, every 256th also the 15 before those, and so on.
-        """
+        """Add rows, leaving the stored ones where they are."""
         self._require_all_columns()
-        folders, number = dict(self.version.folders), self.version.number + 1
-        while self._partition is None and number % _FOLDERS_PER_MERGE == 0:
-            recent = list(folders)[1 - _FOLDERS_PER_MERGE :]
-            rows = self._scan(recent).unionByName(rows)
-            folders = {folder: None for folder in folders if folder not in recent}
-            number //= _FOLDERS_PER_MERGE
-        return self.commit(self._stage(rows, folders, {**self.notes, **(notes or {})}))
+        return self.commit(self._stage(rows, self.version.folders, {**self.notes, **(notes or {})}))
 
     def rewrite(
         self,

@@ -10,6 +10,7 @@ from ordermill.functions.orders import holds, is_dispatched, is_finished, total
 from ordermill.functions.times import elapsed_seconds, moment, month_of, time_slot
 from ordermill.operators.merging import KEY, keyed, matching, upsert
 from ordermill.operators.skew import lookup
+from ordermill.plans.compaction import compact
 from ordermill.session import shuffle_partitions
 from ordermill.sources.versioned import VersionedTable
 from ordermill.sources.workspace import staged
@@ -90,8 +91,8 @@ class DeliveryMatches(FeedJob):
                 with staged(self.spark, self._busy_orders(known.unionByName(new))) as busy:
                     old, fresh = (lookup(rows, busy, KEY, "left") for rows in (known, new))
                     found = self._pair(fresh, old.unionByName(fresh)).union(self._pair(old, fresh))
-                    pairs.append(found, batch.stamp)
-            messages.append(new, batch.stamp)
+                    compact(pairs.append(found, batch.stamp))
+            compact(messages.append(new, batch.stamp), order_by="arrived_at")
 
     def result(self) -> DataFrame:
         """All pairs, and one row with nulls for each receipt that has none so far."""

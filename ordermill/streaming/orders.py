@@ -10,6 +10,7 @@ from ordermill.functions.times import day_of
 from ordermill.operators.changes import Revision
 from ordermill.operators.merging import KEY, keyed, latest_messages
 from ordermill.operators.report import report_from_tallies
+from ordermill.plans.compaction import compact
 from ordermill.plans.loading import advancing, stage_merge
 from ordermill.plans.reporting import current_tallies
 from ordermill.sources.documents import report_document, snapshot_write
@@ -33,7 +34,7 @@ class DistinctStates(FeedJob):
     def apply(self, batch: MicroBatch) -> None:
         states = self._states()
         if batch.is_new_to(states):
-            states.append(batch.rows, batch.stamp)
+            compact(states.append(batch.rows, batch.stamp))
         else:
             # A replayed batch still has to be run through, for Spark to rebuild its state.
             batch.rows.count()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordermill import schemas
 from ordermill.plans import database as database_jobs
 from ordermill.plans import postcodes as postcode_jobs
+from ordermill.plans.compaction import compact
 from ordermill.sources.catalog import table_overwrite, table_scan
 from ordermill.sources.csv_files import csv_scan, export_csv
 from ordermill.sources.database import Database
@@ -73,14 +74,22 @@ def test_a_rewrite_can_empty_a_partition_and_leaves_its_files_for_housekeeping(s
     assert [Path(folder).name for folder in table.unused_folders()] == ["part=1"]
 
 
-def test_appended_folders_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("ordermill.sources.versioned._FOLDERS_PER_MERGE", 3)
+def test_an_append_rewrites_no_stored_row(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path)
+    for batch in range(16):
+        before = set(table.version.folders)
+        assert before < set(table.append(spark.range(batch, batch + 1, 1, 1)).version.folders)
+
+
+@pytest.mark.parametrize("order_by", [None, "id"])
+def test_appended_folders_are_merged_as_they_pile_up(spark, tmp_path, order_by):
     folders = []
     for batch in range(10):
-        table = VersionedTable(spark, tmp_path).append(spark.range(batch, batch + 1))
-        folders.append(len(table.version.folders))
-    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+        table = VersionedTable(spark, tmp_path).append(spark.range(batch, batch + 1), {"at": batch})
+        folders.append(len(compact(table, order_by, most_folders=3).version.folders))
+    assert folders == [1, 2, 3, 1, 2, 3, 1, 2, 3, 1]
     assert ids(VersionedTable(spark, tmp_path).read()) == list(range(10))
+    assert VersionedTable(spark, tmp_path).notes == {"at": 9}
 
 
 def test_adopted_files_are_read_in_place_and_never_changed(spark, open_table, tmp_path):
