@@ -26,6 +26,7 @@ from ordermill.sources.workspace import materialise, staged
 _OCCURRENCES = "doc_id long, version int, position int, seed long, context long"
 _SUFFIXES = "seed long, context long, first_doc long, last_doc long, before binary, after binary"
 _MATCHES = "context long, start long, end long, first_doc long"
+_BANDS_PER_CUT = 4
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,7 @@ def _spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
     occurrences = _shared_occurrences(texts, search)
     suffixes = materialise(_distinct_suffixes(texts, occurrences, search))
     # Repeated rows may each have supplied the same suffix.
-    matches = materialise(_matches(suffixes, search).distinct())
+    matches = materialise(_matches(suffixes, search, _band_widths(search)).distinct())
     found = lookup(occurrences, matches, "context", "inner").select(
         "doc_id",
         "version",
@@ -121,35 +122,79 @@ def _distinct_suffixes(
     return map_batches(rows, partial(_contexts, search), _SUFFIXES)
 
 
-def _matches(suffixes: DataFrame, search: PassageSearch) -> DataFrame:
+def _matches(suffixes: DataFrame, search: PassageSearch, band_widths: list[int]) -> DataFrame:
+    """Compare the suffixes of each seed. Crowded ones are first cut into bands, widest first."""
+    if not band_widths:
+        return _matches_by_seed(suffixes, search)
     sizes = suffixes.groupBy("seed").count()
     crowded = materialise(sizes.where(F.col("count") > search.seed_group).select("seed"))
-    groups = lookup(suffixes, crowded, "seed", "left_anti")
-    suffix_array = groups.repartition("seed").sortWithinPartitions("seed", "after")
-    matches = map_batches(suffix_array, partial(_compare_neighbours, search), _MATCHES)
     if crowded.isEmpty():
-        return matches
+        return _matches_by_seed(suffixes, search)
+    matches = _matches_by_seed(lookup(suffixes, crowded, "seed", "left_anti"), search)
     crowds = lookup(suffixes, crowded, "seed", "left_semi")
-    return matches.unionByName(_matches_in_crowds(crowds, search.min_words))
+    return matches.unionByName(_matches_in_crowds(crowds, search, band_widths))
 
 
-def _matches_in_crowds(suffixes: DataFrame, min_words: int) -> DataFrame:
-    """A seed in too many contexts for one task is split by whole windows, with the same result."""
-    size, words = WORD_CODE.itemsize, F.concat("before", "after")
-    offsets = F.sequence(F.lit(0), F.length(words) - min_words * size, F.lit(size))
-    windows = suffixes.withColumn("offset", F.explode(offsets)).select(
+def _matches_by_seed(suffixes: DataFrame, search: PassageSearch) -> DataFrame:
+    suffix_array = suffixes.repartition("seed").sortWithinPartitions("seed", "after")
+    return map_batches(suffix_array, partial(_compare_neighbours, search), _MATCHES)
+
+
+def _matches_in_crowds(
+    suffixes: DataFrame, search: PassageSearch, band_widths: list[int]
+) -> DataFrame:
+    """A seed in too many contexts for one task is split by longer seeds, with the same result.
+
+    Bands inside a common passage are equal and merge into one, and those well beyond its ends have
+    seeds of their own. Only a band across an end stays crowded, and is cut again. A band of one
+    window is its own seed, so no crowd outlasts the last width.
+    """
+    bands = materialise(_bands(suffixes, search, band_widths[0]))
+    distinct = bands.groupBy(F.col("band").alias("context"), "seed", "before", "after").agg(
+        F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc")
+    )
+    matches = _matches(materialise(distinct), search, band_widths[1:])
+    matches = materialise(matches.withColumnRenamed("context", "band"))
+    return lookup(bands.select("context", "band"), matches, "band", "inner").drop("band")
+
+
+def _bands(suffixes: DataFrame, search: PassageSearch, width: int) -> DataFrame:
+    """Cut each context into bands of up to ``width`` consecutive windows.
+
+    A band keeps the words that any of its windows covers, and takes as its seed those that all
+    windows at its distance from the suffix cover. Equal windows therefore still share a seed.
+    """
+    size, reach = WORD_CODE.itemsize, search.min_words - search.seed_words
+
+    def before(count: Column) -> Column:
+        skipped = F.greatest(F.length("before") - count * size, F.lit(0))
+        return F.substr("before", skipped + 1).alias("before")
+
+    def after(count: Column) -> Column:
+        return F.substr("after", F.lit(1), count * size).alias("after")
+
+    # A window is known by the number of words that it has before the suffix.
+    nearest = F.floor((search.min_words - F.length("after") / size) / width).cast("int")
+    farthest = F.floor(F.length("before") / size / width).cast("int")
+    fewest = F.col("number") * width
+    most = F.least(fewest + width - 1, F.lit(reach))
+    bands = suffixes.withColumn("number", F.explode(F.sequence(nearest, farthest))).select(
+        F.xxhash64("seed", "number", before(fewest), after(search.min_words - most)).alias("seed"),
         "context",
         "first_doc",
         "last_doc",
-        ((F.col("offset") - F.length("before")) / size).cast("long").alias("start"),
-        F.unhex(F.md5(words.substr(F.col("offset") + 1, F.lit(min_words * size)))).alias("words"),
+        before(most),
+        after(search.min_words - fewest),
     )
-    holders = windows.groupBy("words").agg(
-        F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc")
-    )
-    shared = materialise(holders.where(F.col("first_doc") < F.col("last_doc")))
-    found = lookup(windows.drop("first_doc", "last_doc"), shared, "words", "inner")
-    return found.select("context", "start", (F.col("start") + min_words).alias("end"), "first_doc")
+    return bands.withColumn("band", F.xxhash64("seed", "before", "after"))
+
+
+def _band_widths(search: PassageSearch) -> list[int]:
+    """Falling numbers of windows in a band, down to one."""
+    widths = [1]
+    while widths[0] * _BANDS_PER_CUT <= search.min_words - search.seed_words:
+        widths.insert(0, widths[0] * _BANDS_PER_CUT)
+    return widths
 
 
 def _merged(spans: DataFrame) -> DataFrame:

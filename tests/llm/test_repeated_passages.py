@@ -4,9 +4,10 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from ordermill.llm import queries
+from ordermill.llm import queries, repeated_passages
 from ordermill.llm.repeated_passages import PassageSearch, remove_repeated_passages, repeated_spans
 from ordermill.llm.suffixes import retained_suffixes
+from ordermill.operators.skew import lookup
 from tests.llm.texts import documents, prose, with_clashes
 from tests.support import bag, read_rows
 
@@ -49,6 +50,21 @@ def test_a_passage_of_exactly_the_minimum_length_is_found_wherever_it_lies(spark
     assert bag(repeated_spans(documents(spark, rows))) == bag(expected)
 
 
+def test_a_very_common_passage_is_found_without_a_row_per_window(spark, monkeypatch):
+    joined = []
+
+    def counting_lookup(rows, *args, **kwargs):
+        joined.append(rows.count())
+        return lookup(rows, *args, **kwargs)
+
+    monkeypatch.setattr(repeated_passages, "lookup", counting_lookup)
+    rows = [(n, f"{prose(20, 1000 + n)} {prose(60, 1)} {prose(20, 2000 + n)}") for n in range(200)]
+    spans = repeated_spans(documents(spark, rows), PassageSearch(seed_group=20))
+    assert bag(spans) == bag(brute_force(rows, 50))
+    # Each text has 51 windows.
+    assert max(joined) < 8 * len(rows)
+
+
 def test_about_one_suffix_in_twenty_is_retained():
     assert 900 < len(retained_suffixes(pa.array([prose(21_000, 1)]), 50, 10).at) < 1100
 
