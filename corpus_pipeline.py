@@ -1,9 +1,9 @@
 """From raw documents to sharded training data.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
-works on everything that the stage before it kept. All but the last return the documents' own
-columns, whatever those are. Nulls, repeated rows and empty tables are treated as each operator
-describes.
+works on everything that the stage before it kept. All return the documents' own columns, whatever
+those are. Mixing adds ``mix_position``, the training order, and sharding keeps that order within
+each shard. Nulls, repeated rows and empty tables are treated as each operator describes.
 """
 
 import argparse
@@ -41,14 +41,19 @@ def mix_sources(
 ) -> DataFrame:
     """Interleave the sources while they sustain ``weights``; by default, their sizes, to the end.
 
-    Documents without a source form one of their own.
+    The order is added as ``mix_position``. Documents without a source form one of their own.
     """
-    return mixing.mix_sources(docs, mixing.source_sizes(docs) if weights is None else weights)
+    weights = mixing.source_sizes(docs) if weights is None else weights
+    return mixing.mix_sources(docs, weights, numbered=True)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot``, in place of any columns of those names."""
-    return sharding.assign_shards(docs, SHARDS)
+    """Add ``shard`` and ``slot``, in place of any columns of those names.
+
+    Slots follow ``mix_position``. Documents that were not mixed are shuffled.
+    """
+    order = mixing.MIX_POSITION if mixing.MIX_POSITION in docs.columns else None
+    return sharding.assign_shards(docs, SHARDS, order=order)
 
 
 STAGES = [

@@ -23,6 +23,8 @@ Source = str | None
 # Weights are a per-source setting that every task holds, so their number is bounded.
 MOST_SOURCES = 100_000
 
+MIX_POSITION = "mix_position"
+
 _ADDED = ("target_weight", "block", "release", "deadline", "position", "selected")
 
 
@@ -74,10 +76,18 @@ def mix_sources(
     length: int | None = None,
     block_docs: int = 1,
     seed: int = 0,
+    numbered: bool = False,
 ) -> DataFrame:
-    """The documents that ``schedule_sources`` selects, unchanged and in the mixture's order."""
+    """The documents that ``schedule_sources`` selects, unchanged and in the mixture's order.
+
+    Rows lose their order once they are stored or shuffled. ``numbered`` keeps it in the column
+    ``mix_position``, which replaces any of that name.
+    """
     scheduled = _scheduled(docs, weights, length, block_docs, seed)
-    return unpacked(scheduled.where("selected").orderBy("position"))
+    mixed = scheduled.where("selected").orderBy("position")
+    if numbered:
+        return unpacked(mixed.withColumnRenamed("position", MIX_POSITION), MIX_POSITION)
+    return unpacked(mixed)
 
 
 def whole_shares(weights: Mapping[Source, float]) -> dict[Source, int]:

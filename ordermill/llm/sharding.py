@@ -51,15 +51,24 @@ def shard_of(key: Column | str, shards: int) -> Column:
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, key: str = "doc_id", identity: str = "doc_id", seed: int = 0
+    rows: DataFrame,
+    shards: int,
+    key: str = "doc_id",
+    identity: str = "doc_id",
+    seed: int = 0,
+    order: str | None = None,
 ) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` there: gapless from 0, in a seeded random order.
 
     ``key`` decides the shard, and ``identity`` the order within it, so a key may hold any share of
     the rows. Every row is kept: repeated rows share a shard and take adjacent slots. Existing
     columns named ``shard`` or ``slot`` are replaced, and an empty table stays empty.
+
+    ``order`` can name an integer column of positions, such as a mixture's, for the slots to follow
+    instead, with nulls last. Tasks share a shard as evenly as the positions fill their range.
     """
-    sharded = packed(rows, shard=shard_of(key, shards), draw=F.xxhash64(F.lit(seed), identity))
+    draw = F.xxhash64(F.lit(seed), identity) if order is None else _stretched(rows, order)
+    sharded = packed(rows, shard=shard_of(key, shards), draw=draw)
     return unpacked(with_shuffled_rank(sharded, "shard", "draw", "slot"), "shard", "slot")
 
 
@@ -76,5 +85,12 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     ranges.write.partitionBy("shard").parquet(folder)
 
 
+def _stretched(rows: DataFrame, order: str) -> Column:
+    """Positions moved into the high bits, so that ranges of a hash divide them in their order."""
+    position = F.col(order).cast("long")
+    low, high = (end or 0 for end in rows.agg(F.min(position), F.max(position)).first())
+    return F.coalesce(F.shiftleft(position - low, 63 - (high - low).bit_length()), F.lit(2**63 - 1))
+
+
 def _low_half(value: Column) -> Column:
     return value.bitwiseAND(F.lit(_LOW_BITS))

@@ -1,7 +1,7 @@
 from collections import Counter
 
 import corpus_pipeline
-from ordermill.llm.queries import SHARDS
+from ordermill.llm.queries import SHARDS, source_mixture
 from ordermill.sources.workspace import materialise
 from tests.llm.texts import documents, prose, with_clashes
 from tests.support import column, frame
@@ -29,7 +29,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     docs, kept = spark.read.parquet(f"{folder}/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES:
         kept.append(materialise(stage(spark, kept[-1] if kept else docs, folder)))
-    assert all(rows.columns == docs.columns for rows in kept[:-1])
+    mixed_columns = [*docs.columns, "mix_position"]
+    assert [rows.columns for rows in kept[:-1]] == [*[docs.columns] * 3, mixed_columns]
     for rows, expected in zip(kept, [clean + copies + leaking, clean + leaking, clean]):
         assert Counter(column(rows, "doc_id")) == Counter(row[0] for row in expected)
 
@@ -39,6 +40,21 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert set(column(kept[4], "shard")) <= set(range(SHARDS))
 
 
+def test_shards_keep_the_order_of_the_mixture(spark, tmp_path):
+    rows = [(n, "", "en", "hot" if n % 2 else f"s{n % 10}") for n in range(400)]
+    folder = write_tables(spark, tmp_path, rows, [], [])
+    mixed = corpus_pipeline.mix_sources(spark, documents(spark, rows), folder)
+    stored = materialise(mixed.repartition(7))
+    found = corpus_pipeline.assign_shards(spark, stored, folder).collect()
+
+    positions = dict(source_mixture(spark, folder).select("doc_id", "position").collect())
+    found.sort(key=lambda row: positions[row.doc_id])
+    for shard in range(SHARDS):
+        slots = [row.slot for row in found if row.shard == shard]
+        assert slots == list(range(len(slots)))
+    assert [row.mix_position for row in found] == list(range(400))
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], []))
     assert result.collect() == [] and "slot" in result.columns

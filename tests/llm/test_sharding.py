@@ -62,6 +62,13 @@ def test_slots_of_a_hot_key_do_not_depend_on_partitioning(spark, configure):
     assert bag(assign_shards(docs.repartition(7), 5, key="source")) == bag(first)
 
 
+@pytest.mark.parametrize("places", [[], [7], range(-3, 254), range(2**40, 2**62, 2**56)])
+def test_slots_follow_a_given_order_with_nulls_last(spark, as_if_large, places):
+    rows = frame(spark, "doc_id long, place long", enumerate([*places, None]))
+    assigned = assign_shards(rows, 1, order="place")
+    assert bag(assigned.select("slot", "place")) == bag(rows)
+
+
 def test_shards_are_written_in_slot_order(spark, tmp_path, as_if_large):
     write_shards(assign_shards(spark.range(300).toDF("doc_id"), 3), str(tmp_path / "out"))
     for shard in range(3):
