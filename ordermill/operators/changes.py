@@ -57,20 +57,29 @@ def merged(stored: DataFrame, batch: DataFrame, revision: Revision | None) -> Da
     return rows.where(~holds(revision.applies)).union(revised.select(*rows.columns))
 
 
-def concerned_rows(stored: DataFrame, batch: DataFrame, revision: Revision | None) -> DataFrame:
-    """The stored rows that have a number in the batch, or that the revision may apply to.
+def marked_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Every stored row, and whether it ``loses`` to the batch.
 
-    ``loses`` is null for the latter. It is false where rows keep their ``feed_id``, and the stored
-    one is no older than the batch's.
+    That is null if the batch lacks its number. It is false where rows keep their ``feed_id``, and
+    the stored one is no older than the batch's.
     """
-    candidates = stored.where(within_key_ranges(batch) | _applies(revision))
     tracked = "feed_id" in stored.columns
     offers = batch.select(KEY, (F.col("feed_id") if tracked else F.lit(0)).alias("offered"))
     wins = holds(F.col("feed_id") >= F.col("offered")) if tracked else F.lit(False)
     # Salting would take a second pass. Adaptive execution splits a much-repeated number instead.
-    joined = candidates.join(offers, KEY, "left")
-    marked = joined.withColumn("loses", F.when(F.col("offered").isNotNull(), ~wins))
-    return marked.where(F.col("loses").isNotNull() | _applies(revision)).drop("offered")
+    joined = stored.join(offers, KEY, "left")
+    return joined.withColumn("loses", F.when(F.col("offered").isNotNull(), ~wins)).drop("offered")
+
+
+def is_concerned(revision: Revision | None) -> Column:
+    """Whether a marked row has a number in the batch, or the revision may apply to it."""
+    return F.col("loses").isNotNull() | _applies(revision)
+
+
+def concerned_rows(stored: DataFrame, batch: DataFrame, revision: Revision | None) -> DataFrame:
+    """The marked rows that the merge concerns. Few of the others reach the join."""
+    candidates = stored.where(within_key_ranges(batch) | _applies(revision))
+    return marked_rows(candidates, batch).where(is_concerned(revision))
 
 
 def change_log(concerned: DataFrame, batch: DataFrame, revision: Revision | None) -> DataFrame:

@@ -6,6 +6,7 @@ backlog and the resume day are read from the table itself, so no other state can
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +49,12 @@ def stage_merge(
     straight from storage.
     """
     if not (table.is_laid_out or always_log):
-        return table.stage_rewrite(batch, lambda rows: changes.merged(rows, batch, revision), notes)
+        merge = partial(changes.merged, batch=batch, revision=revision)
+        if revision is None:
+            return table.stage_rewrite(batch, merge, notes)
+        # Revising reads its rows several times, so it gets only those that the merge concerns.
+        marked = changes.marked_rows(table.read(), batch)
+        return table.stage_layout(marked, changes.is_concerned(revision), merge, notes)
     folder = str(table.new_folder())
     with staged(table.spark, changes.concerned_rows(table.read(), batch, revision)) as concerned:
         changes.change_log(concerned, batch, revision).write.parquet(folder)

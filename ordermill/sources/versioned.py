@@ -208,6 +208,34 @@ class VersionedTable:
         kept = {folder: part for folder, part in folders.items() if part not in touched}
         return self._stage(change(self.read(touched)), kept, notes)
 
+    def stage_layout(
+        self,
+        marked: DataFrame,
+        held_back: Column,
+        change: Callable[[DataFrame], DataFrame],
+        notes: Notes | None = None,
+    ) -> Version:
+        """Lay adopted rows out in one pass, and write ``change(rows)`` for those held back.
+
+        ``marked`` is all of the table's rows, with any further columns that ``held_back`` needs.
+        Held rows wait among those that have no partition, so ``change`` gets these too. It can read
+        them as often as it likes without going back to the adopted files.
+        """
+        if self._partition is None or not self.version.folders:
+            return self.stage_rewrite(marked, change, notes)
+        self._require_all_columns()
+        partition = F.when(held_back, None).otherwise(self._partition)
+        rows, target = marked.select(*self.schema.names, partition.alias(_PART)), self.new_folder()
+        slots = max(shuffle_partitions(self.spark), _LEAST_REBALANCE_SLOTS)
+        writer = rows.hint("rebalance", slots, _PART).write.partitionBy(_PART)
+        writer.options(**self._options).save(str(target), self._format)
+        written = self._folders_in(target)
+        kept = {folder: part for folder, part in written.items() if part != NULL_PARTITION}
+        held = self._scan([folder for folder in written if folder not in kept])
+        version = self._stage(change(held), kept, {**self.notes, **(notes or {})})
+        target.remove(f"{_PART}={NULL_PARTITION}" if kept else "")
+        return version
+
     def commit(self, version: Version) -> VersionedTable:
         """Make a staged version the one that readers open."""
         try:

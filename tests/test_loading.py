@@ -11,7 +11,25 @@ from ordermill.queries.loading import load_resume_state
 from ordermill.sources.order_table import order_table
 from ordermill.sources.versioned import VersionedTable
 from tests import golden
-from tests.support import at, bag, column, failing, finished, frame, message, order, timing
+from tests.support import (
+    at,
+    bag,
+    column,
+    failing,
+    finished,
+    frame,
+    message,
+    order,
+    timing,
+    write_shop,
+)
+
+# Made up for the tests: repeated rows, null and odd numbers, and rows without a date or timings.
+ODD_ORDERS = [
+    *2 * [order(1, "2022-01-03"), finished(10, "2021-12-01"), finished(2, "2022-01-04")],
+    *(finished(1, "2022-02-01"), order(11, None), order(3, None), order(500, "2022-01-05")),
+    *(order(None, "2022-01-06"), finished(None, "2022-01-07"), order("", "2022-02-04")),
+]
 
 
 @pytest.fixture
@@ -142,6 +160,28 @@ def test_a_load_rewrites_only_the_months_it_changes(spark, table, feed, timings)
     assert rewritten_months(before, table.version) == {"2022-02-01"}
 
 
+@pytest.mark.parametrize("stored", [ODD_ORDERS, [order(1, "2022-02-01")], []])
+def test_adopted_orders_are_loaded_as_laid_out_ones_are(
+    spark, as_if_large, feed, timings, tmp_path, stored
+):
+    source = f"{write_shop(tmp_path / 'shop', sales_orders=stored)}/sales_orders.parquet"
+    adopted = order_table(spark, tmp_path / "adopted").adopt(source)
+    laid_out = order_table(spark, tmp_path / "laid_out").replace(adopted.read())
+    for table in (adopted, laid_out):
+        loading.incremental_load(table, feed, timings, february(7))
+    assert bag(adopted.read()) == bag(laid_out.read())
+    assert set(adopted.version.folders.values()) == set(laid_out.version.folders.values())
+    assert adopted.unused_folders() == []
+
+
+def test_a_first_load_that_crashes_leaves_the_adopted_orders(spark, feed, timings, tmp_path):
+    source = f"{write_shop(tmp_path / 'shop', sales_orders=ODD_ORDERS)}/sales_orders.parquet"
+    table = order_table(spark, tmp_path / "orders").adopt(source)
+    with pytest.raises(Exception, match="crash made up"):
+        loading.incremental_load(table, feed, failing(timings, "u"), february(7))
+    assert bag(order_table(spark, tmp_path / "orders").read()) == bag(ODD_ORDERS)
+
+
 def test_a_table_started_by_day_stays_so(spark, orders, table, feed, tmp_path):
     before = order_table(spark, tmp_path / "daily", by_day=True).replace(orders).version
     reopened = order_table(spark, tmp_path / "daily")

@@ -13,7 +13,7 @@ import pytest
 from ordermill import schemas
 from ordermill.operators.sampling import stratified_sample
 from ordermill.operators.synthetic import daily_plan
-from ordermill.plans import generation, reporting
+from ordermill.plans import generation, loading, reporting
 from ordermill.session import build_session
 from ordermill.sources.order_table import order_table
 from ordermill.sources.shop import Shop
@@ -67,8 +67,12 @@ def run_jobs(folder: Path) -> dict[str, tuple[float, float]]:
         table = order_table(spark, folder / "made")
         generation.write_test_orders(table, plan, shop.orders, shop.postcodes, TODAY, seed=1)
 
+    def lay_out() -> None:
+        table = order_table(spark, folder / "adopted").adopt(shop.path("sales_orders"))
+        loading.incremental_load(table, shop.feed, shop.timings, TODAY)
+
     periods = {}
-    for job in (sample, load, follow, generate):
+    for job in (sample, load, follow, generate, lay_out):
         started = time()
         job()
         periods[job.__name__] = started, time()
@@ -103,6 +107,11 @@ def test_a_refresh_passes_over_untouched_months_at_most_once(work, job):
     assert work[job]["shuffled"] < 1_000 and work[job]["written"] < 1_000
 
 
+def test_a_first_load_reads_adopted_orders_for_the_resume_day_and_once_more(work):
+    assert 0 < work["lay_out"]["read"] < 2 * OLD_ORDERS + 1_000
+    assert work["lay_out"]["written"] < OLD_ORDERS + 1_000
+
+
 def test_generated_orders_are_not_shuffled(work):
     assert work["generate"]["written"] >= 30_000 and work["generate"]["shuffled"] < 1_000
 
