@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.orders import holds, order_id
-from ordermill.operators.merging import KEY, NUMBERS_PER_BLOCK, near, upsert
+from ordermill.operators.merging import KEY, NUMBERS_PER_BLOCK, keyed, near, upsert
 from ordermill.operators.selection import union_backlog
 from ordermill.operators.skew import lookup
 
@@ -116,17 +116,25 @@ def apply_log(rows: DataFrame, log: DataFrame, revision: Revision | None) -> Dat
 def within_key_ranges(batch: DataFrame) -> Column:
     """A few ranges of order numbers that cover a batch, as a filter that Parquet can skip files by.
 
-    Numbers count up, so a batch fills few stretches of them. The widest gaps are left out.
+    Numbers count up, so a batch fills few stretches of them. The widest gaps are left out. Ranges
+    compare text, so they are first cut between numbers of different lengths, and between malformed
+    ones that start differently: one range from "" to "T-1" would take in every order.
     """
+    digits = F.concat(F.length(KEY), F.lit(" digits"))
+    form = F.when(order_id().isNull(), F.substring(KEY, 1, 1)).otherwise(digits).alias("form")
     block = F.floor(order_id() / NUMBERS_PER_BLOCK).alias("block")
-    blocks = batch.groupBy(block).agg(F.min(KEY), F.max(KEY)).fillna({"block": -_MOST_BLOCKS})
-    blocks = blocks.orderBy("block").take(_MOST_BLOCKS + 1)
+    blocks = keyed(batch).groupBy(form, block).agg(F.min(KEY), F.max(KEY)).fillna({"block": 0})
+    blocks = blocks.orderBy("form", "block").take(_MOST_BLOCKS + 1)
     if len(blocks) > _MOST_BLOCKS or not blocks:
         return F.lit(bool(blocks))
-    gaps = sorted(range(1, len(blocks)), key=lambda at: blocks[at - 1].block - blocks[at].block)
+
+    def gap_before(at: int) -> tuple[bool, int]:
+        return blocks[at].form != blocks[at - 1].form, blocks[at].block - blocks[at - 1].block
+
+    gaps = sorted(range(1, len(blocks)), key=gap_before, reverse=True)
     cuts = [0, *sorted(gaps[: _MOST_RANGES - 1]), len(blocks)]
     stretches = (zip(*blocks[start:end]) for start, end in pairwise(cuts))
-    return reduce(or_, (F.col(KEY).between(min(lows), max(highs)) for _, lows, highs in stretches))
+    return reduce(or_, (F.col(KEY).between(min(lows), max(highs)) for *_, lows, highs in stretches))
 
 
 def _revised(due: DataFrame, revision: Revision, stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -77,6 +77,23 @@ def test_key_ranges_cover_any_batch_and_reach_the_scan(spark, small_shop):
     assert "GreaterThanOrEqual(order_number,00000100)" in plan
 
 
+@pytest.mark.parametrize(
+    "numbers",
+    [
+        ["", " 00000100", "T-00000100", "00000100", "00000100", None],
+        [str(number) for number in range(97_000_000, 103_000_000, 50_000)],
+        [None],
+        [],
+    ],
+    ids=["malformed", "gaining a digit", "null", "empty"],
+)
+def test_key_ranges_leave_out_numbers_far_from_the_batch(spark, numbers):
+    far = ["00000005", "05000000", "20000000", "50000000"]
+    batch = frame(spark, "order_number string", zip(numbers))
+    stored = frame(spark, "order_number string", zip(numbers + far))
+    assert bag(stored.where(within_key_ranges(batch))) == bag(batch.dropna())
+
+
 def test_top_postcodes_read_one_column_and_sort_nothing(spark, small_shop):
     plan = plan_of(metrics.top_postcodes(spark, small_shop))
     assert "ReadSchema: struct<delivery_postcode:bigint>" in plan
