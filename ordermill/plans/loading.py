daily_changed_orders: log a first load from the rows held back

Symptom: A first load that logs its changes scanned and shuffled all adopted orders once to find the changed rows, and again to apply them.
Evidence: Two stages each read the 2,223,734 adopted rows and shuffled 112 MB of them by order number, though only 60,012 rows were concerned. The query read 16,467,325 rows.
Fix: Lay the table out in the one pass that unlogged loads use, then work the log out from the held rows and apply it to them alone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 919 -> 804 s, shuffle 5.26 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.12 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 2740 -> 2118 s, shuffle 32.13 -> 25.92 GB, spill 0.00 -> 0.00 GB, read 23.48 -> 19.19 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 852 -> 807 s, shuffle 5.20 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 3.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -4,6 +4,7 @@ Each job changes the table in a single commit and rewrites only the months that
 backlog and the resume day are read from the table itself, so no other state can fall out of step.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -48,18 +49,26 @@ def stage_merge(
     table out by month and ``always_log`` is off. The batch is read several times, so it should come
     straight from storage.
     """
-    if not (table.is_laid_out or always_log):
-        merge = partial(changes.merged, batch=batch, revision=revision)
-        if revision is None:
-            return table.stage_rewrite(batch, merge, notes)
-        # Revising reads its rows several times, so it gets only those that the merge concerns.
+
+    def lay_out(merge: Callable[[DataFrame], DataFrame], notes: Notes | None) -> Version:
+        # Revising and logging read their rows several times, so they get only those concerned.
         marked = changes.marked_rows(table.read(), batch)
         return table.stage_layout(marked, changes.is_concerned(revision), merge, notes)
+
+    if not (table.is_laid_out or always_log):
+        merge = partial(changes.merged, batch=batch, revision=revision)
+        return lay_out(merge, notes) if revision else table.stage_rewrite(batch, merge, notes)
     folder = str(table.new_folder())
-    with staged(table.spark, changes.concerned_rows(table.read(), batch, revision)) as concerned:
-        changes.change_log(concerned, batch, revision).write.parquet(folder)
-    log = _read_log(table, folder)
     notes = {**(notes or {}), _MERGED_VERSION: table.version.number + 1, _MERGE_LOG: folder}
+
+    def write_log(stored: DataFrame) -> DataFrame:
+        with staged(table.spark, changes.concerned_rows(stored, batch, revision)) as concerned:
+            changes.change_log(concerned, batch, revision).write.parquet(folder)
+        return _read_log(table, folder)
+
+    if not table.is_laid_out:
+        return lay_out(lambda held: changes.apply_log(held, write_log(held), revision), notes)
+    log = write_log(table.read())
     return table.stage_rewrite(log, lambda rows: changes.apply_log(rows, log, revision), notes)
 
 

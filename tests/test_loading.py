@@ -174,6 +174,17 @@ def test_adopted_orders_are_loaded_as_laid_out_ones_are(
     assert adopted.unused_folders() == []
 
 
+@pytest.mark.parametrize("stored", [ODD_ORDERS, [finished(1, "2022-02-01")]])
+def test_a_first_load_logs_what_a_later_one_would(spark, feed, timings, tmp_path, stored):
+    source = f"{write_shop(tmp_path / 'shop', sales_orders=stored)}/sales_orders.parquet"
+    adopted = order_table(spark, tmp_path / "adopted").adopt(source)
+    laid_out = order_table(spark, tmp_path / "laid_out").replace(adopted.read())
+    for table in (adopted, laid_out):
+        table.commit(loading.stage_catch_up(table, feed, timings, february(7), always_log=True))
+    assert bag(loading.latest_changes(adopted)) == bag(loading.latest_changes(laid_out))
+    assert bag(adopted.read()) == bag(laid_out.read())
+
+
 def test_a_first_load_that_crashes_leaves_the_adopted_orders(spark, feed, timings, tmp_path):
     source = f"{write_shop(tmp_path / 'shop', sales_orders=ODD_ORDERS)}/sales_orders.parquet"
     table = order_table(spark, tmp_path / "orders").adopt(source)

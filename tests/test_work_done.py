@@ -71,8 +71,13 @@ def run_jobs(folder: Path) -> dict[str, tuple[float, float]]:
         table = order_table(spark, folder / "adopted").adopt(shop.path("sales_orders"))
         loading.incremental_load(table, shop.feed, shop.timings, TODAY)
 
+    def lay_out_and_log() -> None:
+        table = order_table(spark, folder / "logged").adopt(shop.path("sales_orders"))
+        changes_path = folder / "changes"
+        loading.incremental_load(table, shop.feed, shop.timings, TODAY, changes_path=changes_path)
+
     periods = {}
-    for job in (sample, load, follow, generate, lay_out):
+    for job in (sample, load, follow, generate, lay_out, lay_out_and_log):
         started = time()
         job()
         periods[job.__name__] = started, time()
@@ -107,9 +112,10 @@ def test_a_refresh_passes_over_untouched_months_at_most_once(work, job):
     assert work[job]["shuffled"] < 1_000 and work[job]["written"] < 1_000
 
 
-def test_a_first_load_reads_adopted_orders_for_the_resume_day_and_once_more(work):
-    assert 0 < work["lay_out"]["read"] < 2 * OLD_ORDERS + 1_000
-    assert work["lay_out"]["written"] < OLD_ORDERS + 1_000
+@pytest.mark.parametrize("job", ["lay_out", "lay_out_and_log"])
+def test_a_first_load_reads_adopted_orders_for_the_resume_day_and_once_more(work, job):
+    assert 0 < work[job]["read"] < 2 * OLD_ORDERS + 1_000
+    assert work[job]["written"] < OLD_ORDERS + 1_000
 
 
 def test_generated_orders_are_not_shuffled(work):
