@@ -108,7 +108,8 @@ def change_log(concerned: DataFrame, batch: DataFrame, revision: Revision | None
 def apply_log(rows: DataFrame, log: DataFrame, revision: Revision | None) -> DataFrame:
     """Stored rows without those that the log removes, and with all that it adds."""
     whole = F.bool_or(F.col("change_type") == OVERWRITTEN).alias("all_go")
-    marked = lookup(rows, left(log).groupBy(KEY).agg(whole), KEY, "left", sized_by=log)
+    leaving = left(log)
+    marked = lookup(rows, leaving.groupBy(KEY).agg(whole), KEY, "left", sized_by=leaving)
     goes = F.col("all_go").isNotNull() & (F.col("all_go") | holds(_applies(revision)))
     return marked.where(~goes).drop("all_go").union(entered(log).select(*rows.columns))
 
@@ -140,7 +141,9 @@ def within_key_ranges(batch: DataFrame) -> Column:
 def _revised(due: DataFrame, revision: Revision, stored: DataFrame, batch: DataFrame) -> DataFrame:
     numbers = union_backlog(batch, stored).where(revision.applies)
     timings = near(revision.timings, numbers)
-    return revision.revise(lookup(due, timings, KEY, "left", sized_by=numbers))
+    # A batch has each number once, so only stored rows can make one busy.
+    backlog = stored.where(revision.applies)
+    return revision.revise(lookup(due, timings, KEY, "left", sized_by=backlog))
 
 
 def _applies(revision: Revision | None) -> Column:

@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 
 from ordermill import schemas
+from ordermill.operators import skew
 from ordermill.operators.merging import BadKeyError
 from ordermill.operators.resume import next_order_id, resume_state
 from ordermill.plans import loading
@@ -185,6 +186,26 @@ def test_a_first_load_logs_what_a_later_one_would(spark, feed, timings, tmp_path
     assert bag(adopted.read()) == bag(laid_out.read())
 
 
+def test_only_stored_rows_are_searched_for_busy_numbers(
+    spark, as_if_large, feed, timings, tmp_path, monkeypatch
+):
+    stored = frame(spark, schemas.ORDER, ODD_ORDERS + 20 * [order(4, "2022-02-01")])
+    table, searches = order_table(spark, tmp_path / "orders").replace(stored), []
+
+    def large_groups(rows, key, search=skew.large_groups):
+        searches.append((column(rows, key), column(search(rows, key), key)))
+        return search(rows, key)
+
+    monkeypatch.setattr(skew, "large_groups", large_groups)
+    loading.incremental_load(table, feed.where("feed_id = 5"), timings, february(7))
+    (pending, busy_pending), (leaving, busy_leaving) = searches
+    assert "00000010" not in pending and leaving.count("00000004") == 20
+    assert busy_pending == busy_leaving == ["00000004"]
+    still_pending = column(loading.backlog(table), "order_number")
+    assert set(still_pending) == {None, "", "00000003", "00000011", "00000500"}
+    assert table.read().count() == stored.count() - 1
+
+
 def test_a_first_load_that_crashes_leaves_the_adopted_orders(spark, feed, timings, tmp_path):
     source = f"{write_shop(tmp_path / 'shop', sales_orders=ODD_ORDERS)}/sales_orders.parquet"
     table = order_table(spark, tmp_path / "orders").adopt(source)
